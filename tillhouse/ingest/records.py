@@ -23,19 +23,18 @@ def parse_records(lines: DataFrame, entity: Entity) -> DataFrame:
     A record is malformed if its quoting or its number of fields is wrong, or if a field that is not null
     does not fit its column.
     """
-    kept = lines.columns
     fields = entity.fields
-    unfit = " OR ".join(f"(_{field.name} IS NOT NULL AND {field.name} IS NULL)" for field in fields)
+    texts = [f"{unquote_sql(f'get(_fields, {place})')} AS _{field.name}" for place, field in enumerate(fields)]
+    values = [f"{typed_sql(f'_{field.name}', field)} AS {field.name}" for field in fields]
+    faults = [f"_fields IS NULL OR size(_fields) != {len(fields)}"]
+    faults += [f"(_{field.name} IS NOT NULL AND {field.name} IS NULL)" for field in fields]
+    # Exploding a one-element array changes no row, but keeps Spark from copying the expression into every
+    # later filter that mentions it, which would split each line dozens of times.
     return (
         lines.where(f"entity = '{entity.name}' AND line_no > 1")
-        .selectExpr("*", f"{split_sql('line_text')} AS _fields")
-        .selectExpr("*", *(f"{unquote_sql(f'get(_fields, {i})')} AS _{field.name}" for i, field in enumerate(fields)))
-        .selectExpr("*", *(f"{typed_sql(f'_{field.name}', field)} AS {field.name}" for field in fields))
-        .selectExpr(
-            *kept,
-            *(field.name for field in fields),
-            f"_fields IS NULL OR size(_fields) != {len(fields)} OR {unfit} AS is_malformed",
-        )
+        .selectExpr("*", f"explode(array({split_sql('line_text')})) AS _fields")
+        .selectExpr("*", f"inline(array(struct({', '.join(texts)})))")
+        .selectExpr(*lines.columns, *values, f"{' OR '.join(faults)} AS is_malformed")
     )
 
 

@@ -47,8 +47,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where losing an executor cannot change them."""
-    checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    location = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
