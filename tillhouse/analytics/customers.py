@@ -58,6 +58,8 @@ def spend_across_versions(warehouse: Tables) -> DataFrame:
     )
     spend = (
         warehouse.read(FACT_SALES)
+        .groupBy("customer_key", "sale_id")
+        .agg(F.sum("total_amount").alias("total_amount"))
         .join(versions, "customer_key")
         .groupBy("customer_id")
         .agg(

@@ -235,3 +235,80 @@ SELECT {_ORDER_MONTH} AS order_month, count(*) AS store_lines, sum(value) AS sto
        fact_revenue AS daily_revenue, store_revenue - fact_revenue AS unloaded_revenue
 FROM (SELECT *, (reason LIKE 'no%') IS NOT TRUE AS in_bridge FROM {_LINE_FATES}) GROUP BY 1
 """
+
+RESTATED_REVENUE = f"""
+SELECT {_ORDER_MONTH} AS order_month, count(DISTINCT sale_id) AS total_orders,
+       count(DISTINCT sale_id) FILTER (loaded_on > last_day(ordered_at)) AS late_orders,
+       sum(if(loaded_on <= last_day(ordered_at), value, 0)) AS revenue_at_close,
+       sum(if(loaded_on <= last_day(ordered_at) + 30, value, 0)) AS revenue_after_30_days,
+       sum(if(loaded_on <= last_day(ordered_at) + 90, value, 0)) AS revenue_after_90_days,
+       sum(value) AS total_revenue,
+       {quotient("100 * (total_revenue - revenue_at_close)", "total_revenue")} AS late_percentage
+FROM {ORDER_LINES} WHERE {IN_CALENDAR} GROUP BY 1
+"""
+
+PRICE_AND_VOLUME_EFFECTS = f"""
+SELECT category_name, sum(r0) AS base_revenue,
+       sum(if(q0 > 0 AND q1 > 0, {quotient("(q1 - q0) * r0", "q0")}, 0))::DECIMAL(38,4) AS volume_effect,
+       sum(if(q0 > 0 AND q1 > 0, r1 - r0, 0)) - volume_effect AS price_effect,
+       sum(if(q0 <= 0, r1 - r0, 0)) AS new_products, sum(if(q0 > 0 AND q1 <= 0, r1 - r0, 0)) AS lost_products,
+       sum(r1) AS revenue
+FROM (SELECT category_name, product_id,
+             sum(if(year(ordered_at) = 2025, amount, 0))::BIGINT AS q0,
+             sum(if(year(ordered_at) = 2026, amount, 0))::BIGINT AS q1,
+             sum(if(year(ordered_at) = 2025, value, 0)) AS r0, sum(if(year(ordered_at) = 2026, value, 0)) AS r1
+      FROM {FACT_LINES} WHERE year(ordered_at) < 2027 GROUP BY 1, 2)
+GROUP BY 1
+"""
+
+PRICE_PERIODS = f"""
+SELECT product_id, extract_date AS start_date, lead(extract_date, 1, DATE '9999-12-31') OVER in_time AS end_date,
+       lead(extract_date) OVER in_time IS NULL AS is_current, price, previous_price,
+       {quotient("100 * (price::DECIMAL(38,4) - previous_price)", "previous_price")} AS change_percentage
+FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY extract_date) AS previous_price
+      FROM product_extracts QUALIFY price IS DISTINCT FROM previous_price)
+WINDOW in_time AS (PARTITION BY product_id ORDER BY extract_date)
+"""
+
+RETURN_RATES = f"""
+SELECT *, {quotient("100 * items_returned", "items_sold")} AS return_percentage,
+       {quotient("100 * sum(items_returned) OVER shelf", "sum(items_sold) OVER shelf")} AS category_return_percentage
+FROM (SELECT product_id, category_name, sum(greatest(amount, 0))::BIGINT AS items_sold,
+             -sum(least(amount, 0))::BIGINT AS items_returned, sum(if(amount < 0, -value, 0)) AS returned_value
+      FROM {FACT_LINES} GROUP BY 1, 2)
+WINDOW shelf AS (PARTITION BY category_name)
+"""
+
+PROPOSED_ORDER_DATES = """
+WITH suspects AS (
+    SELECT sale_id, ordered_at, loaded_on,
+           (SELECT max(day) FROM (SELECT (ordered_at + to_years((year(loaded_on) - year(ordered_at) - back)::INT))::DATE
+                                      AS day FROM range(2) years(back))
+            WHERE day <= loaded_on) AS other_year,
+           (SELECT min(update_date) FROM store_status_update u
+            WHERE u.sale_id = s.sale_id AND update_date BETWEEN s.loaded_on - 364 AND s.loaded_on) AS history
+    FROM store_sale s WHERE (ordered_at BETWEEN loaded_on - 364 AND loaded_on) IS NOT TRUE)
+SELECT sale_id, ordered_at, loaded_on, coalesce(other_year, history, loaded_on) AS proposed_date,
+       CASE WHEN other_year IS NOT NULL THEN 'other_year' WHEN history IS NOT NULL THEN 'history' ELSE 'arrival' END
+           AS basis
+FROM suspects
+"""
+
+MISSPELT_STATUSES = f"""
+SELECT status_text, count(ordered) AS order_count, count(*) - order_count AS update_count,
+       (SELECT code FROM (SELECT unnest(list_value{KNOWN_CODES}) AS code)
+        WHERE levenshtein(lower(code), lower(trim(status_text, ' '))) <= 2) AS suggested_code
+FROM (SELECT shipping_status AS status_text, true AS ordered FROM store_sale
+      UNION ALL SELECT status_change, NULL FROM store_status_update)
+WHERE status_text NOT IN {KNOWN_CODES} GROUP BY 1
+"""
+
+REPEATED_ORDERS = f"""
+SELECT sale_id, min(sale_id) OVER (PARTITION BY customer_id, address_id, ordered_at, lines) AS original_sale_id,
+       customer_id, ordered_at, order_value
+FROM store_sale
+JOIN (SELECT sale_id, list((product_id, amount, price_per_piece) ORDER BY product_id) AS lines,
+             sum(value) AS order_value
+      FROM {VALUED_LINES} GROUP BY 1) USING (sale_id)
+QUALIFY sale_id > original_sale_id
+"""

@@ -7,7 +7,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.model.store import ADDRESS, CUSTOMER, CUSTOMER_ADDRESSES, CUSTOMER_EXTRACTS, SALE
 from tillhouse.operators.components import linked_groups
 from tillhouse.operators.merge import union_all
-from tillhouse.operators.skew import distinct_keys, summarise
+from tillhouse.operators.skew import summarise
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 
@@ -30,17 +30,12 @@ _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
 def duplicate_addresses(source: Tables) -> DataFrame:
     """Each address that repeats one with a lower id, with that id and the orders that would move to it."""
-    addresses = source.read(ADDRESS).select("address_id", _place().alias("place"))
-    groups = summarise(
-        addresses, ["place"], F.min("address_id").alias("surviving_address_id"), F.count("*").alias("group_size")
-    )
     orders = source.read(SALE).groupBy("address_id").agg(F.count("*").alias("order_count"))
     return (
-        addresses.join(groups.where("group_size > 1"), "place")
+        _with_survivor(source.read(ADDRESS))
         .where("address_id != surviving_address_id")
         .join(orders, "address_id", "left")
         .withColumns(or_zero("order_count"))
-        .drop("place")
     )
 
 
@@ -72,50 +67,81 @@ def persons(source: Tables) -> DataFrame:
     A name, a phone or an address alone never matches, so namesakes and families stay apart. Each rule is
     an equality on a derived key, so no accounts are compared pairwise, however common a name is.
     """
-    accounts = source.read(CUSTOMER)
-    details = ["customer_id", "first_name", "last_name", "email", "telephone", "default_address_id"]
-    former = source.read(CUSTOMER_EXTRACTS).join(accounts, "customer_id", "left_semi")
-    states = materialise(accounts.select(*details).unionByName(former.select(*details)).distinct())
-    keys = materialise(_match_keys(states, source).distinct())
-
-    shared = summarise(keys, ["match_key"], F.count("*").alias("holders")).where("holders > 1")
-    evidence = materialise(keys.join(shared, "match_key", "left_semi"))
+    keys = materialise(_match_keys(_profiles(source), source).distinct())
+    evidence = materialise(_shared(keys, "match_key"))
     rules = evidence.groupBy("customer_id").agg(F.expr("array_join(array_sort(collect_set(rule)), ',')"))
     return (
-        linked_groups(accounts.select("customer_id"), evidence, "customer_id", "match_key")
+        linked_groups(source.read(CUSTOMER).select("customer_id"), evidence, "customer_id", "match_key")
         .join(rules, "customer_id", "left")
         .toDF("customer_id", "person_id", "account_count", "matched_on")
     )
 
 
-def _match_keys(states: DataFrame, source: Tables) -> DataFrame:
-    """Rows ``customer_id, rule, match_key``: two accounts satisfy a rule if they share one of its keys."""
-    profiles = states.select(
-        "customer_id",
-        _letters("first_name").alias("given"),
-        _letters("last_name").alias("surname"),
-        _mailbox("email").alias("mailbox"),
-        _phone("telephone").alias("phone"),
+def _profiles(source: Tables) -> DataFrame:
+    """The normalised details of each account: one row for its present state and one per former state."""
+    accounts = source.read(CUSTOMER)
+    details = ["customer_id", "first_name", "last_name", "email", "telephone", "default_address_id"]
+    former = source.read(CUSTOMER_EXTRACTS).join(accounts, "customer_id", "left_semi")
+    states = accounts.select(*details).unionByName(former.select(*details)).distinct()
+    return materialise(
+        states.select(
+            "customer_id",
+            "default_address_id",
+            _letters("first_name").alias("given"),
+            _letters("last_name").alias("surname"),
+            _mailbox("email").alias("mailbox"),
+            _phone("telephone").alias("phone"),
+        )
     )
-    places = source.read(ADDRESS).where(_IS_PRIVATE).select("address_id", _place().alias("place"))
-    homes = distinct_keys(_addresses_of(states, source), ["customer_id", "address_id"]).join(places, "address_id")
-    names = profiles.withColumn("name", F.explode(_name_variants())).where("name != ''")
+
+
+def _match_keys(profiles: DataFrame, source: Tables) -> DataFrame:
+    """Rows ``customer_id, rule, match_key``: two accounts satisfy a rule if they share one of its keys.
+
+    A name has many variants, so they are spelt out only beside a phone or a home that is shared at all.
+    """
+    places = _with_survivor(source.read(ADDRESS).where(_IS_PRIVATE))
+    homes = _addresses_of(profiles, source).join(places, "address_id")
+    homes = materialise(homes.selectExpr("customer_id", "surviving_address_id AS home").distinct())
+    at_shared_home = profiles.join(materialise(_shared(homes, "home")), "customer_id")
+    with_shared_phone = _shared(profiles, "phone")
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("name", F.explode(_name_variants())).where("name != ''")
 
     def keyed(rule: str, rows: DataFrame, *columns: str) -> DataFrame:
-        complete = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-        key = F.unhex(F.md5(F.to_json(F.struct(*columns))))
-        return complete.select("customer_id", F.lit(rule).alias("rule"), key.alias("match_key"))
+        key = F.concat_ws("|", F.lit(rule), *columns)
+        return rows.dropna(subset=columns).select("customer_id", F.lit(rule).alias("rule"), key.alias("match_key"))
 
     return union_all(
         [
             keyed("email", profiles, "mailbox"),
-            keyed("name_and_phone", names, "name", "phone"),
-            keyed("name_and_address", names.join(homes, "customer_id"), "name", "place"),
-            keyed("renamed", profiles.where("given != ''").join(homes, "customer_id"), "given", "phone", "place"),
+            keyed("name_and_phone", named(with_shared_phone), "name", "phone"),
+            keyed("name_and_address", named(at_shared_home), "name", "home"),
+            keyed("renamed", at_shared_home.where("given != ''"), "given", "phone", "home"),
         ]
     )
 
 
+def _shared(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value of ``column`` belongs to more than one account."""
+    values = summarise(rows, [column], F.expr("min(customer_id) != max(customer_id) AS is_shared"))
+    return rows.join(values.where("is_shared"), column, "left_semi")
+
+
+def _with_survivor(addresses: DataFrame) -> DataFrame:
+    """Each ``address_id`` with the lowest id, and the number, of the addresses that read the same."""
+    placed = addresses.select("address_id", _place().alias("place"))
+    groups = summarise(
+        placed, ["place"], F.min("address_id").alias("surviving_address_id"), F.count("*").alias("group_size")
+    )
+    return placed.join(groups.where("group_size > 1"), "place", "left").selectExpr(
+        "address_id",
+        "coalesce(surviving_address_id, address_id) AS surviving_address_id",
+        "coalesce(group_size, 1) AS group_size",
+    )
+
+
 def _addresses_of(customers: DataFrame, source: Tables) -> DataFrame:
     defaults = customers.selectExpr("customer_id", "default_address_id AS address_id")
     return defaults.unionByName(source.read(CUSTOMER_ADDRESSES))

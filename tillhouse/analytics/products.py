@@ -1,16 +1,20 @@
-"""Rankings, prices and stock of products."""
+"""Rankings, prices, returns and stock of products."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import latest_of
 from tillhouse.functions.money import LINE_VALUE, or_zero, percentage, quotient, total
 from tillhouse.model.store import PRODUCT, PRODUCT_EXTRACTS, SALE, SALE_PRODUCTS
-from tillhouse.operators.history import join_as_of
+from tillhouse.model.warehouse import OPEN_END
+from tillhouse.operators.history import join_as_of, versions_from
 from tillhouse.operators.ordering import with_row_numbers
+from tillhouse.operators.skew import summarise
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
+from tillhouse.store.snapshots import extract_dates
 from tillhouse.warehouse.stored import Star
 
 
@@ -71,17 +75,27 @@ def abc_classes(warehouse: Star, a_percent: int = 80, b_percent: int = 95) -> Da
 
 
 def price_realisation(source: Tables) -> DataFrame:
-    """Per product: what was charged against the catalogue price of its latest extract by the order date."""
-    lines = source.read(SALE_PRODUCTS).join(source.read(SALE).select("sale_id", "ordered_at"), "sale_id")
-    list_prices = source.read(PRODUCT_EXTRACTS).select("product_id", "extract_date", "price").distinct()
+    """Per product: what was charged against the catalogue price of its latest extract by the order date.
+
+    No list price changes between two extracts, so the lines of each such span are summed per price charged
+    before the list price is looked up. That leaves a few rows even of a product that is on every order.
+    """
+    extracts = source.read(PRODUCT_EXTRACTS)
+    charged = (
+        source.read(SALE_PRODUCTS)
+        .join(source.read(SALE), "sale_id")
+        .groupBy("product_id", "price_per_piece", latest_of(extract_dates(extracts), by="ordered_at").alias("span"))
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+    )
+    list_prices = extracts.select("product_id", "extract_date", "price").distinct()
     return (
-        join_as_of(lines, list_prices, "product_id", "ordered_at", "extract_date")
+        join_as_of(charged, list_prices, "product_id", "span", "extract_date")
         .groupBy("product_id")
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count_if(price_per_piece < price) AS discounted_lines"),
-            F.expr("sum(amount * price) AS list_revenue"),
-            F.expr(f"sum({LINE_VALUE}) AS actual_revenue"),
+            F.sum("lines").alias("line_count"),
+            total("lines", where="price_per_piece < price").alias("discounted_lines"),
+            total("amount * price").alias("list_revenue"),
+            total(LINE_VALUE).alias("actual_revenue"),
         )
         .withColumn("discount_percentage", percentage("list_revenue - actual_revenue", "list_revenue"))
     )
@@ -106,3 +120,35 @@ def stock_cover(source: Tables, as_of: date) -> DataFrame:
         .withColumns(or_zero("items_sold_90d"))
         .withColumn("days_of_cover", quotient("90L * greatest(stock, 0)", "greatest(items_sold_90d, 0)"))
     )
+
+
+def price_history(source: Tables) -> DataFrame:
+    """One row per period in which the extracts show a product at one catalogue price, and the step into it."""
+    prices = source.read(PRODUCT_EXTRACTS).select("product_id", "extract_date", "price").distinct()
+    in_time = Window.partitionBy("product_id").orderBy("start_date")
+    return (
+        versions_from(prices, "product_id", "extract_date", F.col("price"), OPEN_END)
+        .withColumn("previous_price", F.lag("price").over(in_time))
+        .withColumn("change_percentage", percentage("price - previous_price", "previous_price"))
+        .select("product_id", "start_date", "end_date", "is_current", "price", "previous_price", "change_percentage")
+    )
+
+
+def return_rates(warehouse: Star) -> DataFrame:
+    """Per product: the items sold and those that came back, as negative amounts, beside its category's rate."""
+    counts = ("items_sold", "items_returned")
+    products = materialise(
+        warehouse.sales_lines()
+        .groupBy("product_id", "category_name")
+        .agg(
+            total("amount", where="amount > 0").alias("items_sold"),
+            (-total("amount", where="amount < 0")).alias("items_returned"),
+            (-total("total_amount", where="amount < 0")).alias("returned_value"),
+        )
+    )
+    categories = summarise(products, ["category_name"], *(F.sum(name).alias(f"category_{name}") for name in counts))
+    return products.join(categories, "category_name").select(
+        *products.columns,
+        percentage("items_returned", "items_sold").alias("return_percentage"),
+        percentage("category_items_returned", "category_items_sold").alias("category_return_percentage"),
+    )

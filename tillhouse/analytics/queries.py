@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, matching, orders, products, reconciliation, sales, sketches
+from tillhouse.analytics import baskets, customers, matching, orders, products, quality, reconciliation, sales, sketches
 from tillhouse.defaults import CALENDAR, RUN_DATE, TRADING_DAYS
 from tillhouse.model.store import SALE_PRODUCTS
-from tillhouse.plans.queries import warehouse_after_one_run, warehouse_after_two_runs
+from tillhouse.plans.queries import two_runs, warehouse_after_one_run
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import ParquetFolder
+from tillhouse.warehouse.build import load_dimensions
+from tillhouse.warehouse.facts import load_line_fact
 from tillhouse.warehouse.queries import live_warehouse
+from tillhouse.warehouse.stored import Warehouse
 
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +29,11 @@ def sales_by_region_at_order_time(spark: SparkSession, folder: str) -> DataFrame
     return sales.sales_by_region_at_order_time(ParquetFolder(spark, folder))
 
 
+def revenue_price_volume_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's change in revenue over the first two years, split into price, volume and range."""
+    return sales.price_volume_split(live_warehouse(spark, folder), CALENDAR.first.year)
+
+
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best sellers of every category in every quarter."""
     return products.top_products_per_category(live_warehouse(spark, folder))
@@ -41,6 +49,16 @@ def price_realisation(spark: SparkSession, folder: str) -> DataFrame:
     return products.price_realisation(ParquetFolder(spark, folder))
 
 
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each catalogue price held, and the size of each change."""
+    return products.price_history(ParquetFolder(spark, folder))
+
+
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each product's items that came back, beside that of its category."""
+    return products.return_rates(live_warehouse(spark, folder))
+
+
 def product_stock_cover(spark: SparkSession, folder: str) -> DataFrame:
     """How many days each product's stock lasts at its recent rate of sale."""
     return products.stock_cover(ParquetFolder(spark, folder), RUN_DATE)
@@ -68,7 +86,11 @@ def customer_extract_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_spend_across_versions(spark: SparkSession, folder: str) -> DataFrame:
     """After two warehouse runs: each customer's whole spend beside that of their current version."""
-    return customers.spend_across_versions(warehouse_after_two_runs(ParquetFolder(spark, folder)))
+    warehouse = Warehouse.scratch(spark)
+    for run_date, source in two_runs(ParquetFolder(spark, folder)).items():
+        load_dimensions(source, warehouse, run_date, CALENDAR)
+        load_line_fact(source, warehouse, run_date)
+    return customers.spend_across_versions(warehouse)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,6 +155,26 @@ def unloaded_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.unloaded_order_lines(ParquetFolder(spark, folder), CALENDAR)
 
 
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's revenue arrived only after the month had closed."""
+    return reconciliation.revenue_restatement(ParquetFolder(spark, folder), CALENDAR)
+
+
+def order_date_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """A proposed date for every order that is undated or has a mistyped year."""
+    return quality.order_date_corrections(ParquetFolder(spark, folder))
+
+
+def status_code_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The unknown status texts, each with the known code that it misspells, if any."""
+    return quality.status_code_suggestions(ParquetFolder(spark, folder))
+
+
+def duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that were loaded more than once, each with its original."""
+    return quality.duplicate_orders(ParquetFolder(spark, folder))
+
+
 def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customers per month and category, estimated from stored daily summaries."""
     summaries = sketches.daily_customer_sketches(live_warehouse(spark, folder))

@@ -1,16 +1,17 @@
-"""Accounting for the order lines between the shop's tables and the warehouse."""
+"""Accounting for revenue: between the shop's tables and the warehouse, and between one day and a later one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DAY_OF_DATE_KEY, Period, month_start
-from tillhouse.functions.money import LINE_VALUE, total
+from tillhouse.functions.money import LINE_VALUE, percentage, total
 from tillhouse.model.spec import TOTAL
 from tillhouse.model.store import CUSTOMER, PRODUCT, SALE, SALE_PRODUCTS
 from tillhouse.model.warehouse import BRIDGE_ORDER_PRODUCT, FACT_DAILY_SALES, FACT_SALES
 from tillhouse.operators.merge import union_all
 from tillhouse.sources.tables import Tables
 from tillhouse.store.catalogue import with_category
+from tillhouse.store.orders import orders_with_lines
 
 
 def revenue_reconciliation(source: Tables, warehouse: Tables) -> DataFrame:
@@ -78,3 +79,25 @@ def unloaded_order_lines(source: Tables, calendar: Period) -> DataFrame:
             f"CAST({LINE_VALUE} AS {TOTAL}) AS total_amount",
         )
     )
+
+
+def revenue_restatement(source: Tables, period: Period) -> DataFrame:
+    """Per order month: the revenue known at its end, 30 and 90 days later, and now.
+
+    Orders arrive late, so a month's figures keep moving after it has closed. This shows for how long.
+    """
+    return (
+        orders_with_lines(source)
+        .where(period.covers("ordered_at"))
+        .withColumn("days_late", F.datediff("loaded_on", F.last_day("ordered_at")))
+        .groupBy(month_start("ordered_at").alias("order_month"))
+        .agg(
+            F.count("*").alias("total_orders"),
+            F.expr("count_if(days_late > 0) AS late_orders"),
+            total("order_value", where="days_late <= 0").alias("revenue_at_close"),
+            total("order_value", where="days_late <= 30").alias("revenue_after_30_days"),
+            total("order_value", where="days_late <= 90").alias("revenue_after_90_days"),
+            total("order_value").alias("total_revenue"),
+        )
+        .withColumn("late_percentage", percentage("total_revenue - revenue_at_close", "total_revenue"))
+    )

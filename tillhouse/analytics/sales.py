@@ -1,10 +1,13 @@
 """Sales along the product hierarchy, the calendar and the map."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import month_start
-from tillhouse.functions.money import or_zero, percentage, total
+from tillhouse.functions.calendar import Period, month_start
+from tillhouse.functions.money import or_zero, percentage, quotient, total
+from tillhouse.model.spec import TOTAL
 from tillhouse.model.store import ADDRESS, CUSTOMER_EXTRACTS
 from tillhouse.operators.history import join_as_of
 from tillhouse.session import materialise
@@ -13,39 +16,27 @@ from tillhouse.store.orders import orders_with_lines
 from tillhouse.warehouse.customers import UNKNOWN_PLACE
 from tillhouse.warehouse.stored import Star
 
+_CALENDAR_LEVELS = ("year", "quarter", "month")
+
 
 def sales_rollup(warehouse: Star) -> DataFrame:
     """Sales at three product levels crossed with four calendar levels, with exact distinct counts.
 
     Columns that a level does not use are null. Twelve grouping sets with two distinct counts would copy
-    every line 36 times. Instead, both counts are made additive over months: an order lies in one month,
-    and a customer is counted in the first month in which they appear in a quarter, in a year and at all.
+    every line 36 times. Instead, all measures are made additive over months and then rolled up.
     """
-    product = ["category_name", "subcategory_name"]
-    order = ["order_month", "customer_id", "sale_id"]
-    sums = [F.sum(name).alias(name) for name in ("total_items_sold", "total_revenue", "paid_revenue")]
+    shelf = ["category_name", "subcategory_name"]
     lines = warehouse.customer_lines().withColumn("order_month", month_start("full_date"))
-    per_order = lines.groupingSets([order, order + product[:1], order + product], *order, *product).agg(
-        F.sum("amount").alias("total_items_sold"),
-        F.sum("total_amount").alias("total_revenue"),
-        total("total_amount", where="is_paid").alias("paid_revenue"),
-    )
-    per_customer = per_order.groupBy(*product, "customer_id", "order_month").agg(F.count("*").alias("orders"), *sums)
-
-    seen_before = F.lag("order_month").over(Window.partitionBy(*product, "customer_id").orderBy("order_month"))
-    per_month = (
-        per_customer.withColumn("seen_before", seen_before)
-        .groupBy(*product, "order_month")
+    sums = [F.sum(name).alias(name) for name in ("total_items_sold", "total_revenue", "paid_revenue")]
+    monthly_sums = (
+        lines.groupBy("order_month", *shelf)
         .agg(
-            F.sum("orders").alias("orders"),
-            F.expr("count_if(seen_before IS NULL) AS new_at_all"),
-            *(
-                F.expr(f"count_if(seen_before IS NULL OR seen_before < trunc(order_month, '{unit}')) AS new_in_{unit}")
-                for unit in ("year", "quarter", "month")
-            ),
-            *sums,
+            F.sum("amount").alias("total_items_sold"),
+            F.sum("total_amount").alias("total_revenue"),
+            total("total_amount", where="is_paid").alias("paid_revenue"),
         )
-        .selectExpr("*", *(f"{unit}(order_month) AS {unit}" for unit in ("year", "quarter", "month")))
+        .groupingSets([["order_month", *shelf[:depth]] for depth in range(3)], "order_month", *shelf)
+        .agg(*sums)
     )
     unique_customers = (
         F.when(F.isnotnull("month"), F.sum("new_in_month"))
@@ -53,9 +44,39 @@ def sales_rollup(warehouse: Star) -> DataFrame:
         .when(F.isnotnull("year"), F.sum("new_in_year"))
         .otherwise(F.sum("new_at_all"))
     )
-    finest = [*product, "year", "quarter", "month"]
-    return per_month.groupingSets([finest[:width] for width in range(2, 6)], *finest).agg(
-        F.sum("orders").alias("total_orders"), unique_customers.alias("unique_customers"), *sums
+    return (
+        monthly_sums.unionByName(_monthly_counts(lines, shelf), allowMissingColumns=True)
+        .selectExpr("*", *(f"{level}(order_month) AS {level}" for level in _CALENDAR_LEVELS))
+        .groupingSets([[*shelf, *_CALENDAR_LEVELS[:depth]] for depth in range(4)], *shelf, *_CALENDAR_LEVELS)
+        .agg(F.sum("orders").alias("total_orders"), unique_customers.alias("unique_customers"), *sums)
+    )
+
+
+def _monthly_counts(lines: DataFrame, shelf: list[str]) -> DataFrame:
+    """Per month and product level: the orders, and the customers who are new in each period around the month.
+
+    Both add up over months. An order lies in one month, and a customer is new in a quarter, in a year or at
+    all only in the first month in which they appear there.
+    """
+    order = ["order_month", "customer_id", "sale_id"]
+    per_customer = (
+        lines.groupingSets([order + shelf[:depth] for depth in range(3)], *order, *shelf)
+        .count()
+        .groupBy(*shelf, "customer_id", "order_month")
+        .agg(F.count("*").alias("orders"))
+    )
+    last_seen = F.lag("order_month").over(Window.partitionBy("customer_id", *shelf).orderBy("order_month"))
+    return (
+        per_customer.withColumn("last_seen", last_seen)
+        .groupBy(*shelf, "order_month")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.expr("count_if(last_seen IS NULL) AS new_at_all"),
+            *(
+                F.expr(f"count_if(last_seen IS NULL OR last_seen < trunc(order_month, '{level}')) AS new_in_{level}")
+                for level in _CALENDAR_LEVELS
+            ),
+        )
     )
 
 
@@ -108,3 +129,34 @@ def sales_by_region_at_order_time(source: Tables) -> DataFrame:
             F.sum("order_value").alias("total_revenue"),
         )
     )
+
+
+def price_volume_split(warehouse: Star, base_year: int) -> DataFrame:
+    """Per category: why its revenue changed from ``base_year`` to the next. The four effects add up to the change.
+
+    For a product that sold in both years, ``volume_effect`` is the change in items at the base year's mean price
+    and ``price_effect`` is the rest. Other products count as ``new_products`` or ``lost_products``.
+    """
+    products = (
+        warehouse.sales_lines()
+        .where(Period(date(base_year, 1, 1), date(base_year + 1, 12, 31)).covers("full_date"))
+        .withColumn("in_base", F.year("full_date") == base_year)
+        .groupBy("category_name", "product_id")
+        .agg(
+            total("amount", where="in_base").alias("base_items"),
+            total("total_amount", where="in_base").alias("base_revenue"),
+            total("amount", where="NOT in_base").alias("items"),
+            total("total_amount", where="NOT in_base").alias("revenue"),
+        )
+        .withColumn("change", F.expr("revenue - base_revenue"))
+        .withColumn("by_volume", quotient("(items - base_items) * base_revenue", "base_items").cast(TOTAL))
+    )
+    continued = "base_items > 0 AND items > 0"
+    return products.groupBy("category_name").agg(
+        total("base_revenue").alias("base_revenue"),
+        total("by_volume", where=continued).alias("volume_effect"),
+        total("change - by_volume", where=continued).alias("price_effect"),
+        total("change", where="base_items <= 0").alias("new_products"),
+        total("change", where="base_items > 0 AND items <= 0").alias("lost_products"),
+        total("revenue").alias("revenue"),
+    )

@@ -1,7 +1,9 @@
 """Periods and calendar attributes of a date column."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +55,15 @@ def day_number(day: str) -> Column:
 def date_key(day: str) -> Column:
     """The day as the number yyyymmdd, which sorts like the date and needs no lookup to stay stable."""
     return F.expr(f"year({day}) * 10000L + month({day}) * 100 + day({day})")
+
+
+def latest_of(days: Sequence[date], by: str) -> Column:
+    """The latest of the ascending ``days`` that is not after the date column ``by``; null if there is none.
+
+    The answers for all days in between form one constant array, so a row costs one lookup.
+    """
+    if not days:
+        return F.lit(None).cast("date")
+    spans = [F.array_repeat(F.lit(day), (following - day).days) for day, following in pairwise(days)]
+    answers = F.concat(*spans, F.lit(days[-1:]))
+    return F.when(F.col(by) > days[-1], days[-1]).otherwise(F.get(answers, F.datediff(by, F.lit(days[0]))))

@@ -93,8 +93,7 @@ def _with_verdict(records: DataFrame, entity: Entity, store: Tables) -> DataFram
         elif field.required:
             incomplete.append(f"{field.name} IS NULL")
     if business_key := list(entity.table.unique):
-        known = distinct_keys(store.read(entity.table), business_key).selectExpr("*", "true AS _is_stored")
-        records = records.join(known, business_key, "left")
+        records = records.join(_stored_keys(entity, store).selectExpr("*", "true AS _is_stored"), business_key, "left")
         stored.append("_is_stored")
 
     checks = {
@@ -106,3 +105,9 @@ def _with_verdict(records: DataFrame, entity: Entity, store: Tables) -> DataFram
     }
     cases = " ".join(f"WHEN {' OR '.join(faults)} THEN '{verdict}'" for verdict, faults in checks.items() if faults)
     return records.selectExpr("*", f"CASE {cases} ELSE '{ACCEPTED}' END AS verdict")
+
+
+def _stored_keys(entity: Entity, store: Tables) -> DataFrame:
+    """Each stored business key once. In a table without an id it is the primary key, and so distinct already."""
+    keys = store.read(entity.table).select(*entity.table.unique).dropna()
+    return distinct_keys(keys, keys.columns) if entity.table.key else keys

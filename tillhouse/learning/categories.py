@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.store import PRODUCT, PRODUCT_EXTRACTS
@@ -42,8 +42,10 @@ def suggest_categories(source: Tables, established_by: date) -> DataFrame:
     return model.transform(new).select("product_id", "actual_category", "predicted_category")
 
 
-def _words():
-    def split(text):
+def _words() -> Column:
+    """The product's distinct words. Those of its name are marked, since they say more than the description's."""
+
+    def split(text: str) -> str:
         return rf"regexp_extract_all(lower({text}), r'\p{{L}}+', 0)"
 
     return F.expr(f"array_union(transform({split('product_name')}, word -> 'name:' || word), {split('description')})")

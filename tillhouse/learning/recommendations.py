@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import products_bought_together
 from tillhouse.model.store import SALE, SALE_PRODUCTS
+from tillhouse.operators.merge import union_all
 from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.operators.skew import summarise
 from tillhouse.session import materialise
@@ -39,19 +40,19 @@ def recommend_products(source: Tables, before: date, count: int = 10) -> DataFra
     customers = summarise(owned, ["customer_id"], F.count("*").alias("products_owned"))
     popularity = _popularity(purchases)
 
-    excess = owned.join(_rules(purchases), "product_id").selectExpr("customer_id", "suggested AS product_id", "excess")
-    popular = _leading_ranks(customers, count).join(popularity, "popularity_rank")
-    candidates = (
-        excess.unionByName(popular.selectExpr("customer_id", "product_id", "0D AS excess"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("excess").alias("excess"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-    )
+    rules = materialise(_rules(purchases).join(popularity.selectExpr("product_id AS suggested", "share"), "suggested"))
+    by_rule = owned.join(customers, "customer_id").join(rules, "product_id")
+    by_popularity = _leading_ranks(customers, count).join(popularity, "popularity_rank")
+    evidence = [
+        by_rule.selectExpr("customer_id", "suggested AS product_id", "share", "excess / products_owned AS excess"),
+        by_popularity.selectExpr("customer_id", "product_id", "share", "0D AS excess"),
+    ]
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.join(customers, "customer_id")
-        .join(popularity, "product_id")
-        .withColumn("score", F.expr("share + excess / products_owned"))
+        union_all(evidence)
+        .groupBy("customer_id", "product_id")
+        .agg((F.max("share") + F.sum("excess")).alias("score"))
+        .join(owned, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("product_rank"), "product_id", "score")
         .where(F.col("product_rank") <= count)
     )

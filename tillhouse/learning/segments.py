@@ -28,6 +28,7 @@ def segment_customers(customers: DataFrame, segments: int = 5, starts: int = 3)
         (F.expr(value) - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(_COORDINATES, spreads)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
-    fits = [partial(KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01).fit, points) for seed in range(starts)]
+    attempts = [KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01) for seed in range(starts)]
+    fits = [partial(attempt.fit, points) for attempt in attempts]
     best = min(run_together(customers.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

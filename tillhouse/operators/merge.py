@@ -48,8 +48,15 @@ def in_range_of(batch: DataFrame, column: str) -> Column:
     return F.lit(False) if low is None else F.col(column).between(low, high)
 
 
-def in_partitions_of(batch: DataFrame, column: str) -> Column:
-    """A filter for the values, null included, that the partition column ``column`` has in the batch."""
-    values = [row[column] for row in batch.select(column).distinct().collect()]
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.isnull(column) if None in values else listed
+def in_values_of(batch: DataFrame, *columns: str) -> Column:
+    """A filter for the values, null included, that each of ``columns`` has in the batch.
+
+    The values are listed in the plan, where they prune partitions. Use it for days and months, which are few.
+    """
+    found = batch.select(*columns).distinct().collect()
+    wanted = F.lit(True)
+    for column in columns:
+        values = {row[column] for row in found}
+        listed = F.col(column).isin(sorted(values - {None}))
+        wanted &= (listed | F.isnull(column)) if None in values else listed
+    return wanted

@@ -1,0 +1,35 @@
+"""Housekeeping between loads."""
+
+from collections.abc import Iterable
+
+from tillhouse.model.spec import Table
+from tillhouse.model.warehouse import FACT_DAILY_SALES, FACT_SALES, WAREHOUSE_TABLES
+from tillhouse.sources.database import Database
+from tillhouse.warehouse.facts import refresh_daily_fact
+from tillhouse.warehouse.stored import Warehouse
+
+
+def fragmented(database: Database, tables: Iterable[Table], max_loads: int) -> list[Table]:
+    """Those of the tables whose rows are spread over more than ``max_loads`` loads."""
+    return [table for table in tables if len(database.live_writes(table)) > max_loads]
+
+
+def compact(database: Database, tables: Iterable[Table], max_loads: int = 1) -> list[Table]:
+    """Rewrite each :func:`fragmented` table as one load, with the same rows and keys; return those tables."""
+    rewritten = fragmented(database, tables, max_loads)
+    if rewritten:
+        database.copy_from(database, rewritten)
+    return rewritten
+
+
+def compact_warehouse(warehouse: Warehouse, max_loads: int = 1) -> list[Table]:
+    """Like :func:`compact`, for the nine warehouse tables.
+
+    The daily fact is brought up to date first and rewritten along with the line fact. Its next refresh would
+    otherwise take every rewritten line for a new one.
+    """
+    rewritten = fragmented(warehouse, WAREHOUSE_TABLES, max_loads)
+    if FACT_SALES in rewritten:
+        refresh_daily_fact(warehouse)
+        rewritten = list(dict.fromkeys([*rewritten, FACT_DAILY_SALES]))
+    return compact(warehouse, rewritten, max_loads=0)

@@ -2,13 +2,15 @@
 
 import logging
 import uuid
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import PREVIOUS_RUN_DATE, RUN_DATE
 from tillhouse.ingest.queries import restore_delivery
-from tillhouse.model.store import CUSTOMER, PRODUCT, STORE_TABLES
+from tillhouse.model.store import STORE_TABLES
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS, FACT_SALES, WAREHOUSE_TABLES
 from tillhouse.operators.audit import control_totals
 from tillhouse.plans.dashboard import refresh_dashboard
@@ -16,10 +18,10 @@ from tillhouse.plans.report_packs import write_store_reports, write_warehouse_re
 from tillhouse.plans.store_load import load_delivery
 from tillhouse.plans.warehouse_load import load_warehouse
 from tillhouse.reports.views import VIEWS, publish_views
-from tillhouse.session import materialise, scratch_folder
+from tillhouse.session import materialise, run_together, scratch_folder
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import ParquetFolder, Tables
-from tillhouse.store.snapshots import arrived_by, extracted_on
+from tillhouse.store.snapshots import as_of
 from tillhouse.warehouse.queries import described
 from tillhouse.warehouse.stored import Warehouse
 
@@ -33,27 +35,27 @@ def scratch_store(source: Tables) -> Database:
     return store
 
 
-def warehouse_after_one_run(source: Tables) -> Warehouse:
-    warehouse = Warehouse.scratch(source.spark)
-    load_warehouse(source, warehouse, RUN_DATE)
-    return warehouse
+def delivery_and_store(source: Tables) -> tuple[str, Database]:
+    """The folder of the restored delivery, and a scratch copy of the tables that it is to be loaded into."""
+    delivery, store = run_together(source.spark, [partial(restore_delivery, source), partial(scratch_store, source)])
+    return delivery, store
+
+
+def two_runs(source: Tables) -> dict[date, Tables]:
+    """The source as it stood at the previous run, and as it is today."""
+    return {PREVIOUS_RUN_DATE: as_of(source, PREVIOUS_RUN_DATE), RUN_DATE: source}
 
 
-def warehouse_after_two_runs(source: Tables) -> Warehouse:
-    """A scratch warehouse loaded from the source as it stood at the previous run, and then as it is today."""
+def warehouse_after_one_run(source: Tables) -> Warehouse:
     warehouse = Warehouse.scratch(source.spark)
-    earlier = extracted_on(arrived_by(source, PREVIOUS_RUN_DATE), PREVIOUS_RUN_DATE, CUSTOMER, PRODUCT)
-    for tables, run_date in ((earlier, PREVIOUS_RUN_DATE), (source, RUN_DATE)):
-        report = load_warehouse(tables, warehouse, run_date)
-        if log.isEnabledFor(logging.INFO):
-            log.info("rows after the run of %s: %s", run_date, dict(report.tables.drop("revenue").collect()))
+    load_warehouse(source, warehouse, RUN_DATE)
     return warehouse
 
 
 def store_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivery onto the shop's tables; per entity, how many records were accepted and rejected."""
-    source = ParquetFolder(spark, folder)
-    return load_delivery(restore_delivery(source), scratch_store(source), RUN_DATE)
+    delivery, store = delivery_and_store(ParquetFolder(spark, folder))
+    return load_delivery(delivery, store, RUN_DATE)
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +66,11 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact line after two runs, with the product and customer version it was stored with."""
-    warehouse = warehouse_after_two_runs(ParquetFolder(spark, folder))
+    warehouse = Warehouse.scratch(spark)
+    for run_date, source in two_runs(ParquetFolder(spark, folder)).items():
+        report = load_warehouse(source, warehouse, run_date)
+        if log.isEnabledFor(logging.INFO):
+            log.info("rows after the run of %s: %s", run_date, dict(report.tables.drop("revenue").collect()))
     return described(warehouse.read(FACT_SALES), warehouse, DIM_STATUS, DIM_PRODUCT, DIM_CUSTOMER).selectExpr(
         "sale_id",
         "product_id",
@@ -80,8 +86,8 @@ def warehouse_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard after the delivery has passed through the shop's tables into a new warehouse."""
-    source = ParquetFolder(spark, folder)
-    return refresh_dashboard(restore_delivery(source), scratch_store(source), _cataloged_warehouse(spark), RUN_DATE)
+    delivery, store = delivery_and_store(ParquetFolder(spark, folder))
+    return refresh_dashboard(delivery, store, _cataloged_warehouse(spark), RUN_DATE)
 
 
 def store_report_pack(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.spec import Field, Table
 from tillhouse.operators.audit import control_totals
-from tillhouse.reports.store import STORE_REPORTS
-from tillhouse.reports.warehouse import WAREHOUSE_REPORTS
+from tillhouse.reports import store as store_reports
+from tillhouse.reports import warehouse as warehouse_reports
 from tillhouse.session import run_together
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Tables
@@ -17,12 +17,12 @@ from tillhouse.warehouse.stored import Star
 
 def write_store_reports(store: Tables, output: str) -> DataFrame:
     """Write the five reports on the shop's tables; return each one's rows and revenue as written."""
-    return _write_pack(STORE_REPORTS, store, output)
+    return _write_pack(store.spark, store_reports.all_reports(store), output)
 
 
 def write_warehouse_reports(warehouse: Star, output: str) -> DataFrame:
     """Write the six warehouse reports; return each one's rows and revenue as written."""
-    return _write_pack(WAREHOUSE_REPORTS, warehouse, output)
+    return _write_pack(warehouse.spark, warehouse_reports.all_reports(warehouse), output)
 
 
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
@@ -34,13 +34,13 @@ def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     return spark.read.parquet(reports.folder.path(name, *editions))
 
 
-def _write_pack(reports: Mapping[str, Callable[..., DataFrame]], tables: Tables, output: str) -> DataFrame:
+def _write_pack(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str) -> DataFrame:
     """The reports replace their earlier editions together, so readers never see a mix of two runs."""
-    with Database(tables.spark, output).load("reports") as load:
+    with Database(spark, output).load("reports") as load:
 
         def write(name: str) -> DataFrame:
-            rows = reports[name](tables)
+            rows = reports[name]()
             return load.replace(Table(name, tuple(Field(*column) for column in rows.dtypes)), rows)
 
-        written = run_together(tables.spark, [partial(write, name) for name in reports])
+        written = run_together(spark, [partial(write, name) for name in reports])
     return control_totals(dict(zip(reports, written)), "report_name")

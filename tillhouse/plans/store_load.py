@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tillhouse.ingest import verdicts
 from tillhouse.ingest.entities import ENTITIES, LOAD_STAGES, SALE_PRODUCTS, Entity
 from tillhouse.ingest.loader import load_records
+from tillhouse.model.spec import Table
 from tillhouse.model.store import QUARANTINE, STORE_TABLES
 from tillhouse.operators.merge import union_all
-from tillhouse.session import run_together
+from tillhouse.session import materialise, run_together
 from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import fingerprint, read_delivery
 from tillhouse.sources.tables import Overlay, Tables, no_rows
@@ -27,21 +28,31 @@ IS_FATAL = f"""
     OR (verdict = '{verdicts.ALREADY_STORED}' AND entity = '{SALE_PRODUCTS.name}')
 """
 
+# What made the latest all-or-nothing load fail; empty once one has committed.
+FATAL_RECORDS = Table("fatal_records", tuple(map(QUARANTINE.field, ("entity", "file_name", "line_no", "verdict"))))
+
 
 @dataclass(frozen=True)
 class Attempt:
     """The outcome of an all-or-nothing load.
 
     Attributes:
+        lines: the delivery as it was read.
         rejected: file, line, text, ``verdict`` and ``is_fatal`` of every record that was not accepted.
     """
 
     committed: bool
+    lines: DataFrame
     rejected: DataFrame
 
     @property
     def fatal_records(self) -> DataFrame:
-        return self.rejected.where("is_fatal").select("entity", "file_name", "line_no", "verdict")
+        return self.rejected.where("is_fatal").select(*FATAL_RECORDS.columns)
+
+    @property
+    def loadable_lines(self) -> DataFrame:
+        """The delivery without its fatal records. Written out and submitted, it commits."""
+        return self.lines.join(self.fatal_records, ["entity", "file_name", "line_no"], "left_anti")
 
 
 def load_delivery(folder: str, store: Database, load_date: date) -> DataFrame:
@@ -76,7 +87,7 @@ def load_delivery_atomically(folder: str, store: Database, load_date: date) -> A
     """Load the delivery only if none of its records is fatal; then all nine tables change at once.
 
     Every entity is judged before anything is written, with accepted parents counting as stored, so one
-    attempt reports all the fatal records.
+    attempt finds all the fatal records. They are kept in ``FATAL_RECORDS``.
     """
     store.create(*STORE_TABLES, QUARANTINE)
     lines = read_delivery(store.spark, folder)
@@ -91,12 +102,16 @@ def load_delivery_atomically(folder: str, store: Database, load_date: date) -> A
             pending = Overlay(pending, {entity.table: store.read(entity.table).unionByName(accepted)})
             rejected = rejected.unionByName(verdicts.rejected_rows(judged, load_date))
 
-    committed = rejected.where(IS_FATAL).isEmpty()
-    if committed and batches:
-        batches[QUARANTINE] = rejected
+    rejected = materialise(rejected.withColumn("is_fatal", F.expr(IS_FATAL)))
+    attempt = Attempt(rejected.where("is_fatal").isEmpty(), lines, rejected)
+    if not attempt.committed:
+        store.replace(FATAL_RECORDS, attempt.fatal_records)
+    elif batches:
+        batches[QUARANTINE] = rejected.drop("is_fatal")
         with store.load(_label(delivery)) as load:
+            load.clear(FATAL_RECORDS)
             run_together(store.spark, [partial(load.append, table, rows) for table, rows in batches.items()])
-    return Attempt(committed, rejected.withColumn("is_fatal", F.expr(IS_FATAL)))
+    return attempt
 
 
 def attempt_report(attempt: Attempt, store: Tables) -> DataFrame:

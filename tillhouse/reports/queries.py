@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.reports import store, warehouse
 from tillhouse.reports.views import publish_session_view
 from tillhouse.sources.tables import ParquetFolder
+from tillhouse.store.orders import orders_with_lines
 from tillhouse.warehouse.queries import live_warehouse
 
 
@@ -18,12 +19,12 @@ def oltp_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def oltp_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, customers, revenue and paid share per status written on the order."""
-    return store.orders_by_status(ParquetFolder(spark, folder))
+    return store.orders_by_status(orders_with_lines(ParquetFolder(spark, folder)))
 
 
 def oltp_sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, items and revenue per day of the week."""
-    return store.sales_by_weekday(ParquetFolder(spark, folder))
+    return store.sales_by_weekday(orders_with_lines(ParquetFolder(spark, folder)))
 
 
 def oltp_top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +34,7 @@ def oltp_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def oltp_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, items and revenue per month, from the shop's tables."""
-    return store.monthly_sales(ParquetFolder(spark, folder))
+    return store.monthly_sales(orders_with_lines(ParquetFolder(spark, folder)))
 
 
 def olap_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Five reports straight from the shop's tables.
 
 They use every line whose order exists, whatever its date, status or sign. Orders without lines do not count.
+Those that take ``orders`` expect the rows of :func:`~tillhouse.store.orders.orders_with_lines`.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_name, day_number, month_name, month_start
-from tillhouse.functions.money import LINE_VALUE, percentage, quotient
+from tillhouse.functions.money import LINE_VALUE, percentage, quotient, total
 from tillhouse.model.store import PRODUCT, SALE, SALE_PRODUCTS
+from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 from tillhouse.store.catalogue import with_category
 from tillhouse.store.orders import orders_with_lines
@@ -16,24 +21,25 @@ from tillhouse.store.orders import orders_with_lines
 
 def sales_by_category(source: Tables) -> DataFrame:
     """Orders, items, revenue and revenue per order for each category, highest revenue first."""
+    lines = source.read(SALE_PRODUCTS).join(source.read(PRODUCT), "product_id")
     return (
-        _catalogued_lines(source)
+        with_category(lines, source)
+        .join(source.read(SALE), "sale_id")
         .groupBy("category_name")
         .agg(
             F.countDistinct("sale_id").alias("order_count"),
             F.sum("amount").alias("items_sold"),
-            F.sum("line_value").alias("total_revenue"),
+            total(LINE_VALUE).alias("total_revenue"),
         )
         .withColumn("avg_order_value", quotient("total_revenue", "order_count"))
         .orderBy(F.desc("total_revenue"), "category_name")
     )
 
 
-def orders_by_status(source: Tables) -> DataFrame:
+def orders_by_status(orders: DataFrame) -> DataFrame:
     """Totals per status written on the order itself, not its history. The paid share is one of orders."""
     return (
-        orders_with_lines(source)
-        .groupBy("shipping_status")
+        orders.groupBy("shipping_status")
         .agg(
             F.count("*").alias("order_count"),
             F.countDistinct("customer_id").alias("unique_customers"),
@@ -47,11 +53,10 @@ def orders_by_status(source: Tables) -> DataFrame:
     )
 
 
-def sales_by_weekday(source: Tables) -> DataFrame:
+def sales_by_weekday(orders: DataFrame) -> DataFrame:
     """Totals per day of the week from Sunday on, followed by one row for the undated orders."""
     return (
-        orders_with_lines(source)
-        .groupBy(day_number("ordered_at").alias("day_number"))
+        orders.groupBy(day_number("ordered_at").alias("day_number"))
         .agg(
             F.min("ordered_at").alias("any_day"),
             F.count("*").alias("order_count"),
@@ -64,26 +69,41 @@ def sales_by_weekday(source: Tables) -> DataFrame:
 
 
 def top_products(source: Tables, limit: int = 10) -> DataFrame:
-    """The products with the highest revenue. Namesakes within a subcategory count as one product."""
-    product = ("product_name", "category_name", "subcategory_name")
+    """The products with the highest revenue. Namesakes within a subcategory count as one product.
+
+    Revenue adds up and so is cheap to rank by. Distinct orders do not, and are counted for the winners only.
+    """
+    product = ["product_name", "category_name", "subcategory_name"]
+    best_first = [F.desc("total_revenue"), *product]
+    lines = source.read(SALE_PRODUCTS).join(source.read(SALE), "sale_id", "left_semi")
+    catalogue = with_category(source.read(PRODUCT), source).select("product_id", *product)
+    winners = (
+        lines.groupBy("product_id")
+        .agg(total(LINE_VALUE).alias("revenue"))
+        .join(catalogue, "product_id")
+        .groupBy(*product)
+        .agg(F.sum("revenue").alias("total_revenue"))
+        .orderBy(*best_first)
+        .limit(limit)
+    )
     return (
-        _catalogued_lines(source)
+        source.read(SALE_PRODUCTS)
+        .join(materialise(catalogue.join(winners, product, "left_semi")), "product_id")
+        .join(source.read(SALE), "sale_id")
         .groupBy(*product)
         .agg(
             F.sum("amount").alias("total_items_sold"),
-            F.sum("line_value").alias("total_revenue"),
+            total(LINE_VALUE).alias("total_revenue"),
             F.countDistinct("sale_id").alias("number_of_orders"),
         )
-        .orderBy(F.desc("total_revenue"), *product)
-        .limit(limit)
+        .orderBy(*best_first)
     )
 
 
-def monthly_sales(source: Tables) -> DataFrame:
+def monthly_sales(orders: DataFrame) -> DataFrame:
     """Totals per calendar month, newest first, after one row for the undated orders."""
     return (
-        orders_with_lines(source)
-        .groupBy(month_start("ordered_at").alias("order_month"))
+        orders.groupBy(month_start("ordered_at").alias("order_month"))
         .agg(
             F.count("*").alias("total_orders"),
             F.sum("items").alias("total_items_sold"),
@@ -101,20 +121,13 @@ def monthly_sales(source: Tables) -> DataFrame:
     )
 
 
-def _catalogued_lines(source: Tables) -> DataFrame:
-    """The lines whose order, product, subcategory and category exist."""
-    lines = source.read(SALE_PRODUCTS).join(source.read(PRODUCT), "product_id")
-    return (
-        with_category(lines, source)
-        .join(source.read(SALE), "sale_id")
-        .selectExpr("*", f"{LINE_VALUE} AS line_value")
-    )
-
-
-STORE_REPORTS = {
-    "oltp_sales_by_category": sales_by_category,
-    "oltp_orders_by_status": orders_by_status,
-    "oltp_sales_by_weekday": sales_by_weekday,
-    "oltp_top_products": top_products,
-    "oltp_monthly_sales": monthly_sales,
-}
+def all_reports(source: Tables) -> dict[str, Callable[[], DataFrame]]:
+    """The five reports by name, ready to run. The three that go by order share one pass over the lines."""
+    orders = materialise(orders_with_lines(source).drop("sale_id", "address_id", "loaded_on"))
+    return {
+        "oltp_sales_by_category": partial(sales_by_category, source),
+        "oltp_orders_by_status": partial(orders_by_status, orders),
+        "oltp_sales_by_weekday": partial(sales_by_weekday, orders),
+        "oltp_top_products": partial(top_products, source),
+        "oltp_monthly_sales": partial(monthly_sales, orders),
+    }

@@ -1,24 +1,35 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import Folder
+
 T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Join by hashing instead of sorting wherever every partition of one side turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python line behind every column expression takes longer than planning a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+_temporary_scratch: ContextVar[str | None] = ContextVar("temporary_scratch", default=None)
+_choosing_checkpoint_folder = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
@@ -32,23 +43,41 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    with _choosing_checkpoint_folder:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillhouse-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder in the shared scratch space."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_temporary_scratch.get() or checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch files in one new folder, and remove that folder when the block ends.
+
+    DataFrames that were materialised inside the block cannot be read after it.
+    """
+    with Folder(spark, checkpoint_folder(spark)).temporary_subfolder() as location:
+        outer = _temporary_scratch.set(location)
+        try:
+            yield
+        finally:
+            _temporary_scratch.reset(outer)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where losing an executor cannot change them."""
+def materialise(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where losing an executor cannot change them.
+
+    Unlike a checkpoint, the Parquet copy tells the planner its true size and can be read column by column.
+    """
     location = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -58,5 +87,5 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     Every step has ended by the time this returns their results or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

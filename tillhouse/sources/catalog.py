@@ -1,6 +1,6 @@
 """Stored tables in the SQL catalog, for users who query with SQL."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from tillhouse.model.spec import Table, ddl
 from tillhouse.sources.database import LOAD_COLUMN, Database
@@ -21,7 +21,7 @@ def register_tables(database: Database, tables: Iterable[Table], schema: str) ->
             f"PARTITIONED BY ({', '.join(partitioning)}) LOCATION {_literal(database.folder.path(table.name))}"
         )
         registered = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        live = set(database.live_folders(table))
+        live = set(_leaf_folders(database, table))
         if registered - live:
             spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, registered - live))}")
         if live - registered:
@@ -32,6 +32,14 @@ def register_tables(database: Database, tables: Iterable[Table], schema: str) ->
             spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
 
 
+def _leaf_folders(database: Database, table: Table) -> Iterator[str]:
+    for folder in database.live_folders(table):
+        if table.partition and "/" not in folder:
+            yield from (f"{folder}/{name}" for name in database.folder.children(table.name, folder))
+        else:
+            yield folder
+
+
 def _partition(folder: str) -> str:
     levels = (level.split("=", 1) for level in folder.split("/"))
     return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in levels)})"

@@ -2,12 +2,12 @@
 
 Every write goes to a folder of its own and counts only once its load has left a marker::
 
-    <location>/fact_sales/load=000007.facts.5c1e09d2.append/order_month=2026-03-01/part-....parquet
-    <location>/_published/000007.facts.5c1e09d2
+    <location>/fact_sales/load=000000007.facts.5c1e09d2.append/order_month=2026-03-01/part-....parquet
+    <location>/_published/000000007.facts.5c1e09d2
 
 So a job that stops halfway leaves nothing that a reader can see, one load can change several tables
 together, and a DataFrame keeps showing the rows that the table held when it was read. Nothing is ever
-overwritten or deleted. Run one job at a time on a table.
+overwritten or deleted. Run one job at a time on a database.
 """
 
 from __future__ import annotations
@@ -57,10 +57,14 @@ class Database:
         """The table as it stands now, with its partition column; empty if it was never written."""
         return self.read_folders(table, self.live_folders(table))
 
-    def read_newer(self, table: Table, than: Table) -> DataFrame:
-        """The rows of ``table`` that were written since the table ``than`` last was."""
-        latest = max(self._writes(than), default="").partition(".")[0]
-        return self.read_folders(table, [name for name in self.live_folders(table) if name >= latest])
+    def added_since(self, table: Table, derived: Table) -> DataFrame:
+        """The rows that ``table`` received after the table ``derived`` was last written.
+
+        Replacing partitions counts as updating rows, not as adding them.
+        """
+        last = max(map(_load_number, self._writes(derived)), default=0)
+        later = [write for write in self._writes(table) if _load_number(write) > last]
+        return self.read_folders(table, [write for write in later if not write.endswith(_REPLACE_PARTITIONS)])
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -69,26 +73,37 @@ class Database:
         return reader.parquet(*(self.folder.path(table.name, name) for name in folders)).drop(LOAD_COLUMN)
 
     def live_folders(self, table: Table) -> list[str]:
-        """The folders that make up the table, relative to the table's own."""
+        """The folders that make up the table, newest first and relative to the table's own."""
         live, replaced = [], set()
         for write in reversed(self._writes(table)):
-            if table.partition:
-                partitions = self.folder.children(table.name, write)
-                live += [f"{write}/{partition}" for partition in partitions if partition not in replaced]
-                if write.endswith(_REPLACE_PARTITIONS):
-                    replaced.update(partitions)
+            if replaced:
+                live += [f"{write}/{name}" for name in self.folder.children(table.name, write) if name not in replaced]
             else:
                 live.append(write)
-            if write.endswith(_REPLACE):
+            if write.endswith(_REPLACE_PARTITIONS):
+                replaced.update(self.folder.children(table.name, write))
+            elif write.endswith(_REPLACE):
                 break
         return live
 
+    def live_writes(self, table: Table) -> set[str]:
+        """The writes of which the table still holds a part."""
+        return {name.partition("/")[0] for name in self.live_folders(table)}
+
     def superseded_folders(self, table: Table) -> list[str]:
-        """Paths of replaced and abandoned writes, which a retention job may drop while no load runs."""
-        live = {name.split("/")[0] for name in self.live_folders(table)}
-        live.update([write for write in self._writes(table) if write.endswith(_REPLACE)][-1:])
+        """Paths of replaced and abandoned writes, oldest first, for a retention job to drop while no load runs."""
+        live = self.live_writes(table)
         return [self.folder.path(table.name, name) for name in self.folder.children(table.name) if name not in live]
 
+    def highest_key(self, table: Table) -> int:
+        """The highest surrogate key. Keys only grow, so after an append of any rows only those are read."""
+        folders = self.live_folders(table)
+        just_appended = [name for name in folders[:1] if name.endswith(_APPEND)]
+        for searched in (just_appended, folders):
+            if searched and (highest := highest_key(self.read_folders(table, searched), table.key)):
+                return highest
+        return 0
+
     def labels(self) -> set[str]:
         """The labels of all published loads. A job that finds its label here has already run."""
         return {marker.split(".")[1] for marker in self.folder.children(_MARKERS)}
@@ -127,7 +142,7 @@ class Database:
             self.reset(*missing)
 
     def copy_from(self, source: Tables, tables: Iterable[Table]) -> None:
-        """Replace the tables with those of ``source``. Copying from itself compacts many small loads."""
+        """Replace the tables with those of ``source``, all in one load."""
         with self.load("copy") as load:
             run_together(self.spark, [partial(load.replace, table, source.read(table)) for table in tables])
 
@@ -170,13 +185,17 @@ class Load:
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         rows = _laid_out(_checked(rows, table), table)
         if table.surrogate:
-            rows = fill_keys(rows, table.key, after=highest_key(self.database.read(table), table.key))
+            rows = fill_keys(rows, table.key, after=self.database.highest_key(table))
         name = self._claim(table, mode)
         writer = rows.write.partitionBy(table.partition.name) if table.partition else rows.write
         writer.parquet(self.database.folder.path(table.name, name))
         return self.database.read_folders(table, [name])
 
 
+def _load_number(folder: str) -> int:
+    return int(folder.removeprefix(f"{LOAD_COLUMN}=").partition(".")[0])
+
+
 def _checked(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in their declared order. Missing, surplus and mistyped ones are refused."""
     given = set(rows.dtypes)

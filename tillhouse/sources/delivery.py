@@ -16,14 +16,15 @@ from tillhouse.session import materialise
 from tillhouse.sources.files import Folder
 
 _FILE = ("entity", "file_name")
-_SPLIT = (*_FILE, "part", "split_start")
+_SPLIT = ("path", "split_start")
 
 
 def read_delivery(spark: SparkSession, location: str) -> DataFrame:
     """Every physical line of the delivery as ``entity, file_name, line_no, line_text``.
 
     Large files are read in many splits. Each split counts its own lines, and a line's number is its place
-    in its split plus the lengths of the file's earlier splits.
+    in its split plus the lengths of the file's earlier splits. The lines are kept by entity, so that loading
+    one entity reads only its own.
     """
     reader = spark.read.option("lineSep", "\n")
     if any(name.startswith("entity=") for name in Folder(spark, location).children()):
@@ -35,25 +36,23 @@ def read_delivery(spark: SparkSession, location: str) -> DataFrame:
             "regexp_extract(_metadata.file_name, '^[^.-]*', 0) AS entity",
             "_metadata.file_name AS file_name",
         )
-    lines = materialise(
-        files.selectExpr(
-            *naming,
-            "_metadata.file_name AS part",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS place",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        )
-    )
-    earlier_splits = (
-        Window.partitionBy(*_FILE)
-        .orderBy(F.length("part"), "part", "split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    splits = lines.groupBy(*_SPLIT).agg(F.min("place").alias("first_place"), F.count("*").alias("length"))
-    splits = splits.withColumn("lines_before", F.sum("length").over(earlier_splits))
-    return lines.join(splits, list(_SPLIT)).selectExpr(
-        *_FILE, "coalesce(lines_before, 0) + place - first_place + 1 AS line_no", "line_text"
+    placed = files.selectExpr(
+        *naming,
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS place",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
+    lines = materialise(placed, partition_by=["entity"])
+    return lines.join(_split_offsets(lines), list(_SPLIT)).selectExpr(*_FILE, "place + offset AS line_no", "line_text")
+
+
+def _split_offsets(lines: DataFrame) -> DataFrame:
+    """Per split: the ``offset`` that turns the ``place`` of one of its lines into its number in the file."""
+    splits = lines.groupBy(*_FILE, *_SPLIT).agg(F.min("place").alias("first_place"), F.count("*").alias("length"))
+    in_file = Window.partitionBy(*_FILE).orderBy(F.length("path"), *_SPLIT)
+    counted = splits.withColumn("last_line_no", F.sum("length").over(in_file))
+    return materialise(counted.selectExpr(*_SPLIT, "last_line_no - length + 1 - first_place AS offset"))
 
 
 def write_delivery(lines: DataFrame, location: str) -> None:

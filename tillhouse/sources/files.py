@@ -1,5 +1,9 @@
 """The few folder operations that Spark has no DataFrame API for, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -7,9 +11,10 @@ class Folder:
     """A folder on the cluster's shared storage. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = str(location).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        root = self._hadoop_path(str(location))
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._files.makeQualified(root).toString()
 
     def path(self, *names: str) -> str:
         return "/".join((self.location, *names))
@@ -19,9 +24,8 @@ class Folder:
 
     def children(self, *names: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; empty if it does not exist."""
-        if not self.exists(*names):
-            return []
-        entries = self._files.listStatus(self._hadoop_path(self.path(*names)))
+        subfolder = self._hadoop_path(self.path(*names))
+        entries = self._files.listStatus(subfolder) if self._files.exists(subfolder) else []
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
@@ -31,3 +35,13 @@ class Folder:
     def touch(self, *names: str) -> None:
         """Create an empty file, which must not exist yet."""
         self._files.create(self._hadoop_path(self.path(*names)), False).close()
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it with its contents when the block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self.make_folder(name)
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._hadoop_path(self.path(name)), True)

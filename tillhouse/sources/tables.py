@@ -32,6 +32,15 @@ class ParquetFolder:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self._folder.path(f"{table.name}.parquet"))
 
+    def stream(self, table: Table, max_batch_bytes: int | None = None) -> DataFrame:
+        """The rows of the table's files, those present and those that land later, as a stream."""
+        # A file that is moved in keeps its old modification time, and Spark would skip it after a week.
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        # Spark streams from a folder or a pattern. The braces make a pattern, which also matches a single file.
+        return reader.parquet(self._folder.path(f"{{{table.name}.parquet}}"))
+
 
 class Overlay:
     """``base`` with some tables swapped for other rows: an earlier state, or one batch of a stream."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.spec import Table
 from tillhouse.model.store import CUSTOMER, CUSTOMER_EXTRACTS, PRODUCT, PRODUCT_EXTRACTS, SALE, STATUS_UPDATE
+from tillhouse.operators.skew import summarise
 from tillhouse.sources.tables import Overlay, Tables
 
 EXTRACTS = {CUSTOMER: CUSTOMER_EXTRACTS, PRODUCT: PRODUCT_EXTRACTS}
@@ -27,3 +28,24 @@ def arrived_by(source: Tables, day: date) -> Tables:
     """``source`` with only the orders and status updates that had reached it by ``day``."""
     arrived = F.col("loaded_on") <= day
     return Overlay(source, {table: source.read(table).where(arrived) for table in (SALE, STATUS_UPDATE)})
+
+
+def as_of(source: Tables, day: date) -> Tables:
+    """The whole shop as a run on ``day`` saw it. Customers and products must have been extracted that day."""
+    return extracted_on(arrived_by(source, day), day, CUSTOMER, PRODUCT)
+
+
+def with_departed(source: Tables, *tables: Table) -> Tables:
+    """``source`` with the rows that were deleted from ``tables`` put back, as their last extract shows them.
+
+    Orders outlive their customers and products. A warehouse load drops such lines unless it is given this.
+    """
+
+    def restored(table: Table) -> DataFrame:
+        present, extracts = source.read(table), source.read(EXTRACTS[table])
+        last_seen = summarise(extracts, [table.key], F.max("extract_date").alias("extract_date"))
+        departures = last_seen.join(present, table.key, "left_anti")
+        departed = extracts.join(departures, departures.columns, "left_semi").drop("extract_date").distinct()
+        return present.unionByName(departed, allowMissingColumns=True)
+
+    return Overlay(source, {table: restored(table) for table in tables})

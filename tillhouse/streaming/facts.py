@@ -34,9 +34,8 @@ def maintain_daily_sales(
     """
 
     def load_batch(batch: DataFrame) -> None:
-        day = run_date or date.today()
-        load_line_fact(_around(batch, SALE_PRODUCTS, source), warehouse, day)
-        refresh_daily_fact(warehouse, day)
+        load_line_fact(_around(batch, SALE_PRODUCTS, source), warehouse, run_date or date.today())
+        refresh_daily_fact(warehouse)
 
     return runner.for_each_batch(lines, load_batch)
 

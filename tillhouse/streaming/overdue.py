@@ -1,15 +1,15 @@
 """Alerts for orders that are not dispatched in time, from a stream of orders and one of status updates."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.spec import Field, Table, identifier
+from tillhouse.sources.files import Folder
 from tillhouse.streaming.runner import Runner
 
-# A tick announces that both feeds have delivered everything from before its day.
-CLOCK = Table("clock", (Field("loaded_on", "date", required=True),))
-
 OVERDUE_ALERTS = Table(
     "overdue_alerts",
     (identifier("sale_id"), identifier("customer_id"), Field("loaded_on", "date"), Field("deadline", "date")),
@@ -19,19 +19,34 @@ OVERDUE_ALERTS = Table(
 _DISPATCH_CODES = ["Shipped", "Delivered", "Cancelled"]
 
 
-def overdue_orders(orders: DataFrame, updates: DataFrame, clock: DataFrame, days: int = 7) -> DataFrame:
+class Clock:
+    """A folder of ticks. The scheduler sends one once both feeds have delivered everything from before a day."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._folder = Folder(spark, location)
+        self._folder.make_folder()
+
+    def advance_to(self, day: date) -> None:
+        self._spark.sql("SELECT :day AS loaded_on", {"day": day}).write.mode("append").parquet(self._folder.location)
+
+    def ticks(self) -> DataFrame:
+        return self._spark.readStream.schema("loaded_on date").parquet(self._folder.location)
+
+
+def overdue_orders(orders: DataFrame, updates: DataFrame, ticks: DataFrame, days: int = 7) -> DataFrame:
     """A stream of the orders for which no dispatch arrived from their own arrival day through ``days`` later.
 
     Each feed must come in ``loaded_on`` order. An order opens a session that lasts until its deadline, and
     dispatches in that time fall into it. The session is closed and forgotten once *both* feeds have moved
-    past it, so state holds about ``days`` of orders and the feeds' pace does not matter. Ticks of ``clock``
+    past it, so state holds about ``days`` of orders and the feeds' pace does not matter. The ``ticks``
     move a quiet feed on. Unlike a stream-stream join, this combines an order's updates before the shuffle.
     """
 
     def timed(events: DataFrame) -> DataFrame:
         # Events lie at midnight UTC. The delay keeps a day open for more of its rows until the next begins.
         return (
-            events.unionByName(clock, allowMissingColumns=True)
+            events.unionByName(ticks, allowMissingColumns=True)
             .withColumn("event_time", F.expr("timestamp_seconds(unix_date(loaded_on) * 86400L)"))
             .withWatermark("event_time", "1 hour")
         )
@@ -56,7 +71,7 @@ def overdue_orders(orders: DataFrame, updates: DataFrame, clock: DataFrame, days
 
 
 def alert_overdue_orders(
-    orders: DataFrame, updates: DataFrame, clock: DataFrame, location: str, runner: Runner
+    orders: DataFrame, updates: DataFrame, clock: Clock, location: str, runner: Runner
 ) -> StreamingQuery:
     """Write each of the :func:`overdue_orders` exactly once to the Parquet table at ``location``."""
-    return runner.writer(overdue_orders(orders, updates, clock)).format("parquet").start(location)
+    return runner.writer(overdue_orders(orders, updates, clock.ticks())).format("parquet").start(location)

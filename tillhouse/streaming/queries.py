@@ -1,129 +1,111 @@
-"""Each streaming job, backfilled from the export in ``folder`` into scratch tables.
+"""Each streaming job, run over the files of the export in ``folder`` until it has caught up.
 
-The rows land in two waves. The job stops after the first and resumes from its checkpoint for the second.
+A job keeps its tables and its checkpoint in ``workspace``, by default a new scratch folder. Called again with
+the same workspace, after a stop or when more files have landed, it resumes where it left off.
 """
 
-from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from tillhouse.defaults import PREVIOUS_RUN_DATE, RUN_DATE
-from tillhouse.model.spec import Table
+from tillhouse.defaults import RUN_DATE
 from tillhouse.model.store import CSV_LINES, CUSTOMER_EXTRACTS, SALE, SALE_PRODUCTS, STATUS_UPDATE
 from tillhouse.model.warehouse import DIM_CUSTOMER
 from tillhouse.session import scratch_folder
 from tillhouse.sources.database import Database
-from tillhouse.sources.tables import ParquetFolder, Tables
+from tillhouse.sources.tables import ParquetFolder
 from tillhouse.streaming.customers import maintain_customer_history
 from tillhouse.streaming.facts import maintain_daily_sales, maintain_line_fact
 from tillhouse.streaming.ingest import SALE_RECEIPTS, ingest_sales
-from tillhouse.streaming.overdue import CLOCK, OVERDUE_ALERTS, alert_overdue_orders
-from tillhouse.streaming.runner import Feed, Runner
+from tillhouse.streaming.overdue import OVERDUE_ALERTS, Clock, alert_overdue_orders
+from tillhouse.streaming.runner import Runner
 from tillhouse.streaming.statuses import ORDER_STATUS, STATUS_HISTORY, deduplicate_updates, maintain_order_status
 from tillhouse.streaming.top_products import count_products, most_ordered_products
-from tillhouse.warehouse.queries import described_daily_sales, described_facts, scratch_dimensions
+from tillhouse.warehouse.queries import described_daily_sales, described_facts, with_dimensions
 
-_ARRIVED_EARLIER = f"loaded_on <= DATE '{PREVIOUS_RUN_DATE}'"
+# A long backlog is worked off in batches of this many bytes, so that a failure costs only one of them.
+_BATCH_BYTES = 256 << 30
 
-# Which rows of each table make the first wave; all others make the second. Tables that do not record their
-# arrival are scattered over both, and the older extracts come last.
-_FIRST_WAVE = {
-    SALE: _ARRIVED_EARLIER,
-    STATUS_UPDATE: _ARRIVED_EARLIER,
-    SALE_PRODUCTS: "xxhash64(sale_id, product_id) < 0",
-    CSV_LINES: "xxhash64(line_id) < 0",
-    CUSTOMER_EXTRACTS: f"extract_date > DATE '{PREVIOUS_RUN_DATE}'",
-}
 
-
-def stream_sale_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sale_ingest(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """The verdict on every streamed order record, with the stored order if it was accepted."""
-    source, store = ParquetFolder(spark, folder), Database.scratch(spark)
-    store.copy_from(source, [SALE])
-    _backfill(source, CSV_LINES, lambda lines, runner: ingest_sales(lines, source, store, runner, RUN_DATE))
+    source, location, runner = _job(spark, folder, workspace)
+    store = Database(spark, location)
+    if not store.exists(SALE):
+        store.copy_from(source, [SALE])
+    ingest_sales(source.stream(CSV_LINES, _BATCH_BYTES), source, store, runner, RUN_DATE).awaitTermination()
     orders = store.read(SALE).drop("loaded_on")
     return store.read(SALE_RECEIPTS).join(orders, "sale_id", "left").select("line_id", "verdict", *orders.columns)
 
 
-def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fact_sales(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """The line fact, appended to as orders arrive."""
-    source = ParquetFolder(spark, folder)
-    warehouse = scratch_dimensions(source)
-    _backfill(source, SALE, lambda orders, runner: maintain_line_fact(orders, source, warehouse, runner, RUN_DATE))
+    source, location, runner = _job(spark, folder, workspace)
+    warehouse = with_dimensions(source, location)
+    maintain_line_fact(source.stream(SALE, _BATCH_BYTES), source, warehouse, runner, RUN_DATE).awaitTermination()
     return described_facts(warehouse).drop("last_updated")
 
 
-def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """The daily fact, kept exact from a stream of order lines."""
-    source = ParquetFolder(spark, folder)
-    warehouse = scratch_dimensions(source)
-    _backfill(
-        source, SALE_PRODUCTS, lambda lines, runner: maintain_daily_sales(lines, source, warehouse, runner, RUN_DATE)
-    )
+    source, location, runner = _job(spark, folder, workspace)
+    warehouse = with_dimensions(source, location)
+    lines = source.stream(SALE_PRODUCTS, _BATCH_BYTES)
+    maintain_daily_sales(lines, source, warehouse, runner, RUN_DATE).awaitTermination()
     return described_daily_sales(warehouse).drop("daily_sales_key", "last_updated")
 
 
-def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_status(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """Each order's current status, kept up to date from late and out-of-order updates."""
-    source, database = ParquetFolder(spark, folder), Database.scratch(spark)
-    _backfill(source, STATUS_UPDATE, lambda updates, runner: maintain_order_status(updates, source, database, runner))
+    source, location, runner = _job(spark, folder, workspace)
+    database = Database(spark, location)
+    maintain_order_status(source.stream(STATUS_UPDATE, _BATCH_BYTES), source, database, runner).awaitTermination()
     return database.read(ORDER_STATUS).drop("order_loaded_on", "arrival_month")
 
 
-def stream_customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 customer history from extracts of which the oldest arrive last."""
-    source, database = ParquetFolder(spark, folder), Database.scratch(spark)
-    _backfill(
-        source, CUSTOMER_EXTRACTS, lambda rows, runner: maintain_customer_history(rows, source, database, runner)
-    )
+def stream_customer_history(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Type-2 customer history from extracts that land in any order."""
+    source, location, runner = _job(spark, folder, workspace)
+    database = Database(spark, location)
+    extracts = source.stream(CUSTOMER_EXTRACTS, _BATCH_BYTES)
+    maintain_customer_history(extracts, source, database, runner).awaitTermination()
     return database.read(DIM_CUSTOMER)
 
 
-def stream_status_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_status_dedup(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """The status history without the updates that were sent twice under new ids."""
-    source, database = ParquetFolder(spark, folder), Database.scratch(spark)
-    _backfill(source, STATUS_UPDATE, lambda updates, runner: deduplicate_updates(updates, database, runner))
+    source, location, runner = _job(spark, folder, workspace)
+    database = Database(spark, location)
+    deduplicate_updates(source.stream(STATUS_UPDATE, _BATCH_BYTES), database, runner).awaitTermination()
     history = database.read(STATUS_HISTORY)
     return history.select("sale_id", "status_change", "update_date", "status_update_id", "loaded_on")
 
 
-def approx_most_ordered_products(spark: SparkSession, folder: str) -> DataFrame:
+def approx_most_ordered_products(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """The products on at least a thousandth of the streamed lines, from bounded state."""
-    source, database = ParquetFolder(spark, folder), Database.scratch(spark)
-    _backfill(source, SALE_PRODUCTS, lambda lines, runner: count_products(lines, database, runner))
+    source, location, runner = _job(spark, folder, workspace)
+    database = Database(spark, location)
+    count_products(source.stream(SALE_PRODUCTS, _BATCH_BYTES), database, runner).awaitTermination()
     return most_ordered_products(database)
 
 
-def stream_overdue_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders whose seven days to be dispatched ran out before today."""
-    source = ParquetFolder(spark, folder)
-    orders, updates, clock = (_scratch_feed(spark, table) for table in (SALE, STATUS_UPDATE, CLOCK))
-    alerts, runner = scratch_folder(spark, "alerts"), Runner(scratch_folder(spark, "progress"))
-
-    def catch_up(new_orders: DataFrame, new_updates: DataFrame) -> None:
-        orders.land(new_orders)
-        updates.land(new_updates)
-        alert_overdue_orders(orders.stream(), updates.stream(), clock.stream(), alerts, runner).awaitTermination()
-
-    first_wave, second_wave = zip(_waves(source, SALE), _waves(source, STATUS_UPDATE))
-    catch_up(*first_wave)
-    clock.land(spark.sql(f"SELECT DATE '{RUN_DATE}' AS loaded_on"))
-    catch_up(*second_wave)
-    return spark.read.schema(OVERDUE_ALERTS.schema).parquet(alerts).where(f"deadline < DATE '{RUN_DATE}'")
-
-
-def _backfill(source: Tables, table: Table, start: Callable[[DataFrame, Runner], StreamingQuery]) -> None:
-    feed, runner = _scratch_feed(source.spark, table), Runner(scratch_folder(source.spark, "progress"))
-    for wave in _waves(source, table):
-        feed.land(wave)
-        start(feed.stream(), runner).awaitTermination()
-
+def stream_overdue_shipments(
+    spark: SparkSession, folder: str, workspace: str | None = None, today: date = RUN_DATE
+) -> DataFrame:
+    """The orders whose seven days to be dispatched ran out before ``today``.
 
-def _waves(source: Tables, table: Table) -> tuple[DataFrame, DataFrame]:
-    rows = source.read(table)
-    return rows.where(_FIRST_WAVE[table]), rows.where(f"NOT ({_FIRST_WAVE[table]})")
+    The export must hold all that arrived before ``today``. Its files are in no order of arrival, so each call
+    takes the new ones in as one batch.
+    """
+    source, location, runner = _job(spark, folder, workspace)
+    clock, alerts = Clock(spark, f"{location}/clock"), f"{location}/{OVERDUE_ALERTS.name}"
+    clock.advance_to(today)
+    alert_overdue_orders(source.stream(SALE), source.stream(STATUS_UPDATE), clock, alerts, runner).awaitTermination()
+    return spark.read.schema(OVERDUE_ALERTS.schema).parquet(alerts).where(F.col("deadline") < today)
 
 
-def _scratch_feed(spark: SparkSession, table: Table) -> Feed:
-    return Feed(spark, table, scratch_folder(spark, "feed"))
+def _job(spark: SparkSession, folder: str, workspace: str | None) -> tuple[ParquetFolder, str, Runner]:
+    """A job's source, the location of its tables, and its runner."""
+    workspace = workspace or scratch_folder(spark, "stream")
+    return ParquetFolder(spark, folder), f"{workspace}/tables", Runner(f"{workspace}/checkpoint")

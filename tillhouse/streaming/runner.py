@@ -1,38 +1,18 @@
-"""Reading a landing folder as a stream, and running a job over its batches."""
+"""Running a job over the batches of a stream."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.model.spec import Table
+from tillhouse.session import temporary_scratch
 from tillhouse.sources.database import Database, Load
-from tillhouse.sources.files import Folder
 
 # The local property under which Spark tells a batch its query's id, which lasts as long as the checkpoint.
 _QUERY_ID = "sql.streaming.queryId"
 
 
-class Feed:
-    """A folder in which rows of ``table`` land as Parquet files."""
-
-    def __init__(self, spark: SparkSession, table: Table, location: str):
-        self._spark = spark
-        self._table = table
-        self._location = location
-        Folder(spark, location).make_folder()
-
-    def land(self, rows: DataFrame) -> None:
-        rows.selectExpr(*self._table.columns).write.mode("append").parquet(self._location)
-
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        reader = self._spark.readStream.schema(self._table.schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self._location)
-
-
 @dataclass(frozen=True)
 class Runner:
     """How a streaming job runs.
@@ -52,7 +32,7 @@ class Runner:
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
         """Run ``apply`` on every batch. It must do no harm on a batch that it has seen before."""
-        return self.writer(stream).foreachBatch(lambda batch, _: apply(batch)).start()
+        return self._start(stream, lambda batch, _: apply(batch))
 
     def once_per_batch(
         self, stream: DataFrame, database: Database, apply: Callable[[DataFrame, Load], None]
@@ -65,4 +45,13 @@ class Runner:
                 with database.load(label) as load:
                     apply(batch, load)
 
-        return self.writer(stream).foreachBatch(apply_once).start()
+        return self._start(stream, apply_once)
+
+    def _start(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """A job can run for months, so every batch clears away its own scratch files."""
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scratch(stream.sparkSession):
+                apply(batch, batch_id)
+
+        return self.writer(stream).foreachBatch(apply_and_tidy).start()

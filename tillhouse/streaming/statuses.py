@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.statuses import FINAL_CODES, effective_status
 from tillhouse.model.spec import Field, Table, identifier, month_of, text
 from tillhouse.model.store import SALE, STATUS_UPDATE
-from tillhouse.operators.merge import in_partitions_of, in_range_of
+from tillhouse.operators.merge import in_range_of, in_values_of
 from tillhouse.session import materialise
 from tillhouse.sources.database import Database, Load
 from tillhouse.sources.tables import Tables
@@ -93,4 +93,4 @@ def _partitions_for(rows: DataFrame, table: Table, database: Database) -> DataFr
     """The stored partitions of ``table`` in which ``rows`` would fall."""
     partition = table.partition
     targets = rows.selectExpr(f"{partition.formula} AS {partition.name}")
-    return database.read(table).where(in_partitions_of(targets, partition.name))
+    return database.read(table).where(in_values_of(targets, partition.name))

@@ -93,8 +93,8 @@ def load_product_hierarchy(source: Tables, warehouse: Warehouse, run_date: date)
 def upsert_products(source: Tables, warehouse: Warehouse, run_date: date) -> None:
     """Add new products and overwrite those whose name, price or subcategory differs, under their old key.
 
-    Products that the source no longer has stay. If products move between categories, rebuild the daily
-    fact afterwards.
+    Products that the source no longer has stay. If products move between categories, call
+    :func:`~tillhouse.warehouse.facts.rebuild_daily_fact` afterwards.
     """
     stored = warehouse.read(DIM_PRODUCT)
     tracked = F.struct("product_name", "price", "subcategory_key")

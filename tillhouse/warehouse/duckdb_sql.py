@@ -101,6 +101,18 @@ SELECT sale_id, product_id, customer_id, ordered_at AS full_date, status_code, a
 FROM {FACT_LINES} JOIN {order_statuses()} USING (sale_id)
 """
 
+RECOVERED_LINES = f"""
+WITH last_seen AS (SELECT product_id, arg_max(subcategory_id, extract_date) AS subcategory_id
+                   FROM product_extracts ANTI JOIN store_product USING (product_id) GROUP BY 1)
+SELECT sale_id, product_id, customer_id, ordered_at AS full_date, status_code, amount, price_per_piece,
+       value AS total_amount, is_paid
+FROM {ORDER_LINES} JOIN {order_statuses()} USING (sale_id) ANTI JOIN {FACT_LINES} USING (sale_id, product_id)
+WHERE {IN_CALENDAR}
+  AND customer_id IN (SELECT customer_id FROM store_customer UNION SELECT customer_id FROM customer_extracts)
+  AND product_id IN (SELECT product_id FROM {CATALOGUE}
+                     UNION SELECT product_id FROM last_seen JOIN {SHELVES} USING (subcategory_id))
+"""
+
 MERGED_STATUSES = f"""
 SELECT sale_id, product_id, present.status_code,
        if(loaded_on <= {PREVIOUS_RUN}, earlier.status_code, NULL) AS previous_status,

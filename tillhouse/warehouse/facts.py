@@ -21,7 +21,7 @@ from tillhouse.model.warehouse import (
     FACT_SALES,
 )
 from tillhouse.operators.conform import conform
-from tillhouse.operators.merge import absent_from, in_partitions_of, in_range_of, upsert
+from tillhouse.operators.merge import absent_from, in_range_of, in_values_of, upsert
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 from tillhouse.store.status import with_status
@@ -30,28 +30,39 @@ from tillhouse.warehouse.stored import Warehouse
 
 def load_bridge(source: Tables, warehouse: Warehouse) -> None:
     """Add the lines whose order exists and whose product and customer are in the warehouse, of any date."""
-    _add_lines(BRIDGE_ORDER_PRODUCT, source.read(SALE), source, warehouse)
+    orders = source.read(SALE).select("sale_id", "customer_id")
+    lines = _missing_lines(BRIDGE_ORDER_PRODUCT, orders, source, warehouse)
+    if lines is not None:
+        warehouse.append(BRIDGE_ORDER_PRODUCT, conform(lines, BRIDGE_ORDER_PRODUCT))
 
 
 def load_line_fact(source: Tables, warehouse: Warehouse, run_date: date) -> None:
     """Add the lines that qualify for the bridge and whose order date is in the calendar."""
     days = warehouse.read(DIM_TIME).selectExpr("full_date AS ordered_at", "date_key")
-    orders = with_status(source.read(SALE).join(days, "ordered_at"), source.read(STATUS_UPDATE))
-    _add_lines(FACT_SALES, orders, source, warehouse, run_date)
+    dated = source.read(SALE).join(days, "ordered_at")
+    orders = dated.select("sale_id", "customer_id", "date_key", "shipping_status", "is_paid")
+    lines = _missing_lines(FACT_SALES, orders, source, warehouse)
+    if lines is not None:
+        warehouse.append(FACT_SALES, conform(with_status(lines, source.read(STATUS_UPDATE)), FACT_SALES, run_date))
 
 
-def _add_lines(
-    table: Table, orders: DataFrame, source: Tables, warehouse: Warehouse, run_date: date | None = None
-) -> None:
-    # Customers are looked up per order and not per line, and only stored lines near the source's are read.
+def _missing_lines(table: Table, orders: DataFrame, source: Tables, warehouse: Warehouse) -> DataFrame | None:
+    """The lines of ``orders`` that ``table`` lacks, with product and customer keys; None if it is up to date.
+
+    A first load looks customers up per order, as there are fewer orders than lines. A later load first drops
+    the stored lines, so that the remaining lookups cost only as much as there is to add.
+    """
     customers = warehouse.read(DIM_CUSTOMER).where("is_current").select("customer_id", "customer_key")
     products = warehouse.read(DIM_PRODUCT).select("product_id", "product_key")
-    lines = source.read(SALE_PRODUCTS).join(products, "product_id")
+    lines = source.read(SALE_PRODUCTS).join(products, "product_id").drop("product_id")
     stored = warehouse.read(table)
-    if not stored.isEmpty():
-        nearby = stored.where(in_range_of(source.read(SALE), "sale_id"))
-        lines = absent_from(lines, nearby, table.unique, unique=True)
-    warehouse.append(table, conform(lines.join(orders.join(customers, "customer_id"), "sale_id"), table, run_date))
+    if stored.isEmpty():
+        return lines.join(orders.join(customers, "customer_id"), "sale_id")
+
+    nearby = stored.where(in_range_of(source.read(SALE), "sale_id"))
+    unstored = absent_from(lines, nearby, table.unique, unique=True)
+    missing = materialise(unstored.join(orders, "sale_id").join(customers, "customer_id").drop("customer_id"))
+    return None if missing.isEmpty() else missing
 
 
 def merge_statuses(source: Tables, warehouse: Warehouse, run_date: date) -> None:
@@ -68,7 +79,7 @@ def merge_statuses(source: Tables, warehouse: Warehouse, run_date: date) -> None
     if stale.isEmpty():
         return
     merged = (
-        facts.where(in_partitions_of(stale, "order_month"))
+        facts.where(in_values_of(stale, "order_month"))
         .join(stale, order_state, "left")
         .withColumns(
             {
@@ -85,33 +96,41 @@ def daily_totals(sales_lines: DataFrame) -> DataFrame:
     """The measures of the daily fact, per day and category.
 
     An order counts once in each category it touches, ``average_order_value`` is the mean value of a line,
-    and ``unique_customers`` counts customer versions.
+    ``unique_customers`` counts customer versions, and ``last_updated`` is that of the newest line.
     """
-    return sales_lines.groupBy("date_key", "category_key").agg(
+    return sales_lines.groupBy(*FACT_DAILY_SALES.unique).agg(
         F.countDistinct("sale_id").alias("total_orders"),
         F.sum("amount").alias("total_items_sold"),
         F.sum("total_amount").alias("total_revenue"),
         quotient("sum(total_amount)", "count(*)").alias("average_order_value"),
         F.countDistinct("customer_key").alias("unique_customers"),
         total("total_amount", where="is_paid").alias("paid_revenue"),
+        F.max("last_updated").alias("last_updated"),
     )
 
 
-def refresh_daily_fact(warehouse: Warehouse, run_date: date) -> None:
-    """Recompute the days and categories that received lines since the daily fact was last written.
+def rebuild_daily_fact(warehouse: Warehouse) -> None:
+    """Recompute every day, as is due after products have moved between categories. Rows keep their keys."""
+    daily = daily_totals(warehouse.sales_lines())
+    keys = warehouse.read(FACT_DAILY_SALES).select(FACT_DAILY_SALES.key, *FACT_DAILY_SALES.unique)
+    keyed = daily.join(keys, list(FACT_DAILY_SALES.unique), "left")
+    warehouse.replace(FACT_DAILY_SALES, conform(keyed, FACT_DAILY_SALES))
+
+
+def refresh_daily_fact(warehouse: Warehouse) -> None:
+    """Recompute the days that received lines since the daily fact was last written. Rows keep their keys.
 
-    Distinct counts do not add up, so those groups are counted again from the months that hold them. They
-    keep their keys. The work is found from what is stored, so a run that stopped is made up for.
+    Distinct counts do not add up, so those days are counted again from the months that hold them. The work
+    is found from what is stored, so a run that stopped between the two facts is made up for.
     """
     stored = warehouse.read(FACT_DAILY_SALES)
     if stored.isEmpty():
-        warehouse.replace(FACT_DAILY_SALES, conform(daily_totals(warehouse.sales_lines()), FACT_DAILY_SALES, run_date))
+        rebuild_daily_fact(warehouse)
         return
-    added = warehouse.read_newer(FACT_SALES, than=FACT_DAILY_SALES)
+    added = warehouse.added_since(FACT_SALES, FACT_DAILY_SALES)
     if added.isEmpty():
         return
-    grain = list(FACT_DAILY_SALES.unique)
-    touched = materialise(warehouse.sales_lines(added).select("order_month", *grain).distinct())
-    lines = warehouse.sales_lines().where(in_partitions_of(touched, "order_month")).join(touched, grain, "left_semi")
-    recomputed = materialise(conform(daily_totals(lines), FACT_DAILY_SALES, run_date))
-    warehouse.replace(FACT_DAILY_SALES, upsert(stored, recomputed, grain, keep=[FACT_DAILY_SALES.key]))
+    lines = warehouse.sales_lines().where(in_values_of(added, "order_month", "date_key"))
+    recomputed = materialise(conform(daily_totals(lines), FACT_DAILY_SALES))
+    refreshed = upsert(stored, recomputed, FACT_DAILY_SALES.unique, keep=[FACT_DAILY_SALES.key])
+    warehouse.replace(FACT_DAILY_SALES, refreshed)

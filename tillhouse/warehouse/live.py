@@ -81,5 +81,6 @@ class LiveWarehouse:
         return (
             with_category(source.read(SALE_PRODUCTS).join(products, "product_id"), source)
             .join(orders.join(source.read(CUSTOMER), "customer_id", "left_semi"), "sale_id")
-            .selectExpr("*", _CATEGORY_KEY, _PRODUCT_KEY, _CUSTOMER_KEY, f"{LINE_VALUE} AS total_amount")
+            .selectExpr("*", _CATEGORY_KEY, _SUBCATEGORY_KEY, _PRODUCT_KEY, _CUSTOMER_KEY)
+            .withColumns({"total_amount": F.expr(LINE_VALUE), "last_updated": F.lit(self._run_date)})
         )

@@ -1,7 +1,8 @@
 """Each warehouse table on its own: load it from the export in ``folder`` and read it back.
 
-The loads go to a scratch warehouse. Where a table is maintained over several runs, the export's extracts
-and arrival dates supply the earlier ones, and the last run is repeated as a scheduler's retry would.
+The loads go to a scratch warehouse. Where a table is maintained over several runs, the export's extracts and
+arrival dates supply the earlier ones. Queries that take a ``location`` use the warehouse there instead, and
+add only what it lacks when they are run again.
 """
 
 import logging
@@ -14,7 +15,7 @@ from tillhouse.model import warehouse as model
 from tillhouse.model.spec import Table
 from tillhouse.model.store import CUSTOMER, CUSTOMER_EXTRACTS, PRODUCT, PRODUCT_EXTRACTS, SALE, STATUS_UPDATE
 from tillhouse.sources.tables import ParquetFolder, Tables
-from tillhouse.store.snapshots import arrived_by, extract_dates, extracted_on
+from tillhouse.store.snapshots import arrived_by, extract_dates, extracted_on, with_departed
 from tillhouse.store.status import with_status
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.build import load_dimensions
@@ -38,9 +39,9 @@ def live_warehouse(spark: SparkSession, folder: str) -> LiveWarehouse:
     return LiveWarehouse(ParquetFolder(spark, folder), RUN_DATE, CALENDAR)
 
 
-def scratch_dimensions(source: Tables) -> Warehouse:
-    """A scratch warehouse that holds the six dimensions of ``source`` and no facts."""
-    warehouse = Warehouse.scratch(source.spark)
+def with_dimensions(source: Tables, location: str | None = None) -> Warehouse:
+    """The warehouse at ``location``, or else a scratch one, with its six dimensions loaded from ``source``."""
+    warehouse = Warehouse(source.spark, location) if location else Warehouse.scratch(source.spark)
     load_dimensions(source, warehouse, RUN_DATE, CALENDAR)
     return warehouse
 
@@ -108,7 +109,7 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension after upserting every extract, with how often each product changed."""
+    """The product dimension after upserting every extract, the last one twice as a retry would."""
     source, warehouse = _with_subcategories(spark, folder)
     days = extract_dates(source.read(PRODUCT_EXTRACTS))
     for day in days + days[-1:]:
@@ -135,7 +136,7 @@ def dim_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of every customer, after merging the extracts oldest first."""
+    """Every version of every customer, after merging the extracts oldest first and retrying the last."""
     source, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
     days = extract_dates(source.read(CUSTOMER_EXTRACTS))
     for day in days + days[-1:]:
@@ -155,7 +156,7 @@ def resolve_order_status(spark: SparkSession, folder: str) -> DataFrame:
 def bridge_order_product(spark: SparkSession, folder: str) -> DataFrame:
     """The bridge after one run on the earlier orders and one on all of them."""
     source = ParquetFolder(spark, folder)
-    warehouse = scratch_dimensions(source)
+    warehouse = with_dimensions(source)
     facts.load_bridge(arrived_by(source, PREVIOUS_RUN_DATE), warehouse)
     facts.load_bridge(source, warehouse)
     bridge = described(warehouse.read(model.BRIDGE_ORDER_PRODUCT), warehouse, model.DIM_PRODUCT, model.DIM_CUSTOMER)
@@ -164,24 +165,34 @@ def bridge_order_product(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def fact_sales(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The line fact, with the product, customer, day and status that its keys point to."""
     source = ParquetFolder(spark, folder)
-    warehouse = scratch_dimensions(source)
-    for _ in range(2):
-        facts.load_line_fact(source, warehouse, RUN_DATE)
+    warehouse = with_dimensions(source, location)
+    facts.load_line_fact(source, warehouse, RUN_DATE)
     return described_facts(warehouse)
 
 
+def fact_sales_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that the fact gains when deleted customers and products are restored from their last extract."""
+    source = ParquetFolder(spark, folder)
+    warehouse = with_dimensions(source)
+    facts.load_line_fact(source, warehouse, RUN_DATE)
+    last_regular_key = warehouse.highest_key(model.FACT_SALES)
+    restored = with_departed(source, CUSTOMER, PRODUCT)
+    load_dimensions(restored, warehouse, RUN_DATE, CALENDAR)
+    facts.load_line_fact(restored, warehouse, RUN_DATE)
+    return described_facts(warehouse).where(F.col("sales_key") > last_regular_key).drop("sales_key", "last_updated")
+
+
 def fact_status_merge(spark: SparkSession, folder: str) -> DataFrame:
     """What merging today's orders and statuses does to each line of the previous run's fact."""
     source = ParquetFolder(spark, folder)
-    warehouse = scratch_dimensions(source)
+    warehouse = with_dimensions(source)
     facts.load_line_fact(arrived_by(source, PREVIOUS_RUN_DATE), warehouse, PREVIOUS_RUN_DATE)
     before = described(warehouse.read(model.FACT_SALES), warehouse, model.DIM_STATUS)
-    for _ in range(2):
-        facts.merge_statuses(source, warehouse, RUN_DATE)
-        facts.load_line_fact(source, warehouse, RUN_DATE)
+    facts.merge_statuses(source, warehouse, RUN_DATE)
+    facts.load_line_fact(source, warehouse, RUN_DATE)
     action = (
         F.when(F.isnull("previous_status"), "inserted")
         .when(F.expr("previous_status != status_code"), "updated")
@@ -195,26 +206,24 @@ def fact_status_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fact_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def fact_daily_sales(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The daily fact: sales per day and category, summed from the stored line fact."""
     source = ParquetFolder(spark, folder)
-    warehouse = scratch_dimensions(source)
+    warehouse = with_dimensions(source, location)
     facts.load_line_fact(source, warehouse, RUN_DATE)
-    for _ in range(2):
-        facts.refresh_daily_fact(warehouse, RUN_DATE)
+    facts.refresh_daily_fact(warehouse)
     return described_daily_sales(warehouse)
 
 
 def fact_daily_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily fact after late orders, each row marked as kept, revised or added by today's run."""
     source = ParquetFolder(spark, folder)
-    warehouse = scratch_dimensions(source)
+    warehouse = with_dimensions(source)
     facts.load_line_fact(arrived_by(source, PREVIOUS_RUN_DATE), warehouse, PREVIOUS_RUN_DATE)
-    facts.refresh_daily_fact(warehouse, PREVIOUS_RUN_DATE)
+    facts.refresh_daily_fact(warehouse)
     before = warehouse.read(model.FACT_DAILY_SALES).selectExpr("daily_sales_key", "last_updated AS first_stored")
     facts.load_line_fact(source, warehouse, RUN_DATE)
-    for _ in range(2):
-        facts.refresh_daily_fact(warehouse, RUN_DATE)
+    facts.refresh_daily_fact(warehouse)
     state = (
         F.when(F.isnull("first_stored"), "added")
         .when(F.expr("first_stored = last_updated"), "kept")

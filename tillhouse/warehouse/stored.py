@@ -16,7 +16,7 @@ from tillhouse.sources.tables import Tables
 
 SALES_LINES_SQL = f"""
     SELECT fact.*, {DAY_OF_DATE_KEY} AS full_date,
-           product_id, product_name, subcategory_name, category_key, category_name
+           product_id, product_name, subcategory_key, subcategory_name, category_key, category_name
     FROM {{fact_sales}} AS fact
     JOIN {{dim_product}} USING (product_key)
     JOIN {{dim_subcategory}} USING (subcategory_key)
