@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import frequent_pairs, frequent_sets, item_support, neighbour_counts, page_rank
+from tillhouse.operators.baskets import frequent_pairs, frequent_sets, item_support, neighbour_counts
+from tillhouse.operators.centrality import page_rank
 from tillhouse.session import run_together
 
 

@@ -30,7 +30,7 @@ def order_date_corrections(source: Tables) -> DataFrame:
 
     orders = source.read(SALE).select("sale_id", "ordered_at", "loaded_on")
     suspects = materialise(orders.where(f"ordered_at IS NULL OR NOT {is_believable('ordered_at')}"))
-    updates = source.read(STATUS_UPDATE).select("sale_id", "update_date")
+    updates = source.read(STATUS_UPDATE).select("sale_id", "update_date").distinct()
     first_updates = (
         updates.join(suspects.where("ordered_at IS NULL"), "sale_id")
         .where(is_believable("update_date"))

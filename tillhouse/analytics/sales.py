@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import Period, month_start
+from tillhouse.functions.calendar import Period, latest_of, month_start
 from tillhouse.functions.money import or_zero, percentage, quotient, total
 from tillhouse.model.spec import TOTAL
 from tillhouse.model.store import ADDRESS, CUSTOMER_EXTRACTS
@@ -13,6 +13,7 @@ from tillhouse.operators.history import join_as_of
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 from tillhouse.store.orders import orders_with_lines
+from tillhouse.store.snapshots import extract_dates
 from tillhouse.warehouse.customers import UNKNOWN_PLACE
 from tillhouse.warehouse.stored import Star
 
@@ -113,20 +114,28 @@ def category_monthly_growth(warehouse: Star) -> DataFrame:
 def sales_by_region_at_order_time(source: Tables) -> DataFrame:
     """Yearly sales per country and state in which the customer lived on the day of the order.
 
-    That is the default address in the customer's latest extract by then, not the ship-to address.
+    That is the default address in the customer's latest extract by then, not the ship-to address. The orders
+    between two extracts are summed before it is looked up, which leaves a few rows even of a guest account.
     """
-    homes = source.read(CUSTOMER_EXTRACTS).select("customer_id", "extract_date", "default_address_id").distinct()
+    extracts = source.read(CUSTOMER_EXTRACTS)
+    homes = extracts.select("customer_id", "extract_date", "default_address_id").distinct()
     places = source.read(ADDRESS).selectExpr("address_id AS default_address_id", "country", "state")
-    orders = orders_with_lines(source).where("ordered_at IS NOT NULL")
+    span = latest_of(extract_dates(extracts), by="ordered_at")
+    purchases = (
+        orders_with_lines(source)
+        .where("ordered_at IS NOT NULL")
+        .groupBy("customer_id", F.year("ordered_at").alias("year"), span.alias("span"))
+        .agg(F.count("*").alias("orders"), F.sum("order_value").alias("revenue"))
+    )
     residences = homes.join(places, "default_address_id", "left")
     return (
-        join_as_of(orders, residences, "customer_id", "ordered_at", "extract_date", "left")
+        join_as_of(purchases, residences, "customer_id", "span", "extract_date", "left")
         .fillna(UNKNOWN_PLACE, ["country", "state"])
-        .groupBy(F.year("ordered_at").alias("year"), "country", "state")
+        .groupBy("year", "country", "state")
         .agg(
-            F.count("*").alias("total_orders"),
+            F.sum("orders").alias("total_orders"),
             F.countDistinct("customer_id").alias("unique_customers"),
-            F.sum("order_value").alias("total_revenue"),
+            F.sum("revenue").alias("total_revenue"),
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start
 from tillhouse.model.spec import Field, Table, text
 from tillhouse.operators.ordering import with_row_numbers
+from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 from tillhouse.store.orders import orders_with_lines
 from tillhouse.warehouse.stored import Star
@@ -13,9 +14,14 @@ from tillhouse.warehouse.stored import Star
 # HyperLogLog with 2^14 registers takes at most 16 KB and has a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 5000
 
+# The summary keeps 15 digits, four of them decimals. Larger values are looked up among the orders again.
+_EXACT_IN_SUMMARY = 10**11
+
 DAILY_CUSTOMER_SKETCHES = Table(
     "daily_customer_sketches",
     (Field("full_date", "date"), text("category_name"), Field("line_count", "bigint"), Field("customers", "binary")),
@@ -69,17 +75,19 @@ def category_overlap(warehouse: Star) -> DataFrame:
 
 
 def order_value_quantiles(source: Tables) -> DataFrame:
-    """Per month: the estimated median, 90th and 99th percentile of order value.
-
-    Each is the value of one of the month's orders, to the 15 digits that the summary keeps.
-    """
-    return (
+    """Per month: the estimated median, 90th and 99th percentile of order value, each the value of an order."""
+    orders = (
         orders_with_lines(source)
         .where("ordered_at IS NOT NULL")
-        .groupBy(month_start("ordered_at").alias("order_month"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.percentile_approx("order_value", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("quantiles"),
+        .select(month_start("ordered_at").alias("order_month"), "order_value")
+    )
+    quantiles = F.percentile_approx("order_value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    months = materialise(
+        orders.groupBy("order_month").agg(
+            F.count("*").alias("order_count"), *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES))
         )
-        .selectExpr("order_month", "order_count", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
     )
+    if months.where(F.greatest(*map(F.abs, _QUANTILES)) >= _EXACT_IN_SUMMARY).isEmpty():
+        return months
+    nearest = (F.expr(f"min_by(order_value, abs(order_value - {name})) AS {name}") for name in _QUANTILES)
+    return orders.join(months, "order_month").groupBy("order_month", "order_count").agg(*nearest)

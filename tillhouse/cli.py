@@ -102,7 +102,7 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge many small loads into one, and print the folders that are no longer needed."""
-    store, warehouse = Database(spark, args.store), Warehouse(spark, args.warehouse)
+    store, warehouse = Database(spark, args.store), Warehouse(spark, args.warehouse, args.schema)
     store_tables = (*STORE_TABLES, QUARANTINE)
     maintenance.compact(store, store_tables, args.max_loads)
     maintenance.compact_warehouse(warehouse, args.max_loads)
@@ -163,6 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(audit, "store", "output")
 
     options = add(compact, "store", "warehouse")
+    options.add_argument("--schema", help="schema of the SQL catalog in which the warehouse is published")
     options.add_argument("--max-loads", type=int, default=30, help="leave tables of up to this many loads alone")
 
     options = add(query)

@@ -1,8 +1,12 @@
 """Exact co-occurrence analysis of rows ``basket, item``, each of which occurs once.
 
 A basket of n items has n * n / 2 pairs, so one outsized basket can outweigh all the others. None is capped
-or left out here. Ordinary baskets are joined with themselves; a large one is cut into tiles, and is asked
-only about the pairs that can matter wherever that is enough for an exact answer.
+or left out here; they are treated by size:
+
+* An *ordinary* basket has at most ``TILE_SIZE`` items, and its pairs are listed.
+* A *large* one is cut into tiles of that size, which go to different tasks.
+* A *huge* one has more pairs than the input has rows. They are not listed: the basket is asked only about
+  the pairs that can matter, which is enough for an exact answer.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -61,58 +65,37 @@ def frequent_sets(items: DataFrame, min_support: int, tile_size: int = TILE_SIZE
 def neighbour_counts(items: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Per ``item`` that shares a basket with another: ``neighbours``, the number of such items.
 
-    Items that lie in the same large baskets reach the same items through them. So that reach is worked out
+    Items that lie in the same huge baskets reach the same items through them. So that reach is worked out
     once per such class of items, and one huge basket costs its size and not its square.
     """
+
+    def links_in(rows: DataFrame) -> DataFrame:
+        return _pairs(rows, large).select("a", "b").distinct().selectExpr("stack(2, a, b, b, a) AS (item, b)")
+
     large = _large_baskets(items, tile_size)
-    ordinary = items if large is None else items.join(large, "basket", "left_anti")
-    links = _pairs(ordinary).select("a", "b").distinct().selectExpr("stack(2, a, b, b, a) AS (item, b)")
-    if large is None:
-        return links.groupBy("item").agg(F.count("*").alias("neighbours"))
+    huge = _huge_baskets(items, large)
+    if huge is None:
+        return links_in(items).groupBy("item").agg(F.count("*").alias("neighbours"))
 
-    in_large = materialise(items.join(large, "basket", "left_semi"))
+    in_huge = materialise(items.join(huge, "basket", "left_semi"))
     digest = F.expr("struct(bit_xor(xxhash64(1, basket)), bit_xor(xxhash64(2, basket))) AS a")
-    classes = materialise(in_large.groupBy("item").agg(digest))
-    class_baskets = distinct_keys(in_large.join(classes, "item"), ["basket", "a"])
-    reach = materialise(_meet(class_baskets, in_large.withColumnRenamed("item", "b"), large).drop("basket").distinct())
-    through_large = classes.join(summarise(reach, ["a"], F.expr("count(*) - 1 AS neighbours")), "a")
-    besides = links.join(classes, "item", "left").join(reach, ["a", "b"], "left_anti")
+    classes = materialise(in_huge.groupBy("item").agg(digest))
+    class_baskets = materialise(in_huge.join(classes, "item").select("basket", "a").distinct())
+    class_tiles = class_baskets.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles_a"))
+    grids = materialise(class_tiles.join(huge.selectExpr("basket", "tiles AS tiles_b"), "basket"))
+    reach = materialise(_meet(class_baskets, in_huge.withColumnRenamed("item", "b"), grids).drop("basket").distinct())
+
+    through_huge = classes.join(summarise(reach, ["a"], F.expr("count(*) - 1 AS neighbours")), "a")
+    other_links = links_in(items.join(huge, "basket", "left_anti"))
+    besides = other_links.join(classes, "item", "left").join(reach, ["a", "b"], "left_anti")
     return (
-        through_large.select("item", "neighbours")
+        through_huge.select("item", "neighbours")
         .unionByName(besides.selectExpr("item", "1L AS neighbours"))
         .groupBy("item")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
 
 
-def page_rank(items: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The PageRank ``score`` of each linked ``item``; two items are linked once per basket they share.
-
-    The links are never listed. Each item hands its share to its baskets and takes back what the others put
-    in, which is linear in the rows. Every pass shrinks the largest error of a share by the factor
-    ``damping``; from that follows when each score is within ``tolerance`` of its limit, relatively.
-    """
-    sizes = summarise(items, ["basket"], F.expr("count(*) - 1 AS others")).where("others > 0")
-    members = materialise(items.join(sizes, "basket"))
-    nodes = materialise(members.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets")))
-    count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()
-
-    def with_share(rows: DataFrame, inflow: str) -> DataFrame:
-        return rows.withColumn("share", F.expr(f"({1 - damping}D / {count} + {damping}D * ({inflow})) / weight"))
-
-    nodes = with_share(nodes, f"weight / {total_weight or 1}")
-    settled = count == 0
-    while not settled:
-        handed_in = members.join(nodes.select("item", "share"), "item")
-        pots = summarise(handed_in, ["basket"], F.sum("share").alias("pot"))
-        received = members.join(pots, "basket").groupBy("item").agg(F.sum("pot").alias("received"))
-        before = nodes.selectExpr("item", "weight", "baskets", "share AS previous")
-        nodes = materialise(with_share(before.join(received, "item"), "received - baskets * previous"))
-        (step,) = nodes.selectExpr("max(abs(share - previous)) / min(share)").first()
-        settled = step * damping / (1 - damping) <= tolerance / (1 + tolerance)
-    return nodes.selectExpr("item", "share * weight AS score")
-
-
 def _frequent(occurrences: DataFrame, columns: list[str], min_support: int) -> DataFrame:
     return occurrences.groupBy(*columns).agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
 
@@ -120,15 +103,15 @@ def _frequent(occurrences: DataFrame, columns: list[str], min_support: int) -> D
 def _pair_occurrences(items: DataFrame, min_support: int, tile_size: int) -> DataFrame:
     """Rows ``basket, a, b`` that are complete for every pair sharing ``min_support`` baskets.
 
-    Each item sets aside up to ``min_support - 1`` of its largest baskets. A frequent pair still meets in
+    Each item sets aside up to ``min_support - 1`` huge baskets, its largest. A frequent pair still meets in
     the smallest basket it shares, and only the pairs found that way are looked up in the baskets set aside.
-    This is done for baskets whose pairs would outnumber the input rows; below that, listing is cheaper.
     """
     large = _large_baskets(items, tile_size)
-    if large is None:
-        return _pairs(items)
+    huge = _huge_baskets(items, large)
+    if huge is None:
+        return _pairs(items, large)
 
-    in_huge = items.join(large.where(F.col("size") ** 2 > items.count()), "basket")
+    in_huge = items.join(huge, "basket")
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     ranked = in_huge.withColumn("place", F.row_number().over(largest_first))
     set_aside = materialise(ranked.where(F.col("place") < min_support).select("basket", "item"))
@@ -150,21 +133,30 @@ def _large_baskets(items: DataFrame, tile_size: int) -> DataFrame | None:
     return None if large.isEmpty() else large
 
 
-def _pairs(items: DataFrame, large: DataFrame | None = None) -> DataFrame:
-    return _meet(items.withColumnRenamed("item", "a"), items.withColumnRenamed("item", "b"), large).where("a < b")
+def _huge_baskets(items: DataFrame, large: DataFrame | None) -> DataFrame | None:
+    """Those of the ``large`` baskets that are huge; None if none is."""
+    if large is None:
+        return None
+    huge = large.where(F.col("size") ** 2 / 2 > items.count())
+    return None if huge.isEmpty() else huge
+
 
+def _pairs(items: DataFrame, large: DataFrame | None) -> DataFrame:
+    grids = None if large is None else large.selectExpr("basket", "tiles AS tiles_a", "tiles AS tiles_b")
+    return _meet(items.withColumnRenamed("item", "a"), items.withColumnRenamed("item", "b"), grids).where("a < b")
 
-def _meet(left: DataFrame, right: DataFrame, large: DataFrame | None) -> DataFrame:
-    """Join ``basket, a`` with ``basket, b``, spreading each large basket over a grid of tiles."""
-    if large is None:
+
+def _meet(left: DataFrame, right: DataFrame, grids: DataFrame | None) -> DataFrame:
+    """Join ``basket, a`` with ``basket, b``, spreading each basket of ``grids`` over ``tiles_a * tiles_b`` keys."""
+    if grids is None:
         return left.join(right, "basket")
 
-    def tiled(rows: DataFrame, column: str, own_axis: str, other_axis: str) -> DataFrame:
-        return rows.join(large, "basket", "left").selectExpr(
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(grids, "basket", "left").selectExpr(
             "basket",
-            column,
-            f"pmod(xxhash64({column}), coalesce(tiles, 1)) AS {own_axis}",
-            f"explode(sequence(0, coalesce(tiles, 1) - 1)) AS {other_axis}",
+            own,
+            f"pmod(xxhash64({own}), coalesce(tiles_{own}, 1)) AS tile_{own}",
+            f"explode(sequence(0, coalesce(tiles_{other}, 1) - 1)) AS tile_{other}",
         )
 
-    return tiled(left, "a", "x", "y").join(tiled(right, "b", "y", "x"), ["basket", "x", "y"]).drop("x", "y")
+    return tiled(left, "a", "b").join(tiled(right, "b", "a"), ["basket", "tile_a", "tile_b"]).select("basket", "a", "b")

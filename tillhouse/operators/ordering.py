@@ -15,7 +15,7 @@ from tillhouse.operators.skew import summarise
 from tillhouse.session import materialise
 
 # Groups up to this size are sorted by one task.
-TASK_ROWS = 1_000_000
+TASK_ROWS = 100_000
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1

@@ -63,8 +63,7 @@ def load_delivery(folder: str, store: Database, load_date: date) -> DataFrame:
     """
     store.create(*STORE_TABLES, QUARANTINE)
     before = _table_sizes(store).selectExpr("entity", "row_count AS rows_before", "quarantined AS quarantined_before")
-    lines = read_delivery(store.spark, folder)
-    delivery = fingerprint(lines)
+    lines, delivery = _open_delivery(folder, store)
 
     def load_entity(entity: Entity) -> None:
         with store.load(_label(delivery, entity)) as load:
@@ -90,8 +89,7 @@ def load_delivery_atomically(folder: str, store: Database, load_date: date) -> A
     attempt finds all the fatal records. They are kept in ``FATAL_RECORDS``.
     """
     store.create(*STORE_TABLES, QUARANTINE)
-    lines = read_delivery(store.spark, folder)
-    delivery = fingerprint(lines)
+    lines, delivery = _open_delivery(folder, store)
     pending: Tables = store
     batches = {}
     rejected = no_rows(store.spark, QUARANTINE)
@@ -129,6 +127,15 @@ def attempt_report(attempt: Attempt, store: Tables) -> DataFrame:
     )
 
 
+def _open_delivery(folder: str, store: Database) -> tuple[DataFrame, str]:
+    """The delivery's lines and its fingerprint. A misnamed file is an error, since it would never be loaded."""
+    lines = read_delivery(store.spark, folder)
+    stray = lines.where(~F.coalesce("entity", F.lit("")).isin([entity.name for entity in ENTITIES])).first()
+    if stray:
+        raise ValueError(f"{stray.file_name} in {folder} is named after no known entity")
+    return lines, fingerprint(lines)
+
+
 def _label(delivery: str, entity: Entity | None = None) -> str:
     return f"delivery-{delivery}-{entity.name if entity else 'all'}"
 

@@ -38,17 +38,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """This session's folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{configured.rstrip('/')}/{context.applicationId}"
     with _choosing_checkpoint_folder:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillhouse-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         return context.getCheckpointDir()
 
 

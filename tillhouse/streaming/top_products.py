@@ -1,7 +1,8 @@
 """The most ordered products of a stream, with state that does not grow with the catalogue.
 
-The state is a Misra-Gries summary, merged as in Agarwal et al., "Mergeable summaries" (2012). With k
-counters, each count falls short by at most ``shortfall``, which never exceeds ``total_lines / (k + 1)``.
+This is lossy counting (Manku and Motwani, "Approximate frequency counts over data streams", 2002). For every
+``window`` lines, each product's counter loses one, and it is dropped at zero. That leaves at most about
+``window * ln(total_lines / window)`` counters: under 200,000 after a trillion lines.
 """
 
 from pyspark.sql import DataFrame
@@ -9,43 +10,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.spec import Field, Table, identifier
-from tillhouse.session import materialise
 from tillhouse.sources.database import Database, Load
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.runner import Runner
 
 PRODUCT_COUNTERS = Table("product_counters", (identifier("product_id"), Field("lines", "bigint")), key="product_id")
-COUNTER_TOTALS = Table("product_counter_totals", (Field("total_lines", "bigint"), Field("shortfall", "bigint")))
 
+# ``deducted`` is what a counter has lost if it was never dropped; no counter has lost more.
+COUNTER_TOTALS = Table("product_counter_totals", (Field("total_lines", "bigint"), Field("deducted", "bigint")))
 
-def count_products(lines: DataFrame, database: Database, runner: Runner, counters: int = 10_000) -> StreamingQuery:
-    """Merge each batch of order lines into at most ``counters`` stored counters."""
+
+def count_products(lines: DataFrame, database: Database, runner: Runner, window: int = 10_000) -> StreamingQuery:
+    """Merge each batch of order lines into the stored counters."""
 
     def merge_batch(batch: DataFrame, load: Load) -> None:
-        total_lines, shortfall = _totals(database)
-        leaders = materialise(
+        lines_before, deducted_before = _totals(database)
+        total_lines = lines_before + batch.count()
+        deducted = total_lines // window
+        counters = (
             batch.selectExpr("product_id", "1L AS lines")
             .unionByName(database.read(PRODUCT_COUNTERS))
             .groupBy("product_id")
-            .agg(F.sum("lines").alias("lines"))
-            .orderBy(F.desc("lines"), "product_id")
-            .limit(counters + 1)
+            .agg((F.sum("lines") - (deducted - deducted_before)).alias("lines"))
         )
-        (cut,) = leaders.selectExpr(f"IF(count(*) > {counters}, min(lines), 0)").first()
-        load.replace(PRODUCT_COUNTERS, leaders.withColumn("lines", F.col("lines") - cut).where("lines > 0"))
-        totals = f"SELECT {total_lines + batch.count()}L AS total_lines, {shortfall + cut}L AS shortfall"
-        load.replace(COUNTER_TOTALS, database.spark.sql(totals))
+        load.replace(PRODUCT_COUNTERS, counters.where("lines > 0"))
+        totals = database.spark.sql(f"SELECT {total_lines}L AS total_lines, {deducted}L AS deducted")
+        load.replace(COUNTER_TOTALS, totals)
 
     return runner.once_per_batch(lines.select("product_id"), database, merge_batch)
 
 
 def most_ordered_products(database: Tables, one_in: int = 1000) -> DataFrame:
-    """Every product that is on at least one in ``one_in`` lines, and those that come within the error."""
-    total_lines, shortfall = _totals(database)
+    """Every product that is on at least one in ``one_in`` lines, and those that come within the error.
+
+    ``approx_lines`` is never too low, and too high by at most one per ``window`` of ``total_lines``.
+    """
+    total_lines, deducted = _totals(database)
     return (
         database.read(PRODUCT_COUNTERS)
-        .where((F.col("lines") + shortfall) * one_in >= total_lines)
-        .selectExpr("product_id", "lines AS approx_lines", f"{total_lines}L AS total_lines")
+        .selectExpr("product_id", f"lines + {deducted} AS approx_lines", f"{total_lines}L AS total_lines")
+        .where(F.col("approx_lines") * one_in >= total_lines)
     )
 
 
