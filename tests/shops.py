@@ -177,7 +177,7 @@ def _orders(chance: random.Random) -> dict[Table, list[tuple]]:
 
 
 def _delivery(chance: random.Random) -> list[tuple]:
-    lines = []
+    lines = [("refund", "refund.csv", 2, "not one of the nine entities")]
     for entity, fields in _RECORD_FIELDS.items():
         for file_name in (f"{entity}-10.csv", f"{entity}-9.csv"):
             records = [

@@ -4,6 +4,7 @@ from tillhouse.cli import main
 from tillhouse.model.store import CATEGORY
 from tillhouse.plans.report_packs import read_report
 from tillhouse.sources.database import Database
+from tillhouse.streaming.statuses import ORDER_STATUS
 
 
 def test_a_days_work(spark, tmp_path, capsys):
@@ -40,3 +41,10 @@ def test_unfit_data_fails_the_job(spark, awkward, tmp_path, capsys):
 def test_a_query_by_name(spark, awkward, tmp_path):
     assert main(["query", "duplicate_orders", awkward, str(tmp_path / "result")]) == 0
     assert (401, 400) in rows(spark.read.parquet(str(tmp_path / "result")), "sale_id", "original_sale_id")
+
+
+def test_a_stream_keeps_its_tables_and_its_progress_in_its_workspace(spark, awkward, tmp_path):
+    for _ in ("first run", "nothing new"):
+        assert main(["stream", "stream_order_status", awkward, str(tmp_path)]) == 0
+    tables = Database(spark, str(tmp_path / "tables"))
+    assert len(tables.labels()) == 1 and not tables.read(ORDER_STATUS).isEmpty()

@@ -42,7 +42,7 @@ def duplicate_addresses(source: Tables) -> DataFrame:
 def households(source: Tables) -> DataFrame:
     """Every customer's household: the accounts that are linked by a chain of shared address ids."""
     customers = source.read(CUSTOMER)
-    addresses = (
+    addresses = materialise(
         _addresses_of(customers, source)
         .join(customers, "customer_id", "left_semi")
         .join(source.read(ADDRESS).where(_IS_PRIVATE), "address_id", "left_semi")

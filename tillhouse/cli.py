@@ -16,7 +16,7 @@ from tillhouse.operators.audit import row_counts
 from tillhouse.operators.constraints import audit_constraints, declared_rules
 from tillhouse.plans import maintenance, report_packs, store_load, warehouse_load
 from tillhouse.plans.dashboard import refresh_dashboard
-from tillhouse.queries import ready_made_queries
+from tillhouse.queries import PACKAGES, ready_made_queries
 from tillhouse.reports.views import publish_views
 from tillhouse.session import build_session, temporary_scratch
 from tillhouse.sources.database import Database
@@ -118,6 +118,11 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(spark.read.parquet(args.output))
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in the files that have landed in an export since this job last ran with the same workspace."""
+    _show(ready_made_queries(["streaming"])[args.name](spark, args.export, args.workspace))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail data warehouse on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or else local")
@@ -166,10 +171,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--schema", help="schema of the SQL catalog in which the warehouse is published")
     options.add_argument("--max-loads", type=int, default=30, help="leave tables of up to this many loads alone")
 
-    options = add(query)
-    options.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
-    options.add_argument("export")
-    options.add_argument("output")
+    for job, packages, destination in ((query, PACKAGES, "output"), (stream, ["streaming"], "workspace")):
+        options = add(job)
+        options.add_argument("name", choices=ready_made_queries(packages), metavar="name", help="one of: %(choices)s")
+        options.add_argument("export")
+        options.add_argument(destination)
     return parser
 
 

@@ -55,3 +55,4 @@ LOAD_STAGES = (
     (SALE_PRODUCTS, STATUS_UPDATE),
 )
 ENTITIES = tuple(entity for stage in LOAD_STAGES for entity in stage)
+ENTITY_NAMES = [entity.name for entity in ENTITIES]

@@ -6,6 +6,7 @@ stored parents count here; :mod:`tillhouse.plans.store_load` loads a whole deliv
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_DATE
 from tillhouse.ingest import entities
@@ -19,9 +20,9 @@ from tillhouse.sources.tables import ParquetFolder, Tables
 
 
 def restore_delivery(source: Tables) -> str:
-    """Lay the archived delivery out as files in a scratch folder, and return that folder."""
+    """Lay the archived lines of the nine entities out as files in a scratch folder, and return that folder."""
     location = scratch_folder(source.spark, "delivery")
-    write_delivery(source.read(CSV_LINES), location)
+    write_delivery(source.read(CSV_LINES).where(F.col("entity").isin(entities.ENTITY_NAMES)), location)
     return location
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.store import PRODUCT, PRODUCT_EXTRACTS
+from tillhouse.operators.skew import distinct_keys
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 from tillhouse.store.catalogue import with_category
@@ -25,7 +26,7 @@ def suggest_categories(source: Tables, established_by: date) -> DataFrame:
     products = with_category(source.read(PRODUCT), source, "left").select(
         "product_id", F.col("category_name").alias("actual_category"), _words().alias("words")
     )
-    listed = source.read(PRODUCT_EXTRACTS).where(F.col("extract_date") <= established_by)
+    listed = distinct_keys(source.read(PRODUCT_EXTRACTS).where(F.col("extract_date") <= established_by), ["product_id"])
     training = materialise(products.join(listed, "product_id", "left_semi").where("actual_category IS NOT NULL"))
     new = products.join(listed, "product_id", "left_anti")
     if training.isEmpty():

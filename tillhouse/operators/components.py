@@ -12,7 +12,7 @@ def linked_groups(members: DataFrame, links: DataFrame, member: str, value: str)
 
     Adds ``group_id``, the group's lowest ``member``, and ``group_size``. Members without a shared value
     are groups of one. Each holder of a value is tied only to its lowest holder, so a value held by a
-    million members makes a million edges and not all their pairs.
+    million members makes a million edges and not all their pairs. ``links`` is read twice.
     """
     lowest_holders = summarise(links, [value], F.min(member).alias("a"))
     edges = links.join(lowest_holders, value).selectExpr("a", f"{member} AS b")

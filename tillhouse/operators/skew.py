@@ -37,5 +37,6 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag:
     salt = F.pmod(F.xxhash64(*order), F.lit(SALTS))
     in_slice = Window.partitionBy(*keys, salt).orderBy(*order)
     among_firsts = Window.partitionBy(*keys, F.when(~F.col(flag), salt)).orderBy(*order)
-    sliced = rows.withColumn(flag, F.row_number().over(in_slice) == 1)
+    # A window alone would not move rows that a join has already partitioned by ``keys``.
+    sliced = rows.repartition(*keys, salt).withColumn(flag, F.row_number().over(in_slice) == 1)
     return sliced.withColumn(flag, F.col(flag) & (F.row_number().over(among_firsts) == 1))

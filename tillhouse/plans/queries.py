@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import PREVIOUS_RUN_DATE, RUN_DATE
 from tillhouse.ingest.queries import restore_delivery
 from tillhouse.model.store import STORE_TABLES
-from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS, FACT_SALES, WAREHOUSE_TABLES
+from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS, FACT_SALES
 from tillhouse.operators.audit import control_totals
 from tillhouse.plans.dashboard import refresh_dashboard
 from tillhouse.plans.report_packs import write_store_reports, write_warehouse_reports
@@ -109,7 +109,6 @@ def warehouse_views_publish(spark: SparkSession, folder: str) -> DataFrame:
         views = {name: spark.table(f"{warehouse.schema}.{name}") for name in VIEWS}
         return control_totals(views, "view_name", if_empty="NULL").select(F.lit(stage).alias("stage"), "*")
 
-    warehouse.create(*WAREHOUSE_TABLES)
     publish_views(warehouse)
     before = materialise(shown(0))
     load_warehouse(ParquetFolder(spark, folder), warehouse, RUN_DATE)

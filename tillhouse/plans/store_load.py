@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.ingest import verdicts
-from tillhouse.ingest.entities import ENTITIES, LOAD_STAGES, SALE_PRODUCTS, Entity
+from tillhouse.ingest.entities import ENTITIES, ENTITY_NAMES, LOAD_STAGES, SALE_PRODUCTS, Entity
 from tillhouse.ingest.loader import load_records
 from tillhouse.model.spec import Table
 from tillhouse.model.store import QUARANTINE, STORE_TABLES
@@ -130,7 +130,7 @@ def attempt_report(attempt: Attempt, store: Tables) -> DataFrame:
 def _open_delivery(folder: str, store: Database) -> tuple[DataFrame, str]:
     """The delivery's lines and its fingerprint. A misnamed file is an error, since it would never be loaded."""
     lines = read_delivery(store.spark, folder)
-    stray = lines.where(~F.coalesce("entity", F.lit("")).isin([entity.name for entity in ENTITIES])).first()
+    stray = lines.where(F.isnull("entity") | ~F.col("entity").isin(ENTITY_NAMES)).first()
     if stray:
         raise ValueError(f"{stray.file_name} in {folder} is named after no known entity")
     return lines, fingerprint(lines)

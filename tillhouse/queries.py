@@ -1,17 +1,17 @@
 """The ready-made queries of all packages. Each takes a session and the folder of a Parquet export."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PACKAGES = ("ingest", "store", "warehouse", "plans", "reports", "analytics", "streaming", "learning")
+PACKAGES = ("ingest", "store", "warehouse", "plans", "reports", "analytics", "streaming", "learning")
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_queries(packages: Iterable[str] = PACKAGES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """By name, every public function ``(spark, folder) -> DataFrame`` of the packages' ``queries`` modules."""
-    modules = (import_module(f"tillhouse.{package}.queries") for package in _PACKAGES)
+    modules = (import_module(f"tillhouse.{package}.queries") for package in packages)
     return {name: query for module in modules for name, query in inspect.getmembers(module, _is_query)}
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.model.warehouse import WAREHOUSE_TABLES
 from tillhouse.reports import summaries
-from tillhouse.sources.catalog import register_tables
 from tillhouse.warehouse.stored import SALES_LINES_SQL, Star, Warehouse
 
 VIEWS = {
@@ -47,13 +46,13 @@ VIEWS = {
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Create or replace the six views in the warehouse's schema of the SQL catalog.
+    """Create or replace the six views in the warehouse's schema of the SQL catalog, and any missing table.
 
     The catalog stores their text and resolves it at each query, so they always show the latest load.
     """
     if not warehouse.schema:
         raise ValueError("open the warehouse with a schema name to publish its views")
-    register_tables(warehouse, WAREHOUSE_TABLES, warehouse.schema)
+    warehouse.create(*WAREHOUSE_TABLES)
     relations = {table.name: f"{warehouse.schema}.{table.name}" for table in WAREHOUSE_TABLES}
     relations["sales_lines"] = f"({SALES_LINES_SQL.format(**relations)})"
     for name, sql in VIEWS.items():

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition of one side turns out to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load runs hundreds of similar stages. The default of 100 compiled classes makes it compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression takes longer than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -45,6 +45,12 @@ class Warehouse(Database):
         super().__init__(spark, location)
         self.schema = schema
 
+    def create(self, *tables: Table) -> None:
+        """Also catches the catalog up, in case a job stopped between publishing a load and registering it."""
+        if self.schema:
+            register_tables(self, filter(self.exists, tables), self.schema)
+        super().create(*tables)
+
     def publish(self, load: Load) -> None:
         super().publish(load)
         if self.schema:
