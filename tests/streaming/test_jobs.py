@@ -15,6 +15,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.tables import ParquetFolder
 from tillhouse.streaming import duckdb_sql, queries
 from tillhouse.streaming.runner import Runner
+from tillhouse.streaming.statuses import STATUS_HISTORY, deduplicate_updates
 from tillhouse.streaming.top_products import PRODUCT_COUNTERS, count_products, most_ordered_products
 from tillhouse.warehouse.duckdb_sql import CUSTOMER_VERSIONS
 
@@ -116,3 +117,17 @@ def test_product_counters_stay_few_and_miss_no_frequent_product(spark, tmp_path)
     assert database.read(PRODUCT_COUNTERS).count() == 3 and [row[0] for row in found] == [1, 2, 3]
     for product, estimate, total_lines in found:
         assert total_lines == 3000 and 0 <= estimate - exact[product] <= total_lines / window
+
+
+def test_a_job_with_an_interval_keeps_taking_in_files(spark, awkward, tmp_path):
+    export, database = write_export(tmp_path / "export", {}), Database.scratch(spark)
+    runner = Runner(str(tmp_path / "checkpoint"), interval="1 second")
+    job = deduplicate_updates(ParquetFolder(spark, export).stream(STATUS_UPDATE), database, runner)
+    try:
+        for updates in (SHOP[STATUS_UPDATE][::2], SHOP[STATUS_UPDATE]):
+            land(export, STATUS_UPDATE, updates)
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    history = database.read(STATUS_HISTORY).select("sale_id", "status_change", "update_date")
+    assert_matches_sql(history, duckdb_sql.DISTINCT_UPDATES, awkward)

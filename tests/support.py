@@ -34,12 +34,13 @@ def write_export(folder: Path, tables: Mapping[Table, Sequence[tuple]]) -> str:
 
 
 def land(folder: Path | str, table: Table, rows: Sequence[tuple]) -> None:
-    """Add one more file to a table of an export."""
+    """Add one more file to a table of an export. It stays hidden from Spark until it is complete."""
     schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
     files = Path(folder, f"{table.name}.parquet")
     files.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), files / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), files / "_incomplete")
+    (files / "_incomplete").rename(files / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_csv_files(folder: Path, records: Mapping[str, Sequence[str]]) -> str:

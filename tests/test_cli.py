@@ -1,7 +1,7 @@
 from tests.shops import nine_order_delivery
 from tests.support import rows, write_csv_files
 from tillhouse.cli import main
-from tillhouse.model.store import CATEGORY
+from tillhouse.model.store import CATEGORY, SUBCATEGORY
 from tillhouse.plans.report_packs import read_report
 from tillhouse.sources.database import Database
 from tillhouse.streaming.statuses import ORDER_STATUS
@@ -38,6 +38,14 @@ def test_unfit_data_fails_the_job(spark, awkward, tmp_path, capsys):
     assert Database(spark, store).read(CATEGORY).where("category_name = 'Kites'").isEmpty()
 
 
+def test_a_record_that_came_before_its_parent_can_be_tried_again(spark, tmp_path):
+    store, rejects, day = str(tmp_path / "store"), str(tmp_path / "rejects"), ["--date", "2026-05-01"]
+    for entity, record in (("subcategory", "1,Kites"), ("category", "Toys,")):
+        assert main(["load-delivery", write_csv_files(tmp_path / entity, {entity: [record]}), store, *day]) == 0
+    assert main(["export-rejects", store, rejects, *day]) == main(["load-delivery", rejects, store]) == 0
+    assert rows(Database(spark, store).read(SUBCATEGORY)) == [(1, 1, "Kites")]
+
+
 def test_a_query_by_name(spark, awkward, tmp_path):
     assert main(["query", "duplicate_orders", awkward, str(tmp_path / "result")]) == 0
     assert (401, 400) in rows(spark.read.parquet(str(tmp_path / "result")), "sale_id", "original_sale_id")

@@ -20,6 +20,7 @@ from tillhouse.queries import PACKAGES, ready_made_queries
 from tillhouse.reports.views import publish_views
 from tillhouse.session import build_session, temporary_scratch
 from tillhouse.sources.database import Database
+from tillhouse.sources.delivery import write_delivery
 from tillhouse.sources.jdbc import JdbcSource
 from tillhouse.sources.tables import ParquetFolder
 from tillhouse.warehouse.stored import Warehouse
@@ -59,6 +60,12 @@ def load_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
         raise JobFailed(f"nothing was loaded; the table {store_load.FATAL_RECORDS.name} lists every fatal record")
 
 
+def export_rejects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a day's quarantined records to a new delivery folder, to be corrected and loaded again."""
+    quarantine = Database(spark, args.store).read(QUARANTINE)
+    write_delivery(quarantine.where(quarantine.loaded_on == args.date), args.delivery)
+
+
 def load_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the warehouse up to date with the shop's tables."""
     warehouse = Warehouse(spark, args.warehouse, args.schema)
@@ -154,6 +161,8 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(load_delivery, "delivery", "store", parents=[dated])
     options.add_argument("--all-or-nothing", action="store_true", help="load nothing if any record is fatal")
 
+    add(export_rejects, "store", "delivery", parents=[dated])
+
     options = add(load_warehouse, "store", "warehouse", parents=[dated, calendar])
     options.add_argument("--schema", help="publish the tables and views in this schema of the SQL catalog")
     options.add_argument("--reset", action="store_true", help="empty the warehouse first")

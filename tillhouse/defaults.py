@@ -16,4 +16,5 @@ TRADING_DAYS = Period(CALENDAR.first, date(2027, 1, 5))
 # Models learn from orders before this day and are applied to orders from this day on.
 SCORING_START = date(2026, 7, 1)
 
+# The days that the demand forecast learns from.
 FORECAST_HISTORY = Period(CALENDAR.first, date(2026, 11, 30))

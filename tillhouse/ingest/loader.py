@@ -1,4 +1,4 @@
-"""Loading one entity's records into its table."""
+"""Storing one entity's judged records."""
 
 from datetime import date
 from functools import partial
@@ -6,25 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.ingest.entities import Entity
-from tillhouse.ingest.verdicts import accepted_rows, judge_records, rejected_rows
+from tillhouse.ingest.verdicts import accepted_rows, rejected_rows
 from tillhouse.model.store import QUARANTINE
 from tillhouse.session import run_together
 from tillhouse.sources.database import Load
-from tillhouse.sources.tables import Tables
 
 
-def load_records(lines: DataFrame, entity: Entity, stored: Tables, load: Load, load_date: date) -> DataFrame:
-    """Judge the entity's records against ``stored``, append the accepted and quarantine the rest.
+def store_records(judged: DataFrame, entity: Entity, load: Load, load_date: date) -> None:
+    """Append the accepted records to the entity's table and quarantine the rest.
 
     Both writes belong to ``load``, so each record ends up in exactly one of the two tables or, after a
-    failure, in neither. Returns the judged records.
+    failure, in neither.
     """
-    judged = judge_records(lines, entity, stored)
     run_together(
-        stored.spark,
+        judged.sparkSession,
         [
             partial(load.append, entity.table, accepted_rows(judged, entity, load_date)),
             partial(load.append, QUARANTINE, rejected_rows(judged, load_date)),
         ],
     )
-    return judged

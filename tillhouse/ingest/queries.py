@@ -5,15 +5,18 @@ row per record: ``line_id``, ``verdict`` and, for accepted records, the new id a
 stored parents count here; :mod:`tillhouse.plans.store_load` loads a whole delivery.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_DATE
 from tillhouse.ingest import entities
-from tillhouse.ingest.loader import load_records
+from tillhouse.ingest.loader import store_records
 from tillhouse.ingest.records import profile_fields, stage_delivery
+from tillhouse.ingest.verdicts import judge_records
 from tillhouse.model.store import CSV_LINES
-from tillhouse.session import scratch_folder
+from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import read_delivery, write_delivery
 from tillhouse.sources.tables import ParquetFolder, Tables
@@ -81,8 +84,9 @@ def load_status_update(spark: SparkSession, folder: str) -> DataFrame:
 def _trial_load(spark: SparkSession, folder: str, entity: entities.Entity) -> DataFrame:
     source = ParquetFolder(spark, folder)
     store = Database.scratch(spark)
-    store.copy_from(source, [entity.table])
+    judge = partial(judge_records, source.read(CSV_LINES), entity, source)
+    judged, _ = run_together(spark, [judge, partial(store.copy_from, source, [entity.table])])
     with store.load() as load:
-        judged = load_records(source.read(CSV_LINES), entity, source, load, RUN_DATE)
+        store_records(judged, entity, load, RUN_DATE)
     secrets = [field.name for field in entity.fields if field.secret]
     return judged.drop("entity", "file_name", "line_no", "line_text", *secrets)

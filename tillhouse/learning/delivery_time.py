@@ -21,42 +21,45 @@ _PRIOR_ORDERS = 100
 
 
 def delivery_days_estimate(source: Tables, scoring_start: date) -> DataFrame:
-    """``predicted_days`` beside ``actual_days`` for every delivered order from ``scoring_start`` on.
+    """``predicted_days`` for every order from ``scoring_start`` on, beside ``actual_days`` once it is delivered.
 
     The prediction is the mean time of earlier orders to the same destination, shrunk level by level towards
     coarser means. So a busy town speaks for itself, and a new one inherits from its state or country.
     """
-    deliveries = materialise(_deliveries(source))
+    orders = materialise(_orders_with_destination(source))
     is_training = F.col("ordered_at") < scoring_start
-    cells = materialise(
-        deliveries.groupBy(*_DESTINATION).agg(
-            F.count_if(is_training).alias("orders"),
-            F.sum(F.when(is_training, F.col("actual_days")).otherwise(0)).alias("days"),
-        )
+    known_days = F.when(is_training, F.col("actual_days"))
+    destinations = orders.groupBy(*_DESTINATION).agg(
+        F.count(known_days).alias("orders"), F.coalesce(F.sum(known_days), F.lit(0)).alias("days")
     )
-    overall = cells.selectExpr("coalesce(try_divide(sum(days), sum(orders)), 0)").scalar()
-    estimates = cells.select(*_DESTINATION, overall.alias("predicted_days"))
+    estimates = materialise(_shrunk_means(materialise(destinations)))
+    return orders.where(~is_training).join(estimates, _DESTINATION).select("sale_id", "actual_days", "predicted_days")
+
+
+def _shrunk_means(destinations: DataFrame) -> DataFrame:
+    """``predicted_days`` per destination, from the ``orders`` delivered there and the ``days`` they took in all."""
+    overall = destinations.selectExpr("coalesce(try_divide(sum(days), sum(orders)), 0)").scalar()
+    estimates = destinations.select(*_DESTINATION, overall.alias("predicted_days"))
     for depth in range(1, len(_DESTINATION) + 1):
         level = _DESTINATION[:depth]
-        observed = summarise(cells, level, F.sum("orders").alias("orders"), F.sum("days").alias("days"))
+        observed = summarise(destinations, level, F.sum("orders").alias("orders"), F.sum("days").alias("days"))
         shrunk = f"(days + {_PRIOR_ORDERS} * predicted_days) / (orders + {_PRIOR_ORDERS}) AS predicted_days"
         estimates = estimates.join(observed, level).selectExpr(*_DESTINATION, shrunk)
-    scored = deliveries.where(~is_training).join(materialise(estimates), _DESTINATION)
-    return scored.select("sale_id", "actual_days", "predicted_days")
+    return estimates
 
 
-def _deliveries(source: Tables) -> DataFrame:
+def _orders_with_destination(source: Tables) -> DataFrame:
     arrivals = (
         source.read(STATUS_UPDATE)
         .where("status_change = 'Delivered'")
         .groupBy("sale_id")
         .agg(F.min("update_date").alias("delivered_on"))
     )
+    days = F.datediff("delivered_on", "ordered_at")
     return (
         source.read(SALE)
-        .join(arrivals, "sale_id")
-        .withColumn("actual_days", F.datediff("delivered_on", "ordered_at"))
-        .where(F.col("actual_days").between(0, _LONGEST_DELIVERY))
+        .join(arrivals, "sale_id", "left")
+        .withColumn("actual_days", F.when(days.between(0, _LONGEST_DELIVERY), days))
         .join(source.read(ADDRESS), "address_id", "left")
         .fillna("", _DESTINATION)
         .select("sale_id", "ordered_at", "actual_days", *_DESTINATION)

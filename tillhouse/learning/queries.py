@@ -15,8 +15,9 @@ def unpaid_order_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_days_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """The predicted and the actual delivery time of each recent order."""
-    return delivery_time.delivery_days_estimate(ParquetFolder(spark, folder), SCORING_START)
+    """The predicted and the actual delivery time of each recent order that has been delivered."""
+    estimates = delivery_time.delivery_days_estimate(ParquetFolder(spark, folder), SCORING_START)
+    return estimates.where("actual_days IS NOT NULL")
 
 
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:

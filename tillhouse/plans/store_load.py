@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.ingest import verdicts
 from tillhouse.ingest.entities import ENTITIES, ENTITY_NAMES, LOAD_STAGES, SALE_PRODUCTS, Entity
-from tillhouse.ingest.loader import load_records
+from tillhouse.ingest.loader import store_records
 from tillhouse.model.spec import Table
 from tillhouse.model.store import QUARANTINE, STORE_TABLES
 from tillhouse.operators.merge import union_all
-from tillhouse.session import materialise, run_together
+from tillhouse.session import materialise, run_together, temporary_scratch
 from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import fingerprint, read_delivery
 from tillhouse.sources.tables import Overlay, Tables, no_rows
@@ -63,14 +63,16 @@ def load_delivery(folder: str, store: Database, load_date: date) -> DataFrame:
     """
     store.create(*STORE_TABLES, QUARANTINE)
     before = _table_sizes(store).selectExpr("entity", "row_count AS rows_before", "quarantined AS quarantined_before")
-    lines, delivery = _open_delivery(folder, store)
 
-    def load_entity(entity: Entity) -> None:
+    def load_entity(entity: Entity, lines: DataFrame, delivery: str) -> None:
+        judged = verdicts.judge_records(lines, entity, store)
         with store.load(_label(delivery, entity)) as load:
-            load_records(lines, entity, store, load, load_date)
+            store_records(judged, entity, load, load_date)
 
-    for stage in _pending_stages(store, delivery):
-        run_together(store.spark, [partial(load_entity, entity) for entity in stage])
+    with temporary_scratch(store.spark):
+        lines, delivery = _open_delivery(folder, store)
+        for stage in _pending_stages(store, delivery):
+            run_together(store.spark, [partial(load_entity, entity, lines, delivery) for entity in stage])
 
     return before.join(_table_sizes(store), "entity").selectExpr(
         "entity",

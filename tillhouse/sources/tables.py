@@ -12,9 +12,6 @@ from tillhouse.sources.files import Folder
 class Tables(Protocol):
     spark: SparkSession
 
-    def exists(self, table: Table) -> bool:
-        """Whether the table is there, be it empty."""
-
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns and types."""
 
@@ -50,9 +47,6 @@ class Overlay:
         self._base = base
         self._replacements = dict(replacements)
 
-    def exists(self, table: Table) -> bool:
-        return table in self._replacements or self._base.exists(table)
-
     def read(self, table: Table) -> DataFrame:
         return self._replacements[table] if table in self._replacements else self._base.read(table)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.ingest.entities import SALE
-from tillhouse.ingest.loader import load_records
+from tillhouse.ingest.loader import store_records
+from tillhouse.ingest.verdicts import judge_records
 from tillhouse.model.spec import Field, Table, identifier, text
 from tillhouse.sources.database import Database, Load
 from tillhouse.sources.tables import Overlay, Tables
@@ -26,8 +27,8 @@ def ingest_sales(
     """
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        stored = Overlay(parents, {SALE.table: store.read(SALE.table)})
-        judged = load_records(batch, SALE, stored, load, load_date or date.today())
+        judged = judge_records(batch, SALE, Overlay(parents, {SALE.table: store.read(SALE.table)}))
+        store_records(judged, SALE, load, load_date or date.today())
         load.append(SALE_RECEIPTS, judged.select(*SALE_RECEIPTS.columns))
 
     return runner.once_per_batch(lines.where(f"entity = '{SALE.name}'"), store, load_batch)

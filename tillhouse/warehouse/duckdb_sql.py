@@ -91,6 +91,14 @@ SELECT sale_id,
 FROM {order_statuses()}
 """
 
+ORDERS_PER_STATUS = f"""
+SELECT status_key::BIGINT AS status_key, status_code, status_group, is_final, count(sale_id) AS order_count
+FROM (VALUES (1, 'Not sent', 'Active', false), (2, 'Processing', 'Active', false), (3, 'Shipped', 'Active', false),
+             (4, 'Delivered', 'Completed', true), (5, 'Cancelled', 'Cancelled', true))
+     AS statuses(status_key, status_code, status_group, is_final)
+LEFT JOIN {order_statuses()} USING (status_code) GROUP BY ALL
+"""
+
 BRIDGE = f"""
 SELECT sale_id, product_id, customer_id, amount, price_per_piece, value AS total_amount FROM {BRIDGE_LINES}
 """

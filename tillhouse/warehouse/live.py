@@ -49,9 +49,6 @@ class LiveWarehouse:
             model.FACT_DAILY_SALES: lambda: daily_totals(self.sales_lines()),
         }
 
-    def exists(self, table: Table) -> bool:
-        return table in self._builders
-
     def read(self, table: Table) -> DataFrame:
         return conform(self._builders[table](), table, self._run_date)
 

@@ -145,6 +145,15 @@ def dim_customer_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(model.DIM_CUSTOMER)
 
 
+def dim_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows of the status dimension, each with the number of orders that are in that status."""
+    source, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
+    dimensions.load_statuses(warehouse)
+    orders = with_status(source.read(SALE), source.read(STATUS_UPDATE))
+    counts = orders.groupBy("status_key").agg(F.count("*").alias("order_count"))
+    return warehouse.read(model.DIM_STATUS).join(counts, "status_key", "left").fillna({"order_count": 0})
+
+
 def resolve_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's status from the stored status dimension, and whether history or the order decided it."""
     source, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)

@@ -61,12 +61,9 @@ class Warehouse(Database):
         missing = absent_from(rows, self.read(table), table.unique, unique=True)
         self.append(table, conform(missing, table, run_date))
 
-    def sales_lines(self, facts: DataFrame | None = None) -> DataFrame:
-        """See :class:`Star`. ``facts`` narrows the result to some rows of the line fact."""
-        hierarchy = {table.name: self.read(table) for table in (DIM_PRODUCT, DIM_SUBCATEGORY, DIM_CATEGORY)}
-        return self.spark.sql(
-            SALES_LINES_SQL, fact_sales=self.read(FACT_SALES) if facts is None else facts, **hierarchy
-        )
+    def sales_lines(self) -> DataFrame:
+        tables = (FACT_SALES, DIM_PRODUCT, DIM_SUBCATEGORY, DIM_CATEGORY)
+        return self.spark.sql(SALES_LINES_SQL, **{table.name: self.read(table) for table in tables})
 
     def customer_lines(self) -> DataFrame:
         return self.sales_lines().join(self.read(DIM_CUSTOMER).select("customer_key", "customer_id"), "customer_key")
