@@ -16,7 +16,7 @@ from tillhouse.sources.tables import Tables
 # What it takes for "buyers of this product also take that one" to count as a rule and not as chance.
 _MIN_ORDERS = 5
 _MIN_LIFT = 2.0
-_MIN_CONFIDENCE = 0.02
+_MIN_CONFIDENCE = 0.05
 
 _RANKS_PER_BLOCK = 10_000
 
