@@ -68,7 +68,8 @@ def test_the_writes_of_a_load_appear_together_or_never(spark, database):
         load.append(NUMBERS, spark.range(1))
         assert numbers(database) == []
         load.append(OTHERS, spark.range(2))
-    assert (numbers(database), numbers(database, OTHERS), database.labels()) == ([0], [0, 1], {"second"})
+    assert (numbers(database), numbers(database, OTHERS)) == ([0], [0, 1])
+    assert database.has_load("second") and not database.has_load("doomed")
     assert [".doomed." in folder for folder in database.superseded_folders(NUMBERS)] == [True]
 
 

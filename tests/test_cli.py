@@ -46,6 +46,12 @@ def test_a_record_that_came_before_its_parent_can_be_tried_again(spark, tmp_path
     assert rows(Database(spark, store).read(SUBCATEGORY)) == [(1, 1, "Kites")]
 
 
+def test_a_mistyped_location_fails_the_job_before_it_writes_anything(spark, tmp_path):
+    for job in ("load-warehouse", "store-reports", "warehouse-reports", "audit", "compact", "export-rejects"):
+        assert main([job, str(tmp_path / "mistyped"), str(tmp_path / "output")]) == 1
+    assert not (tmp_path / "output").exists()
+
+
 def test_a_query_by_name(spark, awkward, tmp_path):
     assert main(["query", "duplicate_orders", awkward, str(tmp_path / "result")]) == 0
     assert (401, 400) in rows(spark.read.parquet(str(tmp_path / "result")), "sale_id", "original_sale_id")
@@ -55,4 +61,4 @@ def test_a_stream_keeps_its_tables_and_its_progress_in_its_workspace(spark, awkw
     for _ in ("first run", "nothing new"):
         assert main(["stream", "stream_order_status", awkward, str(tmp_path)]) == 0
     tables = Database(spark, str(tmp_path / "tables"))
-    assert len(tables.labels()) == 1 and not tables.read(ORDER_STATUS).isEmpty()
+    assert not tables.read(ORDER_STATUS).isEmpty() and not tables.superseded_folders(ORDER_STATUS)

@@ -17,6 +17,8 @@ from tillhouse.store.snapshots import extract_dates
 
 _COMPARED_COLUMNS = ("first_name", "last_name", "email", "telephone", "default_address_id")
 
+_LIFECYCLE_STAGES = ("new", "retained", "returning", "lapsed")
+
 # Each score with the measure it ranks by, turned so that more is better.
 _RFM_MEASURES = {"recency_score": "-recency_days", "frequency_score": "total_orders", "monetary_score": "total_spent"}
 _RFM_LEVELS = 5
@@ -73,10 +75,9 @@ def spend_across_versions(warehouse: Tables) -> DataFrame:
 
 def cohort_retention(source: Tables, period: Period) -> DataFrame:
     """For the customers who first ordered in each month: how many ordered in each month from then on."""
-    orders = source.read(SALE).where(period.covers("ordered_at"))
-    active = orders.select("customer_id", month_start("ordered_at").alias("order_month")).distinct()
     return (
-        active.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
+        _active_months(source, period)
+        .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", F.months_between("order_month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
@@ -84,6 +85,31 @@ def cohort_retention(source: Tables, period: Period) -> DataFrame:
     )
 
 
+def lifecycle(source: Tables, period: Period) -> DataFrame:
+    """Per month: where its customers came from, and how many of the previous month's stayed away.
+
+    A customer is retained if they also ordered in the previous month, and returning if they last did earlier.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("order_month")
+    last_active, next_active = F.lag("order_month").over(in_time), F.lead("order_month").over(in_time)
+    month_before, month_after = F.add_months("order_month", -1), F.add_months("order_month", 1)
+    stage = F.when(last_active.isNull(), "new").when(last_active == month_before, "retained").otherwise("returning")
+    return (
+        _active_months(source, period)
+        .withColumns({"stage": stage, "lapsed_in": F.when(~next_active.eqNullSafe(month_after), month_after)})
+        .selectExpr("stack(2, order_month, stage, lapsed_in, 'lapsed') AS (order_month, stage)")
+        .where(F.col("order_month") <= period.last)
+        .groupBy("order_month")
+        .agg(*(F.count_if(F.col("stage") == name).alias(f"{name}_customers") for name in _LIFECYCLE_STAGES))
+    )
+
+
+def _active_months(source: Tables, period: Period) -> DataFrame:
+    """One row per customer and month with an order, so even a guest account has few."""
+    orders = source.read(SALE).where(period.covers("ordered_at"))
+    return orders.select("customer_id", month_start("ordered_at").alias("order_month")).distinct()
+
+
 def recency_frequency_spend(source: Tables, period: Period, as_of: date) -> DataFrame:
     """Per customer with lines ordered in ``period``: days since the last order, orders and spend."""
     return (

@@ -312,3 +312,30 @@ JOIN (SELECT sale_id, list((product_id, amount, price_per_piece) ORDER BY produc
       FROM {VALUED_LINES} GROUP BY 1) USING (sale_id)
 QUALIFY sale_id > original_sale_id
 """
+
+CUSTOMERS_BY_LIFECYCLE_STAGE = f"""
+WITH active AS (SELECT DISTINCT customer_id, {_ORDER_MONTH} AS order_month,
+                       min(order_month) OVER (PARTITION BY customer_id) AS joined
+                FROM store_sale WHERE ordered_at >= DATE '2025-01-01' AND ordered_at < {TODAY}),
+earlier AS (SELECT customer_id, (order_month + INTERVAL 1 MONTH)::DATE AS order_month, true AS was_active FROM active)
+SELECT order_month, count(*) FILTER (joined = order_month) AS new_customers,
+       count(joined) FILTER (was_active) AS retained_customers,
+       count(joined) - new_customers - retained_customers AS returning_customers,
+       count(*) - count(joined) AS lapsed_customers
+FROM active FULL JOIN earlier USING (customer_id, order_month) WHERE order_month < {TODAY} GROUP BY 1
+"""
+
+UNUSUAL_DAYS = f"""
+WITH days AS (SELECT DISTINCT category_name,
+                     unnest(range(DATE '2025-01-01', {TODAY}, INTERVAL 1 DAY))::DATE AS ordered_at
+              FROM store_category),
+counted AS (SELECT category_name, ordered_at AS full_date, count(DISTINCT sale_id) AS total_orders
+            FROM days LEFT JOIN {FACT_LINES} USING (category_name, ordered_at) GROUP BY 1, 2)
+SELECT day.category_name, day.full_date, day.total_orders, avg(past.total_orders) AS expected_orders,
+       (day.total_orders - expected_orders)
+           / sqrt(greatest(round(var_pop(past.total_orders), 6), expected_orders, 1)) AS deviations
+FROM counted day JOIN counted past
+  ON past.category_name = day.category_name AND dayofweek(past.full_date) = dayofweek(day.full_date)
+ AND day.full_date - past.full_date BETWEEN 1 AND 56
+GROUP BY 1, 2, 3 HAVING count(*) = 8 AND abs(deviations) > 4
+"""

@@ -1,11 +1,15 @@
-"""Faults in the orders that the loads let through, each with what it takes to correct it."""
+"""Faults that the loads let through, because every single record looks valid."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import LINE_VALUE, total
+from tillhouse.functions.calendar import Period, date_key
+from tillhouse.functions.money import LINE_VALUE, or_zero, total
 from tillhouse.functions.statuses import STATUS_CODES
 from tillhouse.model.store import SALE, SALE_PRODUCTS, STATUS_UPDATE
+from tillhouse.model.warehouse import DIM_CATEGORY, FACT_DAILY_SALES
 from tillhouse.operators.skew import summarise
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
@@ -90,3 +94,26 @@ def duplicate_orders(source: Tables) -> DataFrame:
         .where("sale_id != original_sale_id")
         .select("sale_id", "original_sale_id", "identity.customer_id", "identity.ordered_at", "identity.order_value")
     )
+
+
+def daily_sales_anomalies(warehouse: Tables, period: Period, weeks: int = 8, deviations: int = 4) -> DataFrame:
+    """The days on which a category had far more or fewer orders than on the same weekday of the ``weeks`` before.
+
+    A drop often means a lost file, and a spike a doubled one or a promotion. A day without a row in the daily
+    fact counts as 0. The spread is never taken below that of pure chance, so quiet categories stay quiet.
+    """
+    days = F.explode(F.sequence(F.lit(period.first), F.lit(period.last))).alias("full_date")
+    grid = warehouse.read(DIM_CATEGORY).select("category_key", "category_name", days)
+    earlier = Window.partitionBy("category_key", F.dayofweek("full_date")).orderBy("full_date").rowsBetween(-weeks, -1)
+    orders, expected = F.col("total_orders"), F.col("expected_orders")
+    variance = F.greatest(F.col("mean_square") - expected * expected, expected, F.lit(1))
+    return (
+        grid.withColumn("date_key", date_key("full_date"))
+        .join(warehouse.read(FACT_DAILY_SALES), ["date_key", "category_key"], "left")
+        .withColumns(or_zero("total_orders"))
+        .withColumns({"expected_orders": F.avg(orders).over(earlier), "mean_square": F.avg(orders**2).over(earlier)})
+        .where(F.col("full_date") >= period.first + timedelta(weeks=weeks))
+        .withColumn("deviations", (orders - expected) / F.sqrt(variance))
+        .where(F.abs("deviations") > deviations)
+        .select("category_name", "full_date", "total_orders", "expected_orders", "deviations")
+    )

@@ -98,6 +98,11 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_retention(ParquetFolder(spark, folder), CALENDAR)
 
 
+def customer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The new, retained, returning and lapsed customers of each month."""
+    return customers.lifecycle(ParquetFolder(spark, folder), TRADING_DAYS)
+
+
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and spend."""
     measures = customers.recency_frequency_spend(ParquetFolder(spark, folder), TRADING_DAYS, RUN_DATE)
@@ -175,6 +180,11 @@ def duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_orders(ParquetFolder(spark, folder))
 
 
+def daily_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a category's orders were far off those of the weeks before."""
+    return quality.daily_sales_anomalies(live_warehouse(spark, folder), TRADING_DAYS)
+
+
 def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customers per month and category, estimated from stored daily summaries."""
     summaries = sketches.daily_customer_sketches(live_warehouse(spark, folder))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import CALENDAR
 from tillhouse.functions.calendar import Period
+from tillhouse.model.spec import Table
 from tillhouse.model.store import QUARANTINE, STORE_TABLES
 from tillhouse.model.warehouse import WAREHOUSE_TABLES
 from tillhouse.operators.audit import row_counts
@@ -32,7 +33,7 @@ _SHOWN_ROWS = 50
 
 
 class JobFailed(Exception):
-    """The job ran and found the data unfit."""
+    """The job found its data missing or unfit."""
 
 
 def import_store(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,17 +63,17 @@ def load_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export_rejects(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a day's quarantined records to a new delivery folder, to be corrected and loaded again."""
-    quarantine = Database(spark, args.store).read(QUARANTINE)
+    quarantine = _existing_store(spark, args).read(QUARANTINE)
     write_delivery(quarantine.where(quarantine.loaded_on == args.date), args.delivery)
 
 
 def load_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the warehouse up to date with the shop's tables."""
-    warehouse = Warehouse(spark, args.warehouse, args.schema)
+    store, warehouse = _existing_store(spark, args), Warehouse(spark, args.warehouse, args.schema)
     if args.schema:
         publish_views(warehouse)
     report = warehouse_load.load_warehouse(
-        Database(spark, args.store),
+        store,
         warehouse,
         args.date,
         calendar=Period(*args.calendar),
@@ -91,17 +92,17 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def store_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the five reports on the shop's tables."""
-    _show(report_packs.write_store_reports(Database(spark, args.store), args.output))
+    _show(report_packs.write_store_reports(_existing_store(spark, args), args.output))
 
 
 def warehouse_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the six reports on the warehouse."""
-    _show(report_packs.write_warehouse_reports(Warehouse(spark, args.warehouse), args.output))
+    _show(report_packs.write_warehouse_reports(_existing_warehouse(spark, args), args.output))
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the shop's tables against their declared rules and write the offending rows."""
-    broken = audit_constraints(Database(spark, args.store), declared_rules(STORE_TABLES), Database(spark, args.output))
+    broken = audit_constraints(_existing_store(spark, args), declared_rules(STORE_TABLES), Database(spark, args.output))
     if not broken.isEmpty():
         _show(broken)
         raise JobFailed(f"some rules are broken; the offending rows are in {args.output}")
@@ -109,7 +110,7 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge many small loads into one, and print the folders that are no longer needed."""
-    store, warehouse = Database(spark, args.store), Warehouse(spark, args.warehouse, args.schema)
+    store, warehouse = _existing_store(spark, args), _existing_warehouse(spark, args, args.schema)
     store_tables = (*STORE_TABLES, QUARANTINE)
     maintenance.compact(store, store_tables, args.max_loads)
     maintenance.compact_warehouse(warehouse, args.max_loads)
@@ -189,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it found the data unfit."""
+    """Run one job. The exit status is 1 if it found its data missing or unfit."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("tillhouse")
@@ -204,5 +205,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Database:
+    store = Database(spark, args.store)
+    _require(store, STORE_TABLES)
+    return store
+
+
+def _existing_warehouse(spark: SparkSession, args: argparse.Namespace, schema: str | None = None) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse, schema)
+    _require(warehouse, WAREHOUSE_TABLES)
+    return warehouse
+
+
+def _require(database: Database, tables: Sequence[Table]) -> None:
+    """A table that was never written reads as empty, so a mistyped location would go unnoticed."""
+    if missing := [table.name for table in tables if not database.exists(table)]:
+        raise JobFailed(f"{database.folder.location} lacks {', '.join(missing)}")
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

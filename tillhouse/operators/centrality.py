@@ -33,15 +33,15 @@ def page_rank(items: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             "direction": F.lit(0.0),
         }
     )
-    # Each of the two bounds the relative error of every score. The second is the tighter one for best sellers.
-    is_settled = (F.max(F.abs(residual)) <= tolerance / 4 * jump) | (
-        F.max(F.abs(residual) / weight) <= tolerance / 4 * (1 - damping) * F.min("share")
-    )
+    # Either condition bounds the relative error of every score. The second is met sooner around best sellers.
+    limit = tolerance / (1 + tolerance)
+    small_overall = F.max(F.abs(residual)) <= limit * jump
+    small_per_link = F.max(F.abs(residual) / weight) <= limit * (1 - damping) * F.min("share")
     last_norm = float("inf")
     while True:
-        settled, norm, mass = nodes.agg(is_settled, F.sum(residual**2 / weight), F.expr("sum(share * weight)")).first()
+        settled, norm = nodes.agg(small_overall | small_per_link, F.sum(residual**2 / weight)).first()
         if settled:
-            return nodes.select("item", (F.expr("share * weight") / mass).alias("score"))
+            return nodes.selectExpr("item", "share * weight AS score")
         nodes = nodes.withColumn("direction", residual / weight + norm / last_norm * direction)
         nodes = materialise(_with_effect(nodes, members, damping))
         step = norm / nodes.selectExpr("sum(direction * effect)").first()[0]

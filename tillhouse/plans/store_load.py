@@ -4,6 +4,7 @@ Loads are labelled with the delivery's fingerprint. So a job that stopped resume
 are still missing, and a delivery that is submitted again, from whatever folder, changes nothing.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -22,6 +23,8 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import fingerprint, read_delivery
 from tillhouse.sources.tables import Overlay, Tables, no_rows
 
+log = logging.getLogger(__name__)
+
 # Rejections that fail an all-or-nothing load. The others merely skip their record.
 IS_FATAL = f"""
     verdict IN ('{verdicts.MALFORMED}', '{verdicts.MISSING_VALUE}', '{verdicts.REPEATED}')
@@ -143,10 +146,11 @@ def _label(delivery: str, entity: Entity | None = None) -> str:
 
 
 def _pending_stages(store: Database, delivery: str) -> list[list[Entity]]:
-    done = store.labels()
-    if _label(delivery) in done:
-        return []
-    return [[entity for entity in stage if _label(delivery, entity) not in done] for stage in LOAD_STAGES]
+    loaded_at_once = store.has_load(_label(delivery))
+    done = [entity for entity in ENTITIES if loaded_at_once or store.has_load(_label(delivery, entity))]
+    if done:
+        log.info("this delivery is already loaded for: %s", ", ".join(entity.name for entity in done))
+    return [[entity for entity in stage if entity not in done] for stage in LOAD_STAGES]
 
 
 def _table_sizes(store: Tables) -> DataFrame:

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +52,7 @@ class Database:
         return cls(spark, scratch_folder(spark, cls.__name__.lower()))
 
     def exists(self, table: Table) -> bool:
-        return bool(self._writes(table))
+        return any(self._writes(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now, with its partition column; empty if it was never written."""
@@ -62,8 +63,8 @@ class Database:
 
         Replacing partitions counts as updating rows, not as adding them.
         """
-        last = max(map(_load_number, self._writes(derived)), default=0)
-        later = [write for write in self._writes(table) if _load_number(write) > last]
+        last = next(map(_load_number, self._writes(derived)), 0)
+        later = takewhile(lambda write: _load_number(write) > last, self._writes(table))
         return self.read_folders(table, [write for write in later if not write.endswith(_REPLACE_PARTITIONS)])
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
@@ -75,7 +76,7 @@ class Database:
     def live_folders(self, table: Table) -> list[str]:
         """The folders that make up the table, newest first and relative to the table's own."""
         live, replaced = [], set()
-        for write in reversed(self._writes(table)):
+        for write in self._writes(table):
             if replaced:
                 live += [f"{write}/{name}" for name in self.folder.children(table.name, write) if name not in replaced]
             else:
@@ -104,16 +105,16 @@ class Database:
                 return highest
         return 0
 
-    def labels(self) -> set[str]:
-        """The labels of all published loads. A job that finds its label here has already run."""
-        return {marker.split(".")[1] for marker in self.folder.children(_MARKERS)}
+    def has_load(self, label: str) -> bool:
+        """Whether a load with this label was published. A job that finds its label here has already run."""
+        return bool(self.folder.children(_MARKERS, pattern=f"*.{label}.*"))
 
     @contextmanager
     def load(self, label: str = "load") -> Iterator[Load]:
         """Group writes so that they appear together when the block ends, or never if it fails."""
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a label consists of letters, digits, '_' and '-', unlike {label!r}")
-        number = len(self.folder.children(_MARKERS)) + 1
+        number = self.folder.count(_MARKERS) + 1
         load = Load(self, f"{number:09d}.{label}.{uuid.uuid4().hex[:8]}")
         yield load
         self.publish(load)
@@ -146,10 +147,11 @@ class Database:
         with self.load("copy") as load:
             run_together(self.spark, [partial(load.replace, table, source.read(table)) for table in tables])
 
-    def _writes(self, table: Table) -> list[str]:
-        """The table's published folders, oldest first."""
-        published = {f"{LOAD_COLUMN}={marker}" for marker in self.folder.children(_MARKERS)}
-        return [name for name in self.folder.children(table.name) if name.rpartition(".")[0] in published]
+    def _writes(self, table: Table) -> Iterator[str]:
+        """The table's published folders, newest first."""
+        for write in reversed(self.folder.children(table.name, pattern=f"{LOAD_COLUMN}=*.*")):
+            if self.folder.exists(_MARKERS, write.removeprefix(f"{LOAD_COLUMN}=").rpartition(".")[0]):
+                yield write
 
 
 class Load:

@@ -41,7 +41,7 @@ class Runner:
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             label = f"stream-{database.spark.sparkContext.getLocalProperty(_QUERY_ID)}-{batch_id}"
-            if label not in database.labels():
+            if not database.has_load(label):
                 with database.load(label) as load:
                     apply(batch, load)
 

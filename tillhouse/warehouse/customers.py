@@ -6,15 +6,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.store import ADDRESS, CUSTOMER
-from tillhouse.model.warehouse import DIM_CUSTOMER
+from tillhouse.model.store import ADDRESS, CUSTOMER, CUSTOMER_EXTRACTS
+from tillhouse.model.warehouse import DIM_CUSTOMER, OPEN_END
 from tillhouse.operators.conform import conform
-from tillhouse.operators.history import changed_rows, close_versions
+from tillhouse.operators.history import changed_rows, close_versions, versions_from
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 from tillhouse.warehouse.stored import Warehouse
 
 UNKNOWN_PLACE = "Unknown"
+ERASED = "Erased"
+
+_PERSONAL_DETAILS = ("full_name", "email", "phone", "city")
 
 
 class CustomerChanges(NamedTuple):
@@ -61,3 +64,27 @@ def load_customers(source: Tables, warehouse: Warehouse, run_date: date) -> Cust
     elif changes.added:
         warehouse.append(DIM_CUSTOMER, opened)
     return changes
+
+
+def backfill_customers(source: Tables, warehouse: Warehouse) -> None:
+    """Fill an empty dimension from all extracts in one pass, as loading them one by one would."""
+    if not warehouse.read(DIM_CUSTOMER).isEmpty():
+        raise ValueError(f"{DIM_CUSTOMER.name} already has versions, to which facts may point")
+    observations = customer_rows(source.read(CUSTOMER_EXTRACTS).distinct(), source.read(ADDRESS), "extract_date")
+    versions = versions_from(observations, "customer_id", "extract_date", tracked_attributes(), OPEN_END)
+    warehouse.append(DIM_CUSTOMER, conform(versions, DIM_CUSTOMER))
+
+
+def erase_customers(customers: DataFrame, warehouse: Warehouse, run_date: date) -> None:
+    """Overwrite the personal details in every version of ``customers``, and close their current one.
+
+    Keys, state and country stay, so the facts keep their revenue and their region. The details are gone for
+    good once the dimension's superseded folders have been dropped.
+    """
+    erased = materialise(customers.select("customer_id").distinct())
+    history = (
+        close_versions(warehouse.read(DIM_CUSTOMER), erased, "customer_id", run_date)
+        .join(erased.withColumn("_replacement", F.lit(ERASED)), "customer_id", "left")
+        .withColumns({detail: F.coalesce("_replacement", detail) for detail in _PERSONAL_DETAILS})
+    )
+    warehouse.replace(DIM_CUSTOMER, history.drop("_replacement"))

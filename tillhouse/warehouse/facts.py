@@ -4,6 +4,7 @@ A line is stored once, with the customer version and the status that hold when i
 the missing pairs of order and product and leave the rest alone.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,38 +32,46 @@ from tillhouse.warehouse.stored import Warehouse
 def load_bridge(source: Tables, warehouse: Warehouse) -> None:
     """Add the lines whose order exists and whose product and customer are in the warehouse, of any date."""
     orders = source.read(SALE).select("sale_id", "customer_id")
-    lines = _missing_lines(BRIDGE_ORDER_PRODUCT, orders, source, warehouse)
-    if lines is not None:
-        warehouse.append(BRIDGE_ORDER_PRODUCT, conform(lines, BRIDGE_ORDER_PRODUCT))
+    _add_lines(BRIDGE_ORDER_PRODUCT, orders, source, warehouse)
 
 
 def load_line_fact(source: Tables, warehouse: Warehouse, run_date: date) -> None:
     """Add the lines that qualify for the bridge and whose order date is in the calendar."""
+
+    def stamped(rows: DataFrame) -> DataFrame:
+        return with_status(rows, source.read(STATUS_UPDATE)).withColumn("last_updated", F.lit(run_date))
+
     days = warehouse.read(DIM_TIME).selectExpr("full_date AS ordered_at", "date_key")
     dated = source.read(SALE).join(days, "ordered_at")
     orders = dated.select("sale_id", "customer_id", "date_key", "shipping_status", "is_paid")
-    lines = _missing_lines(FACT_SALES, orders, source, warehouse)
-    if lines is not None:
-        warehouse.append(FACT_SALES, conform(with_status(lines, source.read(STATUS_UPDATE)), FACT_SALES, run_date))
+    _add_lines(FACT_SALES, orders, source, warehouse, complete=stamped)
 
 
-def _missing_lines(table: Table, orders: DataFrame, source: Tables, warehouse: Warehouse) -> DataFrame | None:
-    """The lines of ``orders`` that ``table`` lacks, with product and customer keys; None if it is up to date.
+def _add_lines(
+    table: Table,
+    orders: DataFrame,
+    source: Tables,
+    warehouse: Warehouse,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append the lines of ``orders`` that ``table`` lacks. ``complete`` adds the table's further order columns.
 
-    A first load looks customers up per order, as there are fewer orders than lines. A later load first drops
-    the stored lines, so that the remaining lookups cost only as much as there is to add.
+    A first load does its lookups per order, as there are fewer orders than lines. A later load first drops
+    the stored lines, so that it looks up only what there is to add.
     """
     customers = warehouse.read(DIM_CUSTOMER).where("is_current").select("customer_id", "customer_key")
     products = warehouse.read(DIM_PRODUCT).select("product_id", "product_key")
     lines = source.read(SALE_PRODUCTS).join(products, "product_id").drop("product_id")
     stored = warehouse.read(table)
     if stored.isEmpty():
-        return lines.join(orders.join(customers, "customer_id"), "sale_id")
+        warehouse.append(table, conform(lines.join(complete(orders).join(customers, "customer_id"), "sale_id"), table))
+        return
 
-    nearby = stored.where(in_range_of(source.read(SALE), "sale_id"))
-    unstored = absent_from(lines, nearby, table.unique, unique=True)
+    nearby = in_range_of(source.read(SALE), "sale_id")
+    unstored = absent_from(lines.where(nearby), stored.where(nearby), table.unique, unique=True)
     missing = materialise(unstored.join(orders, "sale_id").join(customers, "customer_id").drop("customer_id"))
-    return None if missing.isEmpty() else missing
+    if not missing.isEmpty():
+        warehouse.append(table, conform(complete(missing), table))
 
 
 def merge_statuses(source: Tables, warehouse: Warehouse, run_date: date) -> None:

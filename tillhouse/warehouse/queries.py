@@ -19,7 +19,7 @@ from tillhouse.store.snapshots import arrived_by, extract_dates, extracted_on, w
 from tillhouse.store.status import with_status
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.build import load_dimensions
-from tillhouse.warehouse.customers import load_customers
+from tillhouse.warehouse.customers import backfill_customers, erase_customers, load_customers
 from tillhouse.warehouse.live import LiveWarehouse
 from tillhouse.warehouse.stored import Warehouse
 
@@ -145,6 +145,15 @@ def dim_customer_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(model.DIM_CUSTOMER)
 
 
+def dim_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer history of all extracts, without the personal details of accounts that the shop has deleted."""
+    source, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
+    backfill_customers(source, warehouse)
+    deleted = warehouse.read(model.DIM_CUSTOMER).join(source.read(CUSTOMER), "customer_id", "left_anti")
+    erase_customers(deleted, warehouse, RUN_DATE)
+    return warehouse.read(model.DIM_CUSTOMER)
+
+
 def dim_status(spark: SparkSession, folder: str) -> DataFrame:
     """The five rows of the status dimension, each with the number of orders that are in that status."""
     source, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
