@@ -1,6 +1,6 @@
 from tests.support import bag, rows, write_csv_files
 from tillhouse.model.store import CSV_LINES
-from tillhouse.sources.delivery import fingerprint, read_delivery, write_delivery
+from tillhouse.sources.delivery import open_delivery, read_delivery, write_delivery
 from tillhouse.sources.tables import ParquetFolder
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 0}
@@ -9,15 +9,15 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.open
 def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path, configure):
     records = {"sale": [f"line {number}" for number in range(2, 1500)], "sale_products-07": ["", "line 3"]}
     folder = write_csv_files(tmp_path / "delivery", records)
-    read_whole = fingerprint(read_delivery(spark, folder))
+    read_whole = open_delivery(spark, folder).fingerprint
     configure(SMALL_SPLITS)
-    lines = read_delivery(spark, folder)
+    lines, entities, fingerprint = open_delivery(spark, folder)
     assert rows(lines.where("line_no > 1").orderBy("file_name", "line_no"), "entity", "line_no", "line_text") == [
         *(("sale", number, f"line {number}") for number in range(2, 1500)),
         ("sale_products", 2, ""),
         ("sale_products", 3, "line 3"),
     ]
-    assert fingerprint(lines) == read_whole
+    assert entities == {"sale", "sale_products"} and fingerprint == read_whole
 
 
 def test_unix_line_ends_and_a_missing_last_one(spark, tmp_path):
@@ -36,6 +36,6 @@ def test_records_survive_being_written_by_many_tasks_and_read_back(spark, awkwar
 
 def test_the_fingerprint_follows_the_content_and_not_the_folder(spark, tmp_path):
     def fingerprint_of(folder: str, records: list[str]) -> str:
-        return fingerprint(read_delivery(spark, write_csv_files(tmp_path / folder, {"sale": records})))
+        return open_delivery(spark, write_csv_files(tmp_path / folder, {"sale": records})).fingerprint
 
     assert fingerprint_of("a", ["x", "y"]) == fingerprint_of("b", ["x", "y"]) != fingerprint_of("c", ["y", "x"])

@@ -1,12 +1,16 @@
 """Extracts from Derby, which ships with Spark and runs inside its process without a port."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import rows
-from tillhouse.model.store import SALE, SALE_PRODUCTS
+from tests.shops import awkward_shop
+from tests.support import bag, rows
+from tillhouse.cli import main
+from tillhouse.model.store import SALE, SALE_PRODUCTS, STORE_TABLES
+from tillhouse.sources.database import Database
 from tillhouse.sources.jdbc import JdbcSource, extract_order_lines
 
 DAY = date(2026, 2, 7)
@@ -15,19 +19,23 @@ ORDERS = [(-5, None, "", 1, 1, False, DAY), (2**40, DAY, "Доставлен ",
 LINES = [(-5, 1, -2, Decimal("0.0001")), (7, 1, 1, PRICE), (2**40, 1, 1, PRICE), (2**40, 2, 0, PRICE)]
 
 
-@pytest.fixture(scope="module")
-def url(spark) -> str:
+def database_with(spark, name: str, tables: dict) -> str:
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    address = "jdbc:derby:memory:shop;create=true"
+    address = f"jdbc:derby:memory:{name};create=true"
     connection = spark._jvm.java.sql.DriverManager.getConnection(address)
-    for table, content in ((SALE, ORDERS), (SALE_PRODUCTS, LINES)):
-        columns = table.schema.replace(" string", " varchar(30)")
+    for table, content in tables.items():
+        columns = table.schema.replace(" string", " clob")
         connection.createStatement().execute(f"CREATE TABLE {table.name} ({columns})")
         spark.createDataFrame(content, table.schema).write.jdbc(address, table.name, "append")
     connection.close()
     return address
 
 
+@pytest.fixture(scope="module")
+def url(spark) -> str:
+    return database_with(spark, "orders", {SALE: ORDERS, SALE_PRODUCTS: LINES})
+
+
 @pytest.mark.parametrize("connections", [1, 5])
 def test_every_value_survives_however_the_reading_is_divided(spark, url, connections):
     lines = extract_order_lines(JdbcSource(spark, url, connections=connections))
@@ -48,3 +56,10 @@ def test_a_whole_table_comes_with_its_declared_names_and_types(spark, url):
 def test_an_empty_result(spark, url):
     query = "SELECT sale_id FROM store_sale WHERE sale_id = 0"
     assert rows(JdbcSource(spark, url).extract(query, "sale_id bigint", split_by="sale_id")) == []
+
+
+def test_importing_a_whole_shop(spark, tmp_path):
+    shop = {table: content for table, content in awkward_shop().items() if table in STORE_TABLES}
+    assert main(["import-store", database_with(spark, "shop", shop), str(tmp_path), "--connections", "2"]) == 0
+    store = Database(spark, str(tmp_path))
+    assert all(bag(store.read(table)) == Counter(content) for table, content in shop.items())

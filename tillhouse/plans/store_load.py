@@ -20,7 +20,7 @@ from tillhouse.model.store import QUARANTINE, STORE_TABLES
 from tillhouse.operators.merge import union_all
 from tillhouse.session import materialise, run_together, temporary_scratch
 from tillhouse.sources.database import Database
-from tillhouse.sources.delivery import fingerprint, read_delivery
+from tillhouse.sources.delivery import Delivery, open_delivery
 from tillhouse.sources.tables import Overlay, Tables, no_rows
 
 log = logging.getLogger(__name__)
@@ -64,27 +64,20 @@ def load_delivery(folder: str, store: Database, load_date: date) -> DataFrame:
     Returns one row per entity, read back from storage: ``rows_before``, the records that this run
     ``accepted`` and ``rejected``, ``rows_after`` and ``max_id``.
     """
-    store.create(*STORE_TABLES, QUARANTINE)
-    before = _table_sizes(store).selectExpr("entity", "row_count AS rows_before", "quarantined AS quarantined_before")
 
-    def load_entity(entity: Entity, lines: DataFrame, delivery: str) -> None:
-        judged = verdicts.judge_records(lines, entity, store)
+    def load_entity(delivery: Delivery, entity: Entity) -> None:
+        judged = verdicts.judge_records(delivery.lines, entity, store)
         with store.load(_label(delivery, entity)) as load:
             store_records(judged, entity, load, load_date)
 
+    tables = (*STORE_TABLES, QUARANTINE)
+    store.create(*tables)
+    before = Overlay(store, {table: store.read(table) for table in tables})
     with temporary_scratch(store.spark):
-        lines, delivery = _open_delivery(folder, store)
+        delivery = open_delivery(store.spark, folder)
         for stage in _pending_stages(store, delivery):
-            run_together(store.spark, [partial(load_entity, entity, lines, delivery) for entity in stage])
-
-    return before.join(_table_sizes(store), "entity").selectExpr(
-        "entity",
-        "rows_before",
-        "row_count - rows_before AS accepted",
-        "quarantined - quarantined_before AS rejected",
-        "row_count AS rows_after",
-        "max_id",
-    )
+            run_together(store.spark, [partial(load_entity, delivery, entity) for entity in stage])
+    return _load_report(before, store)
 
 
 def load_delivery_atomically(folder: str, store: Database, load_date: date) -> Attempt:
@@ -94,19 +87,19 @@ def load_delivery_atomically(folder: str, store: Database, load_date: date) -> A
     attempt finds all the fatal records. They are kept in ``FATAL_RECORDS``.
     """
     store.create(*STORE_TABLES, QUARANTINE)
-    lines, delivery = _open_delivery(folder, store)
+    delivery = open_delivery(store.spark, folder)
     pending: Tables = store
     batches = {}
     rejected = no_rows(store.spark, QUARANTINE)
     for stage in _pending_stages(store, delivery):
-        steps = [partial(verdicts.judge_records, lines, entity, pending) for entity in stage]
+        steps = [partial(verdicts.judge_records, delivery.lines, entity, pending) for entity in stage]
         for entity, judged in zip(stage, run_together(store.spark, steps)):
             accepted = batches[entity.table] = verdicts.accepted_rows(judged, entity, load_date)
             pending = Overlay(pending, {entity.table: store.read(entity.table).unionByName(accepted)})
             rejected = rejected.unionByName(verdicts.rejected_rows(judged, load_date))
 
     rejected = materialise(rejected.withColumn("is_fatal", F.expr(IS_FATAL)))
-    attempt = Attempt(rejected.where("is_fatal").isEmpty(), lines, rejected)
+    attempt = Attempt(rejected.where("is_fatal").isEmpty(), delivery.lines, rejected)
     if not attempt.committed:
         store.replace(FATAL_RECORDS, attempt.fatal_records)
     elif batches:
@@ -132,30 +125,43 @@ def attempt_report(attempt: Attempt, store: Tables) -> DataFrame:
     )
 
 
-def _open_delivery(folder: str, store: Database) -> tuple[DataFrame, str]:
-    """The delivery's lines and its fingerprint. A misnamed file is an error, since it would never be loaded."""
-    lines = read_delivery(store.spark, folder)
-    stray = lines.where(F.isnull("entity") | ~F.col("entity").isin(ENTITY_NAMES)).first()
-    if stray:
-        raise ValueError(f"{stray.file_name} in {folder} is named after no known entity")
-    return lines, fingerprint(lines)
+def _pending_stages(store: Database, delivery: Delivery) -> list[list[Entity]]:
+    """The delivered entities that are not loaded yet. A misnamed file is an error, since it never would be."""
+    if unknown := delivery.entities.difference(ENTITY_NAMES):
+        raise ValueError(f"some files are named after no known entity: {sorted(unknown)}")
+    delivered = [entity for entity in ENTITIES if entity.name in delivery.entities]
+    loaded_at_once = store.has_load(_label(delivery))
+    done = [entity for entity in delivered if loaded_at_once or store.has_load(_label(delivery, entity))]
+    if done:
+        log.info("this delivery is already loaded for: %s", ", ".join(entity.name for entity in done))
+    return [[entity for entity in stage if entity in delivered and entity not in done] for stage in LOAD_STAGES]
 
 
-def _label(delivery: str, entity: Entity | None = None) -> str:
-    return f"delivery-{delivery}-{entity.name if entity else 'all'}"
+def _label(delivery: Delivery, entity: Entity | None = None) -> str:
+    return f"delivery-{delivery.fingerprint}-{entity.name if entity else 'all'}"
 
 
-def _pending_stages(store: Database, delivery: str) -> list[list[Entity]]:
-    loaded_at_once = store.has_load(_label(delivery))
-    done = [entity for entity in ENTITIES if loaded_at_once or store.has_load(_label(delivery, entity))]
-    if done:
-        log.info("this delivery is already loaded for: %s", ", ".join(entity.name for entity in done))
-    return [[entity for entity in stage if entity not in done] for stage in LOAD_STAGES]
+def _load_report(before: Tables, after: Tables) -> DataFrame:
+    changes = [state.read(QUARANTINE).withColumn("change", F.lit(sign)) for state, sign in ((before, -1), (after, 1))]
+    rejected = union_all(changes).groupBy("entity").agg(F.sum("change").alias("rejected"))
+    return (
+        _table_sizes(after)
+        .join(_table_sizes(before).selectExpr("entity", "row_count AS rows_before"), "entity")
+        .join(rejected, "entity", "left")
+        .selectExpr(
+            "entity",
+            "rows_before",
+            "row_count - rows_before AS accepted",
+            "coalesce(rejected, 0) AS rejected",
+            "row_count AS rows_after",
+            "max_id",
+        )
+    )
 
 
 def _table_sizes(store: Tables) -> DataFrame:
-    """Per entity: ``row_count`` and ``max_id`` of its table, and its ``quarantined`` records."""
-    sizes = union_all(
+    """Per entity: ``row_count`` and ``max_id`` of its table."""
+    return union_all(
         store.read(entity.table).selectExpr(
             f"'{entity.name}' AS entity",
             "count(*) AS row_count",
@@ -163,5 +169,3 @@ def _table_sizes(store: Tables) -> DataFrame:
         )
         for entity in ENTITIES
     )
-    quarantined = store.read(QUARANTINE).groupBy("entity").agg(F.expr("count(*) AS quarantined"))
-    return sizes.join(quarantined, "entity", "left").fillna({"quarantined": 0})

@@ -9,6 +9,10 @@ Two layouts are understood:
 Files are UTF-8 with CRLF or LF line ends. Line 1 of each file is a header.
 """
 
+import hashlib
+import json
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,28 @@ _FILE = ("entity", "file_name")
 _SPLIT = ("path", "split_start")
 
 
+class Delivery(NamedTuple):
+    """A delivery that has been read.
+
+    Attributes:
+        lines: see :func:`read_delivery`.
+        entities: what its files are named after.
+        fingerprint: a name that depends on its content alone, not on its folder or its splits.
+    """
+
+    lines: DataFrame
+    entities: set[str]
+    fingerprint: str
+
+
+def open_delivery(spark: SparkSession, location: str) -> Delivery:
+    lines = read_delivery(spark, location)
+    line_hash = F.xxhash64(*_FILE, "line_no", "line_text")
+    digests = sorted(lines.fillna({"entity": ""}).groupBy("entity").agg(F.count("*"), F.bit_xor(line_hash)).collect())
+    fingerprint = hashlib.sha256(json.dumps(digests).encode()).hexdigest()[:24]
+    return Delivery(lines, {digest.entity for digest in digests}, fingerprint)
+
+
 def read_delivery(spark: SparkSession, location: str) -> DataFrame:
     """Every physical line of the delivery as ``entity, file_name, line_no, line_text``.
 
@@ -60,9 +86,9 @@ def write_delivery(lines: DataFrame, location: str) -> None:
 
     A file whose header is not among ``lines`` gets an empty one, so that no record takes its place.
     """
-    headers = lines.groupBy(*_FILE).agg(
-        F.lit(1).alias("line_no"), F.expr("max(IF(line_no = 1, line_text, '')) AS line_text")
-    )
+    present = lines.where("line_no = 1").groupBy(*_FILE).agg(F.max("line_text").alias("header"))
+    files = lines.select(*_FILE).distinct().join(present, list(_FILE), "left")
+    headers = files.selectExpr(*_FILE, "1 AS line_no", "coalesce(header, '') AS line_text")
     (
         lines.where("line_no > 1")
         .select(*headers.columns)
@@ -72,10 +98,3 @@ def write_delivery(lines: DataFrame, location: str) -> None:
         .write.partitionBy(*_FILE)
         .text(location, lineSep="\r\n")
     )
-
-
-def fingerprint(lines: DataFrame) -> str:
-    """A name for the delivery that depends on its content alone, not on its folder or its splits."""
-    line_hash = F.xxhash64(*_FILE, "line_no", "line_text")
-    count, digest = lines.agg(F.count("*"), F.hex(F.bit_xor(line_hash))).first()
-    return f"{count}x{digest or 0}"
