@@ -28,7 +28,7 @@ def products_bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame
             "orders_b",
             F.expr("pair_orders / orders_a AS confidence_a"),
             F.expr("pair_orders / orders_b AS confidence_b"),
-            (F.expr("pair_orders / orders_a / orders_b") * baskets).alias("lift"),
+            (F.expr("double(pair_orders)") * baskets / F.expr("double(orders_a) * orders_b")).alias("lift"),
         )
     )
 

@@ -30,7 +30,7 @@ def restore_delivery(source: Tables) -> str:
 
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage all nine kinds of file and profile every field, to judge a delivery before loading it."""
+    """Stage all nine kinds of file and profile every field, to assess a delivery before loading it."""
     staging = Database.scratch(spark)
     stage_delivery(read_delivery(spark, restore_delivery(ParquetFolder(spark, folder))), staging, RUN_DATE)
     return profile_fields(staging)

@@ -1,6 +1,6 @@
 """Running a set of reports in one job and writing each to its folder."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +34,12 @@ def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     return spark.read.parquet(reports.folder.path(name, *editions))
 
 
-def _write_pack(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str) -> DataFrame:
+def _write_pack(spark: SparkSession, reports: Mapping[str, DataFrame], output: str) -> DataFrame:
     """The reports replace their earlier editions together, so readers never see a mix of two runs."""
     with Database(spark, output).load("reports") as load:
 
-        def write(name: str) -> DataFrame:
-            rows = reports[name]()
+        def write(name: str, rows: DataFrame) -> DataFrame:
             return load.replace(Table(name, tuple(Field(*column) for column in rows.dtypes)), rows)
 
-        written = run_together(spark, [partial(write, name) for name in reports])
+        written = run_together(spark, [partial(write, name, rows) for name, rows in reports.items()])
     return control_totals(dict(zip(reports, written)), "report_name")

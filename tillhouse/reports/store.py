@@ -4,7 +4,6 @@ They use every line whose order exists, whatever its date, status or sign. Order
 Those that take ``orders`` expect the rows of :func:`~tillhouse.store.orders.orders_with_lines`.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import day_name, day_number, month_name, month_start
 from tillhouse.functions.money import LINE_VALUE, percentage, quotient, total
 from tillhouse.model.store import PRODUCT, SALE, SALE_PRODUCTS
-from tillhouse.session import materialise
+from tillhouse.session import materialise, run_together
 from tillhouse.sources.tables import Tables
 from tillhouse.store.catalogue import with_category
 from tillhouse.store.orders import orders_with_lines
@@ -121,13 +120,14 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
     )
 
 
-def all_reports(source: Tables) -> dict[str, Callable[[], DataFrame]]:
-    """The five reports by name, ready to run. The three that go by order share one pass over the lines."""
-    orders = materialise(orders_with_lines(source).drop("sale_id", "address_id", "loaded_on"))
+def all_reports(source: Tables) -> dict[str, DataFrame]:
+    """The five reports by name. The three that go by order share one pass over the lines."""
+    totals = orders_with_lines(source).drop("sale_id", "address_id", "loaded_on")
+    orders, best_sellers = run_together(source.spark, [partial(materialise, totals), partial(top_products, source)])
     return {
-        "oltp_sales_by_category": partial(sales_by_category, source),
-        "oltp_orders_by_status": partial(orders_by_status, orders),
-        "oltp_sales_by_weekday": partial(sales_by_weekday, orders),
-        "oltp_top_products": partial(top_products, source),
-        "oltp_monthly_sales": partial(monthly_sales, orders),
+        "oltp_sales_by_category": sales_by_category(source),
+        "oltp_orders_by_status": orders_by_status(orders),
+        "oltp_sales_by_weekday": sales_by_weekday(orders),
+        "oltp_top_products": best_sellers,
+        "oltp_monthly_sales": monthly_sales(orders),
     }

@@ -1,8 +1,5 @@
 """Six reports on the warehouse. :mod:`tillhouse.reports.summaries` says what their measures mean."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,13 +95,13 @@ def quarterly_paid(warehouse: Star) -> DataFrame:
     )
 
 
-def all_reports(warehouse: Star) -> dict[str, Callable[[], DataFrame]]:
-    """The six reports by name, ready to run."""
+def all_reports(warehouse: Star) -> dict[str, DataFrame]:
+    """The six reports by name."""
     return {
-        "olap_sales_by_category": partial(sales_by_category, warehouse),
-        "olap_monthly_sales": partial(monthly_sales, warehouse),
-        "olap_top_products": partial(top_products, warehouse),
-        "olap_status_statistics": partial(status_statistics, warehouse),
-        "olap_top_customers": partial(top_customers, warehouse),
-        "olap_quarterly_paid": partial(quarterly_paid, warehouse),
+        "olap_sales_by_category": sales_by_category(warehouse),
+        "olap_monthly_sales": monthly_sales(warehouse),
+        "olap_top_products": top_products(warehouse),
+        "olap_status_statistics": status_statistics(warehouse),
+        "olap_top_customers": top_customers(warehouse),
+        "olap_quarterly_paid": quarterly_paid(warehouse),
     }

@@ -74,4 +74,4 @@ def alert_overdue_orders(
     orders: DataFrame, updates: DataFrame, clock: Clock, location: str, runner: Runner
 ) -> StreamingQuery:
     """Write each of the :func:`overdue_orders` exactly once to the Parquet table at ``location``."""
-    return runner.writer(overdue_orders(orders, updates, clock.ticks())).format("parquet").start(location)
+    return runner.to_parquet(overdue_orders(orders, updates, clock.ticks()), location)

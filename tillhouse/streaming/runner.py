@@ -12,6 +12,15 @@ from tillhouse.sources.database import Database, Load
 # The local property under which Spark tells a batch its query's id, which lasts as long as the checkpoint.
 _QUERY_ID = "sql.streaming.queryId"
 
+# Unless the session says otherwise, state is kept in RocksDB. Spark's default keeps all of it on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -26,9 +35,18 @@ class Runner:
     checkpoint: str
     interval: str | None = None
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+    def to_parquet(self, stream: DataFrame, location: str) -> StreamingQuery:
+        """Append the rows of a stateful stream exactly once to the Parquet table at ``location``."""
+        # A query copies the session's settings when it starts, so they can be taken back at once.
+        conf = stream.sparkSession.conf
+        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
+        try:
+            for name in unset:
+                conf.set(name, _STATE_SETTINGS[name])
+            return self._writer(stream).format("parquet").start(location)
+        finally:
+            for name in unset:
+                conf.unset(name)
 
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
         """Run ``apply`` on every batch. It must do no harm on a batch that it has seen before."""
@@ -54,4 +72,8 @@ class Runner:
             with temporary_scratch(stream.sparkSession):
                 apply(batch, batch_id)
 
-        return self.writer(stream).foreachBatch(apply_and_tidy).start()
+        return self._writer(stream).foreachBatch(apply_and_tidy).start()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
