@@ -16,27 +16,32 @@ def linked_groups(members: DataFrame, links: DataFrame, member: str, value: str)
     """
     lowest_holders = summarise(links, [value], F.min(member).alias("a"))
     edges = links.join(lowest_holders, value).selectExpr("a", f"{member} AS b")
-    roots = materialise(_roots(edges))
-    groups = summarise(roots, ["root"], F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = roots.join(groups, "root").selectExpr(f"node AS {member}", "group_id", "group_size")
+    grouped = connected_components(edges).withColumnRenamed("node", member)
     return members.join(grouped, member, "left").withColumns(
         {"group_id": F.coalesce("group_id", member), "group_size": F.expr("coalesce(group_size, 1)")}
     )
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` that an edge ``a, b`` ties to another: ``group_id``, its lowest relative, and ``group_size``."""
+    roots = materialise(_roots(edges))
+    groups = summarise(roots, ["root"], F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return roots.join(groups, "root").select("node", "group_id", "group_size")
+
+
 def _roots(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge ``a, b``: a ``root`` that it shares with exactly its component.
 
-    Every pass merges each node into whichever of itself and its neighbours has the lowest hash. That
+    Every pass merges each node into whichever of itself and its neighbours ranks lowest. Ranking by a hash
     removes a constant share of the nodes whatever the graph's shape, so a chain of n nodes takes about
     log n passes over ever fewer edges (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    analysis", 2020). The first two passes rank by id, which ends a star around its lowest node at once.
     """
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        priority = f"xxhash64({len(merges)}, {{}})".format
+        priority = ("{}" if len(merges) < 2 else f"xxhash64({len(merges)}, {{}})").format
         choices = ends.selectExpr("node", f"IF({priority('node')} < {priority('neighbour')}, node, neighbour) AS root")
         merge = summarise(choices, ["node"], F.expr(f"min_by(root, {priority('root')}) AS root"))
         merges.append(merge)
