@@ -2,19 +2,26 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
-from tillhouse.llm.columns import ids_and_texts, in_fold
+from tillhouse.llm.columns import ids_and_texts, in_fold, words_of
 from tillhouse.llm.line_rules import clean_lines
+from tillhouse.llm.minhash import Similarity, near_duplicate_groups
+from tillhouse.llm.mixing import Mixture, fit_domain_classifier, fit_mixture, with_rates
 from tillhouse.llm.quality import QualityModel, fit_quality_model, score_quality
+from tillhouse.llm.substring_dedup import remove_repeated_windows
+from tillhouse.llm.suffix_dedup import remove_later_repeats
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # The number of folds, and the one that a model does not learn from.
 QUALITY_TEST_FOLD = (3, 1)
 
+# The shares of the training tokens that each language is to have.
+LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -31,6 +38,41 @@ def standard_quality_model(docs: DataFrame, folder: str) -> QualityModel:
     return fit_quality_model(docs, labels.selectExpr("doc_id", "quality AS label"))
 
 
+def standard_mixture(docs: DataFrame, folder: str, max_rate: float = 4.0) -> Mixture:
+    """Rates for ``LANGUAGE_WEIGHTS``. The classifier learns ``lang`` from the documents that ``labels`` covers."""
+    reviewed = read_table(docs.sparkSession, folder, "labels").select("doc_id")
+    labels = docs.selectExpr("doc_id", "lang AS label").join(reviewed, "doc_id", "left_semi")
+    classifier = fit_domain_classifier(docs, labels, list(LANGUAGE_WEIGHTS))
+    return fit_mixture(docs, classifier, LANGUAGE_WEIGHTS, max_rate=max_rate)
+
+
+def later_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when only the first occurrence of a passage of 50 words or more stays."""
+    cut = remove_later_repeats(_documents(spark, folder))
+    spans = F.to_json("removed_spans").alias("removed_spans")
+    return cut.select("doc_id", "n_words", "n_repeated", "n_removed", spans, _kept_words_digest())
+
+
+def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every occurrence of a repeated run of 35 words goes."""
+    cut = remove_repeated_windows(_documents(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", _kept_words_digest())
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 85% between sets of three-word shingles."""
+    return near_duplicate_groups(_documents(spark, folder), Similarity(shingle_words=3, min_percent=85))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's share in each language, its sampling rate for ``LANGUAGE_WEIGHTS``, and the copies drawn."""
+    docs = read_table(spark, folder, "documents")
+    mixture = standard_mixture(docs, folder)
+    known = F.map_from_arrays(F.lit(list(mixture.classifier.domains)).cast("array<string>"), "posteriors")
+    shares = (F.coalesce(known[language], F.lit(0.0)).alias(f"share_{language}") for language in LANGUAGE_WEIGHTS)
+    return with_rates(docs, mixture).select("doc_id", "source", "domain", "n_tokens", *shares, "rate", "copies")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good, and whether its label was held out from the classifier."""
     docs = _documents(spark, folder)
@@ -63,3 +105,7 @@ def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return ids_and_texts(read_table(spark, folder, "documents"))
+
+
+def _kept_words_digest() -> Column:
+    return F.sha2(F.array_join(words_of(F.col("kept_text")), " "), 256).alias("kept_sha256")
