@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
 from tillhouse.llm.columns import ids_and_texts, in_fold, words_of
+from tillhouse.llm.language_model import score_documents, train_language_model
+from tillhouse.llm.licences import scan_licences
 from tillhouse.llm.line_rules import clean_lines
 from tillhouse.llm.minhash import Similarity, near_duplicate_groups
 from tillhouse.llm.mixing import Mixture, fit_domain_classifier, fit_mixture, with_rates
@@ -18,6 +20,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # The number of folds, and the one that a model does not learn from.
 QUALITY_TEST_FOLD = (3, 1)
+LANGUAGE_MODEL_TEST_FOLD = (7, 2)
 
 # The shares of the training tokens that each language is to have.
 LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
@@ -80,6 +83,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", in_fold(*QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model of the corpus, and under its word counts alone."""
+    docs, held_out = _documents(spark, folder), in_fold(*LANGUAGE_MODEL_TEST_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def declared_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document declares, if any, with the kind of its terms and any further licences."""
+    scanned = scan_licences(_documents(spark, folder))
+    return scanned.select("doc_id", "licence", "terms", "dice", F.array_join("licences", ",").alias("licences"))
+
+
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, digests of its ids and of their decoding, and where its last token ends."""
     vocabulary = standard_vocabulary(tokenizer_dir)
