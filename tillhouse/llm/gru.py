@@ -1,11 +1,12 @@
 """A gated recurrent network (Cho et al., 2014) over a fixed set of symbols, in numpy.
 
 The output is class-factored (Goodman, 2001): a symbol's probability is that of its class times its own within the
-class, so a token costs two softmaxes over 64 values instead of one over 4,096. Many sequences run side by side in
-*lanes*; arrays are laid out as (step, feature, lane).
+class, so a token costs softmaxes over 64 and 32 values instead of one over 2,048. Many sequences run side by
+side in *lanes*; arrays are laid out as (step, feature, lane).
 """
 
 import heapq
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from tillhouse.llm.batches import bounds_of, ranges
 from tillhouse.llm.network import Adam
 
 CLASSES = 64
-CLASS_SIZE = 64
+CLASS_SIZE = 32
 SYMBOLS = CLASSES * CLASS_SIZE
 
 # Ends every sequence. As an input it starts the next one from an empty state.
@@ -47,7 +48,7 @@ class GRU:
             (CLASSES, units + 1),
             (CLASSES, units + 1, CLASS_SIZE),
         ]
-        bounds = bounds_of([np.prod(shape) for shape in shapes])
+        bounds = bounds_of([math.prod(shape) for shape in shapes])
         self.units = units
         self.weights = np.zeros(bounds[-1], np.float32) if weights is None else weights
         layers = (part.reshape(shape) for part, shape in zip(np.split(self.weights, bounds[1:-1]), shapes))
@@ -164,8 +165,7 @@ class GRU:
         slots, tile_classes = _tiles_by_class(classes)
         tiles = np.zeros((len(tile_classes), _TOKENS_PER_TILE, self.units + 1), states.dtype)
         _rows(tiles)[slots] = hidden
-        tile_weights = self.to_member[tile_classes]
-        member_logits = tiles @ tile_weights
+        member_logits = tiles @ self.to_member[tile_classes]
 
         learning = gradient is not None
         scores = _softmax(class_logits, np.arange(targets.size), classes, learning)
@@ -177,8 +177,9 @@ class GRU:
         by_tile = (tiles.transpose(0, 2, 1) @ member_logits).reshape(len(tiles), -1)
         tiles_of_class = (np.arange(CLASSES)[:, None] == tile_classes).astype(states.dtype)
         gradient.to_member[:] = (tiles_of_class @ by_tile).reshape(self.to_member.shape)
-        by_hidden = class_logits @ self.to_class + _rows(member_logits @ tile_weights.transpose(0, 2, 1))[slots]
-        by_state = by_hidden.reshape(*targets.shape, -1)[..., :-1].transpose(0, 2, 1)
+        backwards = np.ascontiguousarray(self.to_member[:, :-1].transpose(0, 2, 1))[tile_classes]
+        by_hidden = class_logits @ self.to_class[:, :-1] + _rows(member_logits @ backwards).take(slots, axis=0)
+        by_state = by_hidden.reshape(*targets.shape, -1).transpose(0, 2, 1)
         return scores.reshape(targets.shape), np.ascontiguousarray(by_state)
 
 
@@ -200,8 +201,8 @@ def _tiles_by_class(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A row for each token such that a tile's rows share a class, and the class of each tile."""
     counts = np.bincount(classes, minlength=CLASSES)
     tiles = -(-counts // _TOKENS_PER_TILE)
-    slots = np.empty(len(classes), np.int64)
-    slots[np.argsort(classes.astype(np.uint8), kind="stable")] = ranges(bounds_of(tiles)[:-1] * _TOKENS_PER_TILE, counts)
+    slots, by_class = np.empty(len(classes), np.int64), np.argsort(classes.astype(np.uint8), kind="stable")
+    slots[by_class] = ranges(bounds_of(tiles)[:-1] * _TOKENS_PER_TILE, counts)
     return slots, np.repeat(np.arange(CLASSES), tiles)
 
 

@@ -73,7 +73,7 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    units: int = 32,
+    units: int = 16,
     window: int = 16,
     rate: float = 0.02,
     merges: int = 2,
@@ -88,7 +88,7 @@ def train_language_model(
     """
     texts = ids_and_texts(docs)
     counted = map_slices(texts.select("text"), _count_words, "word string, symbol int, count bigint", _SLICE_BYTES)
-    word_counts = materialise(counted.groupBy("word").agg(F.min("symbol").alias("symbol"), F.sum("count").alias("count")))
+    word_counts = materialise(counted.groupBy("word", "symbol").agg(F.sum("count").alias("count")))
     by_symbol = word_counts.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect()
     tokens, distinct_tokens = (sum(row[column] for row in by_symbol) for column in (1, 2))
     documents = sum(count for symbol, count, _ in by_symbol if symbol == END)
