@@ -3,12 +3,13 @@
 Everything is a Spark expression on the row itself, so the job is one scan without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import WORD, let, whole_text, with_fields, word_grams, words_of
+from tillhouse.llm.columns import WORD, let, whole_text, with_fields, words_of
 
 # Phrases of page furniture: consent banners, legal footers, and prompts to log in, share or subscribe.
 BOILERPLATE_PHRASES = (
@@ -113,27 +114,43 @@ def _measures(text: Column) -> Column:
             "word_chars": _total_length(words),
             "n_symbols": _count(text, _SYMBOL),
             "n_dup_lines": let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            "n_repeat_words": let(word_grams(words, _REPEAT_WINDOW), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(words),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
     return let(words_of(text), of_words)
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in windows that occur twice or more. Sorting puts equal windows side by side."""
+def _words_in_repeats(words: Column) -> Column:
+    """How many words lie in windows that occur twice or more.
 
-    def covered(ordered: Column) -> Column:
+    Sorting puts equal windows side by side. Numbers sort quickly, so each window is first a hash above its position,
+    and only those that share a hash are then sorted by their words.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at + step] for step in range(_REPEAT_WINDOW)]
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
+    hashed = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    suspects = F.transform(
+        _with_twin(hashed, lambda entry: F.shiftright(entry, 32)), lambda entry: entry.bitwiseAND(2**31 - 1).cast("int")
+    )
+    spelt = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("window"), at.alias("at")))
+    repeats = _with_twin(spelt, lambda entry: entry["window"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1)))))
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, which is what they sort by first, with another."""
+
+    def beside_equal(ordered: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+            return (key(entry) == key(F.get(ordered, rank - 1))) | (key(entry) == key(F.get(ordered, rank + 1)))
 
-        places = F.transform(F.filter(ordered, has_twin)["at"], lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
-    all_different = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_different, 0).otherwise(let(F.sort_array(placed), covered))
+    return let(F.sort_array(entries), beside_equal)
 
 
 def _count(text: Column, pattern: str) -> Column:
