@@ -7,6 +7,7 @@ its surroundings. Everything here is a Spark expression or join.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tillhouse.llm.columns import ids_and_texts, let, plain_words, whole_text, w
 from tillhouse.operators.skew import summarise
 from tillhouse.session import materialise
 
+# The likeness from which two documents match. The paper finds this one best.
+THRESHOLD = 0.44
+
 # Articles and forms of "to be", "to have" and "to do" in English, German, French and Spanish.
 ANTECEDENTS = """
     a an the am is are was were be been has have had do does did
@@ -46,16 +50,15 @@ class Spots:
 def signature_set(text: Column, spots: Spots = Spots()) -> Column:
     """The sorted, distinct 32-bit hashes of a text's spot signatures. A chain is cut short at the end of the text.
 
-    The set is never empty. In a text without a spot, every word anchors a chain; one with too few words even for
-    that has a single signature, of the text itself. Null counts as empty text.
+    The start of the text anchors a chain too, so that even a short text can be recognised. In a text without a spot,
+    every word does. One without any word has a single signature, of the text itself; null counts as empty text.
     """
 
     def of_words(words: Column) -> Column:
-        def or_else(signatures: Column, otherwise: Column) -> Column:
-            return let(signatures, lambda found: F.when(F.size(found) > 0, found).otherwise(otherwise))
-
+        opening = F.when(F.size(words) > 0, F.hash(F.slice(words, 1, spots.chain_length))).otherwise(F.hash(whole))
         everywhere = F.transform(word_grams(words, spots.chain_length + 1), lambda chain: F.hash(chain))
-        return or_else(_spot_hashes(words, spots), or_else(everywhere, F.array(F.hash(whole))))
+        chains = let(_spot_hashes(words, spots), lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
+        return F.concat(F.array(opening), chains)
 
     whole = F.coalesce(text, F.lit(""))
     return F.sort_array(F.array_distinct(let(plain_words(whole), of_words)))
@@ -66,15 +69,16 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda signature: F.hex(signature.bitwiseAND(0xFFFFFFFF))), " ")
 
 
-def likeness(a: Column, b: Column, floor: float = 0.0) -> Column:
-    """The Jaccard similarity of two signature sets, or 0 if it is below ``floor``.
+def likeness(a: Column, b: Column) -> Column:
+    """The Jaccard similarity of two signature sets."""
+    return let(F.size(F.array_intersect(a, b)), lambda common: common / (F.size(a) + F.size(b) - common))
 
-    The sets are not even compared where the ratio of their lengths already rules out ``floor``.
-    """
-    lengths = F.size(a), F.size(b)
-    jaccard = let(F.size(F.array_intersect(a, b)), lambda common: common / (lengths[0] + lengths[1] - common))
-    reached = let(jaccard, lambda value: F.when(value >= floor, value))
-    return F.coalesce(F.when(F.least(*lengths) / F.greatest(*lengths) >= floor, reached), F.lit(0.0))
+
+def is_match(a: Column, b: Column, threshold: float = THRESHOLD) -> Column:
+    """Whether the :func:`likeness` reaches ``threshold``. Sets whose lengths rule that out are not even compared."""
+    neighbours = F.abs(length_partition(a, threshold) - length_partition(b, threshold)) <= 1
+    best_case = F.least(F.size(a), F.size(b)) / F.greatest(F.size(a), F.size(b))
+    return F.when(neighbours & (best_case >= threshold), likeness(a, b) >= threshold).otherwise(False)
 
 
 def length_partition(signatures: Column, threshold: float) -> Column:
@@ -91,16 +95,7 @@ def with_fingerprints(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
     return with_fields(docs, let(signature_set(whole_text(), spots), both))
 
 
-def compare_fingerprints(a: Column, b: Column, threshold: float = 0.44) -> Column:
-    """A struct of two signature sets' exact ``likeness``, and whether they ``match`` at ``threshold``."""
-    apart = F.abs(length_partition(a, threshold) - length_partition(b, threshold))
-    return let(
-        likeness(a, b),
-        lambda value: F.struct(value.alias("likeness"), ((apart <= 1) & (value >= threshold)).alias("match")),
-    )
-
-
-def matching_groups(docs: DataFrame, threshold: float = 0.44, spots: Spots = Spots()) -> DataFrame:
+def matching_groups(docs: DataFrame, threshold: float = THRESHOLD, spots: Spots = Spots()) -> DataFrame:
     """For each row: ``doc_id``, ``n_signatures``, ``component_id`` and ``kept``, by a likeness of ``threshold``.
 
     ``component_id`` is the lowest id that matches lead to, and only that document is ``kept``. No match is missed.
@@ -111,9 +106,7 @@ def matching_groups(docs: DataFrame, threshold: float = 0.44, spots: Spots = Spo
     classes = with_representatives(signed)
     contents = materialise(classes.where("doc_id = representative").select("doc_id", "digest", "content").distinct())
 
-    def similar(a: Column, b: Column) -> Column:
-        return likeness(a, b, threshold) > 0
-
+    similar = partial(is_match, threshold=threshold)
     shared = shared_buckets(_index_entries(contents, threshold))
     links = pivot_links(shared, contents, similar)
     unsettled = materialise(unsettled_members(shared, links))
