@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import matrix_rows, per_text, sliced, sum_over_partitions
+from tillhouse.llm.batches import bounds_of, matrix_rows, per_text, ranges, sliced, sum_over_partitions
 from tillhouse.llm.columns import let, named, whole_text, with_fields
 from tillhouse.llm.labelled import labelled_sample
 from tillhouse.llm.words import Words
@@ -20,8 +20,8 @@ from tillhouse.session import materialise
 
 _WORD_BUCKETS = 1 << 15
 
-# Naive Bayes takes words as independent, and would be sure of any long text. A text weighs at most this many.
-_EVIDENCE_WORDS = 4
+# Naive Bayes would give a long text wholly to one domain, so it judges passages of this many words instead.
+_PASSAGE_WORDS = 12
 
 # The default budget stays this far below the one that would need every token of the scarcest domain.
 _HEADROOM = 0.9
@@ -36,13 +36,18 @@ class DomainClassifier:
     log_likelihoods: np.ndarray
 
     def memberships(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``n_tokens`` and ``posteriors``: the mean of its passages', weighted by their words."""
         words = Words(texts, fold_case=True)
-        buckets, owners = _buckets(words), words.text_of()
-        evidence = np.array([np.bincount(owners, row[buckets], len(texts)) for row in self.log_likelihoods])
-        weights = _EVIDENCE_WORDS / np.maximum(words.counts, _EVIDENCE_WORDS)
-        logits = (evidence.reshape(-1, len(texts)) * weights).T + self.log_priors
+        # A text without words has one empty passage.
+        first_passages = bounds_of(np.maximum(-(-words.counts // _PASSAGE_WORDS), 1))
+        passages = ranges(first_passages[:-1] * _PASSAGE_WORDS, words.counts) // _PASSAGE_WORDS
+        buckets, logits = _buckets(words), np.tile(self.log_priors, (first_passages[-1], 1))
+        for domain, log_likelihoods in enumerate(self.log_likelihoods):
+            logits[:, domain] += np.bincount(passages, log_likelihoods[buckets], len(logits))
         odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
-        posteriors = matrix_rows(odds / odds.sum(axis=1, keepdims=True))
+        lengths = np.maximum(np.bincount(passages, minlength=len(logits)), 1)[:, None]
+        tokens = np.add.reduceat(lengths * odds / odds.sum(axis=1, keepdims=True), first_passages[:-1])
+        posteriors = matrix_rows(tokens / np.maximum(words.counts, 1)[:, None])
         return pa.StructArray.from_arrays([words.counts, posteriors], ["n_tokens", "posteriors"])
 
 
