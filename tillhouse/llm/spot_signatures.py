@@ -83,7 +83,7 @@ def is_match(a: Column, b: Column, threshold: float = THRESHOLD) -> Column:
 
 def length_partition(signatures: Column, threshold: float) -> Column:
     """A number that differs by at most 1 between sets whose likeness reaches ``threshold``."""
-    return F.floor(F.ln(F.size(signatures)) / (1e-9 - math.log(threshold))).cast("int")
+    return F.floor(F.ln(F.size(signatures)) / (1e-9 - math.log(threshold)))
 
 
 def with_fingerprints(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
