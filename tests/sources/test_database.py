@@ -4,9 +4,9 @@ import pytest
 
 from tests.support import rows
 from tillhouse.model.spec import Field, Table, identifier, month_of
-from tillhouse.plans.maintenance import compact
 from tillhouse.sources.catalog import register_tables
-from tillhouse.sources.database import Database, SchemaMismatch
+from tillhouse.sources.database import Database
+from tillhouse.sources.sink import SchemaMismatch, WorkTables
 
 NUMBERS = Table("numbers", (identifier("id"),))
 OTHERS = Table("others", (identifier("id"),))
@@ -70,7 +70,6 @@ def test_the_writes_of_a_load_appear_together_or_never(spark, database):
         load.append(OTHERS, spark.range(2))
     assert (numbers(database), numbers(database, OTHERS)) == ([0], [0, 1])
     assert database.has_load("second") and not database.has_load("doomed")
-    assert [".doomed." in folder for folder in database.superseded_folders(NUMBERS)] == [True]
 
 
 def test_replacing_a_partition_leaves_the_others_in_frames_and_in_the_catalog(spark, database):
@@ -96,11 +95,22 @@ def test_keys_stay_unique_across_empty_appends_and_rewritten_partitions(spark, d
     assert keys == sorted(set(keys)) and len(keys) == 4
 
 
-def test_compaction_merges_loads_and_changes_no_row(spark, database):
-    for note in "abc":
-        database.append(NOTES, notes(spark, **{note: MAY}))
-    before = sorted(rows(database.read(NOTES)))
-    assert compact(database, [NOTES], max_loads=3) == []
-    assert compact(database, [NOTES], max_loads=2) == [NOTES]
-    assert sorted(rows(database.read(NOTES))) == before
-    assert (len(database.live_writes(NOTES)), len(database.superseded_folders(NOTES))) == (1, 3)
+def test_finding_a_tables_folders_takes_no_call_per_load(spark, database, monkeypatch):
+    gateway, calls = spark.sparkContext._gateway._gateway_client, []
+    send = gateway.send_command
+    for _ in range(100):
+        database.reset(NUMBERS)
+    monkeypatch.setattr(gateway, "send_command", lambda *command, **how: calls.append(command) or send(*command, **how))
+    assert database.exists(NUMBERS) and 0 < sum(command.startswith("c") for command, *_ in calls) < 50
+
+
+def test_work_tables_are_plain_parquet_that_is_appended_to_and_overwritten(spark):
+    tables = WorkTables(spark)
+    tables.replace(NOTES, notes(spark, a=MAY))
+    tables.reset(NOTES)
+    assert tables.read(NOTES).isEmpty() and tables.read(NOTES).columns == [*NOTES.columns, "month"]
+    tables.append(NOTES, notes(spark, b=JUNE))
+    tables.append(NOTES, notes(spark, c=JUNE, d=None))
+    with pytest.raises(SchemaMismatch):
+        tables.append(NOTES, spark.range(1))
+    assert sorted(rows(tables.read(NOTES), "note", "month(month)")) == [("b", 6), ("c", 6), ("d", None)]

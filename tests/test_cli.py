@@ -15,11 +15,6 @@ def test_a_days_work(spark, tmp_path, capsys):
     assert main(["dashboard", delivery, store, warehouse, "--schema", "by_hand", *first_half]) == 0
     assert "569.9000" in capsys.readouterr().out
     assert main(["load-warehouse", store, warehouse, "--schema", "by_hand", "--update-statuses"]) == 0
-    assert main(["compact", store, warehouse, "--schema", "by_hand", "--max-loads", "2"]) == 0
-
-    no_longer_needed = [line for line in capsys.readouterr().out.splitlines() if "/fact_sales/" in line]
-    in_catalog = " ".join(spark.table("by_hand.fact_sales").inputFiles())
-    assert no_longer_needed and not any(folder.rpartition("/")[2] in in_catalog for folder in no_longer_needed)
     assert rows(spark.table("by_hand.agg_dashboard"), "string(total_revenue)") == [("1409.7900",)]
 
     assert main(["store-reports", store, reports]) == main(["warehouse-reports", warehouse, reports]) == 0
@@ -47,7 +42,7 @@ def test_a_record_that_came_before_its_parent_can_be_tried_again(spark, tmp_path
 
 
 def test_a_mistyped_location_fails_the_job_before_it_writes_anything(spark, tmp_path):
-    for job in ("load-warehouse", "store-reports", "warehouse-reports", "audit", "compact", "export-rejects"):
+    for job in ("load-warehouse", "store-reports", "warehouse-reports", "audit", "export-rejects"):
         assert main([job, str(tmp_path / "mistyped"), str(tmp_path / "output")]) == 1
     assert not (tmp_path / "output").exists()
 
@@ -61,4 +56,4 @@ def test_a_stream_keeps_its_tables_and_its_progress_in_its_workspace(spark, awkw
     for _ in ("first run", "nothing new"):
         assert main(["stream", "stream_order_status", awkward, str(tmp_path)]) == 0
     tables = Database(spark, str(tmp_path / "tables"))
-    assert not tables.read(ORDER_STATUS).isEmpty() and not tables.superseded_folders(ORDER_STATUS)
+    assert not tables.read(ORDER_STATUS).isEmpty() and tables.folder.count(ORDER_STATUS.name) == 1

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, matching, orders, products, quality, reconciliation, sales, sketches
 from tillhouse.defaults import CALENDAR, RUN_DATE, TRADING_DAYS
-from tillhouse.model.store import SALE_PRODUCTS
+from tillhouse.model.store import ADDRESS, SALE_PRODUCTS, STATUS_UPDATE
 from tillhouse.plans.queries import two_runs, warehouse_after_one_run
-from tillhouse.sources.database import Database
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.sources.sink import WorkTables
+from tillhouse.sources.tables import ParquetFolder, without
 from tillhouse.warehouse.build import load_dimensions
 from tillhouse.warehouse.facts import load_line_fact
 from tillhouse.warehouse.queries import live_warehouse
@@ -151,7 +151,7 @@ def unpaid_order_ageing(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly lines and revenue of the source against those of a newly stored warehouse."""
-    source = ParquetFolder(spark, folder)
+    source = without(ParquetFolder(spark, folder), ADDRESS, STATUS_UPDATE)
     return reconciliation.revenue_reconciliation(source, warehouse_after_one_run(source))
 
 
@@ -188,7 +188,7 @@ def daily_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customers per month and category, estimated from stored daily summaries."""
     summaries = sketches.daily_customer_sketches(live_warehouse(spark, folder))
-    return sketches.unique_customers(Database.scratch(spark).replace(sketches.DAILY_CUSTOMER_SKETCHES, summaries))
+    return sketches.unique_customers(WorkTables(spark).replace(sketches.DAILY_CUSTOMER_SKETCHES, summaries))
 
 
 def approx_category_overlap(spark: SparkSession, folder: str) -> DataFrame:

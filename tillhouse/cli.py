@@ -15,7 +15,7 @@ from tillhouse.model.store import QUARANTINE, STORE_TABLES
 from tillhouse.model.warehouse import WAREHOUSE_TABLES
 from tillhouse.operators.audit import row_counts
 from tillhouse.operators.constraints import audit_constraints, declared_rules
-from tillhouse.plans import maintenance, report_packs, store_load, warehouse_load
+from tillhouse.plans import report_packs, store_load, warehouse_load
 from tillhouse.plans.dashboard import refresh_dashboard
 from tillhouse.queries import PACKAGES, ready_made_queries
 from tillhouse.reports.views import publish_views
@@ -108,18 +108,6 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
         raise JobFailed(f"some rules are broken; the offending rows are in {args.output}")
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge many small loads into one, and print the folders that are no longer needed."""
-    store, warehouse = _existing_store(spark, args), _existing_warehouse(spark, args, args.schema)
-    store_tables = (*STORE_TABLES, QUARANTINE)
-    maintenance.compact(store, store_tables, args.max_loads)
-    maintenance.compact_warehouse(warehouse, args.max_loads)
-    for database, tables in ((store, store_tables), (warehouse, WAREHOUSE_TABLES)):
-        for table in tables:
-            for folder in database.superseded_folders(table):
-                print(folder)
-
-
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a Parquet export and write its result to a new folder."""
     ready_made_queries()[args.name](spark, args.export).write.parquet(args.output)
@@ -177,10 +165,6 @@ def build_parser() -> argparse.ArgumentParser:
     add(warehouse_reports, "warehouse", "output")
     add(audit, "store", "output")
 
-    options = add(compact, "store", "warehouse")
-    options.add_argument("--schema", help="schema of the SQL catalog in which the warehouse is published")
-    options.add_argument("--max-loads", type=int, default=30, help="leave tables of up to this many loads alone")
-
     for job, packages, destination in ((query, PACKAGES, "output"), (stream, ["streaming"], "workspace")):
         options = add(job)
         options.add_argument("name", choices=ready_made_queries(packages), metavar="name", help="one of: %(choices)s")
@@ -211,8 +195,8 @@ def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Database:
     return store
 
 
-def _existing_warehouse(spark: SparkSession, args: argparse.Namespace, schema: str | None = None) -> Warehouse:
-    warehouse = Warehouse(spark, args.warehouse, schema)
+def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse)
     _require(warehouse, WAREHOUSE_TABLES)
     return warehouse
 

@@ -19,6 +19,7 @@ from tillhouse.model.store import CSV_LINES
 from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import read_delivery, write_delivery
+from tillhouse.sources.sink import WorkTables
 from tillhouse.sources.tables import ParquetFolder, Tables
 
 
@@ -31,7 +32,7 @@ def restore_delivery(source: Tables) -> str:
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all nine kinds of file and profile every field, to assess a delivery before loading it."""
-    staging = Database.scratch(spark)
+    staging = WorkTables(spark)
     stage_delivery(read_delivery(spark, restore_delivery(ParquetFolder(spark, folder))), staging, RUN_DATE)
     return profile_fields(staging)
 

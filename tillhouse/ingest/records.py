@@ -12,7 +12,7 @@ from tillhouse.model.store import QUARANTINE
 from tillhouse.operators.conform import conform
 from tillhouse.operators.merge import union_all
 from tillhouse.session import run_together
-from tillhouse.sources.database import Database
+from tillhouse.sources.sink import WorkTables
 
 MALFORMED = "malformed"
 
@@ -38,7 +38,7 @@ def parse_records(lines: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def stage_delivery(lines: DataFrame, staging: Database, load_date: date) -> None:
+def stage_delivery(lines: DataFrame, staging: WorkTables, load_date: date) -> None:
     """Fill the nine typed staging tables with the well-formed records and quarantine the others.
 
     Nothing is checked against the shop's tables, so this shows what a delivery holds before it is loaded.
@@ -47,12 +47,11 @@ def stage_delivery(lines: DataFrame, staging: Database, load_date: date) -> None
     malformed = union_all(rows.where("is_malformed").selectExpr(*lines.columns) for rows in records.values())
     batches = {entity.staging_table: rows.where("NOT is_malformed") for entity, rows in records.items()}
     batches[QUARANTINE] = malformed.withColumn("verdict", F.lit(MALFORMED))
-    with staging.load() as load:
-        writes = [partial(load.replace, table, conform(rows, table, load_date)) for table, rows in batches.items()]
-        run_together(staging.spark, writes)
+    writes = [partial(staging.replace, table, conform(rows, table, load_date)) for table, rows in batches.items()]
+    run_together(staging.spark, writes)
 
 
-def profile_fields(staging: Database) -> DataFrame:
+def profile_fields(staging: WorkTables) -> DataFrame:
     """Per entity and field: how many staged values there are, and how many are null, empty and distinct."""
 
     def values_of(entity: Entity) -> DataFrame:

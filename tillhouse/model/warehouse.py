@@ -106,6 +106,7 @@ BRIDGE_ORDER_PRODUCT = _keyed(
     "bridge_key",
     (*_ORDER_LINE, *LINE_MEASURES),
     unique=("sale_id", "product_key"),
+    sorted_by=("sale_id",),
 )
 
 FACT_SALES = _keyed(
@@ -141,5 +142,8 @@ FACT_DAILY_SALES = _keyed(
     unique=("date_key", "category_key"),
 )
 
+# The days that have received lines which the daily fact does not count yet.
+STALE_DAYS = Table("stale_days", (identifier("date_key"), Field("order_month", "date")))
+
 DIMENSIONS = (DIM_CATEGORY, DIM_SUBCATEGORY, DIM_PRODUCT, DIM_STATUS, DIM_TIME, DIM_CUSTOMER)
 WAREHOUSE_TABLES = (*DIMENSIONS, BRIDGE_ORDER_PRODUCT, FACT_SALES, FACT_DAILY_SALES)

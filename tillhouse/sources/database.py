@@ -1,13 +1,12 @@
-"""Typed Parquet tables that jobs write to, safely across failures and reruns.
+"""Staging and publishing, for jobs whose writes must take effect all together and exactly once.
 
-Every write goes to a folder of its own and counts only once its load has left a marker::
+Spark writes each batch to a folder of its own, which counts only once its load has left a marker::
 
     <location>/fact_sales/load=000000007.facts.5c1e09d2.append/order_month=2026-03-01/part-....parquet
     <location>/_published/000000007.facts.5c1e09d2
 
-So a job that stops halfway leaves nothing that a reader can see, one load can change several tables
-together, and a DataFrame keeps showing the rows that the table held when it was read. Nothing is ever
-overwritten or deleted. Run one job at a time on a database.
+So a job that stops halfway leaves nothing that a reader can see, and one load can change several tables
+together. Nothing is ever overwritten or deleted. Run one job at a time on a database.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +23,7 @@ from tillhouse.model.spec import Table, ddl
 from tillhouse.operators.keys import fill_keys, highest_key
 from tillhouse.session import run_together, scratch_folder
 from tillhouse.sources.files import Folder
+from tillhouse.sources.sink import laid_out
 from tillhouse.sources.tables import Tables, no_rows
 
 LOAD_COLUMN = "load"
@@ -35,10 +34,6 @@ _REPLACE = "replace"
 _REPLACE_PARTITIONS = "partitions"
 
 
-class SchemaMismatch(ValueError):
-    """A batch's columns or types are not those of the table."""
-
-
 class Database:
     """The tables under one location."""
 
@@ -52,21 +47,12 @@ class Database:
         return cls(spark, scratch_folder(spark, cls.__name__.lower()))
 
     def exists(self, table: Table) -> bool:
-        return any(self._writes(table))
+        return bool(self._writes(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now, with its partition column; empty if it was never written."""
         return self.read_folders(table, self.live_folders(table))
 
-    def added_since(self, table: Table, derived: Table) -> DataFrame:
-        """The rows that ``table`` received after the table ``derived`` was last written.
-
-        Replacing partitions counts as updating rows, not as adding them.
-        """
-        last = next(map(_load_number, self._writes(derived)), 0)
-        later = takewhile(lambda write: _load_number(write) > last, self._writes(table))
-        return self.read_folders(table, [write for write in later if not write.endswith(_REPLACE_PARTITIONS)])
-
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, table)
@@ -87,15 +73,6 @@ class Database:
                 break
         return live
 
-    def live_writes(self, table: Table) -> set[str]:
-        """The writes of which the table still holds a part."""
-        return {name.partition("/")[0] for name in self.live_folders(table)}
-
-    def superseded_folders(self, table: Table) -> list[str]:
-        """Paths of replaced and abandoned writes, oldest first, for a retention job to drop while no load runs."""
-        live = self.live_writes(table)
-        return [self.folder.path(table.name, name) for name in self.folder.children(table.name) if name not in live]
-
     def highest_key(self, table: Table) -> int:
         """The highest surrogate key. Keys only grow, so after an append of any rows only those are read."""
         folders = self.live_folders(table)
@@ -147,11 +124,10 @@ class Database:
         with self.load("copy") as load:
             run_together(self.spark, [partial(load.replace, table, source.read(table)) for table in tables])
 
-    def _writes(self, table: Table) -> Iterator[str]:
+    def _writes(self, table: Table) -> list[str]:
         """The table's published folders, newest first."""
-        for write in reversed(self.folder.children(table.name, pattern=f"{LOAD_COLUMN}=*.*")):
-            if self.folder.exists(_MARKERS, write.removeprefix(f"{LOAD_COLUMN}=").rpartition(".")[0]):
-                yield write
+        published = {f"{LOAD_COLUMN}={name}" for name in self.folder.children(_MARKERS)}
+        return [name for name in reversed(self.folder.children(table.name)) if name.rpartition(".")[0] in published]
 
 
 class Load:
@@ -185,33 +161,10 @@ class Load:
         return f"{LOAD_COLUMN}={self.name}.{mode}"
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
-        rows = _laid_out(_checked(rows, table), table)
+        rows = laid_out(rows, table)
         if table.surrogate:
             rows = fill_keys(rows, table.key, after=self.database.highest_key(table))
         name = self._claim(table, mode)
         writer = rows.write.partitionBy(table.partition.name) if table.partition else rows.write
         writer.parquet(self.database.folder.path(table.name, name))
         return self.database.read_folders(table, [name])
-
-
-def _load_number(folder: str) -> int:
-    return int(folder.removeprefix(f"{LOAD_COLUMN}=").partition(".")[0])
-
-
-def _checked(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns in their declared order. Missing, surplus and mistyped ones are refused."""
-    given = set(rows.dtypes)
-    missing = {(field.name, field.type) for field in table.fields} - given
-    surplus = given - {(field.name, field.type) for field in table.stored_fields}
-    if missing or surplus:
-        raise SchemaMismatch(f"batch for {table.name} lacks {sorted(missing)} and brings {sorted(surplus)}")
-    return rows.selectExpr(*table.columns)
-
-
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Gather each partition's rows into few, sorted files; a large partition is split across tasks."""
-    if not table.partition:
-        return rows
-    name = table.partition.name
-    partitioned = rows.selectExpr("*", f"{table.partition.formula} AS {name}")
-    return partitioned.hint("rebalance", name).sortWithinPartitions(name, *table.sorted_by)

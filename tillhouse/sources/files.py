@@ -13,6 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        self._jvm = spark._jvm
         root = self._hadoop_path(str(location))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._files.makeQualified(root).toString()
@@ -25,10 +26,16 @@ class Folder:
 
     def children(self, *names: str, pattern: str = "[!_.]*") -> list[str]:
         """The sorted names in a subfolder that match ``pattern``, by default all but hidden ones."""
-        return sorted(entry.getPath().getName() for entry in self._entries(names, pattern))
+        entries = self._entries(names, pattern)
+        if not entries:
+            return []
+        # One string brings all paths out of the JVM, where asking for each would take a call per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0"))
 
     def count(self, *names: str) -> int:
-        """How many entries a subfolder has. Unlike listing them, this is quick for many thousands."""
+        """How many entries a subfolder has."""
         return len(self._entries(names, "*"))
 
     def make_folder(self, *names: str) -> None:

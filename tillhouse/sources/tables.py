@@ -55,3 +55,8 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table. The optimiser knows that it is empty and drops joins against it."""
     columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.stored_fields)
     return spark.sql(f"SELECT {columns} WHERE false")
+
+
+def without(source: Tables, *tables: Table) -> Tables:
+    """``source`` with ``tables`` empty, and never opened."""
+    return Overlay(source, {table: no_rows(source.spark, table) for table in tables})

@@ -12,7 +12,8 @@ from tillhouse.operators.audit import row_counts
 from tillhouse.operators.constraints import audit_constraints, declared_rules
 from tillhouse.operators.keys import with_consecutive_keys
 from tillhouse.operators.merge import absent_from
-from tillhouse.sources.database import Database
+from tillhouse.session import materialise
+from tillhouse.sources.sink import WorkTables
 from tillhouse.sources.tables import ParquetFolder
 
 ORDERS_BY_MONTH = replace(
@@ -34,13 +35,13 @@ _ARRIVED_EARLIER = f"loaded_on <= DATE '{PREVIOUS_RUN_DATE}'"
 def table_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Fill a table of orders stored by month, reset it, reload it in two appends and sum up each month."""
     orders = ParquetFolder(spark, folder).read(SALE)
-    database = Database.scratch(spark)
-    database.replace(ORDERS_BY_MONTH, orders)
-    database.reset(ORDERS_BY_MONTH)
-    database.append(ORDERS_BY_MONTH, orders.where(_ARRIVED_EARLIER))
-    database.append(ORDERS_BY_MONTH, orders.where(f"NOT {_ARRIVED_EARLIER}"))
+    tables = WorkTables(spark)
+    tables.replace(ORDERS_BY_MONTH, orders)
+    tables.reset(ORDERS_BY_MONTH)
+    tables.append(ORDERS_BY_MONTH, orders.where(_ARRIVED_EARLIER))
+    tables.append(ORDERS_BY_MONTH, orders.where(f"NOT {_ARRIVED_EARLIER}"))
     return (
-        database.read(ORDERS_BY_MONTH)
+        tables.read(ORDERS_BY_MONTH)
         .groupBy("order_month")
         .agg(
             F.count("*").alias("row_count"),
@@ -58,10 +59,12 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     Undated updates are always added, because a null key equals nothing.
     """
     updates = ParquetFolder(spark, folder).read(STATUS_UPDATE)
-    database = Database.scratch(spark)
-    database.append(STATUS_UPDATE, updates.where(_ARRIVED_EARLIER))
+    tables = WorkTables(spark)
+    tables.append(STATUS_UPDATE, updates.where(_ARRIVED_EARLIER))
     business_key = ["sale_id", "status_change", "update_date"]
-    return database.append(STATUS_UPDATE, absent_from(updates, database.read(STATUS_UPDATE), business_key))
+    added = materialise(absent_from(updates, tables.read(STATUS_UPDATE), business_key))
+    tables.append(STATUS_UPDATE, added)
+    return added
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,18 +72,19 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     source = ParquetFolder(spark, folder)
     lines = source.read(SALE_PRODUCTS).select(*SALE_PRODUCTS.unique)
     earlier_orders = source.read(SALE).where(_ARRIVED_EARLIER)
-    database = Database.scratch(spark)
+    tables = WorkTables(spark)
+    tables.reset(KEYED_LINES)
     for batch_no, side in enumerate(("left_semi", "left_anti"), 1):
         batch = lines.join(earlier_orders, "sale_id", side)
-        keyed = with_consecutive_keys(batch, database.read(KEYED_LINES), KEYED_LINES.key, SALE_PRODUCTS.unique)
-        database.append(KEYED_LINES, keyed.withColumn("batch_no", F.lit(batch_no)))
-    return database.read(KEYED_LINES)
+        keyed = with_consecutive_keys(batch, tables.read(KEYED_LINES), KEYED_LINES.key, SALE_PRODUCTS.unique)
+        tables.append(KEYED_LINES, keyed.withColumn("batch_no", F.lit(batch_no)))
+    return tables.read(KEYED_LINES)
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The declared rules that the shop's tables and extracts break, with the number of offending rows."""
     rules = declared_rules([*STORE_TABLES, PRODUCT_EXTRACTS, CUSTOMER_EXTRACTS])
-    return audit_constraints(ParquetFolder(spark, folder), rules, Database.scratch(spark))
+    return audit_constraints(ParquetFolder(spark, folder), rules, WorkTables(spark))
 
 
 def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:

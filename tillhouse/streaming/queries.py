@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_DATE
-from tillhouse.model.store import CSV_LINES, CUSTOMER_EXTRACTS, SALE, SALE_PRODUCTS, STATUS_UPDATE
+from tillhouse.model.store import ADDRESS, CSV_LINES, CUSTOMER_EXTRACTS, SALE, SALE_PRODUCTS, STATUS_UPDATE
 from tillhouse.model.warehouse import DIM_CUSTOMER
 from tillhouse.session import scratch_folder
 from tillhouse.sources.database import Database
@@ -22,7 +22,7 @@ from tillhouse.streaming.overdue import OVERDUE_ALERTS, Clock, alert_overdue_ord
 from tillhouse.streaming.runner import Runner
 from tillhouse.streaming.statuses import ORDER_STATUS, STATUS_HISTORY, deduplicate_updates, maintain_order_status
 from tillhouse.streaming.top_products import count_products, most_ordered_products
-from tillhouse.warehouse.queries import described_daily_sales, described_facts, with_dimensions
+from tillhouse.warehouse.queries import described_daily_sales, described_facts, export_without, with_dimensions
 
 # A long backlog is worked off in batches of this many bytes, so that a failure costs only one of them.
 _BATCH_BYTES = 256 << 30
@@ -41,17 +41,19 @@ def stream_sale_ingest(spark: SparkSession, folder: str, workspace: str | None =
 
 def stream_fact_sales(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """The line fact, appended to as orders arrive."""
-    source, location, runner = _job(spark, folder, workspace)
+    export, location, runner = _job(spark, folder, workspace)
+    source = export_without(spark, folder, workspace, ADDRESS)
     warehouse = with_dimensions(source, location)
-    maintain_line_fact(source.stream(SALE, _BATCH_BYTES), source, warehouse, runner, RUN_DATE).awaitTermination()
+    maintain_line_fact(export.stream(SALE, _BATCH_BYTES), source, warehouse, runner, RUN_DATE).awaitTermination()
     return described_facts(warehouse).drop("last_updated")
 
 
 def stream_daily_sales(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """The daily fact, kept exact from a stream of order lines."""
-    source, location, runner = _job(spark, folder, workspace)
+    export, location, runner = _job(spark, folder, workspace)
+    source = export_without(spark, folder, workspace, ADDRESS, STATUS_UPDATE)
     warehouse = with_dimensions(source, location)
-    lines = source.stream(SALE_PRODUCTS, _BATCH_BYTES)
+    lines = export.stream(SALE_PRODUCTS, _BATCH_BYTES)
     maintain_daily_sales(lines, source, warehouse, runner, RUN_DATE).awaitTermination()
     return described_daily_sales(warehouse).drop("daily_sales_key", "last_updated")
 

@@ -4,74 +4,56 @@ A line is stored once, with the customer version and the status that hold when i
 the missing pairs of order and product and leave the rest alone.
 """
 
-from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import quotient, total
 from tillhouse.model.spec import Table
-from tillhouse.model.store import SALE, SALE_PRODUCTS, STATUS_UPDATE
-from tillhouse.model.warehouse import (
-    BRIDGE_ORDER_PRODUCT,
-    DIM_CUSTOMER,
-    DIM_PRODUCT,
-    DIM_TIME,
-    FACT_DAILY_SALES,
-    FACT_SALES,
-)
+from tillhouse.model.store import SALE, STATUS_UPDATE
+from tillhouse.model.warehouse import BRIDGE_ORDER_PRODUCT, FACT_DAILY_SALES, FACT_SALES, STALE_DAYS
 from tillhouse.operators.conform import conform
-from tillhouse.operators.merge import absent_from, in_range_of, in_values_of, upsert
-from tillhouse.session import materialise
+from tillhouse.operators.merge import in_values_of, upsert
+from tillhouse.session import materialise, run_together
 from tillhouse.sources.tables import Tables
 from tillhouse.store.status import with_status
+from tillhouse.warehouse.lines import all_lines, due_in, missing_lines
 from tillhouse.warehouse.stored import Warehouse
 
 
 def load_bridge(source: Tables, warehouse: Warehouse) -> None:
     """Add the lines whose order exists and whose product and customer are in the warehouse, of any date."""
-    orders = source.read(SALE).select("sale_id", "customer_id")
-    _add_lines(BRIDGE_ORDER_PRODUCT, orders, source, warehouse)
+    _add_lines([BRIDGE_ORDER_PRODUCT], source, warehouse)
 
 
 def load_line_fact(source: Tables, warehouse: Warehouse, run_date: date) -> None:
     """Add the lines that qualify for the bridge and whose order date is in the calendar."""
+    _add_lines([FACT_SALES], source, warehouse, run_date)
 
-    def stamped(rows: DataFrame) -> DataFrame:
-        return with_status(rows, source.read(STATUS_UPDATE)).withColumn("last_updated", F.lit(run_date))
 
-    days = warehouse.read(DIM_TIME).selectExpr("full_date AS ordered_at", "date_key")
-    dated = source.read(SALE).join(days, "ordered_at")
-    orders = dated.select("sale_id", "customer_id", "date_key", "shipping_status", "is_paid")
-    _add_lines(FACT_SALES, orders, source, warehouse, complete=stamped)
+def load_bridge_and_line_fact(source: Tables, warehouse: Warehouse, run_date: date) -> None:
+    """Both loads from one comparison with the stored lines and one lookup of the keys."""
+    _add_lines([BRIDGE_ORDER_PRODUCT, FACT_SALES], source, warehouse, run_date)
 
 
-def _add_lines(
-    table: Table,
-    orders: DataFrame,
-    source: Tables,
-    warehouse: Warehouse,
-    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    """Append the lines of ``orders`` that ``table`` lacks. ``complete`` adds the table's further order columns.
-
-    A first load does its lookups per order, as there are fewer orders than lines. A later load first drops
-    the stored lines, so that it looks up only what there is to add.
-    """
-    customers = warehouse.read(DIM_CUSTOMER).where("is_current").select("customer_id", "customer_key")
-    products = warehouse.read(DIM_PRODUCT).select("product_id", "product_key")
-    lines = source.read(SALE_PRODUCTS).join(products, "product_id").drop("product_id")
-    stored = warehouse.read(table)
-    if stored.isEmpty():
-        warehouse.append(table, conform(lines.join(complete(orders).join(customers, "customer_id"), "sale_id"), table))
+def _add_lines(tables: list[Table], source: Tables, warehouse: Warehouse, run_date: date | None = None) -> None:
+    is_first_load = all(warehouse.read(table).isEmpty() for table in tables)
+    lines = (all_lines if is_first_load else missing_lines)(source, warehouse, tables)
+    if lines is None:
         return
+    if len(tables) > 1:
+        used = {name for table in tables for name in (*table.columns, due_in(table))}
+        lines = materialise(lines.select(*(name for name in lines.columns if name in used)))
+
+    def append(table: Table) -> None:
+        with warehouse.load() as load:
+            added = load.append(table, conform(lines.where(due_in(table)), table, run_date))
+            if table is FACT_SALES and not warehouse.read(FACT_DAILY_SALES).isEmpty():
+                load.append(STALE_DAYS, added.select(*STALE_DAYS.columns).distinct())
 
-    nearby = in_range_of(source.read(SALE), "sale_id")
-    unstored = absent_from(lines.where(nearby), stored.where(nearby), table.unique, unique=True)
-    missing = materialise(unstored.join(orders, "sale_id").join(customers, "customer_id").drop("customer_id"))
-    if not missing.isEmpty():
-        warehouse.append(table, conform(complete(missing), table))
+    run_together(warehouse.spark, [partial(append, table) for table in tables])
 
 
 def merge_statuses(source: Tables, warehouse: Warehouse, run_date: date) -> None:
@@ -123,23 +105,28 @@ def rebuild_daily_fact(warehouse: Warehouse) -> None:
     daily = daily_totals(warehouse.sales_lines())
     keys = warehouse.read(FACT_DAILY_SALES).select(FACT_DAILY_SALES.key, *FACT_DAILY_SALES.unique)
     keyed = daily.join(keys, list(FACT_DAILY_SALES.unique), "left")
-    warehouse.replace(FACT_DAILY_SALES, conform(keyed, FACT_DAILY_SALES))
+    _store_daily_fact(conform(keyed, FACT_DAILY_SALES), warehouse)
 
 
 def refresh_daily_fact(warehouse: Warehouse) -> None:
     """Recompute the days that received lines since the daily fact was last written. Rows keep their keys.
 
-    Distinct counts do not add up, so those days are counted again from the months that hold them. The work
-    is found from what is stored, so a run that stopped between the two facts is made up for.
+    Distinct counts do not add up, so those days are counted again from the months that hold them. They
+    are noted along with their lines, so a run that stopped between the two facts is made up for.
     """
     stored = warehouse.read(FACT_DAILY_SALES)
     if stored.isEmpty():
         rebuild_daily_fact(warehouse)
         return
-    added = warehouse.added_since(FACT_SALES, FACT_DAILY_SALES)
-    if added.isEmpty():
+    stale = warehouse.read(STALE_DAYS)
+    if stale.isEmpty():
         return
-    lines = warehouse.sales_lines().where(in_values_of(added, "order_month", "date_key"))
+    lines = warehouse.sales_lines().where(in_values_of(stale, "order_month", "date_key"))
     recomputed = materialise(conform(daily_totals(lines), FACT_DAILY_SALES))
-    refreshed = upsert(stored, recomputed, FACT_DAILY_SALES.unique, keep=[FACT_DAILY_SALES.key])
-    warehouse.replace(FACT_DAILY_SALES, refreshed)
+    _store_daily_fact(upsert(stored, recomputed, FACT_DAILY_SALES.unique, keep=[FACT_DAILY_SALES.key]), warehouse)
+
+
+def _store_daily_fact(rows: DataFrame, warehouse: Warehouse) -> None:
+    with warehouse.load() as load:
+        load.replace(FACT_DAILY_SALES, rows)
+        load.clear(STALE_DAYS)

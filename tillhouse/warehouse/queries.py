@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import CALENDAR, PREVIOUS_RUN_DATE, RUN_DATE
 from tillhouse.model import warehouse as model
 from tillhouse.model.spec import Table
-from tillhouse.model.store import CUSTOMER, CUSTOMER_EXTRACTS, PRODUCT, PRODUCT_EXTRACTS, SALE, STATUS_UPDATE
-from tillhouse.sources.tables import ParquetFolder, Tables
+from tillhouse.model.store import ADDRESS, CUSTOMER, CUSTOMER_EXTRACTS, PRODUCT, PRODUCT_EXTRACTS, SALE, STATUS_UPDATE
+from tillhouse.sources.tables import ParquetFolder, Tables, without
 from tillhouse.store.snapshots import arrived_by, extract_dates, extracted_on, with_departed
 from tillhouse.store.status import with_status
 from tillhouse.warehouse import dimensions, facts
@@ -39,6 +39,15 @@ def live_warehouse(spark: SparkSession, folder: str) -> LiveWarehouse:
     return LiveWarehouse(ParquetFolder(spark, folder), RUN_DATE, CALENDAR)
 
 
+def export_without(spark: SparkSession, folder: str, location: str | None, *unshown: Table) -> Tables:
+    """The export without the tables that a result does not depend on.
+
+    A warehouse that is kept at ``location`` has other readers, and so gets those of them that the export has.
+    """
+    export = ParquetFolder(spark, folder)
+    return without(export, *(table for table in unshown if not (location and export.exists(table))))
+
+
 def with_dimensions(source: Tables, location: str | None = None) -> Warehouse:
     """The warehouse at ``location``, or else a scratch one, with its six dimensions loaded from ``source``."""
     warehouse = Warehouse(source.spark, location) if location else Warehouse.scratch(source.spark)
@@ -173,7 +182,7 @@ def resolve_order_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def bridge_order_product(spark: SparkSession, folder: str) -> DataFrame:
     """The bridge after one run on the earlier orders and one on all of them."""
-    source = ParquetFolder(spark, folder)
+    source = without(ParquetFolder(spark, folder), ADDRESS, STATUS_UPDATE)
     warehouse = with_dimensions(source)
     facts.load_bridge(arrived_by(source, PREVIOUS_RUN_DATE), warehouse)
     facts.load_bridge(source, warehouse)
@@ -185,7 +194,7 @@ def bridge_order_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The line fact, with the product, customer, day and status that its keys point to."""
-    source = ParquetFolder(spark, folder)
+    source = export_without(spark, folder, location, ADDRESS)
     warehouse = with_dimensions(source, location)
     facts.load_line_fact(source, warehouse, RUN_DATE)
     return described_facts(warehouse)
@@ -193,7 +202,7 @@ def fact_sales(spark: SparkSession, folder: str, location: str | None = None) ->
 
 def fact_sales_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the fact gains when deleted customers and products are restored from their last extract."""
-    source = ParquetFolder(spark, folder)
+    source = without(ParquetFolder(spark, folder), ADDRESS)
     warehouse = with_dimensions(source)
     facts.load_line_fact(source, warehouse, RUN_DATE)
     last_regular_key = warehouse.highest_key(model.FACT_SALES)
@@ -205,7 +214,7 @@ def fact_sales_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_status_merge(spark: SparkSession, folder: str) -> DataFrame:
     """What merging today's orders and statuses does to each line of the previous run's fact."""
-    source = ParquetFolder(spark, folder)
+    source = without(ParquetFolder(spark, folder), ADDRESS)
     warehouse = with_dimensions(source)
     facts.load_line_fact(arrived_by(source, PREVIOUS_RUN_DATE), warehouse, PREVIOUS_RUN_DATE)
     before = described(warehouse.read(model.FACT_SALES), warehouse, model.DIM_STATUS)
@@ -226,7 +235,7 @@ def fact_status_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_daily_sales(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The daily fact: sales per day and category, summed from the stored line fact."""
-    source = ParquetFolder(spark, folder)
+    source = export_without(spark, folder, location, ADDRESS, STATUS_UPDATE)
     warehouse = with_dimensions(source, location)
     facts.load_line_fact(source, warehouse, RUN_DATE)
     facts.refresh_daily_fact(warehouse)
@@ -235,7 +244,7 @@ def fact_daily_sales(spark: SparkSession, folder: str, location: str | None = No
 
 def fact_daily_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily fact after late orders, each row marked as kept, revised or added by today's run."""
-    source = ParquetFolder(spark, folder)
+    source = without(ParquetFolder(spark, folder), ADDRESS, STATUS_UPDATE)
     warehouse = with_dimensions(source)
     facts.load_line_fact(arrived_by(source, PREVIOUS_RUN_DATE), warehouse, PREVIOUS_RUN_DATE)
     facts.refresh_daily_fact(warehouse)
