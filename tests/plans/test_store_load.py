@@ -66,6 +66,15 @@ def test_a_stopped_load_resumes_and_a_resubmitted_one_changes_nothing(
     assert listed(store, QUARANTINE) == FATAL | SKIPPED
 
 
+def test_sending_a_delivery_again_with_forgotten_files_doubles_nothing(spark, nine_orders, tmp_path, many_tasks):
+    records, store = nine_order_delivery(), Database.scratch(spark)
+    lines, updates = records.pop("sale_products"), records.pop("status_update")
+    load_delivery(write_csv_files(tmp_path / "first", records | {"sale_products-1": lines[:5]}), store, RUN_DATE)
+    records |= {"sale_products-1": lines[:5], "sale_products-2": lines[5:], "status_update": updates}
+    load_delivery(write_csv_files(tmp_path / "second", records), store, RUN_DATE)
+    assert contents(store) == contents(nine_orders) and store.read(QUARANTINE).isEmpty()
+
+
 def test_all_or_nothing(spark, nine_orders, dirty_delivery, tmp_path):
     store = Database.scratch(spark)
     failed = load_delivery_atomically(dirty_delivery, store, RUN_DATE)

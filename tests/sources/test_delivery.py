@@ -1,3 +1,7 @@
+import gzip
+
+import pytest
+
 from tests.support import bag, rows, write_csv_files
 from tillhouse.model.store import CSV_LINES
 from tillhouse.sources.delivery import open_delivery, read_delivery, write_delivery
@@ -9,15 +13,15 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.open
 def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path, configure):
     records = {"sale": [f"line {number}" for number in range(2, 1500)], "sale_products-07": ["", "line 3"]}
     folder = write_csv_files(tmp_path / "delivery", records)
-    read_whole = open_delivery(spark, folder).fingerprint
+    read_whole = open_delivery(spark, folder).files
     configure(SMALL_SPLITS)
-    lines, entities, fingerprint = open_delivery(spark, folder)
+    lines, files = open_delivery(spark, folder)
     assert rows(lines.where("line_no > 1").orderBy("file_name", "line_no"), "entity", "line_no", "line_text") == [
         *(("sale", number, f"line {number}") for number in range(2, 1500)),
         ("sale_products", 2, ""),
         ("sale_products", 3, "line 3"),
     ]
-    assert entities == {"sale", "sale_products"} and fingerprint == read_whole
+    assert [file.entity for file in files] == ["sale", "sale_products"] and files == read_whole
 
 
 def test_unix_line_ends_and_a_missing_last_one(spark, tmp_path):
@@ -34,8 +38,23 @@ def test_records_survive_being_written_by_many_tasks_and_read_back(spark, awkwar
     assert bag(read_delivery(spark, str(tmp_path / "delivery")).where("line_no > 1")) == bag(records)
 
 
-def test_the_fingerprint_follows_the_content_and_not_the_folder(spark, tmp_path):
-    def fingerprint_of(folder: str, records: list[str]) -> str:
-        return open_delivery(spark, write_csv_files(tmp_path / folder, {"sale": records})).fingerprint
+def test_the_digest_follows_the_content_and_not_the_folder(spark, tmp_path):
+    def digest_of(folder: str, records: list[str]) -> str:
+        return open_delivery(spark, write_csv_files(tmp_path / folder, {"sale": records})).files[0].digest
+
+    assert digest_of("a", ["x", "y"]) == digest_of("b", ["x", "y"]) != digest_of("c", ["y", "x"])
+
+
+def test_extensions_in_capitals_and_compressed_files_are_read(spark, tmp_path):
+    (tmp_path / "address.CSV").write_text("header\nan address")
+    (tmp_path / "sale-day 1.csv.gz").write_bytes(gzip.compress(b"header\nan order"))
+    (tmp_path / "product.csv").touch()
+    records = read_delivery(spark, str(tmp_path)).where("line_no > 1")
+    assert sorted(rows(records, "entity", "line_text")) == [("address", "an address"), ("sale", "an order")]
+
 
-    assert fingerprint_of("a", ["x", "y"]) == fingerprint_of("b", ["x", "y"]) != fingerprint_of("c", ["y", "x"])
+@pytest.mark.parametrize("name", ["sale.xlsx", "Sale-2.txt", "sale.csv.zip", "sale"])
+def test_a_file_of_an_entity_that_cannot_be_read_is_refused(spark, tmp_path, name):
+    (tmp_path / name).write_text("header\nan order")
+    with pytest.raises(ValueError, match=name):
+        read_delivery(spark, str(tmp_path))

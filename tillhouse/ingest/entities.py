@@ -21,7 +21,7 @@ class Entity:
 
     @property
     def name(self) -> str:
-        return self.table.name.removeprefix("store_")
+        return self.table.short_name
 
     @property
     def fields(self) -> tuple[Field, ...]:

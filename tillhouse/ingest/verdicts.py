@@ -28,9 +28,11 @@ from tillhouse.ingest.entities import Entity
 from tillhouse.ingest.records import MALFORMED, parse_records
 from tillhouse.model.store import QUARANTINE
 from tillhouse.operators.conform import conform
-from tillhouse.operators.keys import with_consecutive_keys
+from tillhouse.operators.keys import highest_key
+from tillhouse.operators.merge import keys_mentioned_in
+from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.operators.skew import distinct_keys, flag_first
-from tillhouse.session import materialise
+from tillhouse.session import is_broadcast_size, materialise
 from tillhouse.sources.tables import Tables
 
 ACCEPTED = "accepted"
@@ -44,15 +46,15 @@ IS_ACCEPTED = f"verdict = '{ACCEPTED}'"
 FILE_ORDER = ("file_name", "line_no")
 
 
-def judge_records(lines: DataFrame, entity: Entity, store: Tables) -> DataFrame:
+def judge_records(lines: DataFrame, entity: Entity, store: Tables, last_id: int | None = None) -> DataFrame:
     """The entity's records with their ``verdict`` and, if accepted, their fields and their new id.
 
     Accepted records take consecutive ids in file order after the table's highest, because later files of
-    a delivery refer to them by those ids. The result is materialised, so it stays valid when the accepted
-    rows are appended to ``store``.
+    a delivery refer to them by those ids. Giving that as ``last_id`` saves a scan of the stored ones. The
+    result is materialised, so it stays valid when the accepted rows are appended to ``store``.
     """
     table = entity.table
-    records = _with_verdict(parse_records(lines, entity), entity, store)
+    records = with_verdict(parse_records(lines, entity), entity, store)
     if table.unique:
         records = flag_first(records, [*table.unique, "verdict"], FILE_ORDER, "_is_first")
         records = records.withColumn("verdict", F.expr(f"IF({IS_ACCEPTED} AND NOT _is_first, '{REPEATED}', verdict)"))
@@ -67,7 +69,9 @@ def judge_records(lines: DataFrame, entity: Entity, store: Tables) -> DataFrame:
         return materialise(records)
 
     accepted_first = [F.expr(f"NOT {IS_ACCEPTED}"), *FILE_ORDER]
-    keyed = with_consecutive_keys(records, store.read(table), table.key, accepted_first)
+    if last_id is None:
+        last_id = highest_key(store.read(table), table.key)
+    keyed = with_row_numbers(records, accepted_first, table.key, after=last_id)
     return keyed.selectExpr(*lines.columns, "verdict", f"IF({IS_ACCEPTED}, {table.key}, NULL) AS {table.key}", *values)
 
 
@@ -81,19 +85,28 @@ def rejected_rows(judged: DataFrame, load_date: date) -> DataFrame:
     return conform(judged.where(f"NOT {IS_ACCEPTED}"), QUARANTINE, load_date)
 
 
-def _with_verdict(records: DataFrame, entity: Entity, store: Tables) -> DataFrame:
+def with_verdict(records: DataFrame, entity: Entity, store: Tables) -> DataFrame:
     """Add every verdict that does not depend on the other records of the delivery."""
+    delivered = records
+
+    def narrowed(stored_keys: DataFrame, may_repeat: bool = False) -> DataFrame:
+        if not is_broadcast_size(stored_keys):
+            return keys_mentioned_in(delivered, stored_keys)
+        return distinct_keys(stored_keys, stored_keys.columns) if may_repeat else stored_keys
+
     orphaned, incomplete, stored = [], [], []
     for field in entity.fields:
         if field.parent:
             found = f"_has_{field.name}"
-            parents = store.read(field.parent).selectExpr(f"{field.parent.key} AS {field.name}", f"true AS {found}")
-            records = records.join(parents, field.name, "left")
+            parents = narrowed(store.read(field.parent).selectExpr(f"{field.parent.key} AS {field.name}"))
+            records = records.join(parents.selectExpr("*", f"true AS {found}"), field.name, "left")
             orphaned.append(f"{found} IS NULL" if field.required else f"({found} IS NULL AND {field.name} IS NOT NULL)")
         elif field.required:
             incomplete.append(f"{field.name} IS NULL")
     if business_key := list(entity.table.unique):
-        records = records.join(_stored_keys(entity, store).selectExpr("*", "true AS _is_stored"), business_key, "left")
+        # In a table without an id the business key is the primary key, and so distinct already.
+        taken = narrowed(store.read(entity.table).select(*business_key).dropna(), may_repeat=bool(entity.table.key))
+        records = records.join(taken.selectExpr("*", "true AS _is_stored"), business_key, "left")
         stored.append("_is_stored")
 
     checks = {
@@ -105,9 +118,3 @@ def _with_verdict(records: DataFrame, entity: Entity, store: Tables) -> DataFram
     }
     cases = " ".join(f"WHEN {' OR '.join(faults)} THEN '{verdict}'" for verdict, faults in checks.items() if faults)
     return records.selectExpr("*", f"CASE {cases} ELSE '{ACCEPTED}' END AS verdict")
-
-
-def _stored_keys(entity: Entity, store: Tables) -> DataFrame:
-    """Each stored business key once. In a table without an id it is the primary key, and so distinct already."""
-    keys = store.read(entity.table).select(*entity.table.unique).dropna()
-    return distinct_keys(keys, keys.columns) if entity.table.key else keys

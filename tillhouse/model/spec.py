@@ -49,7 +49,7 @@ class Table:
         surrogate: rows written with a null ``key`` are given a new one.
         unique: further columns that are unique together: the business key.
         partition: a computed column that divides the stored rows into folders.
-        sorted_by: row order within the files of a partitioned table, so that scans can skip row groups.
+        sorted_by: row order within each file, so that scans can skip row groups.
     """
 
     name: str
@@ -63,6 +63,11 @@ class Table:
     def __repr__(self) -> str:
         return f"Table({self.name})"
 
+    @property
+    def short_name(self) -> str:
+        """The name without the prefix that the shop's tables have in an export."""
+        return self.name.removeprefix("store_")
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

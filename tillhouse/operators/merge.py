@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import distinct_keys
+from tillhouse.session import materialise
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,6 +40,17 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], keep: Seque
     return untouched.unionByName(batch)
 
 
+def keys_mentioned_in(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Those of ``stored_keys`` that the batch's columns of the same names hold, each once.
+
+    The scan skips to the batch's range, and a small batch's keys are broadcast to it, so the stored table is not
+    shuffled. Only a batch that is itself large takes a shuffle of both.
+    """
+    keys = stored_keys.columns
+    mentioned = materialise(batch.select(*keys).dropna().distinct())
+    return distinct_keys(stored_keys.where(in_range_of(mentioned, keys[0])).join(mentioned, keys, "left_semi"), keys)
+
+
 def in_range_of(batch: DataFrame, column: str) -> Column:
     """A filter for values of ``column`` between the batch's lowest and highest.
 

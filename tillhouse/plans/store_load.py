@@ -1,9 +1,10 @@
 """Loading a whole delivery into the shop's nine tables, parents first.
 
-Loads are labelled with the delivery's fingerprint. So a job that stopped resumes with the entities that
-are still missing, and a delivery that is submitted again, from whatever folder, changes nothing.
+Each file's digest is stored along with its records. So a job that stopped resumes with the files that are
+still missing, and a delivery that is sent again, from whatever folder, adds only its new and changed files.
 """
 
+import json
 import logging
 from dataclasses import dataclass
 from datetime import date
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from tillhouse.ingest import verdicts
 from tillhouse.ingest.entities import ENTITIES, ENTITY_NAMES, LOAD_STAGES, SALE_PRODUCTS, Entity
 from tillhouse.ingest.loader import store_records
-from tillhouse.model.spec import Table
+from tillhouse.model.spec import Table, text
 from tillhouse.model.store import QUARANTINE, STORE_TABLES
 from tillhouse.operators.merge import union_all
 from tillhouse.session import materialise, run_together, temporary_scratch
-from tillhouse.sources.database import Database
-from tillhouse.sources.delivery import Delivery, open_delivery
+from tillhouse.sources.database import Database, Load
+from tillhouse.sources.delivery import DeliveredFile, Delivery, open_delivery
 from tillhouse.sources.tables import Overlay, Tables, no_rows
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,8 @@ IS_FATAL = f"""
 # What made the latest all-or-nothing load fail; empty once one has committed.
 FATAL_RECORDS = Table("fatal_records", tuple(map(QUARANTINE.field, ("entity", "file_name", "line_no", "verdict"))))
 
+LOADED_FILES = Table("loaded_files", tuple(map(text, DeliveredFile._fields)))
+
 
 @dataclass(frozen=True)
 class Attempt:
@@ -66,16 +69,19 @@ def load_delivery(folder: str, store: Database, load_date: date) -> DataFrame:
     """
 
     def load_entity(delivery: Delivery, entity: Entity) -> None:
-        judged = verdicts.judge_records(delivery.lines, entity, store)
-        with store.load(_label(delivery, entity)) as load:
-            store_records(judged, entity, load, load_date)
+        last_id = store.highest_key(entity.table) if entity.table.key else None
+        judged = verdicts.judge_records(delivery.lines, entity, store, last_id)
+        files = [file for file in delivery.files if file.entity == entity.name]
+        with store.load(entity.name) as load:
+            writes = [partial(store_records, judged, entity, load, load_date), partial(_note_as_loaded, files, load)]
+            run_together(store.spark, writes)
 
     tables = (*STORE_TABLES, QUARANTINE)
     store.create(*tables)
     before = Overlay(store, {table: store.read(table) for table in tables})
     with temporary_scratch(store.spark):
-        delivery = open_delivery(store.spark, folder)
-        for stage in _pending_stages(store, delivery):
+        delivery = _unloaded_part(folder, store)
+        for stage in _stages(delivery):
             run_together(store.spark, [partial(load_entity, delivery, entity) for entity in stage])
     return _load_report(before, store)
 
@@ -87,11 +93,11 @@ def load_delivery_atomically(folder: str, store: Database, load_date: date) -> A
     attempt finds all the fatal records. They are kept in ``FATAL_RECORDS``.
     """
     store.create(*STORE_TABLES, QUARANTINE)
-    delivery = open_delivery(store.spark, folder)
+    delivery = _unloaded_part(folder, store)
     pending: Tables = store
     batches = {}
     rejected = no_rows(store.spark, QUARANTINE)
-    for stage in _pending_stages(store, delivery):
+    for stage in _stages(delivery):
         steps = [partial(verdicts.judge_records, delivery.lines, entity, pending) for entity in stage]
         for entity, judged in zip(stage, run_together(store.spark, steps)):
             accepted = batches[entity.table] = verdicts.accepted_rows(judged, entity, load_date)
@@ -104,7 +110,8 @@ def load_delivery_atomically(folder: str, store: Database, load_date: date) -> A
         store.replace(FATAL_RECORDS, attempt.fatal_records)
     elif batches:
         batches[QUARANTINE] = rejected.drop("is_fatal")
-        with store.load(_label(delivery)) as load:
+        with store.load("delivery") as load:
+            _note_as_loaded(delivery.files, load)
             load.clear(FATAL_RECORDS)
             run_together(store.spark, [partial(load.append, table, rows) for table, rows in batches.items()])
     return attempt
@@ -125,20 +132,25 @@ def attempt_report(attempt: Attempt, store: Tables) -> DataFrame:
     )
 
 
-def _pending_stages(store: Database, delivery: Delivery) -> list[list[Entity]]:
-    """The delivered entities that are not loaded yet. A misnamed file is an error, since it never would be."""
-    if unknown := delivery.entities.difference(ENTITY_NAMES):
+def _unloaded_part(folder: str, store: Database) -> Delivery:
+    """The delivered files that are not loaded yet. A misnamed file is an error, since it never would be."""
+    delivery = open_delivery(store.spark, folder)
+    if unknown := {file.entity for file in delivery.files}.difference(ENTITY_NAMES):
         raise ValueError(f"some files are named after no known entity: {sorted(unknown)}")
-    delivered = [entity for entity in ENTITIES if entity.name in delivery.entities]
-    loaded_at_once = store.has_load(_label(delivery))
-    done = [entity for entity in delivered if loaded_at_once or store.has_load(_label(delivery, entity))]
-    if done:
-        log.info("this delivery is already loaded for: %s", ", ".join(entity.name for entity in done))
-    return [[entity for entity in stage if entity in delivered and entity not in done] for stage in LOAD_STAGES]
+    loaded = store.read(LOADED_FILES).where(F.col("digest").isin([file.digest for file in delivery.files])).collect()
+    if loaded:
+        log.info("these files are already loaded: %s", ", ".join(file.file_name for file in loaded))
+    return delivery.without({file.digest for file in loaded})
+
+
+def _stages(delivery: Delivery) -> list[list[Entity]]:
+    delivered = {file.entity for file in delivery.files}
+    return [[entity for entity in stage if entity.name in delivered] for stage in LOAD_STAGES]
 
 
-def _label(delivery: Delivery, entity: Entity | None = None) -> str:
-    return f"delivery-{delivery.fingerprint}-{entity.name if entity else 'all'}"
+def _note_as_loaded(files: list[DeliveredFile], load: Load) -> None:
+    listed = F.from_json(F.lit(json.dumps([file._asdict() for file in files])), f"array<struct<{LOADED_FILES.schema}>>")
+    load.append(LOADED_FILES, load.database.spark.sql("SELECT 1").select(F.inline(listed)))
 
 
 def _load_report(before: Tables, after: Tables) -> DataFrame:

@@ -2,47 +2,58 @@
 
 Two layouts are understood:
 
-* plain files named after their entity: ``sale.csv``, or ``sale-0000.csv``, ``sale-0001.csv`` and so on;
+* plain files named after their entity: ``sale.csv``, or ``sale-0000.csv``, ``sale-0001.csv`` and so on. The
+  extension may be in any case, and followed by ``.gz`` or ``.bz2``;
 * files too large for one writer, each cut into consecutive parts:
   ``entity=sale/file_name=sale-0000.csv/part-00000...``.
 
 Files are UTF-8 with CRLF or LF line ends. Line 1 of each file is a header.
 """
 
-import hashlib
-import json
+import re
+from collections.abc import Collection
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.model.store import STORE_TABLES
 from tillhouse.session import materialise
 from tillhouse.sources.files import Folder
 
 _FILE = ("entity", "file_name")
 _SPLIT = ("path", "split_start")
+_CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2}"
+_ENTITY_IN_NAME = "^[^.-]*"
 
 
-class Delivery(NamedTuple):
-    """A delivery that has been read.
+class DeliveredFile(NamedTuple):
+    """``digest`` depends on the file's name and lines alone, not on its folder or its splits."""
 
-    Attributes:
-        lines: see :func:`read_delivery`.
-        entities: what its files are named after.
-        fingerprint: a name that depends on its content alone, not on its folder or its splits.
-    """
+    entity: str
+    file_name: str
+    digest: str
+
+
+class Delivery(NamedTuple):
+    """A delivery that has been read: its ``lines``, as :func:`read_delivery` gives them, and its ``files``."""
 
     lines: DataFrame
-    entities: set[str]
-    fingerprint: str
+    files: list[DeliveredFile]
+
+    def without(self, digests: Collection[str]) -> "Delivery":
+        """The delivery less the files with these digests."""
+        dropped = [f"{file.entity}/{file.file_name}" for file in self.files if file.digest in digests]
+        lines = self.lines.where(~F.concat_ws("/", *_FILE).isin(dropped)) if dropped else self.lines
+        return Delivery(lines, [file for file in self.files if file.digest not in digests])
 
 
 def open_delivery(spark: SparkSession, location: str) -> Delivery:
     lines = read_delivery(spark, location)
-    line_hash = F.xxhash64(*_FILE, "line_no", "line_text")
-    digests = sorted(lines.fillna({"entity": ""}).groupBy("entity").agg(F.count("*"), F.bit_xor(line_hash)).collect())
-    fingerprint = hashlib.sha256(json.dumps(digests).encode()).hexdigest()[:24]
-    return Delivery(lines, {digest.entity for digest in digests}, fingerprint)
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *_FILE, "line_no", "line_text"))) for seed in (1, 2))
+    files = lines.fillna({"entity": ""}).groupBy(*_FILE).agg(F.concat_ws("-", *halves)).collect()
+    return Delivery(lines, sorted(DeliveredFile(*file) for file in files))
 
 
 def read_delivery(spark: SparkSession, location: str) -> DataFrame:
@@ -50,16 +61,19 @@ def read_delivery(spark: SparkSession, location: str) -> DataFrame:
 
     Large files are read in many splits. Each split counts its own lines, and a line's number is its place
     in its split plus the lengths of the file's earlier splits. The lines are kept by entity, so that loading
-    one entity reads only its own.
+    one entity reads only its own. A file that is named after an entity but is no CSV file is an error.
     """
     reader = spark.read.option("lineSep", "\n")
-    if any(name.startswith("entity=") for name in Folder(spark, location).children()):
+    names = Folder(spark, location).children()
+    if any(name.startswith("entity=") for name in names):
+        _refuse_unread(names, read=())
         files = reader.schema("value string, entity string, file_name string").text(location)
         naming = _FILE
     else:
-        files = reader.option("pathGlobFilter", "*.csv").text(location)
+        files = reader.option("pathGlobFilter", _CSV_FILES).text(location)
+        _refuse_unread(names, read={unquote(path).rpartition("/")[2] for path in files.inputFiles()})
         naming = (
-            "regexp_extract(_metadata.file_name, '^[^.-]*', 0) AS entity",
+            f"regexp_extract(_metadata.file_name, '{_ENTITY_IN_NAME}', 0) AS entity",
             "_metadata.file_name AS file_name",
         )
     placed = files.selectExpr(
@@ -73,6 +87,13 @@ def read_delivery(spark: SparkSession, location: str) -> DataFrame:
     return lines.join(_split_offsets(lines), list(_SPLIT)).selectExpr(*_FILE, "place + offset AS line_no", "line_text")
 
 
+def _refuse_unread(names: list[str], read: Collection[str]) -> None:
+    entities = {table.short_name for table in STORE_TABLES}
+    meant = (name for name in names if re.match(_ENTITY_IN_NAME, name)[0].lower() in entities)
+    if unread := [name for name in meant if name not in read]:
+        raise ValueError(f"these are named after an entity, but cannot be read as a part of the delivery: {unread}")
+
+
 def _split_offsets(lines: DataFrame) -> DataFrame:
     """Per split: the ``offset`` that turns the ``place`` of one of its lines into its number in the file."""
     splits = lines.groupBy(*_FILE, *_SPLIT).agg(F.min("place").alias("first_place"), F.count("*").alias("length"))

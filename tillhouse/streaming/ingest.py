@@ -10,7 +10,7 @@ from tillhouse.ingest.loader import store_records
 from tillhouse.ingest.verdicts import judge_records
 from tillhouse.model.spec import Field, Table, identifier, text
 from tillhouse.sources.database import Database, Load
-from tillhouse.sources.tables import Overlay, Tables
+from tillhouse.sources.tables import Tables
 from tillhouse.streaming.runner import Runner
 
 # What became of each delivered order record; ``sale_id`` is null for a rejected one.
@@ -27,7 +27,7 @@ def ingest_sales(
     """
 
     def load_batch(batch: DataFrame, load: Load) -> None:
-        judged = judge_records(batch, SALE, Overlay(parents, {SALE.table: store.read(SALE.table)}))
+        judged = judge_records(batch, SALE, parents, last_id=store.highest_key(SALE.table))
         store_records(judged, SALE, load, load_date or date.today())
         load.append(SALE_RECEIPTS, judged.select(*SALE_RECEIPTS.columns))
 
