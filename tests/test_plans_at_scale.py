@@ -1,12 +1,20 @@
 """Properties of the physical plans that decide whether a query survives a large input."""
 
 import re
+from collections.abc import Iterator
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.store import SALE
+from tests.shops import awkward_shop
+from tests.support import rows, write_export
+from tillhouse.ingest import entities
+from tillhouse.ingest.records import parse_records
+from tillhouse.ingest.verdicts import with_verdict
+from tillhouse.model.store import PRODUCT, SALE, SALE_PRODUCTS
 from tillhouse.operators.merge import in_range_of, in_values_of
 from tillhouse.operators.skew import flag_first, summarise
 from tillhouse.queries import ready_made_queries
@@ -42,6 +50,57 @@ def skewed(spark, many_tasks, configure) -> DataFrame:
     return spark.range(0, 150_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
 
 
+@pytest.fixture(scope="module")
+def hot_order(tmp_path_factory) -> str:
+    """An export in which order 0 holds a third of the 90,000 lines."""
+    day, products = date(2026, 5, 5), range(30_000)
+    tables = {
+        PRODUCT: [(number, None, f"Product {number}", "", Decimal(1), 0, 1 + number % 5) for number in products],
+        SALE: [(sale_id, day, "Shipped", 1 + sale_id % 30, 1, True, day) for sale_id in range(20_001)],
+        SALE_PRODUCTS: [
+            (1 + line % 20_000 if line < 60_000 else 0, line % 30_000, 1, Decimal(line * 7919 % 100_003) / 100)
+            for line in range(90_000)
+        ],
+    }
+    return write_export(tmp_path_factory.mktemp("hot"), awkward_shop() | tables)
+
+
+def executed_steps(frame: DataFrame) -> Iterator:
+    """Run the frame and go through the nodes of its final plan."""
+    frame.collect()
+    waiting = [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        yield (step := waiting.pop())
+        children = step.children()
+        is_stage = step.nodeName().endswith("QueryStage")
+        waiting += [step.plan()] if is_stage else map(children.apply, range(children.size()))
+
+
+@pytest.mark.parametrize("name", ready_made_queries(["reports"]))
+def test_a_report_sums_or_splits_a_hot_order(spark, hot_order, many_tasks, configure, name):
+    configure(SMALL_THRESHOLDS)
+    steps = list(executed_steps(ready_made_queries()[name](spark, hot_order)))
+    split = {step.child().id() for step in steps if step.nodeName() == "AQEShuffleRead" and step.hasSkewedPartition()}
+    for stage in (step for step in steps if step.nodeName() == "ShuffleQueryStage" and step.id() not in split):
+        if "sale_id" in stage.outputPartitioning().toString():
+            sizes = sorted(stage.mapStats().get().bytesByPartitionId())
+            assert sizes[-1] < max(2 * sizes[len(sizes) // 2], 32_000)
+
+
+def test_a_small_delivery_shuffles_neither_stored_orders_nor_stored_lines(spark, hot_order, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    texts = ["0,29999,1,1.00", "20000,0,1,1.00", "20001,0,1,1.00"]
+    lines = spark.createDataFrame(
+        [("sale_products", "sale_products.csv", line_no, text) for line_no, text in enumerate(texts, 2)],
+        ["entity", "file_name", "line_no", "line_text"],
+    )
+    records = parse_records(lines, entities.SALE_PRODUCTS)
+    judged = with_verdict(records, entities.SALE_PRODUCTS, ParquetFolder(spark, hot_order))
+    shuffles = (step for step in executed_steps(judged) if step.nodeName() == "Exchange")
+    assert max(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles) <= len(texts)
+    assert rows(judged.orderBy("line_no"), "verdict") == [("already_stored",), ("accepted",), ("no_parent",)]
+
+
 @pytest.mark.parametrize("name", ready_made_queries(["reports"]))
 def test_a_report_needs_no_broadcast_no_cross_join_and_no_python(spark, awkward, many_tasks, plan, name):
     text = plan(ready_made_queries()[name](spark, awkward))

@@ -15,20 +15,20 @@ from tillhouse.model.store import PRODUCT, SALE, SALE_PRODUCTS
 from tillhouse.session import materialise, run_together
 from tillhouse.sources.tables import Tables
 from tillhouse.store.catalogue import with_category
-from tillhouse.store.orders import orders_with_lines
+from tillhouse.store.orders import orders_with_lines, summed_per_order
 
 
 def sales_by_category(source: Tables) -> DataFrame:
     """Orders, items, revenue and revenue per order for each category, highest revenue first."""
     lines = source.read(SALE_PRODUCTS).join(source.read(PRODUCT), "product_id")
     return (
-        with_category(lines, source)
+        summed_per_order(with_category(lines, source), "category_name")
         .join(source.read(SALE), "sale_id")
         .groupBy("category_name")
         .agg(
-            F.countDistinct("sale_id").alias("order_count"),
+            F.count("*").alias("order_count"),
             F.sum("amount").alias("items_sold"),
-            total(LINE_VALUE).alias("total_revenue"),
+            total("total_amount").alias("total_revenue"),
         )
         .withColumn("avg_order_value", quotient("total_revenue", "order_count"))
         .orderBy(F.desc("total_revenue"), "category_name")

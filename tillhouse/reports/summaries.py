@@ -13,7 +13,7 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import percentage_sql, quotient_sql, total_sql
-from tillhouse.model.warehouse import WAREHOUSE_TABLES
+from tillhouse.model.warehouse import DIM_STATUS, WAREHOUSE_TABLES
 from tillhouse.warehouse.stored import Star
 
 _DAILY_MEASURES = f"""
@@ -30,8 +30,8 @@ _LINE_MEASURES = f"""
     count(DISTINCT sale_id) AS total_orders,
     sum(amount) AS total_items_sold,
     sum(total_amount) AS total_revenue,
-    count(*) AS line_count,
-    {quotient_sql("sum(total_amount)", "count(*)")} AS avg_order_value,
+    sum(line_count) AS line_count,
+    {quotient_sql("sum(total_amount)", "sum(line_count)")} AS avg_order_value,
     {percentage_sql(total_sql("total_amount", where="is_paid"), "sum(total_amount)")} AS paid_percentage
 """
 
@@ -47,19 +47,16 @@ BY_MONTH = f"""
     GROUP BY ALL
 """
 
-# Namesakes within a category count as one product.
-BY_PRODUCT = f"SELECT product_name, category_name, {_LINE_MEASURES} FROM {{sales_lines}} GROUP BY ALL"
-
 BY_STATUS = f"""
     SELECT *
-    FROM (SELECT status_key, {_LINE_MEASURES} FROM {{fact_sales}} GROUP BY status_key)
+    FROM (SELECT status_key, {_LINE_MEASURES} FROM {{order_totals}} GROUP BY status_key)
     JOIN {{dim_status}} USING (status_key)
 """
 
 # Only what a customer bought under their current version; ``date_key`` is the last such day.
 BY_CURRENT_CUSTOMER = f"""
     SELECT *
-    FROM (SELECT customer_key, max(date_key) AS date_key, {_LINE_MEASURES} FROM {{fact_sales}} GROUP BY customer_key)
+    FROM (SELECT customer_key, max(date_key) AS date_key, {_LINE_MEASURES} FROM {{order_totals}} GROUP BY customer_key)
     JOIN {{dim_customer}} USING (customer_key)
     WHERE is_current
 """
@@ -69,14 +66,35 @@ OVERALL = f"""
            count(DISTINCT customer_key) AS unique_customers,
            count(DISTINCT product_key) AS products_sold,
            count(DISTINCT sale_id) FILTER (WHERE is_paid) AS paid_orders
-    FROM {{fact_sales}}
+    FROM (SELECT *, 1L AS line_count FROM {{fact_sales}})
 """
 
 
+def best_products_sql(limit: int) -> str:
+    """The ``limit`` products with the highest revenue. Namesakes within a category count as one product.
+
+    Revenue adds up and so is cheap to rank by. Distinct orders do not, and are counted for the winners only.
+    """
+    return f"""
+        SELECT product_name, category_name, sum(amount) AS total_items_sold, sum(total_amount) AS total_revenue,
+               count(DISTINCT sale_id) AS number_of_orders
+        FROM {{sales_lines}} AS lines
+        SEMI JOIN (SELECT product_name, category_name FROM {{sales_lines}} AS ranked
+                   GROUP BY product_name, category_name
+                   ORDER BY sum(total_amount) DESC, product_name, category_name LIMIT {limit}) AS winners
+            USING (product_name, category_name)
+        GROUP BY product_name, category_name
+        ORDER BY total_revenue DESC, product_name, category_name
+        LIMIT {limit}
+    """
+
+
 def run_on(warehouse: Star, sql: str) -> DataFrame:
-    """Run SQL whose names in braces are warehouse tables or ``sales_lines``."""
+    """Run SQL whose names in braces are warehouse tables, ``sales_lines`` or ``order_totals``."""
     names = {name for _, name, _, _ in Formatter().parse(sql)}
     frames = {table.name: warehouse.read(table) for table in WAREHOUSE_TABLES if table.name in names}
     if "sales_lines" in names:
         frames["sales_lines"] = warehouse.sales_lines()
+    if "order_totals" in names:
+        frames["order_totals"] = warehouse.order_totals(statuses=DIM_STATUS.name in names)
     return warehouse.spark.sql(sql, **frames)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.model.warehouse import WAREHOUSE_TABLES
 from tillhouse.reports import summaries
-from tillhouse.warehouse.stored import SALES_LINES_SQL, Star, Warehouse
+from tillhouse.warehouse.stored import ORDER_TOTALS_SQL, SALES_LINES_SQL, Star, Warehouse
 
 VIEWS = {
     "agg_sales_by_category": f"""
@@ -19,12 +19,7 @@ VIEWS = {
         FROM ({summaries.BY_MONTH})
         ORDER BY year DESC, month DESC
     """,
-    "agg_top_products": f"""
-        SELECT product_name, category_name, total_items_sold, total_revenue, total_orders AS number_of_orders
-        FROM ({summaries.BY_PRODUCT})
-        ORDER BY total_revenue DESC, product_name, category_name
-        LIMIT 10
-    """,
+    "agg_top_products": summaries.best_products_sql(10),
     "agg_status_statistics": f"""
         SELECT status_code, status_group, is_final, total_orders, total_revenue, avg_order_value
         FROM ({summaries.BY_STATUS})
@@ -55,6 +50,7 @@ def publish_views(warehouse: Warehouse) -> None:
     warehouse.create(*WAREHOUSE_TABLES)
     relations = {table.name: f"{warehouse.schema}.{table.name}" for table in WAREHOUSE_TABLES}
     relations["sales_lines"] = f"({SALES_LINES_SQL.format(**relations)})"
+    relations["order_totals"] = f"({ORDER_TOTALS_SQL.format(**relations)})"
     for name, sql in VIEWS.items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.schema}.{name} AS {sql.format(**relations)}")
 

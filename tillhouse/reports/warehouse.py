@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DAY_OF_DATE_KEY
 from tillhouse.functions.money import percentage, quotient
-from tillhouse.reports.summaries import BY_CATEGORY, BY_CURRENT_CUSTOMER, BY_MONTH, BY_PRODUCT, BY_STATUS, run_on
+from tillhouse.reports.summaries import BY_CATEGORY, BY_CURRENT_CUSTOMER, BY_MONTH, BY_STATUS, best_products_sql, run_on
 from tillhouse.warehouse.stored import Star
 
 
@@ -45,14 +45,8 @@ def monthly_sales(warehouse: Star) -> DataFrame:
 
 def top_products(warehouse: Star, limit: int = 10) -> DataFrame:
     """The products with the highest revenue."""
-    return (
-        run_on(warehouse, BY_PRODUCT)
-        .selectExpr(
-            "product_name", "category_name", "total_revenue", "total_items_sold", "total_orders AS number_of_orders"
-        )
-        .orderBy(F.desc("total_revenue"), "product_name", "category_name")
-        .limit(limit)
-    )
+    best = run_on(warehouse, best_products_sql(limit))
+    return best.select("product_name", "category_name", "total_revenue", "total_items_sold", "number_of_orders")
 
 
 def status_statistics(warehouse: Star) -> DataFrame:

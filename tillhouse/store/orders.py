@@ -8,22 +8,22 @@ from tillhouse.model.store import SALE, SALE_PRODUCTS
 from tillhouse.sources.tables import Tables
 
 
-def order_totals(source: Tables) -> DataFrame:
-    """``line_count``, ``items`` and ``order_value`` per ``sale_id`` that has lines.
+def summed_per_order(lines: DataFrame, *parts: str) -> DataFrame:
+    """``line_count``, ``amount`` and ``total_amount`` per ``sale_id`` and ``parts``, which must have few values.
 
-    Lines are summed before they meet their order, so only one row per order and task is shuffled.
+    Lines are summed before they meet their order, so even an order that holds a third of them sends only one row
+    per task and part to the join.
     """
-    return (
-        source.read(SALE_PRODUCTS)
-        .groupBy("sale_id")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("sum(amount) AS items"),
-            F.expr(f"sum({LINE_VALUE}) AS order_value"),
-        )
+    return lines.groupBy("sale_id", *parts).agg(
+        F.expr("count(*) AS line_count"), F.expr("sum(amount) AS amount"), F.expr(f"sum({LINE_VALUE}) AS total_amount")
     )
 
 
+def order_totals(source: Tables) -> DataFrame:
+    """``line_count``, ``items`` and ``order_value`` per ``sale_id`` that has lines."""
+    return summed_per_order(source.read(SALE_PRODUCTS)).toDF("sale_id", "line_count", "items", "order_value")
+
+
 def orders_with_lines(source: Tables) -> DataFrame:
     """The orders that have at least one line, with their totals."""
     return source.read(SALE).join(order_totals(source), "sale_id")

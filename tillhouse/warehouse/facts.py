@@ -83,17 +83,18 @@ def merge_statuses(source: Tables, warehouse: Warehouse, run_date: date) -> None
         load.replace_partitions(FACT_SALES, merged.drop("new_status_key"))
 
 
-def daily_totals(sales_lines: DataFrame) -> DataFrame:
+def daily_totals(sales: DataFrame, orders: str = "count(DISTINCT sale_id)", lines: str = "count(*)") -> DataFrame:
     """The measures of the daily fact, per day and category.
 
     An order counts once in each category it touches, ``average_order_value`` is the mean value of a line,
     ``unique_customers`` counts customer versions, and ``last_updated`` is that of the newest line.
+    Where ``sales`` are sums of lines, the SQL aggregates ``orders`` and ``lines`` say how many those were.
     """
-    return sales_lines.groupBy(*FACT_DAILY_SALES.unique).agg(
-        F.countDistinct("sale_id").alias("total_orders"),
+    return sales.groupBy(*FACT_DAILY_SALES.unique).agg(
+        F.expr(orders).alias("total_orders"),
         F.sum("amount").alias("total_items_sold"),
         F.sum("total_amount").alias("total_revenue"),
-        quotient("sum(total_amount)", "count(*)").alias("average_order_value"),
+        quotient("sum(total_amount)", lines).alias("average_order_value"),
         F.countDistinct("customer_key").alias("unique_customers"),
         total("total_amount", where="is_paid").alias("paid_revenue"),
         F.max("last_updated").alias("last_updated"),

@@ -13,6 +13,7 @@ from tillhouse.model.store import ADDRESS, CATEGORY, CUSTOMER, PRODUCT, SALE, SA
 from tillhouse.operators.conform import conform
 from tillhouse.sources.tables import Tables
 from tillhouse.store.catalogue import with_category
+from tillhouse.store.orders import summed_per_order
 from tillhouse.store.status import with_status
 from tillhouse.warehouse.customers import customer_rows
 from tillhouse.warehouse.dimensions import calendar_rows, category_rows, status_rows
@@ -44,9 +45,9 @@ class LiveWarehouse:
             model.DIM_STATUS: lambda: status_rows(self.spark),
             model.DIM_TIME: lambda: calendar_rows(self.spark, calendar),
             model.DIM_CUSTOMER: self._customers,
-            model.BRIDGE_ORDER_PRODUCT: lambda: self._lines_of(source.read(SALE)),
-            model.FACT_SALES: lambda: self._lines_of(with_status(self._dated_orders(), source.read(STATUS_UPDATE))),
-            model.FACT_DAILY_SALES: lambda: daily_totals(self.sales_lines()),
+            model.BRIDGE_ORDER_PRODUCT: lambda: self._lines_of(self._orders()),
+            model.FACT_SALES: lambda: self._lines_of(self._orders_with_status()),
+            model.FACT_DAILY_SALES: self._daily_totals,
         }
 
     def read(self, table: Table) -> DataFrame:
@@ -58,6 +59,10 @@ class LiveWarehouse:
     def customer_lines(self) -> DataFrame:
         return self.sales_lines()
 
+    def order_totals(self, statuses: bool = True) -> DataFrame:
+        orders = self._orders_with_status() if statuses else self._dated_orders()
+        return summed_per_order(self._catalogued_lines()).join(orders, "sale_id")
+
     def _subcategories(self) -> DataFrame:
         named = self._source.read(SUBCATEGORY).join(self._source.read(CATEGORY), "category_id")
         return named.selectExpr("*", _SUBCATEGORY_KEY, _CATEGORY_KEY)
@@ -68,16 +73,25 @@ class LiveWarehouse:
     def _customers(self) -> DataFrame:
         return customer_rows(self._source.read(CUSTOMER), self._source.read(ADDRESS), _CUSTOMER_KEY)
 
+    def _daily_totals(self) -> DataFrame:
+        parts = summed_per_order(self._catalogued_lines(), "category_key").join(self._dated_orders(), "sale_id")
+        return daily_totals(parts, orders="count(*)", lines="sum(line_count)")
+
+    def _orders(self) -> DataFrame:
+        orders = self._source.read(SALE).join(self._source.read(CUSTOMER), "customer_id", "left_semi")
+        return orders.selectExpr("*", _CUSTOMER_KEY, f"DATE '{self._run_date}' AS last_updated")
+
     def _dated_orders(self) -> DataFrame:
-        orders = self._source.read(SALE).where(self._calendar.covers("ordered_at"))
+        orders = self._orders().where(self._calendar.covers("ordered_at"))
         return orders.withColumn("date_key", date_key("ordered_at")).withColumnRenamed("ordered_at", "full_date")
 
+    def _orders_with_status(self) -> DataFrame:
+        return with_status(self._dated_orders(), self._source.read(STATUS_UPDATE))
+
+    def _catalogued_lines(self) -> DataFrame:
+        products = self._source.read(PRODUCT).selectExpr("product_id", "product_name", "subcategory_id")
+        lines = with_category(self._source.read(SALE_PRODUCTS).join(products, "product_id"), self._source)
+        return lines.selectExpr("*", _CATEGORY_KEY, _SUBCATEGORY_KEY, _PRODUCT_KEY)
+
     def _lines_of(self, orders: DataFrame) -> DataFrame:
-        source = self._source
-        products = source.read(PRODUCT).selectExpr("product_id", "product_name", "subcategory_id")
-        return (
-            with_category(source.read(SALE_PRODUCTS).join(products, "product_id"), source)
-            .join(orders.join(source.read(CUSTOMER), "customer_id", "left_semi"), "sale_id")
-            .selectExpr("*", _CATEGORY_KEY, _SUBCATEGORY_KEY, _PRODUCT_KEY, _CUSTOMER_KEY)
-            .withColumns({"total_amount": F.expr(LINE_VALUE), "last_updated": F.lit(self._run_date)})
-        )
+        return self._catalogued_lines().join(orders, "sale_id").withColumn("total_amount", F.expr(LINE_VALUE))

@@ -23,6 +23,9 @@ SALES_LINES_SQL = f"""
     JOIN {{dim_category}} USING (category_key)
 """
 
+# Stored lines already carry their order's keys, so Spark sums them before any shuffle.
+ORDER_TOTALS_SQL = "SELECT *, 1L AS line_count FROM {fact_sales}"
+
 
 class Star(Tables, Protocol):
     """The warehouse tables, stored or computed on the fly."""
@@ -33,6 +36,12 @@ class Star(Tables, Protocol):
     def customer_lines(self) -> DataFrame:
         """:meth:`sales_lines` with the ``customer_id``, which all versions of a customer share."""
 
+    def order_totals(self, statuses: bool = True) -> DataFrame:
+        """The line fact for questions that ignore the product. A row stands for ``line_count`` lines of one order.
+
+        ``status_key`` may be missing unless ``statuses`` are asked for.
+        """
+
 
 class Warehouse(Database):
     """The warehouse stored under ``location``.
@@ -67,3 +76,6 @@ class Warehouse(Database):
 
     def customer_lines(self) -> DataFrame:
         return self.sales_lines().join(self.read(DIM_CUSTOMER).select("customer_key", "customer_id"), "customer_key")
+
+    def order_totals(self, statuses: bool = True) -> DataFrame:
+        return self.spark.sql(ORDER_TOTALS_SQL, fact_sales=self.read(FACT_SALES))
