@@ -1,5 +1,6 @@
 """The streaming jobs over several batches, each in a new run, with the last batch delivered a second time."""
 
+import time
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -8,12 +9,12 @@ from pathlib import Path
 import pytest
 
 from tests.shops import awkward_shop
-from tests.support import assert_matches_sql, land, rows, write_export
-from tillhouse.defaults import RUN_DATE
+from tests.support import assert_matches_sql, land, rows, run_sql, write_export
 from tillhouse.model.store import CSV_LINES, CUSTOMER_EXTRACTS, SALE, SALE_PRODUCTS, STATUS_UPDATE
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import ParquetFolder
 from tillhouse.streaming import duckdb_sql, queries
+from tillhouse.streaming.overdue import OVERDUE_ALERTS
 from tillhouse.streaming.runner import Runner
 from tillhouse.streaming.statuses import STATUS_HISTORY, deduplicate_updates
 from tillhouse.streaming.top_products import PRODUCT_COUNTERS, count_products, most_ordered_products
@@ -78,21 +79,63 @@ def test_one_whole_copy_of_each_update_is_kept(in_two_batches, awkward):
     assert set(rows(history, *STATUS_UPDATE.columns)) <= set(SHOP[STATUS_UPDATE])
 
 
-@pytest.mark.parametrize("ahead", [SALE, STATUS_UPDATE], ids=repr)
-def test_overdue_alerts_do_not_depend_on_which_feed_is_ahead(spark, awkward, tmp_path, ahead):
-    feeds = {table: sorted(SHOP[table], key=lambda row: row[-1]) for table in (SALE, STATUS_UPDATE)}
-    landed = {table: len(feed) * (8 if table is ahead else 4) // 10 for table, feed in feeds.items()}
-    export = write_export(tmp_path / "export", {table: feed[: landed[table]] for table, feed in feeds.items()})
-    workspace = tmp_path / "job"
-    queries.stream_overdue_shipments(spark, export, str(workspace), today=date(2024, 1, 1))
-    assert not spark.read.parquet(str(workspace / "tables" / "overdue_alerts")).isEmpty()
-
-    for table, feed in feeds.items():
-        land(export, table, feed[landed[table] :])
-    queries.stream_overdue_shipments(spark, export, str(workspace), RUN_DATE)
-    forget_last_commit(workspace / "checkpoint")
-    alerts = queries.stream_overdue_shipments(spark, export, str(workspace), RUN_DATE)
-    assert_matches_sql(alerts, duckdb_sql.OVERDUE_ORDERS, awkward)
+@pytest.fixture(scope="module")
+def thirds(samples) -> dict:
+    """The orders and the updates of a sample export, each cut into three in their order of arrival."""
+    feeds = {
+        table: run_sql(f"FROM {table.name} ORDER BY loaded_on", samples / "sf0.01").fetchall()
+        for table in (SALE, STATUS_UPDATE)
+    }
+    return {
+        (table, third): feed[third * len(feed) // 3 : (third + 1) * len(feed) // 3]
+        for table, feed in feeds.items()
+        for third in range(3)
+    }
+
+
+# Per run, the thirds of the orders and those of the updates that land before it.
+ARRIVALS = {
+    "in_one_run": [([0, 1, 2], [0, 1, 2])],
+    "orders_ahead": [([0, 1, 2], [0]), ([], [1, 2])],
+    "updates_ahead": [([], [0]), ([0], [1, 2]), ([1, 2], [])],
+    "files_out_of_order": [([2, 0, 1], [2, 1, 0])],
+}
+
+
+@pytest.mark.parametrize("arrivals", ARRIVALS)
+def test_overdue_alerts_do_not_depend_on_batches_stops_or_pace(spark, samples, thirds, tmp_path, arrivals):
+    export, workspace = write_export(tmp_path / "export", {}), tmp_path / "job"
+    for landing in ARRIVALS[arrivals]:
+        if workspace.exists():
+            forget_last_commit(workspace / "checkpoint")
+        for table, numbers in zip((SALE, STATUS_UPDATE), landing):
+            for number in numbers:
+                # Files are taken in by their modification time.
+                time.sleep(0.02)
+                land(export, table, thirds[table, number])
+        alerts = queries.stream_overdue_shipments(spark, export, str(workspace), max_batch_bytes=1)
+    assert_matches_sql(alerts, duckdb_sql.OVERDUE_ORDERS, samples / "sf0.01")
+
+    both_feeds_reached = min(thirds[table, 2][-1][-1] for table in (SALE, STATUS_UPDATE))
+    stored = spark.read.parquet(str(workspace / "tables" / OVERDUE_ALERTS.name))
+    assert sorted(rows(stored)) == sorted(alert for alert in rows(alerts) if alert[-1] < both_feeds_reached)
+
+
+def test_one_customer_rewrites_one_part_and_a_repeated_extract_nothing(spark, tmp_path):
+    extract = [(customer, date(2026, 6, 30), "Ada", "Lo", "ada@shop.example", "", None) for customer in (1, 2000, 4000)]
+    export, workspace = write_export(tmp_path / "export", {CUSTOMER_EXTRACTS: extract}), tmp_path / "job"
+
+    def parts_written_by_a_run() -> list[str]:
+        before = set(workspace.glob("tables/**/*.parquet"))
+        queries.stream_customer_history(spark, export, str(workspace))
+        return [file.parent.name for file in set(workspace.glob("tables/**/*.parquet")) - before]
+
+    assert len(set(parts_written_by_a_run())) == 3
+    land(export, CUSTOMER_EXTRACTS, extract)
+    assert parts_written_by_a_run() == []
+    land(export, CUSTOMER_EXTRACTS, [(2000, date(2026, 12, 31), "Ada", "Mar", "ada@shop.example", "", None)])
+    assert parts_written_by_a_run() == ["customer_part=1"] * 2
+    assert queries.stream_customer_history(spark, export, str(workspace)).count() == 4
 
 
 def test_product_counters_stay_few_and_miss_no_frequent_product(spark, tmp_path):

@@ -145,5 +145,8 @@ FACT_DAILY_SALES = _keyed(
 # The days that have received lines which the daily fact does not count yet.
 STALE_DAYS = Table("stale_days", (identifier("date_key"), Field("order_month", "date")))
 
+# Customers whose personal details no load may store again.
+ERASED_CUSTOMERS = Table("erased_customers", (identifier("customer_id"), stamp("erased_on")), key="customer_id")
+
 DIMENSIONS = (DIM_CATEGORY, DIM_SUBCATEGORY, DIM_PRODUCT, DIM_STATUS, DIM_TIME, DIM_CUSTOMER)
 WAREHOUSE_TABLES = (*DIMENSIONS, BRIDGE_ORDER_PRODUCT, FACT_SALES, FACT_DAILY_SALES)

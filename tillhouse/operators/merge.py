@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.model.spec import Table
 from tillhouse.operators.skew import distinct_keys
 from tillhouse.session import materialise
+from tillhouse.sources.tables import Tables
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -72,3 +74,10 @@ def in_values_of(batch: DataFrame, *columns: str) -> Column:
         listed = F.col(column).isin(sorted(values - {None}))
         wanted &= (listed | F.isnull(column)) if None in values else listed
     return wanted
+
+
+def partitions_for(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:
+    """The stored partitions of ``table`` in which ``rows`` would fall."""
+    partition = table.partition
+    targets = rows.selectExpr(f"{partition.formula} AS {partition.name}")
+    return stored.read(table).where(in_values_of(targets, partition.name))

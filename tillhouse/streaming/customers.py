@@ -1,46 +1,61 @@
 """Customer history from extracts that arrive in any order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.spec import Field, Table
 from tillhouse.model.store import ADDRESS
-from tillhouse.model.warehouse import DIM_CUSTOMER, OPEN_END
+from tillhouse.model.warehouse import DIM_CUSTOMER, ERASED_CUSTOMERS, OPEN_END
 from tillhouse.operators.history import versions_from
-from tillhouse.operators.merge import absent_from
+from tillhouse.operators.merge import absent_from, in_range_of, partitions_for
+from tillhouse.session import materialise
 from tillhouse.sources.database import Database, Load
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.runner import Runner
-from tillhouse.warehouse.customers import customer_rows, tracked_attributes
+from tillhouse.warehouse.customers import anonymised, customer_rows, tracked_attributes
 
 _OBSERVED = ("customer_id", "full_name", "email", "phone", "city", "state", "country")
 
+# Ranges of 1,024 ids are dealt out in turn to 256 parts, so that a few customers touch only a few of those.
+_PART = Field("customer_part", "int", formula="int(pmod(customer_id div 1024, 256))")
+
+CUSTOMER_HISTORY = replace(DIM_CUSTOMER, name="customer_history", partition=_PART, sorted_by=("customer_id",))
+
 # Every extract row seen so far. Unchanged rows are kept too: a late extract can turn them into changes.
 CUSTOMER_OBSERVATIONS = Table(
     "customer_observations",
     (*map(DIM_CUSTOMER.field, _OBSERVED), Field("extract_date", "date", required=True)),
     unique=("customer_id", "extract_date"),
+    partition=_PART,
+    sorted_by=("customer_id",),
 )
 
 
 def maintain_customer_history(
-    extracts: DataFrame, source: Tables, warehouse: Database, runner: Runner
+    extracts: DataFrame, source: Tables, database: Database, runner: Runner
 ) -> StreamingQuery:
     """Rebuild the versions of each batch's customers from everything seen of them.
 
+    Only the parts that hold those customers are rewritten, and a batch that brings nothing new writes nothing.
     A version keeps its key as long as it keeps its start date. A late extract can move that date, so do
-    not point facts at this dimension before the extracts of their time are in.
+    not point facts at this table before the extracts of their time are in.
     """
 
     def merge_batch(batch: DataFrame, load: Load) -> None:
-        seen, history = warehouse.read(CUSTOMER_OBSERVATIONS), warehouse.read(DIM_CUSTOMER)
-        unseen = absent_from(batch.distinct(), seen, CUSTOMER_OBSERVATIONS.unique, unique=True)
-        added = load.append(CUSTOMER_OBSERVATIONS, customer_rows(unseen, source.read(ADDRESS), "extract_date"))
-
+        seen = partitions_for(batch, CUSTOMER_OBSERVATIONS, database).where(in_range_of(batch, "customer_id"))
+        unseen = materialise(absent_from(batch.distinct(), seen, CUSTOMER_OBSERVATIONS.unique, unique=True))
+        if unseen.isEmpty():
+            return
+        described = customer_rows(unseen, source.read(ADDRESS), "extract_date")
+        added = load.append(CUSTOMER_OBSERVATIONS, anonymised(described, database.read(ERASED_CUSTOMERS)))
+
+        history = partitions_for(added, CUSTOMER_HISTORY, database)
         observations = seen.join(added, "customer_id", "left_semi").unionByName(added)
         versions = versions_from(observations, "customer_id", "extract_date", tracked_attributes(), OPEN_END)
         version_id = ["customer_id", "start_date"]
         rebuilt = versions.join(history.select(*version_id, "customer_key"), version_id, "left")
-        load.replace(DIM_CUSTOMER, history.join(added, "customer_id", "left_anti").unionByName(rebuilt))
+        load.replace_partitions(CUSTOMER_HISTORY, history.join(added, "customer_id", "left_anti").unionByName(rebuilt))
 
-    return runner.once_per_batch(extracts, warehouse, merge_batch)
+    return runner.once_per_batch(extracts, database, merge_batch)

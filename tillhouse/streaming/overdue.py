@@ -1,13 +1,15 @@
 """Alerts for orders that are not dispatched in time, from a stream of orders and one of status updates."""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.spec import Field, Table, identifier
+from tillhouse.model.store import SALE, STATUS_UPDATE
 from tillhouse.sources.files import Folder
+from tillhouse.sources.tables import ParquetFolder, Tables
 from tillhouse.streaming.runner import Runner
 
 OVERDUE_ALERTS = Table(
@@ -16,11 +18,20 @@ OVERDUE_ALERTS = Table(
     key="sale_id",
 )
 
+DAYS_TO_DISPATCH = 7
+
 _DISPATCH_CODES = ["Shipped", "Delivered", "Cancelled"]
 
 
+class Backlog(NamedTuple):
+    """A feed's latest day of arrival, if it has rows, and by how many days a file reaches back behind an earlier one."""
+
+    last_day: date | None
+    disorder: int
+
+
 class Clock:
-    """A folder of ticks. The scheduler sends one once both feeds have delivered everything from before a day."""
+    """A folder of ticks. One is sent once everything that arrived before its day has been taken in."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
@@ -34,21 +45,23 @@ class Clock:
         return self._spark.readStream.schema("loaded_on date").parquet(self._folder.location)
 
 
-def overdue_orders(orders: DataFrame, updates: DataFrame, ticks: DataFrame, days: int = 7) -> DataFrame:
+def overdue_orders(
+    orders: DataFrame, updates: DataFrame, ticks: DataFrame, days: int = DAYS_TO_DISPATCH, disorder: int = 0
+) -> DataFrame:
     """A stream of the orders for which no dispatch arrived from their own arrival day through ``days`` later.
 
-    Each feed must come in ``loaded_on`` order. An order opens a session that lasts until its deadline, and
-    dispatches in that time fall into it. The session is closed and forgotten once *both* feeds have moved
-    past it, so state holds about ``days`` of orders and the feeds' pace does not matter. The ``ticks``
-    move a quiet feed on. Unlike a stream-stream join, this combines an order's updates before the shuffle.
+    Each feed must come in ``loaded_on`` order, give or take ``disorder`` days. An order opens a session that lasts
+    until its deadline, and dispatches in that time fall into it. The session is closed and forgotten once *both*
+    feeds have moved past it, so state holds about ``days`` of orders and the feeds' pace does not matter. The
+    ``ticks`` move a quiet feed on. Unlike a stream-stream join, this combines an order's updates before the shuffle.
     """
 
     def timed(events: DataFrame) -> DataFrame:
-        # Events lie at midnight UTC. The delay keeps a day open for more of its rows until the next begins.
+        # Events lie at midnight UTC. The extra hour keeps a day open for more of its rows until the next begins.
         return (
-            events.unionByName(ticks, allowMissingColumns=True)
+            events.unionByName(ticks.withColumn("loaded_on", F.col("loaded_on") + disorder), allowMissingColumns=True)
             .withColumn("event_time", F.expr("timestamp_seconds(unix_date(loaded_on) * 86400L)"))
-            .withWatermark("event_time", "1 hour")
+            .withWatermark("event_time", f"{disorder * 24 + 1} hours")
         )
 
     # Other updates tell the time as well, but lose their order's id so that they take up no state.
@@ -71,7 +84,55 @@ def overdue_orders(orders: DataFrame, updates: DataFrame, ticks: DataFrame, days
 
 
 def alert_overdue_orders(
-    orders: DataFrame, updates: DataFrame, clock: Clock, location: str, runner: Runner
-) -> StreamingQuery:
-    """Write each of the :func:`overdue_orders` exactly once to the Parquet table at ``location``."""
-    return runner.to_parquet(overdue_orders(orders, updates, clock.ticks()), location)
+    export: ParquetFolder, location: str, checkpoint: str, max_batch_bytes: int, complete_before: date | None = None
+) -> None:
+    """Take in what has landed in bounded batches, and store each of the :func:`overdue_orders` exactly once.
+
+    The files that are there may be in any order; later ones must not reach back behind them. The clock moves only
+    after all are taken in: to the last day of the slower feed, or to ``complete_before`` if the caller knows that
+    nothing earlier is still to come.
+    """
+    backlogs = [_backlog(export.read(feed)) for feed in (SALE, STATUS_UPDATE)]
+    clock = Clock(export.spark, f"{location}/clock")
+
+    def catch_up() -> None:
+        orders, updates = (export.stream(feed, max_batch_bytes) for feed in (SALE, STATUS_UPDATE))
+        alerts = overdue_orders(orders, updates, clock.ticks(), disorder=max(feed.disorder for feed in backlogs))
+        Runner(checkpoint).to_parquet(alerts, f"{location}/{OVERDUE_ALERTS.name}").awaitTermination()
+
+    catch_up()
+    last_days = [feed.last_day for feed in backlogs]
+    if complete_before or all(last_days):
+        clock.advance_to(complete_before or min(last_days))
+        catch_up()
+
+
+def overdue_as_of(source: Tables, location: str, today: date) -> DataFrame:
+    """The orders whose time ran out before ``today``: the stored alerts, and those that the stream is still holding.
+
+    The latter are judged from the newest rows of ``source``. That stores nothing, so a dispatch that is still on its
+    way can clear them.
+    """
+    stored = source.spark.read.schema(OVERDUE_ALERTS.schema).parquet(f"{location}/{OVERDUE_ALERTS.name}")
+    (last_judged,) = stored.agg(F.max("loaded_on")).first()
+    unjudged = F.col("loaded_on") > last_judged if last_judged else F.lit(True)
+    orders = source.read(SALE).where(unjudged).withColumn("deadline", F.date_add("loaded_on", DAYS_TO_DISPATCH))
+    dispatches = source.read(STATUS_UPDATE).where(unjudged & F.col("status_change").isin(_DISPATCH_CODES))
+    days = dispatches.selectExpr("sale_id AS dispatched_id", "loaded_on AS dispatched_on").distinct()
+    in_time = F.expr("sale_id = dispatched_id AND dispatched_on BETWEEN loaded_on AND deadline")
+    waiting = orders.join(days, in_time, "left_anti").select(*OVERDUE_ALERTS.columns)
+    return stored.unionByName(waiting).where(F.col("deadline") < today)
+
+
+def _backlog(feed: DataFrame) -> Backlog:
+    """Spark takes files in by their modification time, and those of one moment in any order."""
+    files = feed.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
+        F.min("loaded_on").alias("first_day"), F.max("loaded_on").alias("last_day")
+    )
+    by_time = Window.orderBy("file_modification_time")
+    has_peers = F.count("*").over(by_time.rangeBetween(0, 0)) > 1
+    reached = F.when(has_peers, F.max("last_day").over(by_time)).otherwise(
+        F.max("last_day").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    behind = files.withColumn("days", F.datediff(reached, "first_day"))
+    return Backlog(*behind.agg(F.max("last_day"), F.greatest(F.max("days"), F.lit(0))).first())

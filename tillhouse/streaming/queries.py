@@ -7,18 +7,16 @@ the same workspace, after a stop or when more files have landed, it resumes wher
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_DATE
 from tillhouse.model.store import ADDRESS, CSV_LINES, CUSTOMER_EXTRACTS, SALE, SALE_PRODUCTS, STATUS_UPDATE
-from tillhouse.model.warehouse import DIM_CUSTOMER
 from tillhouse.session import scratch_folder
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import ParquetFolder
-from tillhouse.streaming.customers import maintain_customer_history
+from tillhouse.streaming.customers import CUSTOMER_HISTORY, maintain_customer_history
 from tillhouse.streaming.facts import maintain_daily_sales, maintain_line_fact
 from tillhouse.streaming.ingest import SALE_RECEIPTS, ingest_sales
-from tillhouse.streaming.overdue import OVERDUE_ALERTS, Clock, alert_overdue_orders
+from tillhouse.streaming.overdue import alert_overdue_orders, overdue_as_of
 from tillhouse.streaming.runner import Runner
 from tillhouse.streaming.statuses import ORDER_STATUS, STATUS_HISTORY, deduplicate_updates, maintain_order_status
 from tillhouse.streaming.top_products import count_products, most_ordered_products
@@ -72,7 +70,7 @@ def stream_customer_history(spark: SparkSession, folder: str, workspace: str | N
     database = Database(spark, location)
     extracts = source.stream(CUSTOMER_EXTRACTS, _BATCH_BYTES)
     maintain_customer_history(extracts, source, database, runner).awaitTermination()
-    return database.read(DIM_CUSTOMER)
+    return database.read(CUSTOMER_HISTORY).select(*CUSTOMER_HISTORY.columns)
 
 
 def stream_status_dedup(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
@@ -93,18 +91,19 @@ def approx_most_ordered_products(spark: SparkSession, folder: str, workspace: st
 
 
 def stream_overdue_shipments(
-    spark: SparkSession, folder: str, workspace: str | None = None, today: date = RUN_DATE
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    today: date = RUN_DATE,
+    max_batch_bytes: int = _BATCH_BYTES,
 ) -> DataFrame:
-    """The orders whose seven days to be dispatched ran out before ``today``.
+    """The orders whose seven days to be dispatched ran out before ``today``, by what has landed.
 
-    The export must hold all that arrived before ``today``. Its files are in no order of arrival, so each call
-    takes the new ones in as one batch.
+    A job without a workspace cannot be resumed, so its feeds end with this run and all its alerts are stored.
     """
     source, location, runner = _job(spark, folder, workspace)
-    clock, alerts = Clock(spark, f"{location}/clock"), f"{location}/{OVERDUE_ALERTS.name}"
-    clock.advance_to(today)
-    alert_overdue_orders(source.stream(SALE), source.stream(STATUS_UPDATE), clock, alerts, runner).awaitTermination()
-    return spark.read.schema(OVERDUE_ALERTS.schema).parquet(alerts).where(F.col("deadline") < today)
+    alert_overdue_orders(source, location, runner.checkpoint, max_batch_bytes, None if workspace else today)
+    return overdue_as_of(source, location, today)
 
 
 def _job(spark: SparkSession, folder: str, workspace: str | None) -> tuple[ParquetFolder, str, Runner]:

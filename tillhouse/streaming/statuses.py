@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.statuses import FINAL_CODES, effective_status
 from tillhouse.model.spec import Field, Table, identifier, month_of, text
 from tillhouse.model.store import SALE, STATUS_UPDATE
-from tillhouse.operators.merge import in_range_of, in_values_of
+from tillhouse.operators.merge import in_range_of, partitions_for
 from tillhouse.session import materialise
 from tillhouse.sources.database import Database, Load
 from tillhouse.sources.tables import Tables
@@ -50,7 +50,7 @@ def deduplicate_updates(updates: DataFrame, database: Database, runner: Runner)
             F.min("status_update_id").alias("status_update_id"),
             F.min_by("loaded_on", "status_update_id").alias("loaded_on"),
         )
-        stored = _partitions_for(batch, STATUS_HISTORY, database).where(in_range_of(batch, "sale_id"))
+        stored = partitions_for(batch, STATUS_HISTORY, database).where(in_range_of(batch, "sale_id"))
         same = [firsts[column].eqNullSafe(stored[column]) for column in identity]
         load.append(STATUS_HISTORY, firsts.join(stored, same, "left_anti"))
 
@@ -75,7 +75,7 @@ def maintain_order_status(updates: DataFrame, source: Tables, database: Database
             )
         )
         merged = (
-            arrived.unionByName(_partitions_for(arrived, ORDER_STATUS, database).select(*arrived.columns))
+            arrived.unionByName(partitions_for(arrived, ORDER_STATUS, database).select(*arrived.columns))
             .groupBy("sale_id", "order_loaded_on")
             .agg(
                 F.expr(f"max(struct({RECENCY}, status_code)) AS latest"),
@@ -87,10 +87,3 @@ def maintain_order_status(updates: DataFrame, source: Tables, database: Database
         load.replace_partitions(ORDER_STATUS, merged.select(*ORDER_STATUS.columns))
 
     return runner.once_per_batch(updates, database, merge_batch)
-
-
-def _partitions_for(rows: DataFrame, table: Table, database: Database) -> DataFrame:
-    """The stored partitions of ``table`` in which ``rows`` would fall."""
-    partition = table.partition
-    targets = rows.selectExpr(f"{partition.formula} AS {partition.name}")
-    return database.read(table).where(in_values_of(targets, partition.name))

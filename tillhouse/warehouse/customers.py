@@ -1,16 +1,20 @@
 """The customer dimension, with type-2 history."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.model.spec import Table
 from tillhouse.model.store import ADDRESS, CUSTOMER, CUSTOMER_EXTRACTS
-from tillhouse.model.warehouse import DIM_CUSTOMER, OPEN_END
+from tillhouse.model.warehouse import DIM_CUSTOMER, ERASED_CUSTOMERS, OPEN_END
 from tillhouse.operators.conform import conform
 from tillhouse.operators.history import changed_rows, close_versions, versions_from
+from tillhouse.operators.merge import absent_from
 from tillhouse.session import materialise
+from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Tables
 from tillhouse.warehouse.stored import Warehouse
 
@@ -53,7 +57,7 @@ def load_customers(source: Tables, warehouse: Warehouse, run_date: date) -> Cust
     closes, and closing and opening appear together.
     """
     history = warehouse.read(DIM_CUSTOMER)
-    snapshot = customer_rows(source.read(CUSTOMER), source.read(ADDRESS))
+    snapshot = anonymised(customer_rows(source.read(CUSTOMER), source.read(ADDRESS)), warehouse.read(ERASED_CUSTOMERS))
     opening = materialise(changed_rows(snapshot, history, "customer_id", tracked_attributes()))
     changes = CustomerChanges(*opening.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first())
 
@@ -72,19 +76,32 @@ def backfill_customers(source: Tables, warehouse: Warehouse) -> None:
         raise ValueError(f"{DIM_CUSTOMER.name} already has versions, to which facts may point")
     observations = customer_rows(source.read(CUSTOMER_EXTRACTS).distinct(), source.read(ADDRESS), "extract_date")
     versions = versions_from(observations, "customer_id", "extract_date", tracked_attributes(), OPEN_END)
-    warehouse.append(DIM_CUSTOMER, conform(versions, DIM_CUSTOMER))
+    warehouse.append(DIM_CUSTOMER, conform(anonymised(versions, warehouse.read(ERASED_CUSTOMERS)), DIM_CUSTOMER))
 
 
-def erase_customers(customers: DataFrame, warehouse: Warehouse, run_date: date) -> None:
-    """Overwrite the personal details in every version of ``customers``, and close their current one.
+def erase_customers(
+    customers: DataFrame, database: Database, run_date: date, tables: Sequence[Table] = (DIM_CUSTOMER,)
+) -> list[str]:
+    """Overwrite the personal details of ``customers`` in ``tables``, and bar every later load from restoring them.
 
-    Keys, state and country stay, so the facts keep their revenue and their region. The details are gone for
-    good once the dimension's superseded folders have been dropped.
+    Keys, periods, state and country stay, so the facts keep their revenue and their region, and further lines still
+    find a current version. Returns the tables' earlier folders. Nothing reads them any more, but they hold the
+    details until they are deleted.
     """
-    erased = materialise(customers.select("customer_id").distinct())
-    history = (
-        close_versions(warehouse.read(DIM_CUSTOMER), erased, "customer_id", run_date)
-        .join(erased.withColumn("_replacement", F.lit(ERASED)), "customer_id", "left")
+    earlier = [database.folder.path(t.name, name) for t in tables for name in database.folder.children(t.name)]
+    known = database.read(ERASED_CUSTOMERS)
+    requested = absent_from(customers.select("customer_id").distinct(), known, ["customer_id"], unique=True)
+    with database.load("erasure") as load:
+        erased = known.unionByName(load.append(ERASED_CUSTOMERS, conform(requested, ERASED_CUSTOMERS, run_date)))
+        for table in tables:
+            load.replace(table, anonymised(database.read(table), erased))
+    return earlier
+
+
+def anonymised(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """``rows`` with ``ERASED`` for the personal details of the ``erased`` customers."""
+    return (
+        rows.join(erased.select("customer_id", F.lit(ERASED).alias("_replacement")), "customer_id", "left")
         .withColumns({detail: F.coalesce("_replacement", detail) for detail in _PERSONAL_DETAILS})
+        .drop("_replacement")
     )
-    warehouse.replace(DIM_CUSTOMER, history.drop("_replacement"))

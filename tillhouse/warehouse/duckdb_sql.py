@@ -85,7 +85,7 @@ WINDOW in_time AS (PARTITION BY customer_id ORDER BY extract_date)
 VERSIONS_AFTER_ERASURE = f"""
 SELECT customer_id, if(kept, full_name, 'Erased') AS full_name, if(kept, email, 'Erased') AS email,
        if(kept, phone, 'Erased') AS phone, if(kept, city, 'Erased') AS city, state, country, start_date,
-       if(is_current AND NOT kept, {TODAY}, end_date) AS end_date, is_current AND kept AS is_current
+       end_date, is_current
 FROM (SELECT *, customer_id IN (SELECT customer_id FROM store_customer) AS kept FROM ({CUSTOMER_VERSIONS}))
 """
 

@@ -159,7 +159,8 @@ def dim_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
     source, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
     backfill_customers(source, warehouse)
     deleted = warehouse.read(model.DIM_CUSTOMER).join(source.read(CUSTOMER), "customer_id", "left_anti")
-    erase_customers(deleted, warehouse, RUN_DATE)
+    for earlier in erase_customers(deleted, warehouse, RUN_DATE):
+        log.info("%s is no longer read, and holds erased details until it is deleted", earlier)
     return warehouse.read(model.DIM_CUSTOMER)
 
 
