@@ -76,7 +76,7 @@ def spend_across_versions(warehouse: Tables) -> DataFrame:
 def cohort_retention(source: Tables, period: Period) -> DataFrame:
     """For the customers who first ordered in each month: how many ordered in each month from then on."""
     return (
-        _active_months(source, period)
+        _active_months(source.read(SALE).where(period.covers("ordered_at")))
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", F.months_between("order_month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
@@ -85,28 +85,30 @@ def cohort_retention(source: Tables, period: Period) -> DataFrame:
     )
 
 
-def lifecycle(source: Tables, period: Period) -> DataFrame:
-    """Per month: where its customers came from, and how many of the previous month's stayed away.
+def lifecycle(source: Tables, as_of: date) -> DataFrame:
+    """Per month, over all dated orders: where its customers came from, and how many of the previous one's stayed away.
 
     A customer is retained if they also ordered in the previous month, and returning if they last did earlier.
+    ``lapsed_customers`` is null for a month that has not ended before ``as_of``, as they may still come.
     """
     in_time = Window.partitionBy("customer_id").orderBy("order_month")
     last_active, next_active = F.lag("order_month").over(in_time), F.lead("order_month").over(in_time)
     month_before, month_after = F.add_months("order_month", -1), F.add_months("order_month", 1)
     stage = F.when(last_active.isNull(), "new").when(last_active == month_before, "retained").otherwise("returning")
+    lapses = ~next_active.eqNullSafe(month_after) & (F.last_day(month_after) < as_of)
     return (
-        _active_months(source, period)
-        .withColumns({"stage": stage, "lapsed_in": F.when(~next_active.eqNullSafe(month_after), month_after)})
+        _active_months(source.read(SALE).where("ordered_at IS NOT NULL"))
+        .withColumns({"stage": stage, "lapsed_in": F.when(lapses, month_after)})
         .selectExpr("stack(2, order_month, stage, lapsed_in, 'lapsed') AS (order_month, stage)")
-        .where(F.col("order_month") <= period.last)
+        .where("order_month IS NOT NULL")
         .groupBy("order_month")
         .agg(*(F.count_if(F.col("stage") == name).alias(f"{name}_customers") for name in _LIFECYCLE_STAGES))
+        .withColumn("lapsed_customers", F.when(F.last_day("order_month") < as_of, F.col("lapsed_customers")))
     )
 
 
-def _active_months(source: Tables, period: Period) -> DataFrame:
+def _active_months(orders: DataFrame) -> DataFrame:
     """One row per customer and month with an order, so even a guest account has few."""
-    orders = source.read(SALE).where(period.covers("ordered_at"))
     return orders.select("customer_id", month_start("ordered_at").alias("order_month")).distinct()
 
 

@@ -237,14 +237,15 @@ FROM (SELECT *, (reason LIKE 'no%') IS NOT TRUE AS in_bridge FROM {_LINE_FATES})
 """
 
 RESTATED_REVENUE = f"""
-SELECT {_ORDER_MONTH} AS order_month, count(DISTINCT sale_id) AS total_orders,
-       count(DISTINCT sale_id) FILTER (loaded_on > last_day(ordered_at)) AS late_orders,
-       sum(if(loaded_on <= last_day(ordered_at), value, 0)) AS revenue_at_close,
-       sum(if(loaded_on <= last_day(ordered_at) + 30, value, 0)) AS revenue_after_30_days,
-       sum(if(loaded_on <= last_day(ordered_at) + 90, value, 0)) AS revenue_after_90_days,
+SELECT order_month, count(DISTINCT sale_id) AS total_orders,
+       if(close < {TODAY}, count(DISTINCT sale_id) FILTER (loaded_on > close), NULL) AS late_orders,
+       sum(if(loaded_on <= close, value, 0)) FILTER (close < {TODAY}) AS revenue_at_close,
+       sum(if(loaded_on <= close + 30, value, 0)) FILTER (close + 30 < {TODAY}) AS revenue_after_30_days,
+       sum(if(loaded_on <= close + 90, value, 0)) FILTER (close + 90 < {TODAY}) AS revenue_after_90_days,
        sum(value) AS total_revenue,
        {quotient("100 * (total_revenue - revenue_at_close)", "total_revenue")} AS late_percentage
-FROM {ORDER_LINES} WHERE {IN_CALENDAR} GROUP BY 1
+FROM (SELECT *, {_ORDER_MONTH} AS order_month, last_day(ordered_at) AS close FROM {ORDER_LINES})
+GROUP BY order_month, close
 """
 
 PRICE_AND_VOLUME_EFFECTS = f"""
@@ -275,7 +276,7 @@ SELECT *, {quotient("100 * items_returned", "items_sold")} AS return_percentage,
        {quotient("100 * sum(items_returned) OVER shelf", "sum(items_sold) OVER shelf")} AS category_return_percentage
 FROM (SELECT product_id, category_name, sum(greatest(amount, 0))::BIGINT AS items_sold,
              -sum(least(amount, 0))::BIGINT AS items_returned, sum(if(amount < 0, -value, 0)) AS returned_value
-      FROM {FACT_LINES} GROUP BY 1, 2)
+      FROM {VALUED_LINES} LEFT JOIN {CATALOGUE} USING (product_id) GROUP BY 1, 2)
 WINDOW shelf AS (PARTITION BY category_name)
 """
 
@@ -316,13 +317,14 @@ QUALIFY sale_id > original_sale_id
 CUSTOMERS_BY_LIFECYCLE_STAGE = f"""
 WITH active AS (SELECT DISTINCT customer_id, {_ORDER_MONTH} AS order_month,
                        min(order_month) OVER (PARTITION BY customer_id) AS joined
-                FROM store_sale WHERE ordered_at >= DATE '2025-01-01' AND ordered_at < {TODAY}),
+                FROM store_sale WHERE ordered_at IS NOT NULL),
 earlier AS (SELECT customer_id, (order_month + INTERVAL 1 MONTH)::DATE AS order_month, true AS was_active FROM active)
 SELECT order_month, count(*) FILTER (joined = order_month) AS new_customers,
        count(joined) FILTER (was_active) AS retained_customers,
        count(joined) - new_customers - retained_customers AS returning_customers,
-       count(*) - count(joined) AS lapsed_customers
-FROM active FULL JOIN earlier USING (customer_id, order_month) WHERE order_month < {TODAY} GROUP BY 1
+       if(last_day(order_month) < {TODAY}, count(*) - count(joined), NULL) AS lapsed_customers
+FROM active FULL JOIN earlier USING (customer_id, order_month)
+WHERE joined IS NOT NULL OR last_day(order_month) < {TODAY} GROUP BY order_month
 """
 
 UNUSUAL_DAYS = f"""

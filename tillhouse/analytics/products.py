@@ -14,6 +14,7 @@ from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.operators.skew import summarise
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
+from tillhouse.store.catalogue import with_category
 from tillhouse.store.snapshots import extract_dates
 from tillhouse.warehouse.stored import Star
 
@@ -134,21 +135,28 @@ def price_history(source: Tables) -> DataFrame:
     )
 
 
-def return_rates(warehouse: Star) -> DataFrame:
-    """Per product: the items sold and those that came back, as negative amounts, beside its category's rate."""
+def return_rates(source: Tables) -> DataFrame:
+    """Per product on any line: the items sold and those that came back, as negative amounts, beside its category's rate.
+
+    Products that the catalogue lacks, or cannot place, share a null category.
+    """
     counts = ("items_sold", "items_returned")
-    products = materialise(
-        warehouse.sales_lines()
-        .groupBy("product_id", "category_name")
+    sold = (
+        source.read(SALE_PRODUCTS)
+        .groupBy("product_id")
         .agg(
             total("amount", where="amount > 0").alias("items_sold"),
             (-total("amount", where="amount < 0")).alias("items_returned"),
-            (-total("total_amount", where="amount < 0")).alias("returned_value"),
+            (-total(LINE_VALUE, where="amount < 0")).alias("returned_value"),
         )
     )
-    categories = summarise(products, ["category_name"], *(F.sum(name).alias(f"category_{name}") for name in counts))
-    return products.join(categories, "category_name").select(
-        *products.columns,
+    placed = with_category(sold.join(source.read(PRODUCT), "product_id", "left"), source, "left")
+    shown = ("product_id", "category_name", *counts, "returned_value")
+    # Within a struct, a null name joins like any other.
+    products = materialise(placed.select(*shown, F.struct("category_name").alias("category")))
+    categories = summarise(products, ["category"], *(F.sum(name).alias(f"category_{name}") for name in counts))
+    return products.join(categories, "category").select(
+        *shown,
         percentage("items_returned", "items_sold").alias("return_percentage"),
         percentage("category_items_returned", "category_items_sold").alias("category_return_percentage"),
     )

@@ -56,7 +56,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each product's items that came back, beside that of its category."""
-    return products.return_rates(live_warehouse(spark, folder))
+    return products.return_rates(ParquetFolder(spark, folder))
 
 
 def product_stock_cover(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """The new, retained, returning and lapsed customers of each month."""
-    return customers.lifecycle(ParquetFolder(spark, folder), TRADING_DAYS)
+    return customers.lifecycle(ParquetFolder(spark, folder), RUN_DATE)
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def unloaded_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month's revenue arrived only after the month had closed."""
-    return reconciliation.revenue_restatement(ParquetFolder(spark, folder), CALENDAR)
+    return reconciliation.revenue_restatement(ParquetFolder(spark, folder), RUN_DATE)
 
 
 def order_date_corrections(spark: SparkSession, folder: str) -> DataFrame:

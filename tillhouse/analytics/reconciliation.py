@@ -1,6 +1,8 @@
 """Accounting for revenue: between the shop's tables and the warehouse, and between one day and a later one."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DAY_OF_DATE_KEY, Period, month_start
@@ -81,22 +83,30 @@ def unloaded_order_lines(source: Tables, calendar: Period) -> DataFrame:
     )
 
 
-def revenue_restatement(source: Tables, period: Period) -> DataFrame:
+def revenue_restatement(source: Tables, as_of: date) -> DataFrame:
     """Per order month: the revenue known at its end, 30 and 90 days later, and now.
 
-    Orders arrive late, so a month's figures keep moving after it has closed. This shows for how long.
+    Orders arrive late, so a month's figures keep moving after it has closed. This shows for how long. A figure
+    is null until its day has ended, before ``as_of``. Undated orders form one row with a null month.
     """
+
+    def once_reached(days: int, figure: Column) -> Column:
+        return F.when(F.date_add(F.last_day("order_month"), days) < as_of, figure)
+
+    def known_after(days: int) -> Column:
+        return once_reached(days, total("order_value", where=f"days_late <= {days}"))
+
     return (
         orders_with_lines(source)
-        .where(period.covers("ordered_at"))
+        .withColumn("order_month", month_start("ordered_at"))
         .withColumn("days_late", F.datediff("loaded_on", F.last_day("ordered_at")))
-        .groupBy(month_start("ordered_at").alias("order_month"))
+        .groupBy("order_month")
         .agg(
             F.count("*").alias("total_orders"),
-            F.expr("count_if(days_late > 0) AS late_orders"),
-            total("order_value", where="days_late <= 0").alias("revenue_at_close"),
-            total("order_value", where="days_late <= 30").alias("revenue_after_30_days"),
-            total("order_value", where="days_late <= 90").alias("revenue_after_90_days"),
+            once_reached(0, F.expr("count_if(days_late > 0)")).alias("late_orders"),
+            known_after(0).alias("revenue_at_close"),
+            known_after(30).alias("revenue_after_30_days"),
+            known_after(90).alias("revenue_after_90_days"),
             total("order_value").alias("total_revenue"),
         )
         .withColumn("late_percentage", percentage("total_revenue - revenue_at_close", "total_revenue"))

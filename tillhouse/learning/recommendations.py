@@ -13,21 +13,21 @@ from tillhouse.operators.skew import summarise
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 
-# What it takes for "buyers of this product also take that one" to count as a rule and not as chance.
-_MIN_ORDERS = 5
-_MIN_LIFT = 2.0
-_MIN_CONFIDENCE = 0.05
-
 _RANKS_PER_BLOCK = 10_000
 
 
-def recommend_products(source: Tables, before: date, count: int = 10) -> DataFrame:
+def recommend_products(
+    source: Tables, before: date, count: int = 10, min_orders: int = 5, min_lift: float = 2.0
+) -> DataFrame:
     """The ``count`` best-scoring products that each customer has not bought, from orders before ``before``.
 
     A product's ``score`` estimates its chance to be in the customer's next order: its share of all orders,
     plus the mean excess over that share in orders that hold one of the customer's products. A product
     without such a rule scores its share alone, so the best of those are the most popular ones, and the
     result is the true top of the whole catalogue although most of it is never scored.
+
+    Two products make a rule, rather than a coincidence, if they share ``min_orders`` orders, and ``min_lift`` times
+    as many as chance would give them.
     """
     orders = source.read(SALE).where(F.col("ordered_at") < before)
     purchases = materialise(
@@ -40,7 +40,8 @@ def recommend_products(source: Tables, before: date, count: int = 10) -> DataFra
     customers = summarise(owned, ["customer_id"], F.count("*").alias("products_owned"))
     popularity = _popularity(purchases)
 
-    rules = materialise(_rules(purchases).join(popularity.selectExpr("product_id AS suggested", "share"), "suggested"))
+    shares = popularity.selectExpr("product_id AS suggested", "share")
+    rules = materialise(_rules(purchases, min_orders, min_lift).join(shares, "suggested"))
     by_rule = owned.join(customers, "customer_id").join(rules, "product_id")
     by_popularity = _leading_ranks(customers, count).join(popularity, "popularity_rank")
     evidence = [
@@ -65,16 +66,16 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     return with_row_numbers(shares, [F.desc("share"), "product_id"], "popularity_rank")
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
+def _rules(purchases: DataFrame, min_orders: int, min_lift: float) -> DataFrame:
     """By how much an order with ``product_id`` is likelier than any order to hold the ``suggested`` product."""
     return (
-        products_bought_together(purchases, _MIN_ORDERS)
+        products_bought_together(purchases, min_orders)
         .selectExpr(
             "stack(2, product_a, product_b, confidence_a, product_b, product_a, confidence_b)"
             " AS (product_id, suggested, confidence)",
             "lift",
         )
-        .where((F.col("lift") >= _MIN_LIFT) & (F.col("confidence") >= _MIN_CONFIDENCE))
+        .where(F.col("lift") >= min_lift)
         .selectExpr("product_id", "suggested", "confidence * (1 - 1 / lift) AS excess")
     )
 
