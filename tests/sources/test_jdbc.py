@@ -1,17 +1,22 @@
 """Extracts from Derby, which ships with Spark and runs inside its process without a port."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from tests.shops import awkward_shop
-from tests.support import bag, rows
+from tests.support import assert_matches_sql, bag, rows
 from tillhouse.cli import main
-from tillhouse.model.store import SALE, SALE_PRODUCTS, STORE_TABLES
+from tillhouse.defaults import RUN_DATE
+from tillhouse.model.store import CUSTOMER, SALE, SALE_PRODUCTS, STORE_TABLES
 from tillhouse.sources.database import Database
 from tillhouse.sources.jdbc import JdbcSource, extract_order_lines
+from tillhouse.warehouse.duckdb_sql import LINE_FACT
+from tillhouse.warehouse.queries import described_facts
+from tillhouse.warehouse.stored import Warehouse
 
 DAY = date(2026, 2, 7)
 PRICE = Decimal("9999999999999999.9999")
@@ -63,3 +68,11 @@ def test_importing_a_whole_shop(spark, tmp_path):
     assert main(["import-store", database_with(spark, "shop", shop), str(tmp_path), "--connections", "2"]) == 0
     store = Database(spark, str(tmp_path))
     assert all(bag(store.read(table)) == Counter(content) for table, content in shop.items())
+
+
+def test_loading_the_warehouse_from_a_database_that_hides_its_passwords(spark, awkward, tmp_path):
+    shop = {table: content for table, content in awkward_shop().items() if table in STORE_TABLES}
+    shop[replace(CUSTOMER, fields=CUSTOMER.fields[:-1])] = [customer[:-1] for customer in shop.pop(CUSTOMER)]
+    address = database_with(spark, "guarded", shop)
+    assert main(["load-warehouse", address, str(tmp_path), "--date", str(RUN_DATE), "--connections", "2"]) == 0
+    assert_matches_sql(described_facts(Warehouse(spark, str(tmp_path))), LINE_FACT, awkward, free=["sales_key"])

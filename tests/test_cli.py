@@ -4,6 +4,7 @@ from tillhouse.cli import main
 from tillhouse.model.store import CATEGORY, SUBCATEGORY
 from tillhouse.plans.report_packs import read_report
 from tillhouse.sources.database import Database
+from tillhouse.store.orphans import UNRESOLVED_ROWS
 from tillhouse.streaming.statuses import ORDER_STATUS
 
 
@@ -33,6 +34,20 @@ def test_unfit_data_fails_the_job(spark, awkward, tmp_path, capsys):
     assert Database(spark, store).read(CATEGORY).where("category_name = 'Kites'").isEmpty()
 
 
+def test_a_copy_without_orphans_has_none_left(spark, awkward, tmp_path):
+    store, copy, again = (str(tmp_path / name) for name in ("store", "copy", "again"))
+    assert main(["import-store", awkward, store]) == main(["remove-orphans", store, copy]) == 0
+    assert main(["remove-orphans", copy, again]) == 0
+    assert [Database(spark, output).read(UNRESOLVED_ROWS).isEmpty() for output in (copy, again)] == [False, True]
+
+
+def test_a_schema_shows_the_declared_columns_of_the_shop_that_was_published_last(spark, tmp_path):
+    for name in ("Toys", "Books"):
+        delivery = write_csv_files(tmp_path / name / "delivery", {"category": [f"{name},"]})
+        assert main(["load-delivery", delivery, str(tmp_path / name / "store"), "--schema", "corner_shop"]) == 0
+        assert rows(spark.table("corner_shop.category")) == [(1, name, None)]
+
+
 def test_a_record_that_came_before_its_parent_can_be_tried_again(spark, tmp_path):
     store, rejects, day = str(tmp_path / "store"), str(tmp_path / "rejects"), ["--date", "2026-05-01"]
     for entity, record in (("subcategory", "1,Kites"), ("category", "Toys,")):

@@ -24,6 +24,8 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import write_delivery
 from tillhouse.sources.jdbc import JdbcSource
 from tillhouse.sources.tables import ParquetFolder
+from tillhouse.store.orphans import copy_without_orphans
+from tillhouse.store.schema import publish_store
 from tillhouse.warehouse.stored import Warehouse
 
 # The JDBC options that are taken from the environment, which keeps them out of process listings.
@@ -38,19 +40,15 @@ class JobFailed(Exception):
 
 def import_store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the shop's tables from a Parquet export or a JDBC address."""
-    if args.source.startswith("jdbc:"):
-        credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
-        source = JdbcSource(spark, args.source, credentials, args.connections)
-    else:
-        source = ParquetFolder(spark, args.source)
-    store = Database(spark, args.store)
+    source = _shop_database(spark, args.source, args.connections) or ParquetFolder(spark, args.source)
+    store = _store_to_load(spark, args)
     store.copy_from(source, STORE_TABLES)
     _show(row_counts(store, STORE_TABLES))
 
 
 def load_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV files into the shop's tables."""
-    store = Database(spark, args.store)
+    store = _store_to_load(spark, args)
     if not args.all_or_nothing:
         _show(store_load.load_delivery(args.delivery, store, args.date))
         return
@@ -68,11 +66,13 @@ def export_rejects(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the warehouse up to date with the shop's tables."""
-    store, warehouse = _existing_store(spark, args), Warehouse(spark, args.warehouse, args.schema)
+    """Bring the warehouse up to date with the shop's tables, stored or at a JDBC address."""
+    database = _shop_database(spark, args.store, args.connections)
+    store, warehouse = database or _existing_store(spark, args), Warehouse(spark, args.warehouse, args.schema)
     if args.schema:
         publish_views(warehouse)
-    report = warehouse_load.load_warehouse(
+    load = warehouse_load.load_warehouse_from_database if database else warehouse_load.load_warehouse
+    report = load(
         store,
         warehouse,
         args.date,
@@ -108,6 +108,11 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
         raise JobFailed(f"some rules are broken; the offending rows are in {args.output}")
 
 
+def remove_orphans(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a copy of the shop's tables in which every reference resolves, and quarantine the other rows."""
+    _show(copy_without_orphans(_existing_store(spark, args), Database(spark, args.output)))
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a Parquet export and write its result to a new folder."""
     ready_made_queries()[args.name](spark, args.export).write.parquet(args.output)
@@ -144,19 +149,23 @@ def build_parser() -> argparse.ArgumentParser:
         help=f"days whose orders become facts (default: {CALENDAR.first} {CALENDAR.last})",
     )
 
-    options = add(import_store, "source", "store")
-    options.add_argument("--connections", type=int, default=8, help="JDBC connections per table")
+    jdbc = argparse.ArgumentParser(add_help=False)
+    jdbc.add_argument("--connections", type=int, default=8, help="JDBC connections per table")
+    cataloged = argparse.ArgumentParser(add_help=False)
+    cataloged.add_argument("--schema", help="publish the shop's tables in this schema of the SQL catalog")
+
+    add(import_store, "source", "store", parents=[jdbc, cataloged])
 
-    options = add(load_delivery, "delivery", "store", parents=[dated])
+    options = add(load_delivery, "delivery", "store", parents=[dated, cataloged])
     options.add_argument("--all-or-nothing", action="store_true", help="load nothing if any record is fatal")
 
     add(export_rejects, "store", "delivery", parents=[dated])
 
-    options = add(load_warehouse, "store", "warehouse", parents=[dated, calendar])
+    options = add(load_warehouse, "store", "warehouse", parents=[dated, calendar, jdbc])
     options.add_argument("--schema", help="publish the tables and views in this schema of the SQL catalog")
     options.add_argument("--reset", action="store_true", help="empty the warehouse first")
     options.add_argument("--update-statuses", action="store_true", help="give stored lines their present status")
-    options.add_argument("--validate", action="store_true", help="check every key and foreign key afterwards")
+    options.add_argument("--validate", action="store_true", help="check every key, foreign key and length afterwards")
 
     options = add(dashboard, "delivery", "store", "warehouse", parents=[dated, calendar])
     options.add_argument("--schema", default="tillhouse", help="schema of the SQL catalog (default: tillhouse)")
@@ -164,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(store_reports, "store", "output")
     add(warehouse_reports, "warehouse", "output")
     add(audit, "store", "output")
+    add(remove_orphans, "store", "output")
 
     for job, packages, destination in ((query, PACKAGES, "output"), (stream, ["streaming"], "workspace")):
         options = add(job)
@@ -189,6 +199,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _shop_database(spark: SparkSession, address: str, connections: int) -> JdbcSource | None:
+    if not address.startswith("jdbc:"):
+        return None
+    credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
+    return JdbcSource(spark, address, credentials, connections)
+
+
+def _store_to_load(spark: SparkSession, args: argparse.Namespace) -> Database:
+    return publish_store(spark, args.store, args.schema) if args.schema else Database(spark, args.store)
+
+
 def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Database:
     store = Database(spark, args.store)
     _require(store, STORE_TABLES)

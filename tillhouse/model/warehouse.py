@@ -1,4 +1,7 @@
-"""The warehouse: six dimensions, a bridge, a line fact and a daily fact."""
+"""The warehouse: six dimensions, a bridge, a line fact and a daily fact.
+
+Lengths are audited and never enforced: an overlong value, such as two full-length names joined, is stored whole.
+"""
 
 from datetime import date
 
@@ -17,14 +20,14 @@ def _keyed(name: str, key: str, fields: tuple[Field, ...], **options) -> Table:
 DIM_CATEGORY = _keyed(
     "dim_category",
     "category_key",
-    (text("category_name"), text("category_group")),
+    (text("category_name", 50), text("category_group", 50)),
     unique=("category_name",),
 )
 
 DIM_SUBCATEGORY = _keyed(
     "dim_subcategory",
     "subcategory_key",
-    (text("subcategory_name"), link(DIM_CATEGORY)),
+    (text("subcategory_name", 50), link(DIM_CATEGORY)),
     unique=("subcategory_name",),
 )
 
@@ -33,7 +36,7 @@ DIM_PRODUCT = _keyed(
     "product_key",
     (
         identifier("product_id"),
-        text("product_name"),
+        text("product_name", 100),
         link(DIM_SUBCATEGORY),
         Field("price", MONEY),
         stamp("added_on"),
@@ -49,12 +52,12 @@ DIM_CUSTOMER = _keyed(
     "customer_key",
     (
         identifier("customer_id"),
-        text("full_name"),
-        text("email"),
-        text("phone", required=False),
-        text("city"),
-        text("state"),
-        text("country"),
+        text("full_name", 100),
+        text("email", 320),
+        text("phone", 30, required=False),
+        text("city", 50),
+        text("state", 50),
+        text("country", 50),
         stamp("start_date"),
         Field("end_date", "date", default=OPEN_END),
         Field("is_current", "boolean", default=True),
@@ -65,8 +68,8 @@ DIM_STATUS = Table(
     "dim_status",
     (
         identifier("status_key"),
-        text("status_code"),
-        text("status_group"),
+        text("status_code", 30),
+        text("status_group", 50),
         Field("is_final", "boolean", default=False),
     ),
     key="status_key",
@@ -82,10 +85,10 @@ DIM_TIME = Table(
         Field("year", "int"),
         Field("quarter", "int"),
         Field("month", "int"),
-        Field("month_name", "string"),
+        text("month_name", 20, required=False),
         Field("day", "int"),
         Field("day_of_week", "int"),
-        Field("day_name", "string"),
+        text("day_name", 20, required=False),
         Field("week_number", "int"),
         Field("is_weekend", "boolean"),
     ),

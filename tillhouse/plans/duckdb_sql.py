@@ -130,3 +130,13 @@ FROM facts
 JOIN {order_statuses(f"loaded_on <= {PREVIOUS_RUN}")} earlier USING (sale_id)
 JOIN {order_statuses()} later USING (sale_id)
 """
+
+STORE_TOTALS_BY_STAGE = WITH_DELIVERY + " UNION ALL ".join(
+    f"""
+    SELECT {stage} AS stage, '{entity}' AS table_name, count(*) AS row_count,
+           {"coalesce(sum(amount * price_per_piece::DECIMAL(38,4)), 0)" if entity == "sale_products" else "NULL"}
+               ::DECIMAL(38,4) AS revenue, 9 AS tables_found
+    FROM {rows.format(entity)}"""
+    for stage, rows in enumerate(["store_{} WHERE false", "store_{}", "loaded_{}"])
+    for entity in LAYOUTS
+)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import PREVIOUS_RUN_DATE, RUN_DATE
+from tillhouse.functions.money import LINE_VALUE
 from tillhouse.ingest.queries import restore_delivery
-from tillhouse.model.store import STORE_TABLES
+from tillhouse.model.store import SALE_PRODUCTS, STORE_TABLES
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS, FACT_SALES
 from tillhouse.operators.audit import control_totals
 from tillhouse.plans.dashboard import refresh_dashboard
@@ -21,6 +22,7 @@ from tillhouse.reports.views import VIEWS, publish_views
 from tillhouse.session import materialise, run_together, scratch_folder
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import ParquetFolder, Tables
+from tillhouse.store.schema import publish_store
 from tillhouse.store.snapshots import as_of
 from tillhouse.warehouse.queries import described
 from tillhouse.warehouse.stored import Warehouse
@@ -115,5 +117,29 @@ def warehouse_views_publish(spark: SparkSession, folder: str) -> DataFrame:
     return before.unionByName(shown(1))
 
 
+def store_schema_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """What SQL sees of the shop's tables, published once: empty (stage 0), imported (1) and after a delivery (2)."""
+    source, schema = ParquetFolder(spark, folder), _scratch_schema()
+    store = publish_store(spark, scratch_folder(spark, "store"), schema)
+
+    def shown(stage: int) -> DataFrame:
+        tables = {table.short_name: spark.table(f"{schema}.{table.short_name}") for table in STORE_TABLES}
+        tables[SALE_PRODUCTS.short_name] = tables[SALE_PRODUCTS.short_name].selectExpr(f"{LINE_VALUE} AS total_amount")
+        found = spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary").count()
+        totals = control_totals(tables, "table_name")
+        return materialise(totals.selectExpr(f"{stage} AS stage", "*", f"{found} AS tables_found"))
+
+    store.reset(*STORE_TABLES)
+    empty = shown(0)
+    store.copy_from(source, STORE_TABLES)
+    imported = shown(1)
+    load_delivery(restore_delivery(source), store, RUN_DATE)
+    return empty.unionByName(imported).unionByName(shown(2))
+
+
 def _cataloged_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), schema=f"scratch_{uuid.uuid4().hex[:12]}")
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), schema=_scratch_schema())
+
+
+def _scratch_schema() -> str:
+    return f"scratch_{uuid.uuid4().hex[:12]}"

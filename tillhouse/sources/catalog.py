@@ -1,9 +1,38 @@
 """Stored tables in the SQL catalog, for users who query with SQL."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+
+from pyspark.sql import SparkSession
 
 from tillhouse.model.spec import Table, ddl
-from tillhouse.sources.database import LOAD_COLUMN, Database
+from tillhouse.sources.database import LOAD_COLUMN, Database, Load
+
+
+class CatalogedDatabase(Database):
+    """A database whose loads also update the ``shown`` tables in ``schema`` of the SQL catalog, if one is named."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str | None, shown: Sequence[Table]):
+        super().__init__(spark, location)
+        self.schema = schema
+        self._shown = shown
+
+    def create(self, *tables: Table) -> None:
+        """Also catches the catalog up, in case a job stopped between publishing a load and registering it."""
+        self._register(filter(self.exists, tables))
+        super().create(*tables)
+
+    def publish(self, load: Load) -> None:
+        super().publish(load)
+        self._register(load.tables)
+
+    def _register(self, tables: Iterable[Table]) -> None:
+        if self.schema:
+            register_tables(self, [table for table in tables if table in self._shown], self.schema)
+
+
+def create_schema(database: Database, schema: str) -> None:
+    location = _literal(database.folder.path("_schema", schema))
+    database.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
 
 def register_tables(database: Database, tables: Iterable[Table], schema: str) -> None:
@@ -12,7 +41,7 @@ def register_tables(database: Database, tables: Iterable[Table], schema: str) ->
     Each folder is a catalog partition. Dropping a partition of an external table leaves its files.
     """
     spark = database.spark
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(database.folder.path('_schema'))}")
+    create_schema(database, schema)
     for table in tables:
         name = f"{schema}.{table.name}"
         partitioning = [LOAD_COLUMN, table.partition.name] if table.partition else [LOAD_COLUMN]

@@ -136,3 +136,38 @@ ROWS_PER_TABLE = " UNION ALL ".join(
         "SELECT 'store_refund', false, NULL, 9",
     ]
 )
+
+# Each table's references, as the referring column and the parent, parents first.
+_REFERENCES = {
+    "category": {},
+    "address": {},
+    "subcategory": {"category_id": "category"},
+    "product": {"subcategory_id": "subcategory"},
+    "customer": {"default_address_id": "address"},
+    "customer_addresses": {"customer_id": "customer", "address_id": "address"},
+    "sale": {"customer_id": "customer", "address_id": "address"},
+    "sale_products": {"sale_id": "sale", "product_id": "product"},
+    "status_update": {"sale_id": "sale"},
+}
+
+
+def _resolves(table: str, among: str) -> str:
+    tests = (
+        f"({column} IS NULL OR {column} IN (SELECT {parent}_id FROM {among}_{parent}))"
+        for column, parent in _REFERENCES[table].items()
+    )
+    return " AND ".join(["true", *tests])
+
+
+_KEPT_ROWS = ", ".join(f"kept_{table} AS (FROM store_{table} WHERE {_resolves(table, 'kept')})" for table in _REFERENCES)
+
+ROWS_BY_FATE_OF_THEIR_PARENTS = f"WITH {_KEPT_ROWS}" + " UNION ALL ".join(
+    f"""
+    SELECT 'store_{table}' AS table_name, count(*) FILTER (stays) AS kept_rows,
+           count(*) FILTER (NOT whole) AS orphan_rows, count(*) FILTER (whole AND NOT stays) AS dependent_rows,
+           {"coalesce(sum(value) FILTER (NOT stays), 0)" if table == "sale_products" else "NULL"}::DECIMAL(38,4)
+               AS quarantined_revenue
+    FROM (SELECT *, {_resolves(table, "kept")} AS stays, {_resolves(table, "store")} AS whole
+          FROM {VALUED_LINES if table == "sale_products" else f"store_{table}"})"""
+    for table in _REFERENCES
+)

@@ -13,8 +13,10 @@ from tillhouse.operators.constraints import audit_constraints, declared_rules
 from tillhouse.operators.keys import with_consecutive_keys
 from tillhouse.operators.merge import absent_from
 from tillhouse.session import materialise
+from tillhouse.sources.database import Database
 from tillhouse.sources.sink import WorkTables
 from tillhouse.sources.tables import ParquetFolder
+from tillhouse.store.orphans import copy_without_orphans
 
 ORDERS_BY_MONTH = replace(
     SALE, name="orders_by_month", partition=month_of("order_month", "ordered_at"), sorted_by=("sale_id",)
@@ -90,3 +92,8 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in each expected table, and whether it exists at all."""
     return row_counts(ParquetFolder(spark, folder), [*STORE_TABLES, REFUND])
+
+
+def store_orphan_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the shop's tables without the rows whose references do not resolve; per table, what stayed and went."""
+    return copy_without_orphans(ParquetFolder(spark, folder), Database.scratch(spark))

@@ -98,12 +98,14 @@ SELECT sale_id,
 FROM {order_statuses()}
 """
 
+_STATUSES = """(
+    VALUES (1, 'Not sent', 'Active', false), (2, 'Processing', 'Active', false), (3, 'Shipped', 'Active', false),
+           (4, 'Delivered', 'Completed', true), (5, 'Cancelled', 'Cancelled', true)
+) AS statuses(status_key, status_code, status_group, is_final)"""
+
 ORDERS_PER_STATUS = f"""
 SELECT status_key::BIGINT AS status_key, status_code, status_group, is_final, count(sale_id) AS order_count
-FROM (VALUES (1, 'Not sent', 'Active', false), (2, 'Processing', 'Active', false), (3, 'Shipped', 'Active', false),
-             (4, 'Delivered', 'Completed', true), (5, 'Cancelled', 'Cancelled', true))
-     AS statuses(status_key, status_code, status_group, is_final)
-LEFT JOIN {order_statuses()} USING (status_code) GROUP BY ALL
+FROM {_STATUSES} LEFT JOIN {order_statuses()} USING (status_code) GROUP BY ALL
 """
 
 BRIDGE = f"""
@@ -154,3 +156,28 @@ SELECT {_DAILY_COLUMNS},
             WHEN min(loaded_on) > {PREVIOUS_RUN} THEN 'added' ELSE 'revised' END AS row_state
 FROM {FACT_LINES} GROUP BY 1, 2
 """
+
+# Each dimension's rows, and the declared lengths of its text columns.
+_DIMENSION_LIMITS = {
+    "dim_category": (f"({CATEGORIES})", {"category_name": 50, "category_group": 50}),
+    "dim_subcategory": (SHELVES, {"subcategory_name": 50}),
+    "dim_product": (CATALOGUE, {"product_name": 100}),
+    "dim_customer": (
+        customer_attributes("store_customer"),
+        {"full_name": 100, "email": 320, "phone": 30, "city": 50, "state": 50, "country": 50},
+    ),
+    "dim_status": (_STATUSES, {"status_code": 30, "status_group": 50}),
+    "dim_time": (
+        """(SELECT rpad(monthname(d), 9, ' ') AS month_name, rpad(dayname(d), 9, ' ') AS day_name
+            FROM range(DATE '2025-01-01', DATE '2028-01-01', INTERVAL 1 DAY) days(d))""",
+        {"month_name": 20, "day_name": 20},
+    ),
+}
+
+TEXT_LENGTHS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {limit} AS max_length, count(*) AS checked_rows,
+               max(length({column}))::INT AS longest, count(*) FILTER (length({column}) > {limit}) AS violations
+        FROM {rows}"""
+    for table, (rows, limits) in _DIMENSION_LIMITS.items()
+    for column, limit in limits.items()
+)

@@ -14,6 +14,8 @@ from tillhouse.defaults import CALENDAR, PREVIOUS_RUN_DATE, RUN_DATE
 from tillhouse.model import warehouse as model
 from tillhouse.model.spec import Table
 from tillhouse.model.store import ADDRESS, CUSTOMER, CUSTOMER_EXTRACTS, PRODUCT, PRODUCT_EXTRACTS, SALE, STATUS_UPDATE
+from tillhouse.operators.audit import audit_lengths
+from tillhouse.sources.sink import WorkTables
 from tillhouse.sources.tables import ParquetFolder, Tables, without
 from tillhouse.store.snapshots import arrived_by, extract_dates, extracted_on, with_departed
 from tillhouse.store.status import with_status
@@ -265,6 +267,11 @@ def fact_daily_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_length_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The text columns of the stored dimensions against their declared lengths."""
+    return audit_lengths(with_dimensions(ParquetFolder(spark, folder)), model.DIMENSIONS, WorkTables(spark))
+
+
 def _with_subcategories(spark: SparkSession, folder: str) -> tuple[Tables, Warehouse]:
     source, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
     dimensions.load_categories(source, warehouse)

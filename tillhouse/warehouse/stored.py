@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.calendar import DAY_OF_DATE_KEY
 from tillhouse.model.spec import Table
-from tillhouse.model.warehouse import DIM_CATEGORY, DIM_CUSTOMER, DIM_PRODUCT, DIM_SUBCATEGORY, FACT_SALES
+from tillhouse.model.warehouse import (
+    DIM_CATEGORY,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_SUBCATEGORY,
+    FACT_SALES,
+    WAREHOUSE_TABLES,
+)
 from tillhouse.operators.conform import conform
 from tillhouse.operators.merge import absent_from
-from tillhouse.sources.catalog import register_tables
-from tillhouse.sources.database import Database, Load
+from tillhouse.sources.catalog import CatalogedDatabase
 from tillhouse.sources.tables import Tables
 
 SALES_LINES_SQL = f"""
@@ -43,7 +49,7 @@ class Star(Tables, Protocol):
         """
 
 
-class Warehouse(Database):
+class Warehouse(CatalogedDatabase):
     """The warehouse stored under ``location``.
 
     With ``schema``, every load also updates the tables of that name in the SQL catalog, and so the views
@@ -51,19 +57,7 @@ class Warehouse(Database):
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str | None = None):
-        super().__init__(spark, location)
-        self.schema = schema
-
-    def create(self, *tables: Table) -> None:
-        """Also catches the catalog up, in case a job stopped between publishing a load and registering it."""
-        if self.schema:
-            register_tables(self, filter(self.exists, tables), self.schema)
-        super().create(*tables)
-
-    def publish(self, load: Load) -> None:
-        super().publish(load)
-        if self.schema:
-            register_tables(self, load.tables, self.schema)
+        super().__init__(spark, location, schema, WAREHOUSE_TABLES)
 
     def add_missing(self, table: Table, rows: DataFrame, run_date: date | None = None) -> None:
         """Append the rows whose business key is not stored yet. Stored rows never change."""
