@@ -108,4 +108,4 @@ def test_the_texts_are_shuffled_once(spark, many_tasks, capsys):
     result.collect()
     result.explain()
     final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
-    assert sum("ReusedExchange" in line and "others" in line for line in final_plan.splitlines()) == 2
+    assert final_plan.count("AS others") == 1

@@ -8,6 +8,7 @@ costs work, and the shards compare the words themselves.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from tillhouse.llm.batches import Columns, lists, map_partitions, map_slices, pi
 from tillhouse.llm.columns import columns_except, whole_text
 from tillhouse.llm.words import Words, gram_hashes
 from tillhouse.operators.skew import summarise
+from tillhouse.session import materialise
 
 SHARD_EXCERPTS = 4096
-MAX_ANCHOR_EXCERPTS = 20_000
+MAX_ANCHOR_EXCERPTS = SHARD_EXCERPTS // 2
 
 _ANCHOR_WORDS = 8
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
@@ -49,13 +51,8 @@ class Excerpts:
             F.col("text").cast("string").alias("text"),
             F.struct(*others).alias("others"),
         )
-        found = map_slices(
-            self._docs.join(self._repeated_anchors(window, max_anchor_excerpts), "key"),
-            lambda rows: _excerpts(rows, window),
-            "key bigint, id bigint, offset int, anchor bigint, anchor_at int, text string",
-        )
-        route = F.coalesce("anchor", F.xxhash64("text"))
-        self._occurrences = found.withColumns({"route": route, "digest": F.unhex(F.md5("text"))})
+        self._window = window
+        self._anchors = materialise(self._repeated_anchors(max_anchor_excerpts))
 
     def search(self, find: Callable[[pa.RecordBatch], Columns], schema: str, *summaries: Column) -> DataFrame:
         """Run ``find`` on each shard, and give what it found to every occurrence of the excerpt.
@@ -64,12 +61,19 @@ class Excerpts:
         of the occurrences. ``find`` returns ``schema``, which starts with a ``digest`` and a range of the excerpt's
         words, ``start`` and ``end``. The result counts these from the start of the document ``id``, ``key``.
         """
-        distinct = self._occurrences.groupBy("route", "anchor_at", "text").agg(F.count("*").alias("copies"), *summaries)
-        routed = distinct.repartition("route").sortWithinPartitions("route")
+
+        def merged(excerpts: DataFrame) -> DataFrame:
+            return excerpts.groupBy("route", "anchor_at", "text").agg(F.count("*").alias("copies"), *summaries)
+
+        # Only the copies of a crowded window can be too many for a task, so only they are merged before the shuffle.
+        occurrences = self._occurrences(self._anchors)
+        usual = merged(occurrences.where("anchor IS NOT NULL").repartition("route"))
+        crowded = merged(self._occurrences(self._anchors.where("size(crowded) > 0")).where("anchor IS NULL"))
+        routed = usual.union(crowded).sortWithinPartitions("route")
         found = map_partitions(
             routed.withColumn("digest", F.unhex(F.md5("text"))), lambda batches: map(find, _shards(batches)), schema
         )
-        placed = self._occurrences.select("digest", "key", "id", "offset").join(found, "digest")
+        placed = occurrences.select("digest", "key", "id", "offset").join(found, "digest")
         return placed.withColumns({edge: F.col(edge) + F.col("offset") for edge in ("start", "end")})
 
     def cut(self, spans: DataFrame, remove: Column) -> DataFrame:
@@ -79,10 +83,15 @@ class Excerpts:
         schema = StructType([self._docs.schema["others"], *self._result])
         return map_slices(marked, _cut, schema).select("others.*", *self._result.names)
 
-    def _repeated_anchors(self, window: int, max_anchor_excerpts: int) -> DataFrame:
+    def _occurrences(self, anchors: DataFrame) -> DataFrame:
+        schema = "key bigint, id bigint, offset int, anchor bigint, anchor_at int, text string"
+        found = map_slices(self._docs.join(anchors, "key"), partial(_excerpts, window=self._window), schema)
+        return found.withColumns({"route": F.coalesce("anchor", F.xxhash64("text")), "digest": F.unhex(F.md5("text"))})
+
+    def _repeated_anchors(self, max_anchor_excerpts: int) -> DataFrame:
         """For each document that has any, its ``repeated`` anchors and the ``crowded`` ones among them."""
         texts = self._docs.select("key", "text")
-        anchors = map_slices(texts, lambda rows: _anchors(rows, window), "key bigint, anchor bigint, uses int")
+        anchors = map_slices(texts, partial(_anchors, window=self._window), "key bigint, anchor bigint, uses int")
         repeated = summarise(anchors, ["anchor"], F.sum("uses").alias("total")).where("total > 1")
         return summarise(
             anchors.join(repeated, "anchor"),
