@@ -136,7 +136,7 @@ def price_history(source: Tables) -> DataFrame:
 
 
 def return_rates(source: Tables) -> DataFrame:
-    """Per product on any line: the items sold and those that came back, as negative amounts, beside its category's rate.
+    """Per product on any line: the items sold and those returned, as negative amounts, beside its category's rate.
 
     Products that the catalogue lacks, or cannot place, share a null category.
     """

@@ -17,7 +17,7 @@ _RANKS_PER_BLOCK = 10_000
 
 
 def recommend_products(
-    source: Tables, before: date, count: int = 10, min_orders: int = 5, min_lift: float = 2.0
+    source: Tables, before: date, count: int = 10, min_orders: int = 10, min_lift: float = 2.0
 ) -> DataFrame:
     """The ``count`` best-scoring products that each customer has not bought, from orders before ``before``.
 
@@ -27,7 +27,7 @@ def recommend_products(
     result is the true top of the whole catalogue although most of it is never scored.
 
     Two products make a rule, rather than a coincidence, if they share ``min_orders`` orders, and ``min_lift`` times
-    as many as chance would give them.
+    as many as chance would give them. To choose the two, move ``before`` back and score the months in between.
     """
     orders = source.read(SALE).where(F.col("ordered_at") < before)
     purchases = materialise(

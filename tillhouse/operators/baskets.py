@@ -50,11 +50,9 @@ def frequent_sets(items: DataFrame, min_support: int, tile_size: int = TILE_SIZE
     )
     held = occurrences.join(oriented, ["a", "b"]).selectExpr("basket", "array(head) AS prefix", "item")
     while not found[-1].isEmpty():
-        held = materialise(held)
-        grown = (
-            held.join(held.withColumnRenamed("item", "sibling"), ["basket", "prefix"])
-            .where("item < sibling")
-            .selectExpr("basket", "array_append(prefix, item) AS prefix", "sibling AS item")
+        siblings = materialise(held.selectExpr("struct(basket, prefix) AS basket", "item"))
+        grown = _pairs(siblings, _large_baskets(siblings, tile_size)).selectExpr(
+            "basket.basket", "array_append(basket.prefix, a) AS prefix", "b AS item"
         )
         sets = materialise(_frequent(grown, ["prefix", "item"], min_support))
         found.append(sets.selectExpr("array_sort(array_append(prefix, item)) AS items", "support"))

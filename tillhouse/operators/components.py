@@ -23,7 +23,7 @@ def linked_groups(members: DataFrame, links: DataFrame, member: str, value: str)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that an edge ``a, b`` ties to another: ``group_id``, its lowest relative, and ``group_size``."""
+    """Per ``node`` that an edge ``a, b`` ties to another: ``group_id``, its lowest relative, and ``group_size``."""
     roots = materialise(_roots(edges))
     groups = summarise(roots, ["root"], F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return roots.join(groups, "root").select("node", "group_id", "group_size")

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -42,16 +43,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python ends.
     """
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None):
         return f"{configured.rstrip('/')}/{context.applicationId}"
     with _choosing_checkpoint_folder:
         if context.getCheckpointDir() is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+            temporary = tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+            atexit.register(temporary.cleanup)
+            context.setCheckpointDir(temporary.name)
         return context.getCheckpointDir()
 
 

@@ -159,9 +159,9 @@ def _resolves(table: str, among: str) -> str:
     return " AND ".join(["true", *tests])
 
 
-_KEPT_ROWS = ", ".join(f"kept_{table} AS (FROM store_{table} WHERE {_resolves(table, 'kept')})" for table in _REFERENCES)
+_KEPT = ", ".join(f"kept_{table} AS (FROM store_{table} WHERE {_resolves(table, 'kept')})" for table in _REFERENCES)
 
-ROWS_BY_FATE_OF_THEIR_PARENTS = f"WITH {_KEPT_ROWS}" + " UNION ALL ".join(
+ROWS_BY_FATE_OF_THEIR_PARENTS = f"WITH {_KEPT}" + " UNION ALL ".join(
     f"""
     SELECT 'store_{table}' AS table_name, count(*) FILTER (stays) AS kept_rows,
            count(*) FILTER (NOT whole) AS orphan_rows, count(*) FILTER (whole AND NOT stays) AS dependent_rows,

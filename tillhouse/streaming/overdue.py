@@ -24,7 +24,7 @@ _DISPATCH_CODES = ["Shipped", "Delivered", "Cancelled"]
 
 
 class Backlog(NamedTuple):
-    """A feed's latest day of arrival, if it has rows, and by how many days a file reaches back behind an earlier one."""
+    """A feed's latest day of arrival, if any, and by how many days a file reaches back behind an earlier one."""
 
     last_day: date | None
     disorder: int
