@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import Columns, lists, map_partitions, map_slices, pieces_of, ranges, runs
+from tillhouse.llm.batches import Columns, bounds_of, lists, map_partitions, map_slices, pieces_of, ranges, runs
 from tillhouse.llm.columns import columns_except, whole_text
 from tillhouse.llm.words import Words, gram_hashes
 from tillhouse.operators.skew import summarise
@@ -55,48 +55,49 @@ class Excerpts:
         self._anchors = materialise(self._repeated_anchors(max_anchor_excerpts))
 
     def search(self, find: Callable[[pa.RecordBatch], Columns], schema: str, *summaries: Column) -> DataFrame:
-        """Run ``find`` on each shard, and give what it found to every occurrence of the excerpt.
+        """Run ``find`` on each shard, and give what it found to every document that holds the excerpt.
 
         A shard has one row per distinct excerpt: ``digest``, ``text``, ``anchor_at``, ``copies`` and ``summaries``
-        of the occurrences. ``find`` returns ``schema``, which starts with a ``digest`` and a range of the excerpt's
-        words, ``start`` and ``end``. The result counts these from the start of the document ``id``, ``key``.
+        of its holders. ``find`` returns ``schema``, which starts with a ``digest`` and a range of the excerpt's words,
+        ``start`` and ``end``. A holder is a document's ``id`` and ``key`` with the excerpt's rising ``offsets`` in it.
         """
 
         def merged(excerpts: DataFrame) -> DataFrame:
-            return excerpts.groupBy("route", "anchor_at", "text").agg(F.count("*").alias("copies"), *summaries)
-
-        # Only the copies of a crowded window can be too many for a task, so only they are merged before the shuffle.
-        occurrences = self._occurrences(self._anchors)
-        usual = merged(occurrences.where("anchor IS NOT NULL").repartition("route"))
-        crowded = merged(self._occurrences(self._anchors.where("size(crowded) > 0")).where("anchor IS NULL"))
-        routed = usual.union(crowded).sortWithinPartitions("route")
-        found = map_partitions(
-            routed.withColumn("digest", F.unhex(F.md5("text"))), lambda batches: map(find, _shards(batches)), schema
-        )
-        placed = occurrences.select("digest", "key", "id", "offset").join(found, "digest")
-        return placed.withColumns({edge: F.col(edge) + F.col("offset") for edge in ("start", "end")})
-
-    def cut(self, spans: DataFrame, remove: Column) -> DataFrame:
-        """The documents without those of the ``spans`` from :meth:`search` for which ``remove`` holds."""
-        span = F.struct("id", "start", "end", remove.alias("remove"))
+            copies = F.sum(F.size("offsets")).alias("copies")
+            return excerpts.groupBy("route", "anchor_at", "text").agg(copies, *summaries)
+
+        # Only the holders of a crowded window can be too many for a task, so only they are merged before the shuffle.
+        usual, crowded = self._holders("usual"), self._holders("crowded")
+        routed = merged(usual.repartition("route")).union(merged(crowded)).sortWithinPartitions("route")
+        digest = F.unhex(F.md5("text")).alias("digest")
+        found = map_partitions(routed.select("*", digest), lambda batches: map(find, _shards(batches)), schema)
+        return usual.union(crowded).select(digest, "key", "id", "offsets").join(found, "digest")
+
+    def cut(self, spans: DataFrame, spare_first: Column) -> DataFrame:
+        """The documents without the ``spans`` from :meth:`search`, except at the first offset where ``spare_first``."""
+        span = F.struct("id", "offsets", "start", "end", spare_first.alias("spare_first"))
         marked = self._docs.join(summarise(spans, ["key"], F.collect_set(span).alias("spans")), "key", "left")
         schema = StructType([self._docs.schema["others"], *self._result])
         return map_slices(marked, _cut, schema).select("others.*", *self._result.names)
 
-    def _occurrences(self, anchors: DataFrame) -> DataFrame:
-        schema = "key bigint, id bigint, offset int, anchor bigint, anchor_at int, text string"
-        found = map_slices(self._docs.join(anchors, "key"), partial(_excerpts, window=self._window), schema)
-        return found.withColumns({"route": F.coalesce("anchor", F.xxhash64("text")), "digest": F.unhex(F.md5("text"))})
+    def _holders(self, kind: str) -> DataFrame:
+        anchors = self._anchors.select("key", F.col(kind).alias("anchors")).where("size(anchors) > 0")
+        found = map_slices(
+            self._docs.join(anchors, "key"),
+            partial(_excerpts, window=self._window, single_windows=kind == "crowded"),
+            "key bigint, id bigint, offsets array<int>, anchor bigint, anchor_at int, text string",
+        )
+        return found.withColumn("route", F.xxhash64("text") if kind == "crowded" else F.col("anchor"))
 
     def _repeated_anchors(self, max_anchor_excerpts: int) -> DataFrame:
-        """For each document that has any, its ``repeated`` anchors and the ``crowded`` ones among them."""
+        """For each document that has any, its repeated anchors: the ``usual`` and the ``crowded`` ones."""
         texts = self._docs.select("key", "text")
         anchors = map_slices(texts, partial(_anchors, window=self._window), "key bigint, anchor bigint, uses int")
         repeated = summarise(anchors, ["anchor"], F.sum("uses").alias("total")).where("total > 1")
         return summarise(
             anchors.join(repeated, "anchor"),
             ["key"],
-            F.collect_set("anchor").alias("repeated"),
+            F.collect_set(F.when(F.col("total") <= max_anchor_excerpts, F.col("anchor"))).alias("usual"),
             F.collect_set(F.when(F.col("total") > max_anchor_excerpts, F.col("anchor"))).alias("crowded"),
         )
 
@@ -135,25 +136,25 @@ def _anchors(rows: pa.RecordBatch, window: int) -> Columns:
     return {"key": rows["key"].take(texts[firsts]), "anchor": anchors[firsts], "uses": uses}
 
 
-def _excerpts(rows: pa.RecordBatch, window: int) -> Columns:
-    """The excerpts of repeated anchors. Those of crowded anchors are single windows with a null ``anchor``."""
+def _excerpts(rows: pa.RecordBatch, window: int, single_windows: bool) -> Columns:
+    """The excerpts of the given ``anchors``. One that a text repeats, as a stuttering text does, is listed once."""
     words = Words(rows["text"])
     starts, places, anchors = _minimisers(words, window)
-    repeated, crowded = (
-        pc.is_in(pa.array(anchors), rows[kind].flatten()).to_numpy(zero_copy_only=False)
-        for kind in ("repeated", "crowded")
-    )
-    firsts = np.flatnonzero((np.diff(places, prepend=-1) != 0) | crowded)
-    lengths = np.diff(firsts, append=len(starts)) + window - 1
-    firsts, lengths = firsts[repeated[firsts]], lengths[repeated[firsts]]
-    texts = words.text_of(starts[firsts])
+    firsts = np.flatnonzero((np.diff(places, prepend=-1) != 0) | single_windows)
+    wanted = np.isin(anchors[firsts], rows["anchors"].flatten().to_numpy())
+    firsts, lengths = firsts[wanted], np.diff(firsts, append=len(starts))[wanted] + window - 1
+    texts, strings = words.text_of(starts[firsts]), words.joined(starts[firsts], lengths)
+
+    kinds = texts * len(strings) + strings.dictionary_encode().indices.to_numpy()
+    _, listed, repeats = np.unique(kinds, return_index=True, return_counts=True)
+    offsets = (starts[firsts] - words.bounds[texts])[np.argsort(kinds, kind="stable")]
     return {
-        "key": rows["key"].take(texts),
-        "id": rows["id"].take(texts),
-        "offset": starts[firsts] - words.bounds[texts],
-        "anchor": pa.array(anchors[firsts], mask=crowded[firsts]),
-        "anchor_at": places[firsts] - starts[firsts],
-        "text": words.joined(starts[firsts], lengths),
+        "key": rows["key"].take(texts[listed]),
+        "id": rows["id"].take(texts[listed]),
+        "offsets": lists(offsets, bounds_of(repeats)),
+        "anchor": anchors[firsts[listed]],
+        "anchor_at": (places - starts)[firsts[listed]],
+        "text": strings.take(listed),
     }
 
 
@@ -176,8 +177,13 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(rows: pa.RecordBatch) -> Columns:
     """Remove the marked words, each with the white space that follows it in its text."""
     words = Words(rows["text"])
-    spans, texts = rows["spans"].flatten(), pc.list_parent_indices(rows["spans"]).to_numpy()
-    ids, starts, ends, remove = (field.to_numpy(zero_copy_only=False) for field in spans.flatten())
+    spans = rows["spans"].flatten()
+    span = pc.list_parent_indices(spans.field("offsets")).to_numpy()
+    texts, offsets = pc.list_parent_indices(rows["spans"]).to_numpy()[span], spans.field("offsets").flatten().to_numpy()
+    ids, starts, ends, spare_first = (
+        spans.field(name).to_numpy(zero_copy_only=False)[span] for name in ("id", "start", "end", "spare_first")
+    )
+    starts, ends, remove = starts + offsets, ends + offsets, ~spare_first | (np.diff(span, prepend=-1) == 0)
     # Documents whose keys collide are handed each other's spans.
     own = ids == rows["id"].to_numpy()[texts]
     repeated_texts, repeated_starts, repeated_ends = _merged(words, texts[own], starts[own], ends[own])

@@ -32,4 +32,4 @@ def remove_repeated_windows(
         return covered_ranges(shard, words, lengths >= window, window)
 
     excerpts = Excerpts(docs, window, max_anchor_excerpts)
-    return excerpts.cut(excerpts.search(repeats, "digest binary, start int, end int"), remove=F.lit(True))
+    return excerpts.cut(excerpts.search(repeats, "digest binary, start int, end int"), spare_first=F.lit(False))

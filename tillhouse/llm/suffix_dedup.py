@@ -32,9 +32,9 @@ def remove_later_repeats(
     ``max_anchor_excerpts`` bounds a shard and never changes the result; see :class:`Excerpts`.
     """
     excerpts = Excerpts(docs, min_words, max_anchor_excerpts)
-    place = F.struct("id", "key", "offset")
+    place = F.struct("id", "key", F.col("offsets")[0].alias("offset"))
     spans = excerpts.search(lambda shard: _matches(shard, min_words), _MATCHES, F.min(place).alias("earliest"))
-    return excerpts.cut(spans, remove=~place.eqNullSafe(F.col("original")))
+    return excerpts.cut(spans, spare_first=place.eqNullSafe(F.col("original")))
 
 
 def _matches(shard: pa.RecordBatch, window: int) -> Columns:
