@@ -68,28 +68,33 @@ class Vocabulary:
         return pa.array([token.translate(byte_of).encode("latin-1") for token in self.tokens], pa.binary())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) -> DataFrame:
     """For each row: ``doc_id``, ``token_ids`` and each token's offsets, ``token_starts`` and ``token_ends``.
 
     Offsets count code points, the end excluded. Tokens that share the bytes of one character all cover it.
     A null or empty text has no tokens. Strings that look like special tokens are ordinary text.
+    ``and_decode`` adds the ``decoded_bytes`` of :func:`decode`, without the second Python process that it would take.
     """
+    token_bytes = vocabulary.token_bytes()
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = vocabulary.tokenizer()
-        token_sizes = np.array([len(token) for token in vocabulary.tokens], np.int32)
+        token_sizes = pc.binary_length(token_bytes).to_numpy()
         for batch in sliced(batches, _SHARED_BYTES):
             parts = [batch[rows] for rows in text_slices(batch["text"])]
             chunked = pa.chunked_array([_chunks(part["text"]) for part in parts]).dictionary_encode()
             ids_of_chunk = _encode_each(tokenizer, chunked.chunk(0).dictionary)
             for part, chunks in zip(parts, chunked.chunks, strict=True):
                 ids = ids_of_chunk.take(chunks.indices).flatten().to_numpy()
-                yield {"doc_id": part["doc_id"], **_tokens_by_text(part["text"], ids, token_sizes[ids])}
+                columns = {"doc_id": part["doc_id"], **_tokens_by_text(part["text"], ids, token_sizes[ids])}
+                if and_decode:
+                    columns["decoded_bytes"] = _joined_bytes(columns["token_ids"], token_bytes)
+                yield columns
 
     schema = "doc_id bigint, token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    return map_partitions(ids_and_texts(docs), encode_partition, schema)
+    return map_partitions(ids_and_texts(docs), encode_partition, schema + ", decoded_bytes binary" * and_decode)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -104,19 +109,21 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         token_bytes = vocabulary.token_bytes()
         for part in (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256)):
-            sequences = part["token_ids"]
-            ids = sequences.flatten()
-            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes))), ids, None)
-            bounds = bounds_of(pc.list_value_length(sequences).fill_null(0).to_numpy())
-            joined = pc.binary_join(lists(token_bytes.take(known), bounds), b"")
             others = dict(zip(part.schema.names, part.columns))
-            yield {**others, "decoded_bytes": pc.if_else(sequences.is_valid(), joined, None)}
+            yield {**others, "decoded_bytes": _joined_bytes(part["token_ids"], token_bytes)}
 
     schema = StructType([*rows.drop("token_ids").schema]).add("decoded_bytes", "binary")
     decoded = map_partitions(rows, decode_partition, schema)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
+def _joined_bytes(sequences: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    ids = sequences.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes))), ids, None)
+    bounds = bounds_of(pc.list_value_length(sequences).fill_null(0).to_numpy())
+    return pc.if_else(sequences.is_valid(), pc.binary_join(lists(token_bytes.take(known), bounds), b""), None)
+
+
 def _chunks(texts: pa.Array) -> pa.Array:
     """The texts cut before each blank that is next to a visible ASCII character.
 

@@ -101,17 +101,13 @@ def declared_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, digests of its ids and of their decoding, and where its last token ends."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(_documents(spark, folder), vocabulary).selectExpr(
+    return bpe.encode(_documents(spark, folder), standard_vocabulary(tokenizer_dir), and_decode=True).selectExpr(
         "doc_id",
-        "token_ids",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
         "bigint(coalesce(try_element_at(token_ends, -1), 0)) AS last_offset",
     )
-    return bpe.decode(encoded, vocabulary).selectExpr(
-        "doc_id", "n_tokens", "ids_sha256", "sha2(decoded_bytes, 256) AS decoded_sha256", "last_offset"
-    )
 
 
 def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
