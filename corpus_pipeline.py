@@ -41,16 +41,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the languages that are over their target share. No row is repeated, which would undo the stages before."""
+    """Thin out the languages that are over their target share. No row is repeated, as that would undo the dedup."""
     return resample(docs, standard_mixture(docs, sf_dir, max_rate=1.0))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids`` and the digest of their decoding. A null or empty text has no tokens."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(docs, vocabulary).selectExpr("doc_id", "token_ids", "token_ids AS ids")
-    return bpe.decode(encoded, vocabulary).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "ids AS token_ids", "sha2(decoded_bytes, 256) AS decoded_sha256"
+    return bpe.encode(docs, standard_vocabulary(), and_decode=True).selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "sha2(decoded_bytes, 256) AS decoded_sha256"
     )
 
 
