@@ -56,7 +56,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
 
 def _slots(words: Words, hashes: np.ndarray) -> np.ndarray:
     shapes = _KIND_OF_BYTE[words.data[words.starts]] * _KINDS + _KIND_OF_BYTE[words.data[words.ends - 1]]
-    return shapes * _SLOTS_PER_SHAPE + (hashes >> 40).astype(np.int64) % _SLOTS_PER_SHAPE
+    return (hashes >> 40).astype(np.int64) % _SLOTS_PER_SHAPE * _KINDS * _KINDS + shapes
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
