@@ -26,7 +26,7 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 def scan_licences(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8, max_paragraphs: int = 6
 ) -> DataFrame:
-    """Add ``licences``, all that the text declares with the best first, and that one's ``licence``, ``terms``, ``dice``.
+    """Add ``licences``, all that the text declares, best first, and that one's ``licence``, ``terms``, ``dice``.
 
     The passages compared are each sentence, each line, each run of up to ``max_paragraphs`` paragraphs and the whole
     text. Case, punctuation and ``SPELLINGS`` do not matter. A passage declares the licence of its most similar
