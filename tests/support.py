@@ -66,7 +66,8 @@ def run_sql(sql: str, folder: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in EXPORTED_TABLES:
         path = Path(folder, f"{table.name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
     return connection.execute(sql)
 
 

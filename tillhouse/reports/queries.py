@@ -5,6 +5,7 @@ The warehouse ones run on a :class:`LiveWarehouse`, so nothing is loaded for a s
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.model.store import STATUS_UPDATE
 from tillhouse.reports import store, warehouse
 from tillhouse.reports.views import publish_session_view
 from tillhouse.sources.tables import ParquetFolder
@@ -61,7 +62,7 @@ def olap_status_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def olap_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen highest spenders by name and place, with their last purchase."""
-    return warehouse.top_customers(live_warehouse(spark, folder))
+    return warehouse.top_customers(live_warehouse(spark, folder, STATUS_UPDATE))
 
 
 def olap_quarterly_paid(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,9 +92,9 @@ def agg_status_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def agg_customer_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and read the view of the twenty highest-spending accounts."""
-    return publish_session_view(live_warehouse(spark, folder), "agg_customer_statistics")
+    return publish_session_view(live_warehouse(spark, folder, STATUS_UPDATE), "agg_customer_statistics")
 
 
 def agg_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and read the one-row view of the shop's headline figures."""
-    return publish_session_view(live_warehouse(spark, folder), "agg_dashboard")
+    return publish_session_view(live_warehouse(spark, folder, STATUS_UPDATE), "agg_dashboard")

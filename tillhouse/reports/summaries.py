@@ -13,7 +13,7 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import percentage_sql, quotient_sql, total_sql
-from tillhouse.model.warehouse import DIM_STATUS, WAREHOUSE_TABLES
+from tillhouse.model.warehouse import WAREHOUSE_TABLES
 from tillhouse.warehouse.stored import Star
 
 _DAILY_MEASURES = f"""
@@ -96,5 +96,5 @@ def run_on(warehouse: Star, sql: str) -> DataFrame:
     if "sales_lines" in names:
         frames["sales_lines"] = warehouse.sales_lines()
     if "order_totals" in names:
-        frames["order_totals"] = warehouse.order_totals(statuses=DIM_STATUS.name in names)
+        frames["order_totals"] = warehouse.order_totals()
     return warehouse.spark.sql(sql, **frames)

@@ -59,9 +59,8 @@ class LiveWarehouse:
     def customer_lines(self) -> DataFrame:
         return self.sales_lines()
 
-    def order_totals(self, statuses: bool = True) -> DataFrame:
-        orders = self._orders_with_status() if statuses else self._dated_orders()
-        return summed_per_order(self._catalogued_lines()).join(orders, "sale_id")
+    def order_totals(self) -> DataFrame:
+        return summed_per_order(self._catalogued_lines()).join(self._orders_with_status(), "sale_id")
 
     def _subcategories(self) -> DataFrame:
         named = self._source.read(SUBCATEGORY).join(self._source.read(CATEGORY), "category_id")

@@ -37,8 +37,9 @@ DAILY_MEASURES = (
 )
 
 
-def live_warehouse(spark: SparkSession, folder: str) -> LiveWarehouse:
-    return LiveWarehouse(ParquetFolder(spark, folder), RUN_DATE, CALENDAR)
+def live_warehouse(spark: SparkSession, folder: str, *unshown: Table) -> LiveWarehouse:
+    """The warehouse of the export, which may lack the ``unshown`` tables that a result does not depend on."""
+    return LiveWarehouse(without(ParquetFolder(spark, folder), *unshown), RUN_DATE, CALENDAR)
 
 
 def export_without(spark: SparkSession, folder: str, location: str | None, *unshown: Table) -> Tables:

@@ -42,11 +42,8 @@ class Star(Tables, Protocol):
     def customer_lines(self) -> DataFrame:
         """:meth:`sales_lines` with the ``customer_id``, which all versions of a customer share."""
 
-    def order_totals(self, statuses: bool = True) -> DataFrame:
-        """The line fact for questions that ignore the product. A row stands for ``line_count`` lines of one order.
-
-        ``status_key`` may be missing unless ``statuses`` are asked for.
-        """
+    def order_totals(self) -> DataFrame:
+        """The line fact for questions that ignore the product. A row stands for ``line_count`` lines of one order."""
 
 
 class Warehouse(CatalogedDatabase):
@@ -71,5 +68,5 @@ class Warehouse(CatalogedDatabase):
     def customer_lines(self) -> DataFrame:
         return self.sales_lines().join(self.read(DIM_CUSTOMER).select("customer_key", "customer_id"), "customer_key")
 
-    def order_totals(self, statuses: bool = True) -> DataFrame:
+    def order_totals(self) -> DataFrame:
         return self.spark.sql(ORDER_TOTALS_SQL, fact_sales=self.read(FACT_SALES))
