@@ -37,7 +37,7 @@ class Similarity:
     band_rows: int = 6
     miss_rate: float = 1e-6
     block_shingles: int = 500_000
-    block_documents: int = 512
+    block_documents: int = 256
 
     @property
     def bands(self) -> int:
