@@ -42,8 +42,7 @@ def scan_licences(
             for template, own in zip(templates, bigrams)
         )
     )
-    cues = sorted({word for own in bigrams for word in _cue_words(own, min_dice)})
-    cues += [variant for variant, word in SPELLINGS.items() if word in cues]
+    cues = sorted({bigram for own in bigrams for bigram in _cues(own, min_dice)})
 
     text = whole_text()
     suspect = F.filter(_passages(text, max_paragraphs), lambda passage: _has_any(passage, cues))
@@ -80,8 +79,7 @@ def _best_match(passage: Column, known: Column, min_dice: float) -> Column:
         matches = F.transform(F.filter(known, size_allows), compared)
         return F.array_min(F.filter(matches, lambda match: -match["minus_dice"] >= min_dice))
 
-    spellings = F.create_map(*(F.lit(word) for pair in SPELLINGS.items() for word in pair))
-    words = F.transform(words_of(F.lower(passage), _WORD), lambda word: F.coalesce(spellings[word], word))
+    words = F.transform(words_of(F.lower(passage), _WORD), _respelt)
     return let(F.array_distinct(let(words, lambda words: word_grams(words, 2))), closest)
 
 
@@ -95,21 +93,33 @@ def _summary(matches: Column) -> Column:
     )
 
 
-def _cue_words(bigrams: Sequence[str], min_dice: float) -> list[str]:
-    """Long words of a template, so many that a passage with none of them shares too few bigrams to match.
+def _cues(bigrams: Sequence[str], min_dice: float) -> list[str]:
+    """A template's longest bigrams, so many that a passage with none of them shares too few to match.
 
     A match shares at least ``min_dice / (2 - min_dice)`` of the template's bigrams, however short the passage.
     """
-    needed = math.ceil(len(bigrams) * min_dice / (2 - min_dice) - 1e-9)
-    cues, untouched = [], [bigram.split() for bigram in bigrams]
-    while untouched and len(untouched) >= needed:
-        cues.append(max((word for pair in untouched for word in pair), key=len))
-        untouched = [pair for pair in untouched if cues[-1] not in pair]
-    return cues
+    needed = max(math.ceil(len(bigrams) * min_dice / (2 - min_dice) - 1e-9), 1)
+    return sorted(bigrams, key=len)[needed - 1 :]
 
 
-def _has_any(text: Column, words: Sequence[str]) -> Column:
-    return F.exists(words_of(F.lower(text), _WORD), lambda word: word.isin(*words))
+def _has_any(text: Column, bigrams: Sequence[str]) -> Column:
+    """A word is joined to the next only if it begins one of the ``bigrams``, which few do."""
+    openers = {bigram.split()[0] for bigram in bigrams}
+    openers |= {variant for variant, word in SPELLINGS.items() if word in openers}
+
+    def among(words: Column) -> Column:
+        def begins_one(word: Column, at: Column) -> Column:
+            bigram = F.concat_ws(" ", _respelt(word), _respelt(F.get(words, at + 1)))
+            return word.isin(*sorted(openers)) & bigram.isin(*bigrams)
+
+        return F.size(F.filter(words, begins_one)) > 0
+
+    return let(words_of(F.lower(text), _WORD), among)
+
+
+def _respelt(word: Column) -> Column:
+    spellings = F.create_map(*(F.lit(spelling) for pair in SPELLINGS.items() for spelling in pair))
+    return F.coalesce(spellings[word], word)
 
 
 def _normalised(text: str) -> list[str]:
