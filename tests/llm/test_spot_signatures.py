@@ -42,4 +42,4 @@ def test_partitions_and_pruning_lose_no_match(spark, many_tasks, threshold):
     sets = {doc_id: set(row.signatures) for doc_id, row in by_id(with_fingerprints(docs)).items()}
     lowest = lowest_reachable(len(sets), lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold)
     expected = [(doc_id, len(sets[doc_id]), group, group == doc_id) for doc_id, group in enumerate(lowest)]
-    assert sorted(rows(matching_groups(docs, threshold))) == expected
+    assert sorted(rows(matching_groups(docs, threshold, block_documents=3))) == expected

@@ -53,6 +53,26 @@ def unsettled_members(shared: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(divided, "bucket").selectExpr("bucket", "doc_id", "leader", "leader = largest AS in_majority")
 
 
+def in_tiles(unsettled: DataFrame, block_share: Column) -> DataFrame:
+    """Deal :func:`unsettled_members` into bounded ``tile``s, such that each of a minority meets its whole bucket.
+
+    A bucket's minority and majority are each cut by hash into blocks, of which a member fills ``block_share``. The
+    minority's are numbered first, and a tile is one of those together with any later one.
+    """
+    share = F.least(block_share, F.lit(1)).cast("decimal(10,9)")
+    sides = {"minor": ~F.col("in_majority"), "major": F.col("in_majority")}
+    counts = (F.ceil(F.sum(F.when(side, share))).cast("bigint").alias(name) for name, side in sides.items())
+    blocked = unsettled.join(summarise(unsettled, ["bucket"], *counts), "bucket").selectExpr(
+        "*", "IF(in_majority, minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor)) AS block"
+    )
+    tile = "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile"
+    return (
+        blocked.selectExpr("*", "explode(sequence(0L, IF(in_majority, minor, minor + major) - 1)) AS other")
+        .where("other != block")
+        .selectExpr(tile, "doc_id", "leader", "in_majority")
+    )
+
+
 def with_groups(docs: DataFrame, links: DataFrame) -> DataFrame:
     """Replace ``representative`` by ``component_id``, the lowest id that ``links`` lead to, and ``kept``."""
     components = connected_components(links).selectExpr("node AS representative", "group_id")

@@ -12,8 +12,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm import buckets
 from tillhouse.llm.batches import Columns, map_partitions, matrix_rows, sliced
-from tillhouse.llm.buckets import pivot_links, shared_buckets, unsettled_members, with_groups, with_representatives
 from tillhouse.llm.columns import ids_and_texts, named
 from tillhouse.llm.shingles import shingle_sets, similar_pairs, spanning_links
 from tillhouse.llm.words import gram_hashes, scrambled
@@ -76,18 +76,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     schema = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
     signed = materialise(map_partitions(texts, lambda batches: _sign(batches, similarity), schema))
     # Of documents with equal sets, only one takes part in the search.
-    classes = with_representatives(signed)
+    classes = buckets.with_representatives(signed)
     searched = classes.where("doc_id = representative AND n_shingles > 0")
-    shared = shared_buckets(searched.select("doc_id", F.explode("buckets").alias("bucket")))
+    shared = buckets.shared_buckets(searched.select("doc_id", F.explode("buckets").alias("bucket")))
 
     wanted = materialise(distinct_keys(shared, ["doc_id"]))
     contents = materialise(texts.join(wanted, "doc_id").withColumnRenamed("text", "content").distinct())
     similar = F.arrow_udf(lambda a, b: similar_pairs(a, b, similarity.shingle_words, similarity.min_percent), "boolean")
-    links = pivot_links(shared, contents, similar)
+    links = buckets.pivot_links(shared, contents, similar)
     sizes = summarise(signed, ["doc_id"], F.max("n_shingles").alias("n_shingles"))
-    unsettled = materialise(unsettled_members(shared, links).join(sizes, "doc_id"))
+    unsettled = materialise(buckets.unsettled_members(shared, links).join(sizes, "doc_id"))
     links = links.union(_remaining_links(unsettled, contents, similarity))
-    return with_groups(classes.select("doc_id", "n_shingles", "representative"), links)
+    return buckets.with_groups(classes.select("doc_id", "n_shingles", "representative"), links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -118,23 +118,9 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
 
 
 def _remaining_links(unsettled: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each bucket's minority with all its members, one pair of bounded blocks at a time.
-
-    The minority's blocks are numbered first. A tile is such a block and any later one, and it returns only a
-    spanning forest of its links.
-    """
+    """Compare each tile's minority with all its members. A tile returns only a spanning forest of its links."""
     shingle_share = F.col("n_shingles") / similarity.block_shingles
-    share = F.least(F.greatest(shingle_share, F.lit(1 / similarity.block_documents)), F.lit(1)).cast("decimal(10,9)")
-    sides = {"minor": ~F.col("in_majority"), "major": F.col("in_majority")}
-    counts = (F.ceil(F.sum(F.when(side, share))).cast("bigint").alias(name) for name, side in sides.items())
-    blocked = unsettled.join(summarise(unsettled, ["bucket"], *counts), "bucket").selectExpr(
-        "*", "IF(in_majority, minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor)) AS block"
-    )
-    tiled = (
-        blocked.selectExpr("*", "explode(sequence(0L, IF(in_majority, minor, minor + major) - 1)) AS other")
-        .where("other != block")
-        .selectExpr("xxhash64(bucket, least(block, other), greatest(block, other)) AS tile", "doc_id", "in_majority")
-    )
+    tiled = buckets.in_tiles(unsettled, F.greatest(shingle_share, F.lit(1 / similarity.block_documents))).drop("leader")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tile in _tiles(batches):

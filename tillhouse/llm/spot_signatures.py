@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.buckets import pivot_links, shared_buckets, unsettled_members, with_groups, with_representatives
+from tillhouse.llm import buckets
 from tillhouse.llm.columns import ids_and_texts, let, plain_words, whole_text, with_fields, word_grams
 from tillhouse.operators.skew import summarise
 from tillhouse.session import materialise
@@ -95,25 +95,28 @@ def with_fingerprints(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
     return with_fields(docs, let(signature_set(whole_text(), spots), both))
 
 
-def matching_groups(docs: DataFrame, threshold: float = THRESHOLD, spots: Spots = Spots()) -> DataFrame:
+def matching_groups(
+    docs: DataFrame, threshold: float = THRESHOLD, spots: Spots = Spots(), block_documents: int = 256
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_signatures``, ``component_id`` and ``kept``, by a likeness of ``threshold``.
 
     ``component_id`` is the lowest id that matches lead to, and only that document is ``kept``. No match is missed.
     Null and empty texts match each other. A row without an id matches nothing, and rows that share one are one node.
+    ``block_documents`` divides the work on large buckets and never changes the result.
     """
     signed = with_fingerprints(ids_and_texts(docs), spots)
     signed = materialise(signed.selectExpr("doc_id", "signatures AS content", "unhex(md5(fingerprint)) AS digest"))
-    classes = with_representatives(signed)
+    classes = buckets.with_representatives(signed)
     contents = materialise(classes.where("doc_id = representative").select("doc_id", "digest", "content").distinct())
 
     similar = partial(is_match, threshold=threshold)
-    shared = shared_buckets(_index_entries(contents, threshold))
-    links = pivot_links(shared, contents, similar)
-    unsettled = materialise(unsettled_members(shared, links))
-    minority = unsettled.where("NOT in_majority").selectExpr("bucket", "doc_id AS pivot", "leader AS pivot_leader")
-    strangers = minority.join(unsettled, "bucket").where("leader != pivot_leader AND (in_majority OR pivot < doc_id)")
-    links = links.union(pivot_links(strangers, contents, similar))
-    return with_groups(classes.select("doc_id", F.size("content").alias("n_signatures"), "representative"), links)
+    shared = buckets.shared_buckets(_index_entries(contents, threshold))
+    links = buckets.pivot_links(shared, contents, similar)
+    tiled = buckets.in_tiles(materialise(buckets.unsettled_members(shared, links)), F.lit(1 / block_documents))
+    minority = tiled.where("NOT in_majority").selectExpr("tile", "doc_id AS pivot", "leader AS pivot_leader")
+    strangers = minority.join(tiled, "tile").where("leader != pivot_leader AND (in_majority OR pivot < doc_id)")
+    links = links.union(buckets.pivot_links(strangers, contents, similar))
+    return buckets.with_groups(classes.selectExpr("doc_id", "size(content) AS n_signatures", "representative"), links)
 
 
 def _spot_hashes(words: Column, spots: Spots) -> Column:
