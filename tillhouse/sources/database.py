@@ -61,22 +61,24 @@ class Database:
 
     def live_folders(self, table: Table) -> list[str]:
         """The folders that make up the table, newest first and relative to the table's own."""
-        live, replaced = [], set()
-        for write in self._writes(table):
-            if replaced:
-                live += [f"{write}/{name}" for name in self.folder.children(table.name, write) if name not in replaced]
-            else:
-                live.append(write)
-            if write.endswith(_REPLACE_PARTITIONS):
-                replaced.update(self.folder.children(table.name, write))
-            elif write.endswith(_REPLACE):
-                break
+        writes = self._writes(table)
+        writes = writes[: next((place + 1 for place, write in enumerate(writes) if write.endswith(_REPLACE)), None)]
+        if not any(write.endswith(_REPLACE_PARTITIONS) for write in writes):
+            return writes
+        current, live, replaced = set(writes), [], set()
+        for folder in reversed(self.folder.grandchildren(table.name)):
+            write, partition = folder.split("/")
+            if write in current and partition not in replaced:
+                live.append(folder)
+                if write.endswith(_REPLACE_PARTITIONS):
+                    replaced.add(partition)
         return live
 
     def highest_key(self, table: Table) -> int:
         """The highest surrogate key. Keys only grow, so after an append of any rows only those are read."""
         folders = self.live_folders(table)
-        just_appended = [name for name in folders[:1] if name.endswith(_APPEND)]
+        newest = folders[0].partition("/")[0] if folders else ""
+        just_appended = [newest] if newest.endswith(_APPEND) else []
         for searched in (just_appended, folders):
             if searched and (highest := highest_key(self.read_folders(table, searched), table.key)):
                 return highest

@@ -1,5 +1,6 @@
 """The few folder operations that Spark has no DataFrame API for, on any Hadoop file system."""
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -26,13 +27,12 @@ class Folder:
 
     def children(self, *names: str, pattern: str = "[!_.]*") -> list[str]:
         """The sorted names in a subfolder that match ``pattern``, by default all but hidden ones."""
-        entries = self._entries(names, pattern)
-        if not entries:
-            return []
-        # One string brings all paths out of the JVM, where asking for each would take a call per entry.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0"))
+        return self._last_names(self._entries(names, pattern), levels=1)
+
+    def grandchildren(self, name: str) -> list[str]:
+        """Like :meth:`children`, two levels down, as ``child/grandchild``."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path(name))
+        return self._last_names(self._files.globStatus(self._hadoop_path(f"{literal}/[!_.]*/[!_.]*")), levels=2)
 
     def count(self, *names: str) -> int:
         """How many entries a subfolder has."""
@@ -58,3 +58,11 @@ class Folder:
     def _entries(self, names: Sequence[str], pattern: str) -> Sequence:
         subfolder = self._hadoop_path(self.path(*names))
         return self._files.listStatus(subfolder, self._glob_filter(pattern)) if self._files.exists(subfolder) else []
+
+    def _last_names(self, entries: Sequence, levels: int) -> list[str]:
+        """One string brings all paths out of the JVM, where asking for each would take a call per entry."""
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-levels:]) for path in listing.split("\0"))
