@@ -87,6 +87,11 @@ def test_the_layout_around_a_cut_stays(spark):
     assert rows(kept, "kept_text") == [("Title\n\nEnd.\n",), (" ",), ("x\t",)]
 
 
+def test_a_very_long_text_that_stutters_keeps_one_period(spark):
+    result = remove_later_repeats(frame(spark, ["tick tock " * 500_000]))
+    assert rows(result, "kept_text", "n_words") == [("tick tock ", 1_000_000)]
+
+
 def test_null_and_repeated_ids(spark):
     docs = frame(spark, ["a b c", "a b c", "a b c", "d e f", "d e f x", "g h i"], [4, 4, None, None, 9, 4])
     assert bag(remove_repeated_windows(docs, 3), "doc_id", "kept_text") == {

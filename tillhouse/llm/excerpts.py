@@ -9,6 +9,7 @@ costs work, and the shards compare the words themselves.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import Columns, bounds_of, lists, map_partitions, map_slices, pieces_of, ranges, runs
+from tillhouse.llm.batches import Columns, bounds_of, lists, map_partitions, map_slices, pieces_of, ranges, runs, sliced
 from tillhouse.llm.columns import columns_except, whole_text
 from tillhouse.llm.words import Words, gram_hashes
 from tillhouse.operators.skew import summarise
@@ -82,9 +83,10 @@ class Excerpts:
 
     def _holders(self, kind: str) -> DataFrame:
         anchors = self._anchors.select("key", F.col(kind).alias("anchors")).where("size(anchors) > 0")
-        found = map_slices(
+        excerpts = partial(_excerpts, window=self._window, single_windows=kind == "crowded")
+        found = map_partitions(
             self._docs.join(anchors, "key"),
-            partial(_excerpts, window=self._window, single_windows=kind == "crowded"),
+            lambda batches: chain.from_iterable(map(excerpts, sliced(batches))),
             "key bigint, id bigint, offsets array<int>, anchor bigint, anchor_at int, text string",
         )
         return found.withColumn("route", F.xxhash64("text") if kind == "crowded" else F.col("anchor"))
@@ -136,26 +138,30 @@ def _anchors(rows: pa.RecordBatch, window: int) -> Columns:
     return {"key": rows["key"].take(texts[firsts]), "anchor": anchors[firsts], "uses": uses}
 
 
-def _excerpts(rows: pa.RecordBatch, window: int, single_windows: bool) -> Columns:
-    """The excerpts of the given ``anchors``. One that a text repeats, as a stuttering text does, is listed once."""
+def _excerpts(rows: pa.RecordBatch, window: int, single_windows: bool) -> Iterator[Columns]:
+    """The excerpts of the given ``anchors``, a shard's worth at a time, as they are many times the size of the text.
+
+    Among those, one that a text repeats, as a stuttering text does, is listed once.
+    """
     words = Words(rows["text"])
     starts, places, anchors = _minimisers(words, window)
-    firsts = np.flatnonzero((np.diff(places, prepend=-1) != 0) | single_windows)
-    wanted = np.isin(anchors[firsts], rows["anchors"].flatten().to_numpy())
-    firsts, lengths = firsts[wanted], np.diff(firsts, append=len(starts))[wanted] + window - 1
-    texts, strings = words.text_of(starts[firsts]), words.joined(starts[firsts], lengths)
-
-    kinds = texts * len(strings) + strings.dictionary_encode().indices.to_numpy()
-    _, listed, repeats = np.unique(kinds, return_index=True, return_counts=True)
-    offsets = (starts[firsts] - words.bounds[texts])[np.argsort(kinds, kind="stable")]
-    return {
-        "key": rows["key"].take(texts[listed]),
-        "id": rows["id"].take(texts[listed]),
-        "offsets": lists(offsets, bounds_of(repeats)),
-        "anchor": anchors[firsts[listed]],
-        "anchor_at": (places - starts)[firsts[listed]],
-        "text": strings.take(listed),
-    }
+    opens = np.flatnonzero((np.diff(places, prepend=-1) != 0) | single_windows)
+    wanted = np.flatnonzero(np.isin(anchors[opens], rows["anchors"].flatten().to_numpy()))
+    spelt, lengths = words.strings(), np.diff(opens, append=len(starts)) + window - 1
+    for part in (wanted[done : done + SHARD_EXCERPTS] for done in range(0, len(wanted), SHARD_EXCERPTS)):
+        firsts = starts[opens[part]]
+        texts = words.text_of(firsts)
+        strings = pc.binary_join(lists(spelt.take(ranges(firsts, lengths[part])), bounds_of(lengths[part])), " ")
+        kinds = texts * len(strings) + strings.dictionary_encode().indices.to_numpy()
+        _, listed, repeats = np.unique(kinds, return_index=True, return_counts=True)
+        yield {
+            "key": rows["key"].take(texts[listed]),
+            "id": rows["id"].take(texts[listed]),
+            "offsets": lists((firsts - words.bounds[texts])[np.argsort(kinds, kind="stable")], bounds_of(repeats)),
+            "anchor": anchors[opens[part[listed]]],
+            "anchor_at": places[opens[part[listed]]] - firsts[listed],
+            "text": strings.take(listed),
+        }
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

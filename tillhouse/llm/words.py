@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillhouse.llm.batches import bounds_of, bytes_of, lists, pieces_of, ranges, runs
+from tillhouse.llm.batches import bytes_of, pieces_of, ranges, runs
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -50,10 +50,6 @@ class Words:
         """A number from 0 on for each word, the same for exactly the equal ones."""
         return self.strings().dictionary_encode().indices.to_numpy()
 
-    def joined(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        """For each pair, ``length`` words from ``first`` on, with one blank between them."""
-        return pc.binary_join(lists(self.strings().take(ranges(firsts, lengths)), bounds_of(lengths)), " ")
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch. Short words are hashed eight bytes at a time."""
         eights = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
