@@ -130,7 +130,8 @@ def _remaining_links(unsettled: DataFrame, contents: DataFrame, similarity: Simi
             if (joined := firsts != ids).any():
                 yield {"a": firsts[joined], "b": ids[joined]}
 
-    tiles = tiled.join(contents, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    # Ranges are cut by their numbers of rows, where a hash would now and then deal several full tiles to one task.
+    tiles = tiled.join(contents, "doc_id").repartitionByRange("tile").sortWithinPartitions("tile", "doc_id")
     return map_partitions(tiles, compare, "a bigint, b bigint")
 
 
