@@ -3,6 +3,9 @@
 Every member is first compared with its bucket's lowest id alone. That ties most near copies to one *leader*, however
 many they are. Comparing members with the same leader could not change the groups, so what remains is to compare
 those outside a bucket's largest following with the others.
+
+Pages made from one template crowd a bucket without being alike. Counting what each has for itself alone rules most
+of them out, and the rest are compared with a second pivot.
 """
 
 from collections.abc import Callable
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.skew import summarise
+from tillhouse.operators.skew import distinct_keys, summarise
 from tillhouse.session import materialise
 
 
@@ -23,10 +26,14 @@ def with_representatives(docs: DataFrame) -> DataFrame:
     return docs.join(copied, "digest", "left").withColumn("representative", representative).drop("lowest")
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows ``bucket, doc_id`` of buckets with several members, with each bucket's ``pivot`` and ``size``."""
-    buckets = summarise(members, ["bucket"], F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return materialise(members.join(buckets.where("size > 1"), "bucket"))
+def shared_buckets(members: DataFrame, *rank: str) -> DataFrame:
+    """The rows ``bucket, doc_id`` of buckets with several members, with each bucket's ``pivot`` and ``size``.
+
+    The pivot is the member that is lowest in the columns ``rank``, and then in its id.
+    """
+    pivot = F.min_by("doc_id", F.struct(*rank, "doc_id")) if rank else F.min("doc_id")
+    buckets = summarise(members, ["bucket"], pivot.alias("pivot"), F.count("*").alias("size"))
+    return materialise(members.select("bucket", "doc_id").join(buckets.where("size > 1"), "bucket"))
 
 
 def pivot_links(shared: DataFrame, contents: DataFrame, similar: Callable[[Column, Column], Column]) -> DataFrame:
@@ -46,13 +53,40 @@ def unsettled_members(shared: DataFrame, links: DataFrame) -> DataFrame:
     """
     leaders = summarise(links, ["b"], F.min("a").alias("leader")).withColumnRenamed("b", "doc_id")
     led = shared.where("size > 2 AND doc_id != pivot").join(leaders, "doc_id", "left")
-    members = led.select("bucket", "doc_id", F.coalesce("leader", "doc_id").alias("leader"))
+    members = led.select("bucket", "doc_id", F.coalesce("leader", "doc_id").alias("leader")).distinct()
     followings = members.groupBy("bucket", "leader").count()
     largest = F.max(F.struct("count", "leader"))["leader"].alias("largest")
     divided = summarise(followings, ["bucket"], largest, F.count("*").alias("leaders")).where("leaders > 1")
     return members.join(divided, "bucket").selectExpr("bucket", "doc_id", "leader", "leader = largest AS in_majority")
 
 
+def crowded_buckets(unsettled: DataFrame, max_minority: int) -> DataFrame:
+    """Each ``bucket`` with more than ``max_minority`` members outside its largest following."""
+    minorities = summarise(unsettled.where("NOT in_majority"), ["bucket"], F.count("*").alias("minority"))
+    return materialise(minorities.where(F.col("minority") > max_minority).select("bucket"))
+
+
+def with_exclusive(members: DataFrame, contents: DataFrame, elements: Callable[[Column], Column]) -> DataFrame:
+    """Add ``exclusive``: how many ``elements`` of a ``content`` all members with this leader have, and no other has.
+
+    Holders are counted before the shuffle, so an element that every member has is one row per task.
+    """
+    led = contents.join(distinct_keys(members, ["doc_id", "leader"]), "doc_id")
+    holders = (
+        led.select("leader", F.explode(elements(F.col("content"))).alias("element"))
+        .groupBy("element")
+        .agg(F.min("leader").alias("leader"), F.max("leader").alias("last_leader"), F.count("*").alias("count"))
+    )
+    by_holders = holders.where("leader = last_leader").groupBy("leader", "count").agg(F.count("*").alias("exclusive"))
+    held_by_all = materialise(by_holders.join(led.groupBy("leader").count(), ["leader", "count"]).drop("count"))
+    return members.join(held_by_all, "leader", "left").fillna({"exclusive": 0})
+
+
+def to_lowest(links: DataFrame) -> DataFrame:
+    """Links that make the same groups, each straight from its group's lowest id."""
+    return materialise(connected_components(links).selectExpr("group_id AS a", "node AS b"))
+
+
 def in_tiles(unsettled: DataFrame, block_share: Column) -> DataFrame:
     """Deal :func:`unsettled_members` into bounded ``tile``s, such that each of a minority meets its whole bucket.
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import buckets
-from tillhouse.llm.batches import Columns, map_partitions, matrix_rows, sliced
+from tillhouse.llm.batches import Columns, map_partitions, matrix_rows, per_text, sliced
 from tillhouse.llm.columns import ids_and_texts, named
-from tillhouse.llm.shingles import shingle_sets, similar_pairs, spanning_links
+from tillhouse.llm.shingles import shingle_lists, shingle_sets, similar_pairs, spanning_links
 from tillhouse.llm.words import gram_hashes, scrambled
 from tillhouse.operators.skew import distinct_keys, summarise
 from tillhouse.session import materialise
@@ -23,6 +23,9 @@ from tillhouse.session import materialise
 _UNIVERSE = 1 << 20
 _SHINGLES_AT_ONCE = 1024
 
+# Counting a text's shingles shuffles about as much as sending the text to this many tiles.
+_CROWDED_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,11 +85,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     wanted = materialise(distinct_keys(shared, ["doc_id"]))
     contents = materialise(texts.join(wanted, "doc_id").withColumnRenamed("text", "content").distinct())
-    similar = F.arrow_udf(lambda a, b: similar_pairs(a, b, similarity.shingle_words, similarity.min_percent), "boolean")
-    links = buckets.pivot_links(shared, contents, similar)
-    sizes = summarise(signed, ["doc_id"], F.max("n_shingles").alias("n_shingles"))
-    unsettled = materialise(buckets.unsettled_members(shared, links).join(sizes, "doc_id"))
-    links = links.union(_remaining_links(unsettled, contents, similarity))
+    sizes = summarise(signed, ["doc_id"], F.max("n_shingles").alias("n_shingles"), F.min("n_shingles").alias("fewest"))
+    links = _links(shared, contents, sizes, similarity)
     return buckets.with_groups(classes.select("doc_id", "n_shingles", "representative"), links)
 
 
@@ -117,6 +117,35 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
         }
 
 
+def _links(shared: DataFrame, contents: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough verified links to make the same groups as comparing every pair within each bucket."""
+    similar = F.arrow_udf(lambda a, b: similar_pairs(a, b, similarity.shingle_words, similarity.min_percent), "boolean")
+    links = buckets.pivot_links(shared, contents, similar)
+    unsettled = materialise(buckets.unsettled_members(shared, links).join(sizes, "doc_id"))
+
+    crowded = buckets.crowded_buckets(unsettled, _CROWDED_BLOCKS * similarity.block_documents)
+    if not crowded.isEmpty():
+        hopeful = _hopeful(unsettled.join(crowded, "bucket"), contents, similarity)
+        thinned = buckets.shared_buckets(hopeful, "exclusive", "n_shingles")
+        links = buckets.to_lowest(links.union(buckets.pivot_links(thinned, contents, similar)))
+        shared = shared.join(crowded, "bucket", "left_anti").unionByName(thinned)
+        unsettled = materialise(buckets.unsettled_members(shared, links).join(sizes, "doc_id"))
+    return links.union(_remaining_links(unsettled, contents, similarity))
+
+
+def _hopeful(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still be linked with one of their bucket that has another leader.
+
+    The shingles exclusive to either lie in the union of two such sets, and not in their intersection.
+    """
+    shingles = per_text(lambda texts: shingle_lists(texts, similarity.shingle_words), "array<bigint>")
+    counted = buckets.with_exclusive(members, contents, shingles)
+    best = summarise(counted, ["bucket"], F.min("fewest").alias("smallest"), F.min("exclusive").alias("plainest"))
+    most_common = F.col("n_shingles") - F.col("exclusive")
+    least_union = F.greatest(F.col("n_shingles") + F.col("plainest"), F.col("smallest") + F.col("exclusive"))
+    return materialise(counted.join(best, "bucket").where(100 * most_common >= similarity.min_percent * least_union))
+
+
 def _remaining_links(unsettled: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each tile's minority with all its members. A tile returns only a spanning forest of its links."""
     shingle_share = F.col("n_shingles") / similarity.block_shingles

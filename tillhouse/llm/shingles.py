@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.batches import text_slices
+from tillhouse.llm.batches import bounds_of, lists, text_slices
 from tillhouse.llm.words import Words, gram_hashes
 
 _BLOCK = 1024
@@ -28,6 +28,12 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield gram_hashes(hashes[start : start + count], max(count, 1))
 
 
+def shingle_lists(texts: pa.Array, length: int) -> pa.ListArray:
+    """:func:`shingle_sets` as a column."""
+    sets = list(shingle_sets(texts, length))
+    return lists(np.concatenate(sets).view(np.int64), bounds_of([len(shingles) for shingles in sets]))
+
+
 def reaches(common, sizes, min_percent: int):
     """Whether two sets with ``common`` elements, and ``sizes`` between them, have this Jaccard similarity."""
     return 100 * common >= min_percent * (sizes - common)
