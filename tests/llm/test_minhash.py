@@ -1,10 +1,12 @@
 import random
+from collections.abc import Sequence
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, edited, frame, lowest_reachable, prose, words
 from tests.support import bag, rows
+from tillhouse.llm import buckets
 from tillhouse.llm.minhash import CirculantMinHash, Similarity, drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.shingles import spanning_links
 
@@ -20,14 +22,45 @@ def near_copies() -> list[str | None]:
     return chance.sample(texts, len(texts))
 
 
+def templated_pages(count: int, own_words: Sequence[int] = range(10, 61)) -> list[str]:
+    """Pages that share 150 words and have some of their own. Every tenth has a twin that is one word longer."""
+    chance = random.Random(2)
+    template = prose(chance, 150)
+    pages = [f"{template} {prose(chance, chance.choice(own_words))}" for _ in range(count)]
+    pages += [f"{page} more" for page in pages[::10]]
+    return chance.sample(pages, len(pages))
+
+
 def shingles(text: str | None, length: int) -> set[tuple[str, ...]]:
     own = words(ascii_lower(text))
     return {tuple(own[start : start + length]) for start in range(max(len(own) - length + 1, bool(own)))}
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(3, 85), Similarity(3, 85, block_documents=7)])
-def test_groups_are_those_of_comparing_all_pairs(spark, many_tasks, similarity):
-    texts = near_copies()
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many texts each search has sent to its tiles."""
+    counts, in_tiles = [], buckets.in_tiles
+
+    def counted(*arguments):
+        tiled = in_tiles(*arguments)
+        counts.append(tiled.count())
+        return tiled
+
+    monkeypatch.setattr(buckets, "in_tiles", counted)
+    return counts
+
+
+@pytest.mark.parametrize(
+    "texts, similarity",
+    [
+        (near_copies(), Similarity()),
+        (near_copies(), Similarity(3, 85)),
+        (near_copies(), Similarity(3, 85, block_documents=7)),
+        (near_copies(), Similarity(3, 85, block_documents=1)),
+        (templated_pages(200), Similarity(block_documents=2)),
+    ],
+)
+def test_groups_are_those_of_comparing_all_pairs(spark, many_tasks, texts, similarity):
     sets = [shingles(text, similarity.shingle_words) for text in texts]
 
     def linked(a: int, b: int) -> bool:
@@ -38,6 +71,30 @@ def test_groups_are_those_of_comparing_all_pairs(spark, many_tasks, similarity):
     assert sorted(rows(near_duplicate_groups(frame(spark, texts), similarity))) == expected
 
 
+def test_templated_pages_that_are_clear_of_the_threshold_are_not_all_compared(spark, tile_rows):
+    # The shortest pages are linked with those that have up to 26 words of their own.
+    pages = templated_pages(1000, [*range(10, 27), *range(33, 61)])
+    near_duplicate_groups(frame(spark, pages), Similarity(block_documents=1))
+    assert tile_rows[0] < len(pages)
+
+
+def test_a_crowded_bucket_keeps_links_on_the_threshold_and_those_of_a_shared_id(spark):
+    def page(name: str, own_words: int) -> str:
+        return " ".join([*map(str, range(80)), *(f"{name}.{place}" for place in range(own_words))])
+
+    texts = [*(page(f"p{n}", 15) for n in range(40)), page("a", 10), page("b", 10), page("c", 11), page("d", 15)]
+    docs = frame(spark, texts, [*range(43), 41])
+    groups = near_duplicate_groups(docs, Similarity(shingle_words=1, block_documents=1))
+    assert rows(groups.where("NOT kept"), "doc_id", "component_id") == [(41, 40)] * 2
+
+
+def test_a_row_that_is_repeated_often_reaches_its_tiles_once(spark, tile_rows):
+    pages = templated_pages(20)
+    for repeats in (0, 300):
+        near_duplicate_groups(frame(spark, pages + [pages[7]] * repeats, [*range(len(pages)), *[7] * repeats]))
+    assert tile_rows[0] == tile_rows[1] > 0
+
+
 def test_a_similarity_on_the_threshold_links(spark):
     numbers = [str(number) for number in range(100)]
     texts = [" ".join(numbers[:20]), " ".join(numbers[:17]), " ".join(numbers[50:70]), " ".join(numbers[50:66])]
