@@ -2,8 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the export, which holds
 the table ``labels``. All but the last return the columns that they were given.
+
+As a job: ``python corpus_pipeline.py EXPORT OUTPUT``. Started again, it resumes after the last finished stage.
 """
 
+import argparse
+import hashlib
+import uuid
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +21,10 @@ from tillhouse.llm.mixing import resample
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import read_table, standard_mixture, standard_quality_model, standard_vocabulary
 from tillhouse.llm.substring_dedup import remove_repeated_windows
-from tillhouse.session import materialise
+from tillhouse.session import build_session, materialise, temporary_scratch
+from tillhouse.sources.files import Folder
+
+_MARKERS = "_finished"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +77,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def store_stages(spark: SparkSession, sf_dir: str, output: str) -> Iterator[tuple[str, str]]:
+    """Like :func:`run`, but keep the results under ``output``. Yields each stage's name and folder once it is complete.
+
+    A stage that was finished before, on files of the same names, is not run again; so take a new ``output`` after
+    changing labels or settings, or a file in place. Every attempt writes a folder of its own and overwrites nothing.
+    """
+    results, docs = Folder(spark, output), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        label = f"{name}.{hashlib.sha256(str(sorted(docs.inputFiles())).encode()).hexdigest()[:12]}"
+        finished = results.children(_MARKERS, pattern=f"{label}.*")
+        attempt = finished[0] if finished else f"{label}.{uuid.uuid4().hex[:8]}"
+        if not finished:
+            with temporary_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(results.path(attempt))
+            results.touch(_MARKERS, attempt)
+        docs = spark.read.parquet(results.path(attempt))
+        yield name, results.path(attempt)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, number of rows and folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or else local")
+    parser.add_argument("export", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="the folder that keeps the result of each stage")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master)
+    for name, folder in store_stages(spark, args.export, args.output):
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
