@@ -52,5 +52,25 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, texts, folde
     assert by_id(corpus_pipeline.run(spark, folder)) == encoded
 
 
+def test_a_job_that_failed_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def job(export: str, **conditions: str) -> list[int]:
+        def keeping(name: str):
+            return lambda _, docs, __: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keeping(name)) for name in conditions])
+        capsys.readouterr()
+        corpus_pipeline.main([export, str(tmp_path / "output")])
+        return [int(line.split("\t")[1]) for line in capsys.readouterr().out.splitlines()]
+
+    with pytest.raises(Exception, match="disk full"):
+        job(folder, low="doc_id < 100", even="assert_true(doc_id < 50, 'disk full') IS NULL")
+    stages = {"low": "doc_id < 100", "even": "doc_id % 2 = 0"}
+    assert job(folder, **stages) == job(folder, **stages) == [100, 50]
+    assert started == ["low", "even", "even"]
+    assert job(write_corpus(tmp_path / "other", []), **stages) == [0, 0]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
