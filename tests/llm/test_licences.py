@@ -1,7 +1,8 @@
 """The documents and their copyright holders are made up for the tests."""
 
 import random
-from itertools import pairwise
+import textwrap
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -34,6 +35,52 @@ def test_licences_within_longer_texts(spark):
     assert dict(rows(scan_licences(frame(spark, list(cases))), "text", "licences")) == cases
 
 
+def test_full_wordings_within_long_texts_however_their_lines_are_broken(spark):
+    cases = {
+        line_break.join([BODY, *textwrap.wrap(text, width, break_long_words=False), BODY]): ([licence], 1)
+        for licence, _, text in TEMPLATES
+        if "\n" in text
+        for width in (1, 30, 78, 120)
+        for line_break in ("\n", "\n\n", "\n * ")
+    }
+    scanned = scan_licences(frame(spark, list(cases))).orderBy("doc_id")
+    assert rows(scanned, "licences", "dice") == list(cases.values())
+
+
+def test_neighbouring_and_repeated_lines_hide_no_licence(spark):
+    lines = textwrap.wrap(MIT, 78)
+    cases = {
+        "\n".join([BODY, "Ada: all rights reserved.", *lines, BODY]): ["MIT", "All-Rights-Reserved"],
+        "\n".join([BODY, *lines, "Released under the ISC License.", BODY]): ["MIT", "ISC"],
+        "\n".join([BODY, *lines[:7], *["page break"] * 1000, *lines[7:], BODY]): ["MIT"],
+        "Released under the ISC License.\n" * 300: ["ISC"],
+    }
+    assert rows(scan_licences(frame(spark, list(cases))).orderBy("doc_id"), "licences") == list(zip(cases.values()))
+
+
+@pytest.mark.parametrize("min_dice", [0.4, 0.8])
+def test_the_best_of_all_runs_of_lines_is_found(spark, min_dice):
+    chance = random.Random(11)
+    vocabulary = ["a" * length for length in range(1, 15)]
+    wordings = [chance.choices(vocabulary, k=chance.randint(6, 25)) for _ in range(12)]
+
+    def filler() -> list[str]:
+        return chance.choices(vocabulary[: chance.choice([2, 14])], k=chance.randint(0, 40))
+
+    def best_dice(text: str) -> float:
+        lines = text.split("\n")
+        runs = [set(pairwise(" ".join(lines[a:b]).split())) for a, b in combinations(range(len(lines) + 1), 2)]
+        known = [set(pairwise(wording)) for wording in wordings]
+        return max(2 * len(run & own) / (len(run) + len(own)) for run in runs for own in known)
+
+    drawn = [filler() + [word for word in wording if chance.random() < 0.9] + filler() for wording in wordings * 10]
+    texts = ["".join(word + chance.choice("  \n") for word in words) for words in drawn]
+    templates = [Template(f"L{number}", "any", " ".join(wording)) for number, wording in enumerate(wordings)]
+    scanned = by_id(scan_licences(frame(spark, texts), templates, min_dice))
+    expected = [value if value >= min_dice else 0 for value in map(best_dice, texts)]
+    assert [scanned[n].dice for n in range(len(texts))] == expected
+
+
 @pytest.mark.parametrize("min_dice", [0.4, 0.8])
 def test_pruning_loses_no_match(spark, min_dice):
     chance = random.Random(10)

@@ -19,18 +19,15 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses
 
 _WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
-# A line without a word ends a paragraph, also within a comment.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
-def scan_licences(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8, max_paragraphs: int = 6
-) -> DataFrame:
+def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """Add ``licences``, all that the text declares, best first, and that one's ``licence``, ``terms``, ``dice``.
 
-    The passages compared are each sentence, each line, each run of up to ``max_paragraphs`` paragraphs and the whole
-    text. Case, punctuation and ``SPELLINGS`` do not matter. A passage declares the licence of its most similar
-    template, if the coefficient is ``min_dice`` or more. Ties go to the longer template and then to the first name.
+    A passage is any run of consecutive sentences or lines, however many. Case, punctuation and ``SPELLINGS`` do not
+    matter. A passage declares the licence of its most similar template, if the coefficient is ``min_dice`` or more,
+    unless it overlaps a better match of a template that is at least as long. Ties go to the longer template and then
+    to the first name.
     A text without a licence, also a null or empty one, has an empty list, null names and a ``dice`` of 0.
     """
     bigrams = [sorted(set(map(" ".join, pairwise(_normalised(template.text))))) for template in templates]
@@ -44,43 +41,135 @@ def scan_licences(
     )
     cues = sorted({bigram for own in bigrams for bigram in _cues(own, min_dice)})
 
+    def matches_in(pieces: Column) -> Column:
+        def around(anchor: Column, previous: Column) -> Column:
+            passages = _passages(pieces, anchor, F.coalesce(previous + 1, F.lit(0)), bigrams, min_dice)
+            return F.array_compact(F.transform(passages, lambda passage: _best_match(passage, known, min_dice)))
+
+        # Every match holds a cue, so each passage is listed once, at the first of its pieces that has one.
+        return let(
+            _anchors(pieces, cues),
+            lambda anchors: F.flatten(F.transform(anchors, lambda anchor, at: around(anchor, F.get(anchors, at - 1)))),
+        )
+
     text = whole_text()
-    suspect = F.filter(_passages(text, max_paragraphs), lambda passage: _has_any(passage, cues))
-    found = F.array_compact(F.transform(suspect, lambda passage: _best_match(passage, known, min_dice)))
-    return with_fields(docs, let(F.when(_has_any(text, cues), F.sort_array(found)), _summary))
+    found = _without_fragments(F.sort_array(let(_pieces(text), matches_in)))
+    return with_fields(docs, let(F.when(_has_any(text, cues), found), _summary))
+
+
+def _pieces(text: Column) -> Column:
+    """The words of each sentence, which also ends with its line. Pieces without words are left out."""
+    words = F.transform(
+        F.split(text, _SENTENCE_BREAK), lambda piece: F.transform(words_of(F.lower(piece), _WORD), _respelt)
+    )
+    return F.filter(words, lambda piece: F.size(piece) > 0)
+
 
+def _bigrams(pieces: Column, at: Column, neighbour: int = 0) -> Column:
+    """A piece's bigrams, with the one that joins it to the piece before (``neighbour`` -1) or after it (1)."""
+    before = [F.try_element_at(F.get(pieces, at - 1), F.lit(-1))] if neighbour < 0 else []
+    after = [F.get(pieces, at + 1)[0]] if neighbour > 0 else []
+    return let(F.array_compact(F.concat(F.array(*before), pieces[at], F.array(*after))), lambda run: word_grams(run, 2))
 
-def _passages(text: Column, max_paragraphs: int) -> Column:
-    def runs_of(paragraphs: Column) -> Column:
-        return F.concat(*(word_grams(paragraphs, length) for length in range(1, max_paragraphs + 1)))
 
-    runs = let(F.split(text, _PARAGRAPH_BREAK), runs_of)
-    return F.array_distinct(F.concat(F.split(text, _SENTENCE_BREAK), F.split(text, "\n"), runs, F.array(text)))
+def _anchors(pieces: Column, cues: Sequence[str]) -> Column:
+    """The positions of the pieces in which a cue ends."""
+
+    def has_cue(at: Column) -> Column:
+        return F.exists(_bigrams(pieces, at, -1), lambda bigram: bigram.isin(*cues))
+
+    return F.filter(F.transform(pieces, lambda _, at: at), has_cue)
+
+
+def _passages(
+    pieces: Column, anchor: Column, earliest: Column, wordings: Sequence[Sequence[str]], min_dice: float
+) -> Column:
+    """``first``, ``last`` and ``bigrams`` of the runs from ``earliest`` on that hold ``anchor`` and could match.
+
+    A match shares at least ``min_dice / (2 - min_dice)`` of its own distinct bigrams with one of the ``wordings``.
+    That bounds both its size and how much other text it can hold.
+    """
+    least_share = min_dice / (2 - min_dice) - 1e-9
+    longest, vocabulary = max(map(len, wordings)), sorted(set().union(*wordings))
+
+    def fits(bigrams: Column) -> Column:
+        return F.size(bigrams) * least_share <= longest
+
+    def reach(end: Column, bigrams: Column) -> Column:
+        return F.struct(end.alias("end"), bigrams.alias("bigrams"))
+
+    def with_shared(run: Column) -> Column:
+        return run.withField("shared", F.size(F.filter(run["bigrams"], lambda bigram: bigram.isin(*vocabulary))))
+
+    def runs_towards(limit: Column, step: int) -> Column:
+        """The runs from the anchor in one direction. A piece that brings no new bigram ends none."""
+
+        def extended(runs: Column, at: Column) -> Column:
+            def added(bigrams: Column) -> Column:
+                is_new = F.size(bigrams) > F.size(so_far)
+                return F.when(is_new, F.concat(F.array(reach(at, bigrams)), runs)).otherwise(runs)
+
+            so_far = runs[0]["bigrams"]
+            longer = let(F.array_union(so_far, _bigrams(pieces, at, -step)), added)
+            return F.when(fits(so_far) & (at != anchor), longer).otherwise(runs)
+
+        alone = F.array(reach(anchor, F.array_distinct(_bigrams(pieces, anchor))))
+        runs = F.aggregate(F.sequence(anchor, limit, F.lit(step)), alone, extended)
+        return F.transform(F.filter(runs, lambda run: fits(run["bigrams"])), with_shared)
+
+    def joined(left: Column, rights: Column) -> Column:
+        def shares_enough(right: Column) -> Column:
+            least_size = F.greatest(F.size(left["bigrams"]), F.size(right["bigrams"]))
+            return left["shared"] + right["shared"] >= least_size * least_share
+
+        def passage(right: Column) -> Column:
+            bigrams = F.array_union(left["bigrams"], right["bigrams"])
+            return F.struct(left["end"].alias("first"), right["end"].alias("last"), bigrams.alias("bigrams"))
+
+        return F.transform(F.filter(rights, shares_enough), passage)
+
+    return let(
+        runs_towards(F.size(pieces) - 1, 1),
+        lambda rights: F.flatten(F.transform(runs_towards(earliest, -1), lambda left: joined(left, rights))),
+    )
 
 
 def _best_match(passage: Column, known: Column, min_dice: float) -> Column:
     """The passage's closest template, as a struct that sorts better matches first, or null."""
+    bigrams = passage["bigrams"]
+
+    def dice(common: Column, template: Column) -> Column:
+        return 2 * common / (F.size(bigrams) + F.size(template["bigrams"]))
+
+    def size_allows(template: Column) -> Column:
+        return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= min_dice
+
+    def compared(template: Column) -> Column:
+        return F.struct(
+            (-dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)).alias("minus_dice"),
+            (-F.size(template["bigrams"])).alias("minus_size"),
+            template["licence"].alias("licence"),
+            template["terms"].alias("terms"),
+            (passage["last"] - passage["first"]).alias("extent"),
+            passage["first"].alias("first"),
+            passage["last"].alias("last"),
+        )
+
+    matches = F.transform(F.filter(known, size_allows), compared)
+    return F.array_min(F.filter(matches, lambda match: -match["minus_dice"] >= min_dice))
 
-    def closest(bigrams: Column) -> Column:
-        def dice(common: Column, template: Column) -> Column:
-            return 2 * common / (F.size(bigrams) + F.size(template["bigrams"]))
 
-        def size_allows(template: Column) -> Column:
-            return dice(F.least(F.size(bigrams), F.size(template["bigrams"])), template) >= min_dice
+def _without_fragments(matches: Column) -> Column:
+    """Part of a wording can resemble another licence, as a GPL header does that stops short of its version."""
 
-        def compared(template: Column) -> Column:
-            return F.struct(
-                (-dice(F.size(F.array_intersect(bigrams, template["bigrams"])), template)).alias("minus_dice"),
-                (-F.size(template["bigrams"])).alias("minus_size"),
-                template["licence"].alias("licence"),
-                template["terms"].alias("terms"),
-            )
+    def taken(kept: Column, match: Column) -> Column:
+        def covers(better: Column) -> Column:
+            overlaps = (better["first"] <= match["last"]) & (match["first"] <= better["last"])
+            return overlaps & (better["minus_size"] <= match["minus_size"])
 
-        matches = F.transform(F.filter(known, size_allows), compared)
-        return F.array_min(F.filter(matches, lambda match: -match["minus_dice"] >= min_dice))
+        return F.when(F.exists(kept, covers), kept).otherwise(F.concat(kept, F.array(match)))
 
-    words = F.transform(words_of(F.lower(passage), _WORD), _respelt)
-    return let(F.array_distinct(let(words, lambda words: word_grams(words, 2))), closest)
+    return let(matches, lambda best_first: F.aggregate(best_first, F.slice(best_first, 1, 0), taken))
 
 
 def _summary(matches: Column) -> Column:
