@@ -51,8 +51,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the languages that are over their target share. No row is repeated, as that would undo the dedup."""
-    return resample(docs, standard_mixture(docs, sf_dir, max_rate=1.0))
+    """Keep the language that is scarcest for its target share, and thin out the others to match it.
+
+    No row is repeated, as that would undo the dedup.
+    """
+    return resample(docs, standard_mixture(docs, sf_dir, max_rate=1.0, budget_share=1.0))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

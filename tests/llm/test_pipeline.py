@@ -52,6 +52,15 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, texts, folde
     assert by_id(corpus_pipeline.run(spark, folder)) == encoded
 
 
+@pytest.mark.parametrize(("english", "german", "whole"), [(90, 40, {"en", "de"}), (90, 0, {"en"}), (200, 40, {"de"})])
+def test_mixing_thins_only_languages_over_their_target(spark, tmp_path, english, german, whole):
+    chance, languages = random.Random(15), ["en"] * english + ["de"] * german
+    documents = [(n, text := prose(chance, 60, lang), lang, "web", len(text)) for n, lang in enumerate(languages)]
+    export = write_corpus(tmp_path, documents, [(n, 1, 0) for n in range(len(documents))])
+    kept = by_id(corpus_pipeline.mix_languages(spark, read_table(spark, export, "documents"), export))
+    assert {lang for n, lang in enumerate(languages) if n not in kept} == set(languages) - whole
+
+
 def test_a_job_that_failed_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch, capsys):
     started = []
 

@@ -23,9 +23,6 @@ _WORD_BUCKETS = 1 << 15
 # Naive Bayes would give a long text wholly to one domain, so it judges passages of this many words instead.
 _PASSAGE_WORDS = 12
 
-# The default budget stays this far below the one that would need every token of the scarcest domain.
-_HEADROOM = 0.9
-
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -99,12 +96,14 @@ def fit_mixture(
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     max_steps: int = 100,
+    budget_share: float = 0.9,
 ) -> Mixture:
     """Fit rates from 0 to ``max_rate`` that give each domain its share of ``total_tokens``, by projected gradient.
 
     ``weights`` are scaled to sum to 1 over the classifier's domains; a domain without one is unwanted. The budget
-    defaults to the corpus's size, or to less if ``max_rate`` could not supply that. If no wanted domain has any
-    tokens there is nothing to steer, and all rates stay equal.
+    defaults to ``budget_share`` of the largest that ``max_rate`` can supply, and to the corpus's size at most. At a
+    share of 1 that largest budget takes the scarcest domain at ``max_rate``; less leaves room to make up for documents
+    of several domains. If no wanted domain has any tokens there is nothing to steer, and all rates stay equal.
 
     Each domain's squared error is divided by the tokens it has, and each document's gradient by its length. A step
     of size 1 then never overshoots. Every step is one aggregation over all documents, of which only a total per domain
@@ -125,7 +124,7 @@ def fit_mixture(
         return Mixture(classifier, min(1.0, max_rate), max_rate, (), unchanged, unchanged)
     shares /= shares.sum()
     if total_tokens is None:
-        total_tokens = min(available.sum(), _HEADROOM * max_rate / (shares / np.maximum(available, 1e-9)).max())
+        total_tokens = min(available.sum(), budget_share * max_rate / (shares / np.maximum(available, 1e-9)).max())
 
     targets, initial_rate = shares * total_tokens, min(float(total_tokens / available.sum()), max_rate)
     steps, expected = [], available * initial_rate

@@ -41,12 +41,15 @@ def standard_quality_model(docs: DataFrame, folder: str) -> QualityModel:
     return fit_quality_model(docs, labels.selectExpr("doc_id", "quality AS label"))
 
 
-def standard_mixture(docs: DataFrame, folder: str, max_rate: float = 4.0) -> Mixture:
-    """Rates for ``LANGUAGE_WEIGHTS``. The classifier learns ``lang`` from the documents that ``labels`` covers."""
+def standard_mixture(docs: DataFrame, folder: str, **settings: float) -> Mixture:
+    """Rates for ``LANGUAGE_WEIGHTS``. The classifier learns ``lang`` from the documents that ``labels`` covers.
+
+    ``settings`` are those of :func:`fit_mixture`.
+    """
     reviewed = read_table(docs.sparkSession, folder, "labels").select("doc_id")
     labels = docs.selectExpr("doc_id", "lang AS label").join(reviewed, "doc_id", "left_semi")
     classifier = fit_domain_classifier(docs, labels, list(LANGUAGE_WEIGHTS))
-    return fit_mixture(docs, classifier, LANGUAGE_WEIGHTS, max_rate=max_rate)
+    return fit_mixture(docs, classifier, LANGUAGE_WEIGHTS, **settings)
 
 
 def later_repeats(spark: SparkSession, folder: str) -> DataFrame:
