@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import by_id, frame, prose, spam
@@ -30,6 +31,21 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert cat[:DIMENSIONS] @ dog[:DIMENSIONS] == pytest.approx(1) and cat[:DIMENSIONS] @ red[:DIMENSIONS] < 0.6
 
 
+def test_most_words_of_a_large_vocabulary_have_their_own_vector(spark):
+    vocabulary = [f"w{n}x" for n in range(10_000)]
+    vectors = learn_word_vectors(frame(spark, [f"{n} {word} {n}" for n, word in enumerate(vocabulary)]))
+    assert len(np.unique(pooled(pa.array(vocabulary), vectors), axis=0)) > 9_000
+
+
+def test_the_number_of_word_vectors_can_be_chosen(spark):
+    docs = frame(spark, ["A cat sleeps.", "1 dog; (asleep)"])
+    model = fit_quality_model(docs, spark.createDataFrame([(0, None)], LABELS), slots=1000)
+    assert model.word_vectors.shape == (1000, DIMENSIONS)
+    assert np.linalg.norm(pooled(pa.array(["cat"]), model.word_vectors)[0, :DIMENSIONS]) == pytest.approx(1)
+    with pytest.raises(ValueError, match="slots"):
+        learn_word_vectors(docs, slots=10)
+
+
 def test_the_network_learns_what_no_line_separates_and_knows_how_noisy_its_labels_are():
     chance = np.random.default_rng(0)
     corners = chance.choice([-1.0, 1.0], (4000, 2))

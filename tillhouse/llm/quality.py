@@ -11,12 +11,12 @@ from tillhouse.llm.batches import map_slices, matrix_of, matrix_rows, per_text
 from tillhouse.llm.columns import whole_text, with_fields
 from tillhouse.llm.labelled import labelled_sample
 from tillhouse.llm.network import Network, fit_network
-from tillhouse.llm.random_indexing import FEATURES, learn_word_vectors, pooled
+from tillhouse.llm.random_indexing import DEFAULT_SLOTS, FEATURES, learn_word_vectors, pooled
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A model of fixed size, about 7 MB, whatever the corpus."""
+    """A model whose size follows the number of word vectors, whatever the corpus: about 34 MB by default."""
 
     word_vectors: np.ndarray
     network: Network
@@ -25,13 +25,16 @@ class QualityModel:
         return pa.array(self.network.probabilities(pooled(texts, self.word_vectors)))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, slots: int = DEFAULT_SLOTS
+) -> QualityModel:
     """Learn word vectors from all texts, and the network from at most ``max_examples`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for good and 0 for bad. Other values, and ids with both labels, are
-    ignored. Without any example every score is 0.5, so that nothing is rejected.
+    ignored. Without any example every score is 0.5, so that nothing is rejected. ``slots`` is the number of word
+    vectors; see :func:`learn_word_vectors`.
     """
-    vectors = learn_word_vectors(docs)
+    vectors = learn_word_vectors(docs, slots)
     usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     sample = labelled_sample(docs, usable, max_examples).withColumn("draw", F.xxhash64("doc_id"))
     described = map_slices(

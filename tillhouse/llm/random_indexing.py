@@ -5,33 +5,45 @@ index vectors of its neighbours over the whole corpus, so words that are used al
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.batches import sliced, sum_over_partitions
+from tillhouse.llm.batches import bounds_of, sliced, sum_over_partitions
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.words import Words
 
 DIMENSIONS = 32
 FEATURES = 2 * DIMENSIONS + 2
+DEFAULT_SLOTS = 1 << 18
 
 _ENTRIES_PER_SIDE = 2
 
-# Words share a fixed number of vectors by their hash, but only with words of the same shape: the same kinds of
+# Words share the slots of the table by their hash, but only with words of the same shape: the same kinds of
 # first and last byte. The kinds are these four, and anything else.
 _BYTE_KINDS = (bytes([*range(0x61, 0x7B), *range(0x80, 0x100)]), bytes(range(0x41, 0x5B)), b"0123456789", b".,;:")
 _KINDS = len(_BYTE_KINDS) + 1
 _KIND_OF_BYTE = np.array([sum(k for k, kind in enumerate(_BYTE_KINDS, 1) if byte in kind) for byte in range(256)])
-_SLOTS_PER_SHAPE = 2048
-_SLOTS = _KINDS * _KINDS * _SLOTS_PER_SHAPE
 
+# Each shape has one part of the table, but for the shapes of these examples, which make up most of a vocabulary.
+_COMMON_SHAPES = {b"word": 74, b"Word": 16, b"word.": 16}
+_PARTS = np.ones((_KINDS, _KINDS), np.int64)
+for _example, _parts in _COMMON_SHAPES.items():
+    _PARTS[_KIND_OF_BYTE[_example[0]], _KIND_OF_BYTE[_example[-1]]] = _parts
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """The table of unit-length word vectors, from every pair of neighbouring words in ``docs``."""
+
+def learn_word_vectors(docs: DataFrame, slots: int = DEFAULT_SLOTS) -> np.ndarray:
+    """The table of ``slots`` unit-length word vectors, from every pair of neighbouring words in ``docs``.
+
+    Words that hash to one slot share its vector, so raise ``slots`` with the vocabulary. Lower-case words have 58% of
+    the slots. Each slot takes 128 bytes in the table, and several times that in a task while the table is learnt.
+    """
+    if slots < _PARTS.sum():
+        raise ValueError(f"there must be at least {_PARTS.sum()} slots")
     texts = docs.select(whole_text().alias("text"))
-    sums = sum_over_partitions(texts, _context_sums, _SLOTS * DIMENSIONS).reshape(_SLOTS, DIMENSIONS)
+    sums = sum_over_partitions(texts, partial(_context_sums, slots=slots), slots * DIMENSIONS).reshape(slots, -1)
     return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
 
 
@@ -41,10 +53,10 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     They are the mean and the standard deviation of its word vectors, and the logarithms of how many were pooled
     and of how often each occurs on average.
     """
-    words = Words(texts)
-    cells, counts = np.unique(words.text_of() * _SLOTS + _slots(words, words.hashes()), return_counts=True)
-    bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * _SLOTS)
-    slots, shares = cells % _SLOTS, (counts / words.counts[cells // _SLOTS]).astype(np.float32)
+    words, size = Words(texts), len(vectors)
+    cells, counts = np.unique(words.text_of() * size + _slots(words, words.hashes(), size), return_counts=True)
+    bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * size)
+    slots, shares = cells % size, (counts / words.counts[cells // size]).astype(np.float32)
     means, squares = np.zeros((2, len(texts), DIMENSIONS))
     for text, (start, stop) in enumerate(zip(bounds, bounds[1:])):
         used = vectors.take(slots[start:stop], axis=0)
@@ -54,18 +66,19 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([means, deviations, length, length - np.log1p(np.diff(bounds))]).astype(np.float32)
 
 
-def _slots(words: Words, hashes: np.ndarray) -> np.ndarray:
+def _slots(words: Words, hashes: np.ndarray, slots: int) -> np.ndarray:
     shapes = _KIND_OF_BYTE[words.data[words.starts]] * _KINDS + _KIND_OF_BYTE[words.data[words.ends - 1]]
-    return (hashes >> 40).astype(np.int64) % _SLOTS_PER_SHAPE * _KINDS * _KINDS + shapes
+    bounds = bounds_of(_PARTS.ravel()) * slots // _PARTS.sum()
+    return bounds[shapes] + (hashes >> 32).astype(np.int64) % np.diff(bounds)[shapes]
 
 
-def _context_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _context_sums(batches: Iterator[pa.RecordBatch], slots: int) -> np.ndarray:
     """A word has one index vector as a left neighbour and one as a right. Each entry is one byte of its hash."""
-    sums = np.zeros(_SLOTS * DIMENSIONS, np.int64)
+    sums = np.zeros(slots * DIMENSIONS, np.int64)
     for batch in sliced(batches):
         words = Words(batch["text"])
         hashes = words.hashes()
-        rows = _slots(words, hashes) * DIMENSIONS
+        rows = _slots(words, hashes, slots) * DIMENSIONS
         left = words.window_starts(2)
         for side, (word, neighbour) in enumerate([(left, left + 1), (left + 1, left)]):
             row, entries = rows[word], hashes[neighbour].view(np.int8).reshape(-1, 8)
