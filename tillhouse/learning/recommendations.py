@@ -1,7 +1,11 @@
 """Products to suggest to each customer."""
 
 from datetime import date
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +13,15 @@ from tillhouse.analytics.baskets import products_bought_together
 from tillhouse.model.store import SALE, SALE_PRODUCTS
 from tillhouse.operators.merge import union_all
 from tillhouse.operators.ordering import with_row_numbers
-from tillhouse.operators.skew import summarise
+from tillhouse.operators.skew import block_count, spread, summarise
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 
 _RANKS_PER_BLOCK = 10_000
 
+# About as many owned products, and as many rules, meet in one tile. It bounds a task's memory, never the result.
+_TILE_ROWS = 1_000_000
+
 
 def recommend_products(
     source: Tables, before: date, count: int = 10, min_orders: int = 10, min_lift: float = 2.0
@@ -37,17 +44,14 @@ def recommend_products(
         .select("sale_id", "customer_id", "product_id", "amount")
     )
     owned = materialise(purchases.select("customer_id", "product_id").distinct())
-    customers = summarise(owned, ["customer_id"], F.count("*").alias("products_owned"))
+    customers = materialise(summarise(owned, ["customer_id"], F.count("*").alias("products_owned")))
     popularity = _popularity(purchases)
 
     shares = popularity.selectExpr("product_id AS suggested", "share")
     rules = materialise(_rules(purchases, min_orders, min_lift).join(shares, "suggested"))
-    by_rule = owned.join(customers, "customer_id").join(rules, "product_id")
+    by_rule = _best_by_rule(owned, rules, count)
     by_popularity = _leading_ranks(customers, count).join(popularity, "popularity_rank")
-    evidence = [
-        by_rule.selectExpr("customer_id", "suggested AS product_id", "share", "excess / products_owned AS excess"),
-        by_popularity.selectExpr("customer_id", "product_id", "share", "0D AS excess"),
-    ]
+    evidence = [by_rule, by_popularity.selectExpr("customer_id", "product_id", "share", "0D AS excess")]
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         union_all(evidence)
@@ -80,6 +84,65 @@ def _rules(purchases: DataFrame, min_orders: int, min_lift: float) -> DataFrame:
     )
 
 
+def _best_by_rule(owned: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """``share`` and mean ``excess`` of the products that the rules can lift into a customer's best ``count``.
+
+    A best seller has many owners and many rules, so their combinations far outnumber the purchases. They are summed
+    where they arise, in tiles of some customers and some suggested products. A tile sees every rule behind a
+    score, so what is not among its best ``count`` cannot be among the customer's.
+    """
+    blocks, parts = block_count(owned, _TILE_ROWS), 1 + rules.count() // _TILE_ROWS
+    owners = owned.where("customer_id IS NOT NULL").selectExpr(
+        "*", f"int(pmod(xxhash64(customer_id), {blocks})) AS block", f"explode(sequence(0, {parts - 1})) AS part"
+    )
+    offers = rules.selectExpr(
+        "*", f"explode(sequence(0, {blocks - 1})) AS block", f"int(pmod(xxhash64(suggested), {parts})) AS part"
+    )
+    tile = ["block", "part"]
+    left, right = (side.repartition(blocks * parts, *tile).groupBy(*tile) for side in (owners, offers))
+    return left.cogroup(right).applyInArrow(
+        lambda owned, rules: _best_in_tile(owned, rules, count),
+        "customer_id bigint, product_id bigint, share double, excess double",
+    )
+
+
+def _best_in_tile(owned: pa.Table, rules: pa.Table, count: int) -> pa.Table:
+    owned = owned.sort_by([("customer_id", "ascending"), ("product_id", "ascending")])
+    rules = rules.sort_by("product_id")
+    customers, first_rows = np.unique(owned["customer_id"].to_numpy(), return_index=True)
+    sources, first_rules = np.unique(rules["product_id"].to_numpy(), return_index=True)
+    products, examples, targets = np.unique(rules["suggested"].to_numpy(), return_index=True, return_inverse=True)
+    shares = rules["share"].to_numpy()[examples]
+    targets, excesses = (np.split(values, first_rules[1:]) for values in (targets, rules["excess"].to_numpy()))
+    as_source, as_target = (
+        pc.index_in(owned["product_id"], pa.array(ids)).fill_null(-1).to_numpy() for ids in (sources, products)
+    )
+
+    # The spare last place stands for the owned products that no rule suggests.
+    sums, last_mention = np.zeros(len(products)), np.zeros(len(products) + 1, np.int64)
+    sizes, chosen, gains = np.zeros(len(customers), np.int64), [last_mention[:0]], [sums[:0]]
+    for customer, (start, stop) in enumerate(pairwise([*first_rows, len(owned)])):
+        held = [source for source in as_source[start:stop].tolist() if source >= 0]
+        if not held:
+            continue
+        mentioned = np.concatenate([targets[source] for source in held])
+        np.add.at(sums, mentioned, np.concatenate([excesses[source] for source in held]) / (stop - start))
+        last_mention[mentioned] = places = np.arange(len(mentioned))
+        last_mention[as_target[start:stop]] = -1
+        new = mentioned[last_mention[mentioned] == places]
+        if len(new) > count:
+            scores = shares[new] + sums[new]
+            # A product that its rules lower is reported too, or it would score its whole share.
+            new = new[(scores >= np.partition(scores, -count)[-count]) | (sums[new] < 0)]
+        sizes[customer] = len(new)
+        chosen.append(new)
+        gains.append(sums[new])
+        sums[mentioned] = 0
+    chosen = np.concatenate(chosen)
+    columns = [customers.repeat(sizes), products[chosen], shares[chosen], np.concatenate(gains)]
+    return pa.table(columns, names=["customer_id", "product_id", "share", "excess"])
+
+
 def _leading_ranks(customers: DataFrame, count: int) -> DataFrame:
     """Per customer, enough of the best popularity ranks to hold ``count`` products that they do not own.
 
@@ -88,6 +151,7 @@ def _leading_ranks(customers: DataFrame, count: int) -> DataFrame:
     last = f"products_owned + {count}"
     blocks = customers.selectExpr("*", f"explode(sequence(1, {last}, {_RANKS_PER_BLOCK})) AS first_rank")
     ranks = f"sequence(first_rank, least(first_rank + {_RANKS_PER_BLOCK - 1}, {last}))"
-    return blocks.repartition("customer_id", "first_rank").selectExpr(
+    row_count = customers.selectExpr(f"coalesce(sum({last}), 0)").first()[0]
+    return spread(blocks, ["customer_id", "first_rank"], row_count).selectExpr(
         "customer_id", f"explode({ranks}) AS popularity_rank"
     )

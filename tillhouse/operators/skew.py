@@ -7,6 +7,28 @@ from pyspark.sql import functions as F
 
 SALTS = 4096
 
+# About as many rows as one task should sort or group. It bounds a task's memory, never a result.
+ROWS_PER_TASK = 500_000
+
+
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Deal about ``row_count`` rows out by ``keys``, to more tasks the more rows there are.
+
+    Spark sizes tasks by compressed bytes, which gives each many millions of narrow rows. Whatever is grouped by
+    these keys afterwards needs no further shuffle. A key's rows all meet in one task, so none of them may be hot.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows
+    tasks = max(-(-row_count // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
+def block_count(rows: DataFrame, block_rows: int) -> int:
+    """Into how many blocks of up to about ``block_rows`` to cut the rows. Smaller ones are taken to use every core."""
+    count = rows.count()
+    for_all_cores = min(rows.sparkSession.sparkContext.defaultParallelism, 16 * count // block_rows)
+    return max(-(-count // block_rows), for_all_cores, 1)
+
 
 def detached(keys: Sequence[str]) -> list[Column | str]:
     """Grouping columns equivalent to ``keys``, after which a join on ``keys`` shuffles afresh.
