@@ -8,13 +8,14 @@ from itertools import permutations
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import rows, write_export
 from tests.test_plans_at_scale import executed_steps
 from tillhouse.defaults import RUN_DATE
 from tillhouse.learning import recommendations
 from tillhouse.model.store import SALE, SALE_PRODUCTS
+from tillhouse.operators.centrality import page_rank
 from tillhouse.sources.tables import ParquetFolder
 
 
@@ -58,3 +59,24 @@ def test_recommendations_are_exact_without_shuffling_every_candidate(spark, tmp_
     monkeypatch.setattr(recommendations, "_TILE_ROWS", 8_000)
     for result in (suggested, recommendations.recommend_products(source, RUN_DATE, count=2, min_orders=1)):
         assert [score for *_, score in sorted(rows(result))] == pytest.approx(best)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The frames that the test writes as Parquet."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return frames
+
+
+def test_a_pass_of_page_rank_does_not_shuffle_the_rows_of_the_baskets(spark, many_tasks, written):
+    items = spark.range(100_000).selectExpr("id div 5 AS basket", "id % 5 AS item").where("item <= 1 + basket % 4")
+    scores = dict(rows(page_rank(items)))
+    assert max(shuffle.rows for shuffle in shuffles(written[-1])) < 100
+    few = items.where("basket < 40")
+    assert dict(rows(page_rank(few, block_rows=48))) == pytest.approx(scores, rel=2e-3)

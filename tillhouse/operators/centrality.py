@@ -8,22 +8,39 @@ Links run both ways, so the system is symmetric and conjugate gradients solve it
 passes even where isolated groups of items would keep plain iteration going for a hundred.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import summarise
+from tillhouse.operators.skew import block_count, summarise
 from tillhouse.session import materialise
 
+# About as many rows are worked on together. It bounds a task's memory, never the result.
+BLOCK_ROWS = 4_000_000
+
+_BASKETS_PER_PACK = 16_384
+
 
-def page_rank(items: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(
+    items: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The ``score`` of each linked ``item``, within the relative ``tolerance`` of its exact value."""
     sizes = summarise(items, ["basket"], F.expr("count(*) - 1 AS others")).where("others > 0")
-    members = materialise(items.join(sizes, "basket"))
-    nodes = materialise(members.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets")))
+    blocks = block_count(items, block_rows)
+    block = F.expr(f"IF(others < {block_rows // 16}, int(pmod(xxhash64(basket), {blocks})), NULL)")
+    members = materialise(items.join(sizes, "basket")).withColumn("block", block)
+    per_block = members.groupBy("item", "block").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
+    totals = (F.sum(name).alias(name) for name in ("weight", "baskets"))
+    nodes = materialise(per_block.groupBy("item").agg(*totals, F.collect_list("block").alias("blocks")))
     count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()
     if not count:
         return nodes.selectExpr("item", "0D AS score")
 
+    exchange = _exchange_through(members, blocks)
     jump = (1 - damping) / count
     weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
     nodes = nodes.withColumns(
@@ -43,19 +60,64 @@ def page_rank(items: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         if settled:
             return nodes.selectExpr("item", "share * weight AS score")
         nodes = nodes.withColumn("direction", residual / weight + norm / last_norm * direction)
-        nodes = materialise(_with_effect(nodes, members, damping))
+        nodes = materialise(_with_effect(nodes, exchange(nodes), damping))
         step = norm / nodes.selectExpr("sum(direction * effect)").first()[0]
         moved = {"share": F.col("share") + step * direction, "residual": residual - step * F.col("effect")}
         nodes, last_norm = nodes.withColumns(moved), norm
 
 
-def _with_effect(nodes: DataFrame, members: DataFrame, damping: float) -> DataFrame:
-    """Add the ``effect`` on the system's left side of moving every share by its ``direction``.
+def _with_effect(nodes: DataFrame, pots: DataFrame, damping: float) -> DataFrame:
+    """Add the ``effect`` on the system's left side of moving every share by its ``direction``."""
+    received = pots.groupBy("item").agg(F.sum("pot").alias("received"))
+    effect = F.expr("weight * direction") - damping * F.expr("received - baskets * direction")
+    return nodes.join(received, "item").withColumn("effect", effect).drop("received")
+
+
+def _exchange_through(members: DataFrame, blocks: int) -> Callable[[DataFrame], DataFrame]:
+    """A function from the nodes to rows ``item, pot``, which add up to the directions in all the item's baskets.
 
     The links are never listed. Each item hands its value to its baskets and takes back what the others put
-    in, which is linear in the rows however large a basket is.
+    in, which is linear in the rows however large a basket is. Baskets are packed into blocks once, so a pass
+    sends a value once per item and block. A basket too large for a block is joined row by row, over many tasks.
     """
-    pots = summarise(members.join(nodes, "item"), ["basket"], F.sum("direction").alias("pot"))
-    received = members.join(pots, "basket").groupBy("item").agg(F.sum("pot").alias("received"))
-    effect = F.expr("weight * direction") - damping * F.expr("received - baskets * direction")
-    return nodes.join(received, "item").withColumn("effect", effect).drop("received")
+
+    def by_block(rows: DataFrame):
+        return rows.repartition(blocks, "block").groupBy("block")
+
+    blocked = by_block(members.select("block", "basket", "item").dropna())
+    packs = materialise(blocked.applyInArrow(_packed, "block int, sizes binary, places binary"))
+    outsized = members.where("block IS NULL")
+    has_outsized = not outsized.isEmpty()
+
+    def exchange(nodes: DataFrame) -> DataFrame:
+        values = nodes.selectExpr("explode(blocks) AS block", "item", "direction")
+        layout = nodes.selectExpr("item", "direction AS pot").schema
+        pots = by_block(packs).cogroup(by_block(values)).applyInArrow(_pots_in_block, layout)
+        if not has_outsized:
+            return pots
+        filled = summarise(outsized.join(nodes, "item"), ["basket"], F.sum("direction").alias("pot"))
+        return pots.unionByName(outsized.join(filled, "basket").select("item", "pot"))
+
+    return exchange
+
+
+def _packed(members: pa.Table) -> pa.Table:
+    """A block's baskets as their ``sizes``, and their items as ``places`` among the block's sorted items."""
+    members = members.sort_by("basket")
+    places = pc.index_in(members["item"], pc.unique(members["item"]).sort()).to_numpy().astype(np.int32)
+    sizes = pc.value_counts(members["basket"]).field("counts").to_numpy().astype(np.int32)
+    cuts = np.arange(_BASKETS_PER_PACK, len(sizes), _BASKETS_PER_PACK)
+    return pa.table(
+        {
+            "block": members["block"][: len(cuts) + 1],
+            "sizes": [pack.tobytes() for pack in np.split(sizes, cuts)],
+            "places": [pack.tobytes() for pack in np.split(places, np.cumsum(sizes)[cuts - 1])],
+        }
+    )
+
+
+def _pots_in_block(packs: pa.Table, values: pa.Table) -> pa.Table:
+    values = values.sort_by("item")
+    sizes, places = (np.frombuffer(b"".join(packs[name].to_pylist()), np.int32) for name in ("sizes", "places"))
+    pots = np.add.reduceat(values["direction"].to_numpy()[places], np.cumsum(sizes) - sizes)
+    return pa.table({"item": values["item"], "pot": np.bincount(places, pots.repeat(sizes), len(values))})
