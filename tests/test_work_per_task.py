@@ -10,13 +10,15 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import rows, write_export
+from tests.support import bag, rows, write_export
 from tests.test_plans_at_scale import executed_steps
 from tillhouse.defaults import RUN_DATE
 from tillhouse.learning import recommendations
 from tillhouse.model.store import SALE, SALE_PRODUCTS
 from tillhouse.operators.centrality import page_rank
 from tillhouse.sources.tables import ParquetFolder
+from tillhouse.warehouse import facts
+from tillhouse.warehouse.queries import live_warehouse, with_dimensions
 
 
 class Shuffle(NamedTuple):
@@ -80,3 +82,15 @@ def test_a_pass_of_page_rank_does_not_shuffle_the_rows_of_the_baskets(spark, man
     assert max(shuffle.rows for shuffle in shuffles(written[-1])) < 100
     few = items.where("basket < 40")
     assert dict(rows(page_rank(few, block_rows=48))) == pytest.approx(scores, rel=2e-3)
+
+
+def test_a_resumed_load_does_not_compare_the_lines_of_a_complete_bridge(spark, awkward, written):
+    source = ParquetFolder(spark, awkward)
+    warehouse = with_dimensions(source)
+    facts.load_bridge(source, warehouse)
+    written.clear()
+    facts.load_bridge_and_line_fact(source, warehouse, RUN_DATE)
+    (lines,) = (frame for frame in written if "product_key" in frame.columns)
+    assert not any("bridge_order_product" in path for path in lines.inputFiles())
+    line = ["sale_id", "product_id", "amount"]
+    assert bag(warehouse.sales_lines(), *line) == bag(live_warehouse(spark, awkward).sales_lines(), *line)

@@ -43,6 +43,7 @@ def _add_lines(tables: list[Table], source: Tables, warehouse: Warehouse, run_da
     lines = (all_lines if is_first_load else missing_lines)(source, warehouse, tables)
     if lines is None:
         return
+    tables = [table for table in tables if due_in(table) in lines.columns]
     if len(tables) > 1:
         used = {name for table in tables for name in (*table.columns, due_in(table))}
         lines = materialise(lines.select(*(name for name in lines.columns if name in used)))

@@ -37,29 +37,43 @@ def missing_lines(source: Tables, warehouse: Tables, tables: list[Table]) -> Dat
     """Like :func:`all_lines` for the lines that are not stored yet, however old their order; None if no order differs.
 
     The history is compared once, by one digest per order and table. Only the orders that differ are looked up, and
-    only their lines are compared one by one.
+    lines are compared one by one only where a table holds a part of the order. A table that no order is due in
+    gets no flag.
     """
     nearby = in_range_of(source.read(SALE), "sale_id")
     sides = {"source": _keyed_lines(source, warehouse)} | {table.name: warehouse.read(table) for table in tables}
-    differs = {table: f"NOT {table.name} <=> source" for table in tables}
+    differs = {table: f"{table.name} IS NOT TRUE" for table in tables}
     digests = _digests({name: lines.where(nearby) for name, lines in sides.items()})
-    differing = materialise(digests.where(f"source IS NOT NULL AND ({' OR '.join(differs.values())})"))
-    orders = materialise(_keyed_orders(source.read(SALE).join(differing, "sale_id"), warehouse, differs).drop(*sides))
-    if orders.isEmpty():
+    # Per table: true if it holds the order as the source has it, false if it holds other lines, null if none.
+    complete = digests.where("source IS NOT NULL").selectExpr(
+        "sale_id", *(f"{table.name} = source AS {table.name}" for table in tables)
+    )
+    differing = materialise(complete.where(" OR ".join(differs.values())))
+    orders = materialise(_keyed_orders(source.read(SALE).join(differing, "sale_id"), warehouse, differs))
+    idle = [table for table in tables if orders.where(due_in(table)).isEmpty()]
+    orders, tables = orders.drop(*map(due_in, idle)), [table for table in tables if table not in idle]
+    if not tables:
         return None
 
     nearby = in_range_of(orders, "sale_id")
 
-    def of_orders(rows: DataFrame) -> DataFrame:
-        return rows.where(nearby).join(orders, "sale_id", "left_semi")
+    def of_orders(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return rows.where(nearby).join(wanted, "sale_id", "left_semi")
 
-    stored = union_all(of_orders(sides[table.name]).select(*_LINE, F.lit(table.name).alias("side")) for table in tables)
+    begun = {table.name: orders.where(f"{due_in(table)} AND NOT {table.name}").select("sale_id") for table in tables}
+    stored = [
+        of_orders(sides[name], materialise(ids)).select(*_LINE, F.lit(name).alias("side"))
+        for name, ids in begun.items()
+        if not ids.isEmpty()
+    ]
+    if FACT_SALES in tables:
+        orders = materialise(with_status(orders, of_orders(source.read(STATUS_UPDATE), orders)))
+    lines = sides["source"].where(nearby).join(orders.drop(*sides), "sale_id")
+    if not stored:
+        return lines
     held = (F.bool_or(F.col("side") == table.name).alias(table.name) for table in tables)
     still_due = {due_in(table): F.expr(f"{due_in(table)} AND {table.name} IS NOT TRUE") for table in tables}
-    if FACT_SALES in tables:
-        orders = materialise(with_status(orders, of_orders(source.read(STATUS_UPDATE))))
-    lines = sides["source"].where(nearby).join(orders, "sale_id")
-    return lines.join(stored.groupBy(*_LINE).agg(*held), _LINE, "left").withColumns(still_due)
+    return lines.join(materialise(union_all(stored).groupBy(*_LINE).agg(*held)), _LINE, "left").withColumns(still_due)
 
 
 def _keyed_lines(source: Tables, warehouse: Tables) -> DataFrame:
