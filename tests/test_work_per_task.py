@@ -16,6 +16,7 @@ from tillhouse.defaults import RUN_DATE
 from tillhouse.learning import recommendations
 from tillhouse.model.store import SALE, SALE_PRODUCTS
 from tillhouse.operators.centrality import page_rank
+from tillhouse.queries import ready_made_queries
 from tillhouse.sources.tables import ParquetFolder
 from tillhouse.warehouse import facts
 from tillhouse.warehouse.queries import live_warehouse, with_dimensions
@@ -94,3 +95,9 @@ def test_a_resumed_load_does_not_compare_the_lines_of_a_complete_bridge(spark, a
     assert not any("bridge_order_product" in path for path in lines.inputFiles())
     line = ["sale_id", "product_id", "amount"]
     assert bag(warehouse.sales_lines(), *line) == bag(live_warehouse(spark, awkward).sales_lines(), *line)
+
+
+@pytest.mark.parametrize("name", ["agg_top_products", "olap_top_products"])
+def test_top_products_shuffle_no_line_with_its_name(spark, awkward, many_tasks, name):
+    found = shuffles(ready_made_queries()[name](spark, awkward))
+    assert not any({"product_name", "amount"} <= shuffle.columns for shuffle in found)

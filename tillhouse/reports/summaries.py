@@ -73,16 +73,21 @@ OVERALL = f"""
 def best_products_sql(limit: int) -> str:
     """The ``limit`` products with the highest revenue. Namesakes within a category count as one product.
 
-    Revenue adds up and so is cheap to rank by. Distinct orders do not, and are counted for the winners only.
+    Revenue adds up and so is summed per key before any name is looked up. Distinct orders do not, and are counted for
+    the winners' keys only.
     """
     return f"""
         SELECT product_name, category_name, sum(amount) AS total_items_sold, sum(total_amount) AS total_revenue,
                count(DISTINCT sale_id) AS number_of_orders
-        FROM {{sales_lines}} AS lines
-        SEMI JOIN (SELECT product_name, category_name FROM {{sales_lines}} AS ranked
-                   GROUP BY product_name, category_name
-                   ORDER BY sum(total_amount) DESC, product_name, category_name LIMIT {limit}) AS winners
-            USING (product_name, category_name)
+        FROM {{keyed_lines}} AS lines
+        JOIN (SELECT product_name, category_name, explode(product_keys) AS product_key
+              FROM (SELECT product_name, category_name, collect_list(product_key) AS product_keys
+                    FROM (SELECT product_key, sum(total_amount) AS revenue FROM {{keyed_lines}} GROUP BY product_key)
+                    JOIN {{catalogue}} AS products USING (product_key)
+                    GROUP BY product_name, category_name
+                    ORDER BY sum(revenue) DESC, product_name, category_name LIMIT {limit})
+              WHERE product_name IS NOT NULL AND category_name IS NOT NULL) AS winners
+            USING (product_key)
         GROUP BY product_name, category_name
         ORDER BY total_revenue DESC, product_name, category_name
         LIMIT {limit}
@@ -90,11 +95,9 @@ def best_products_sql(limit: int) -> str:
 
 
 def run_on(warehouse: Star, sql: str) -> DataFrame:
-    """Run SQL whose names in braces are warehouse tables, ``sales_lines`` or ``order_totals``."""
+    """Run SQL whose names in braces are warehouse tables, or the methods of a ``Star`` that derive rows from them."""
     names = {name for _, name, _, _ in Formatter().parse(sql)}
     frames = {table.name: warehouse.read(table) for table in WAREHOUSE_TABLES if table.name in names}
-    if "sales_lines" in names:
-        frames["sales_lines"] = warehouse.sales_lines()
-    if "order_totals" in names:
-        frames["order_totals"] = warehouse.order_totals()
+    for name in names & {"sales_lines", "order_totals", "keyed_lines", "catalogue"}:
+        frames[name] = getattr(warehouse, name)()
     return warehouse.spark.sql(sql, **frames)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.model.warehouse import WAREHOUSE_TABLES
 from tillhouse.reports import summaries
-from tillhouse.warehouse.stored import ORDER_TOTALS_SQL, SALES_LINES_SQL, Star, Warehouse
+from tillhouse.warehouse.stored import CATALOGUE_SQL, KEYED_LINES_SQL, ORDER_TOTALS_SQL, Star, Warehouse
 
 VIEWS = {
     "agg_sales_by_category": f"""
@@ -49,7 +49,8 @@ def publish_views(warehouse: Warehouse) -> None:
         raise ValueError("open the warehouse with a schema name to publish its views")
     warehouse.create(*WAREHOUSE_TABLES)
     relations = {table.name: f"{warehouse.schema}.{table.name}" for table in WAREHOUSE_TABLES}
-    relations["sales_lines"] = f"({SALES_LINES_SQL.format(**relations)})"
+    relations["keyed_lines"] = f"({KEYED_LINES_SQL.format(**relations)})"
+    relations["catalogue"] = f"({CATALOGUE_SQL.format(**relations)})"
     relations["order_totals"] = f"({ORDER_TOTALS_SQL.format(**relations)})"
     for name, sql in VIEWS.items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.schema}.{name} AS {sql.format(**relations)}")

@@ -53,6 +53,14 @@ class LiveWarehouse:
     def read(self, table: Table) -> DataFrame:
         return conform(self._builders[table](), table, self._run_date)
 
+    def keyed_lines(self) -> DataFrame:
+        # Hashing each partition's orders, a key and a day each, saves sorting the lines.
+        lines = self._source.read(SALE_PRODUCTS).join(self._dated_orders().hint("shuffle_hash"), "sale_id")
+        return lines.selectExpr("*", _PRODUCT_KEY, f"{LINE_VALUE} AS total_amount")
+
+    def catalogue(self) -> DataFrame:
+        return self._products().select("product_key", "product_id", "product_name", "category_name")
+
     def sales_lines(self) -> DataFrame:
         return self._lines_of(self._dated_orders())
 

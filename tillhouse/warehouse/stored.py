@@ -29,6 +29,15 @@ SALES_LINES_SQL = f"""
     JOIN {{dim_category}} USING (category_key)
 """
 
+KEYED_LINES_SQL = f"SELECT *, {DAY_OF_DATE_KEY} AS full_date FROM {{fact_sales}}"
+
+CATALOGUE_SQL = """
+    SELECT product_key, product_id, product_name, category_name
+    FROM {dim_product}
+    JOIN {dim_subcategory} USING (subcategory_key)
+    JOIN {dim_category} USING (category_key)
+"""
+
 # Stored lines already carry their order's keys, so Spark sums them before any shuffle.
 ORDER_TOTALS_SQL = "SELECT *, 1L AS line_count FROM {fact_sales}"
 
@@ -45,6 +54,12 @@ class Star(Tables, Protocol):
     def order_totals(self) -> DataFrame:
         """The line fact for questions that ignore the product. A row stands for ``line_count`` lines of one order."""
 
+    def keyed_lines(self) -> DataFrame:
+        """Lines with their ``full_date``, to be summed per ``product_key``. Only keys in :meth:`catalogue` count."""
+
+    def catalogue(self) -> DataFrame:
+        """Each ``product_key`` with its ``product_id``, ``product_name`` and ``category_name``."""
+
 
 class Warehouse(CatalogedDatabase):
     """The warehouse stored under ``location``.
@@ -70,3 +85,10 @@ class Warehouse(CatalogedDatabase):
 
     def order_totals(self) -> DataFrame:
         return self.spark.sql(ORDER_TOTALS_SQL, fact_sales=self.read(FACT_SALES))
+
+    def keyed_lines(self) -> DataFrame:
+        return self.spark.sql(KEYED_LINES_SQL, fact_sales=self.read(FACT_SALES))
+
+    def catalogue(self) -> DataFrame:
+        tables = (DIM_PRODUCT, DIM_SUBCATEGORY, DIM_CATEGORY)
+        return self.spark.sql(CATALOGUE_SQL, **{table.name: self.read(table) for table in tables})
