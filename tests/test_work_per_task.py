@@ -101,3 +101,10 @@ def test_a_resumed_load_does_not_compare_the_lines_of_a_complete_bridge(spark, a
 def test_top_products_shuffle_no_line_with_its_name(spark, awkward, many_tasks, name):
     found = shuffles(ready_made_queries()[name](spark, awkward))
     assert not any({"product_name", "amount"} <= shuffle.columns for shuffle in found)
+
+
+def test_described_facts_of_two_runs_shuffle_no_line_with_its_texts(spark, awkward, configure):
+    described = ready_made_queries()["warehouse_incremental_run"](spark, awkward)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    of_lines = [shuffle.columns for shuffle in shuffles(described) if "sale_id" in shuffle.columns]
+    assert of_lines and not any("product_name" in columns or "status_code" in columns for columns in of_lines[1:])

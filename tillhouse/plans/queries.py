@@ -73,7 +73,8 @@ def warehouse_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
         report = load_warehouse(source, warehouse, run_date)
         if log.isEnabledFor(logging.INFO):
             log.info("rows after the run of %s: %s", run_date, dict(report.tables.drop("revenue").collect()))
-    return described(warehouse.read(FACT_SALES), warehouse, DIM_STATUS, DIM_PRODUCT, DIM_CUSTOMER).selectExpr(
+    # The texts are looked up last, so that no shuffle of the lines carries them.
+    return described(warehouse.read(FACT_SALES), warehouse, DIM_CUSTOMER, DIM_PRODUCT, DIM_STATUS).selectExpr(
         "sale_id",
         "product_id",
         "product_name",
