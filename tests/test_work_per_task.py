@@ -15,6 +15,8 @@ from tests.test_plans_at_scale import executed_steps
 from tillhouse.defaults import RUN_DATE
 from tillhouse.learning import recommendations
 from tillhouse.model.store import SALE, SALE_PRODUCTS
+from tillhouse.model.warehouse import FACT_DAILY_SALES
+from tillhouse.operators import skew
 from tillhouse.operators.centrality import page_rank
 from tillhouse.queries import ready_made_queries
 from tillhouse.sources.tables import ParquetFolder
@@ -108,3 +110,26 @@ def test_described_facts_of_two_runs_shuffle_no_line_with_its_texts(spark, awkwa
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     of_lines = [shuffle.columns for shuffle in shuffles(described) if "sale_id" in shuffle.columns]
     assert of_lines and not any("product_name" in columns or "status_code" in columns for columns in of_lines[1:])
+
+
+@pytest.fixture
+def more_tasks_than_cores(spark, monkeypatch):
+    """Lower the rows per task until ``row_count`` rows need more tasks than there are cores; return that number."""
+
+    def apply(row_count: int) -> int:
+        tasks = spark.sparkContext.defaultParallelism + 5
+        monkeypatch.setattr(skew, "ROWS_PER_TASK", max(row_count // tasks, 1))
+        return min(tasks, row_count)
+
+    return apply
+
+
+def test_the_daily_fact_is_counted_by_more_tasks_as_lines_grow(spark, awkward, written, more_tasks_than_cores):
+    source = ParquetFolder(spark, awkward)
+    warehouse = with_dimensions(source)
+    facts.load_line_fact(source, warehouse, RUN_DATE)
+    tasks = more_tasks_than_cores(2 * warehouse.sales_lines().count())
+    facts.refresh_daily_fact(warehouse)
+    assert max(shuffle.tasks for shuffle in shuffles(written[-1])) >= tasks
+    expected = facts.daily_totals(warehouse.sales_lines())
+    assert bag(warehouse.read(FACT_DAILY_SALES), *expected.columns) == bag(expected)

@@ -7,7 +7,7 @@ the missing pairs of order and product and leave the rest alone.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import quotient, total
@@ -16,6 +16,7 @@ from tillhouse.model.store import SALE, STATUS_UPDATE
 from tillhouse.model.warehouse import BRIDGE_ORDER_PRODUCT, FACT_DAILY_SALES, FACT_SALES, STALE_DAYS
 from tillhouse.operators.conform import conform
 from tillhouse.operators.merge import in_values_of, upsert
+from tillhouse.operators.skew import spread
 from tillhouse.session import materialise, run_together
 from tillhouse.sources.tables import Tables
 from tillhouse.store.status import with_status
@@ -84,27 +85,55 @@ def merge_statuses(source: Tables, warehouse: Warehouse, run_date: date) -> None
         load.replace_partitions(FACT_SALES, merged.drop("new_status_key"))
 
 
-def daily_totals(sales: DataFrame, orders: str = "count(DISTINCT sale_id)", lines: str = "count(*)") -> DataFrame:
+def daily_totals(
+    sales: DataFrame,
+    orders: str = "count(DISTINCT sale_id)",
+    lines: str = "count(*)",
+    customers: str = "count(DISTINCT customer_key)",
+) -> DataFrame:
     """The measures of the daily fact, per day and category.
 
     An order counts once in each category it touches, ``average_order_value`` is the mean value of a line,
     ``unique_customers`` counts customer versions, and ``last_updated`` is that of the newest line.
-    Where ``sales`` are sums of lines, the SQL aggregates ``orders`` and ``lines`` say how many those were.
+    Where ``sales`` are sums of lines, the SQL aggregates ``orders``, ``lines`` and ``customers`` count what they hold.
     """
     return sales.groupBy(*FACT_DAILY_SALES.unique).agg(
         F.expr(orders).alias("total_orders"),
         F.sum("amount").alias("total_items_sold"),
         F.sum("total_amount").alias("total_revenue"),
         quotient("sum(total_amount)", lines).alias("average_order_value"),
-        F.countDistinct("customer_key").alias("unique_customers"),
+        F.expr(customers).alias("unique_customers"),
         total("total_amount", where="is_paid").alias("paid_revenue"),
         F.max("last_updated").alias("last_updated"),
     )
 
 
+def _daily_totals_of_stored(warehouse: Warehouse, days: Column) -> DataFrame:
+    """:func:`daily_totals` of the stored lines that satisfy ``days``.
+
+    Nearly every line is its order's and its customer's only one of that day and category, so grouping before the
+    shuffle would hold a task's whole input in memory and save nothing. Each line is instead sent once to its order,
+    with its amounts, and once to its customer, and is grouped where it arrives.
+    """
+    roles = "stack(2, true, sale_id, amount, total_amount, false, customer_key, NULL, NULL)"
+    group = [*FACT_DAILY_SALES.unique, "is_order", "counted"]
+    lines = warehouse.sales_lines().where(days)
+    sent = lines.selectExpr(
+        *FACT_DAILY_SALES.unique, "is_paid", "last_updated", f"{roles} AS (is_order, counted, amount, total_amount)"
+    )
+    arrived = spread(sent, group, 2 * warehouse.read(FACT_SALES).where(days).count())
+    is_first = F.row_number().over(Window.partitionBy(*reversed(group)).orderBy("counted")) == 1
+    return daily_totals(
+        arrived.withColumn("is_first", is_first),
+        orders="count(counted) FILTER (WHERE is_first AND is_order)",
+        lines="count_if(is_order)",
+        customers="count(counted) FILTER (WHERE is_first AND NOT is_order)",
+    )
+
+
 def rebuild_daily_fact(warehouse: Warehouse) -> None:
     """Recompute every day, as is due after products have moved between categories. Rows keep their keys."""
-    daily = daily_totals(warehouse.sales_lines())
+    daily = _daily_totals_of_stored(warehouse, F.lit(True))
     keys = warehouse.read(FACT_DAILY_SALES).select(FACT_DAILY_SALES.key, *FACT_DAILY_SALES.unique)
     keyed = daily.join(keys, list(FACT_DAILY_SALES.unique), "left")
     _store_daily_fact(conform(keyed, FACT_DAILY_SALES), warehouse)
@@ -123,8 +152,8 @@ def refresh_daily_fact(warehouse: Warehouse) -> None:
     stale = warehouse.read(STALE_DAYS)
     if stale.isEmpty():
         return
-    lines = warehouse.sales_lines().where(in_values_of(stale, "order_month", "date_key"))
-    recomputed = materialise(conform(daily_totals(lines), FACT_DAILY_SALES))
+    daily = _daily_totals_of_stored(warehouse, in_values_of(stale, "order_month", "date_key"))
+    recomputed = materialise(conform(daily, FACT_DAILY_SALES))
     _store_daily_fact(upsert(stored, recomputed, FACT_DAILY_SALES.unique, keep=[FACT_DAILY_SALES.key]), warehouse)
 
 
