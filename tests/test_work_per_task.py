@@ -133,3 +133,8 @@ def test_the_daily_fact_is_counted_by_more_tasks_as_lines_grow(spark, awkward, w
     assert max(shuffle.tasks for shuffle in shuffles(written[-1])) >= tasks
     expected = facts.daily_totals(warehouse.sales_lines())
     assert bag(warehouse.read(FACT_DAILY_SALES), *expected.columns) == bag(expected)
+
+
+def test_best_sellers_per_category_shuffle_no_line_with_its_name(spark, awkward, many_tasks, written):
+    ready_made_queries()["top_products_per_category"](spark, awkward)
+    assert not any({"product_name", "amount"} <= shuffle.columns for shuffle in shuffles(*written))

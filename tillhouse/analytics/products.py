@@ -22,14 +22,17 @@ from tillhouse.warehouse.stored import Star
 def top_products_per_category(warehouse: Star, limit: int = 10) -> DataFrame:
     """The best sellers of each category and quarter, with their share of its revenue.
 
-    Each task keeps only its own best ``limit`` per group before the ranking's shuffle.
+    Lines are summed by key before any name is looked up. Each task keeps only its own best ``limit`` per group before
+    the ranking's shuffle.
     """
     shelf = ["category_name", "year", "quarter"]
     products = materialise(
-        warehouse.sales_lines()
-        .withColumns({"year": F.year("full_date"), "quarter": F.quarter("full_date")})
+        warehouse.keyed_lines()
+        .groupBy("product_key", F.year("full_date").alias("year"), F.quarter("full_date").alias("quarter"))
+        .agg(F.sum("amount").alias("items"), F.sum("total_amount").alias("revenue"))
+        .join(warehouse.catalogue(), "product_key")
         .groupBy(*shelf, "product_id", "product_name")
-        .agg(F.sum("amount").alias("total_items_sold"), F.sum("total_amount").alias("total_revenue"))
+        .agg(F.sum("items").alias("total_items_sold"), F.sum("revenue").alias("total_revenue"))
     )
     best_first = Window.partitionBy(*shelf).orderBy(F.desc("total_revenue"), "product_id")
     return (
