@@ -138,3 +138,8 @@ def test_the_daily_fact_is_counted_by_more_tasks_as_lines_grow(spark, awkward, w
 def test_best_sellers_per_category_shuffle_no_line_with_its_name(spark, awkward, many_tasks, written):
     ready_made_queries()["top_products_per_category"](spark, awkward)
     assert not any({"product_name", "amount"} <= shuffle.columns for shuffle in shuffles(*written))
+
+
+def test_the_dashboard_groups_by_one_id_at_a_time(spark, awkward, many_tasks):
+    for step in executed_steps(ready_made_queries()["agg_dashboard"](spark, awkward)):
+        assert step.nodeName() != "HashAggregate" or step.groupingExpressions().size() <= 2

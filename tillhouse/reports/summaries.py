@@ -61,12 +61,27 @@ BY_CURRENT_CUSTOMER = f"""
     WHERE is_current
 """
 
+# Four distinct counts would copy every line five times, each with room for all the keys. Here it is listed once under
+# its order, its customer and its product, and only the last, which has the fewest groups, carries the amounts.
 OVERALL = f"""
-    SELECT {_LINE_MEASURES},
-           count(DISTINCT customer_key) AS unique_customers,
-           count(DISTINCT product_key) AS products_sold,
-           count(DISTINCT sale_id) FILTER (WHERE is_paid) AS paid_orders
-    FROM (SELECT *, 1L AS line_count FROM {{fact_sales}})
+    SELECT count(id) FILTER (WHERE kind = 0) AS total_orders,
+           sum(amount) AS total_items_sold,
+           sum(total_amount) AS total_revenue,
+           sum(line_count) AS line_count,
+           {quotient_sql("sum(total_amount)", "sum(line_count)")} AS avg_order_value,
+           {percentage_sql(total_sql("paid_amount"), "sum(total_amount)")} AS paid_percentage,
+           count(id) FILTER (WHERE kind = 1) AS unique_customers,
+           count(id) FILTER (WHERE kind = 2) AS products_sold,
+           count(id) FILTER (WHERE kind = 0 AND any_paid) AS paid_orders
+    FROM (SELECT kind, id, bool_or(is_paid) AS any_paid, sum(line_count) AS line_count, sum(amount) AS amount,
+                 sum(total_amount) AS total_amount, sum(total_amount) FILTER (WHERE is_paid) AS paid_amount
+          FROM (SELECT is_paid,
+                       stack(3, 0, sale_id, NULL, NULL, NULL,
+                                1, customer_key, NULL, NULL, NULL,
+                                2, product_key, 1L, amount, total_amount)
+                           AS (kind, id, line_count, amount, total_amount)
+                FROM {{fact_sales}})
+          GROUP BY kind, id)
 """
 
 
