@@ -17,6 +17,7 @@ from tillhouse.learning import recommendations
 from tillhouse.model.store import SALE, SALE_PRODUCTS
 from tillhouse.model.warehouse import FACT_DAILY_SALES
 from tillhouse.operators import skew
+from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.centrality import page_rank
 from tillhouse.queries import ready_made_queries
 from tillhouse.sources.tables import ParquetFolder
@@ -143,3 +144,10 @@ def test_best_sellers_per_category_shuffle_no_line_with_its_name(spark, awkward,
 def test_the_dashboard_groups_by_one_id_at_a_time(spark, awkward, many_tasks):
     for step in executed_steps(ready_made_queries()["agg_dashboard"](spark, awkward)):
         assert step.nodeName() != "HashAggregate" or step.groupingExpressions().size() <= 2
+
+
+def test_pairs_are_listed_by_more_tasks_as_baskets_grow(spark, more_tasks_than_cores):
+    tasks = more_tasks_than_cores(600)
+    pairs = frequent_pairs(spark.range(600).selectExpr("id div 3 AS basket", "id % 3 AS item"), 3)
+    assert max(shuffle.tasks for shuffle in shuffles(pairs)) >= tasks
+    assert sorted(rows(pairs)) == [(0, 1, 200), (0, 2, 200), (1, 2, 200)]

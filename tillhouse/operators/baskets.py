@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import union_all
-from tillhouse.operators.skew import distinct_keys, summarise
+from tillhouse.operators.skew import distinct_keys, spread, summarise
 from tillhouse.session import materialise
 
 # Baskets with more items than this are large. It bounds the work per join key, never the result.
@@ -145,16 +145,22 @@ def _pairs(items: DataFrame, large: DataFrame | None) -> DataFrame:
 
 
 def _meet(left: DataFrame, right: DataFrame, grids: DataFrame | None) -> DataFrame:
-    """Join ``basket, a`` with ``basket, b``, spreading each basket of ``grids`` over ``tiles_a * tiles_b`` keys."""
+    """Join ``basket, a`` with ``basket, b``, spreading each basket of ``grids`` over ``tiles_a * tiles_b`` keys.
+
+    A task goes on to count the pairs that it lists, so it is given a bounded number of rows.
+    """
+    row_count = right.count()
     if grids is None:
-        return left.join(right, "basket")
+        return spread(left, ["basket"], row_count).join(spread(right, ["basket"], row_count), "basket")
+    tile = ["basket", "tile_a", "tile_b"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(grids, "basket", "left").selectExpr(
+        copies = rows.join(grids, "basket", "left").selectExpr(
             "basket",
             own,
             f"pmod(xxhash64({own}), coalesce(tiles_{own}, 1)) AS tile_{own}",
             f"explode(sequence(0, coalesce(tiles_{other}, 1) - 1)) AS tile_{other}",
         )
+        return spread(copies, tile, row_count)
 
-    return tiled(left, "a", "b").join(tiled(right, "b", "a"), ["basket", "tile_a", "tile_b"]).select("basket", "a", "b")
+    return tiled(left, "a", "b").join(tiled(right, "b", "a"), tile).select("basket", "a", "b")
