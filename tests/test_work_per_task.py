@@ -17,7 +17,7 @@ from tillhouse.learning import recommendations
 from tillhouse.model.store import SALE, SALE_PRODUCTS
 from tillhouse.model.warehouse import FACT_DAILY_SALES
 from tillhouse.operators import skew
-from tillhouse.operators.baskets import frequent_pairs
+from tillhouse.operators.baskets import frequent_pairs, frequent_sets
 from tillhouse.operators.centrality import page_rank
 from tillhouse.queries import ready_made_queries
 from tillhouse.sources.tables import ParquetFolder
@@ -151,3 +151,10 @@ def test_pairs_are_listed_by_more_tasks_as_baskets_grow(spark, more_tasks_than_c
     pairs = frequent_pairs(spark.range(600).selectExpr("id div 3 AS basket", "id % 3 AS item"), 3)
     assert max(shuffle.tasks for shuffle in shuffles(pairs)) >= tasks
     assert sorted(rows(pairs)) == [(0, 1, 200), (0, 2, 200), (1, 2, 200)]
+
+
+def test_a_few_frequent_pairs_are_looked_up_without_shuffling_all_pairs(spark, written):
+    found = frequent_sets(spark.range(600).selectExpr("id div 3 AS basket", "id % 3 AS item"), 3)
+    assert sorted(rows(found)) == [([0, 1], 200), ([0, 1, 2], 200), ([0, 2], 200), ([1, 2], 200)]
+    held = next(frame for frame in written if dict(frame.dtypes).get("basket", "").startswith("struct"))
+    assert not any({"basket", "a", "b"} <= shuffle.columns for shuffle in shuffles(held))

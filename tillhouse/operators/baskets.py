@@ -43,7 +43,7 @@ def frequent_sets(items: DataFrame, min_support: int, tile_size: int = TILE_SIZE
     found = [pairs.selectExpr("array(a, b) AS items", "support")]
 
     partners = summarise(pairs.selectExpr("explode(array(a, b)) AS item"), ["item"], F.count("*"))
-    oriented = (
+    oriented = materialise(
         pairs.join(partners.toDF("a", "partners_a"), "a")
         .join(partners.toDF("b", "partners_b"), "b")
         .selectExpr("a", "b", "IF(partners_a <= partners_b, a, b) AS head", "IF(head = a, b, a) AS item")
