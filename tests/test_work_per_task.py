@@ -158,3 +158,11 @@ def test_a_few_frequent_pairs_are_looked_up_without_shuffling_all_pairs(spark, w
     assert sorted(rows(found)) == [([0, 1], 200), ([0, 1, 2], 200), ([0, 2], 200), ([1, 2], 200)]
     held = next(frame for frame in written if dict(frame.dtypes).get("basket", "").startswith("struct"))
     assert not any({"basket", "a", "b"} <= shuffle.columns for shuffle in shuffles(held))
+
+
+def test_the_rollup_shuffles_an_order_once_for_all_levels(spark, awkward, more_tasks_than_cores):
+    expected = bag(ready_made_queries()["sales_rollup"](spark, awkward))
+    more_tasks_than_cores(3 * (lines := live_warehouse(spark, awkward).sales_lines().count()))
+    rollup = ready_made_queries()["sales_rollup"](spark, awkward)
+    assert sum(shuffle.rows for shuffle in shuffles(rollup) if "sale_id" in shuffle.columns) == lines
+    assert bag(rollup) == expected

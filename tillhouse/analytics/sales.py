@@ -10,6 +10,7 @@ from tillhouse.functions.money import or_zero, percentage, quotient, total
 from tillhouse.model.spec import TOTAL
 from tillhouse.model.store import ADDRESS, CUSTOMER_EXTRACTS
 from tillhouse.operators.history import join_as_of
+from tillhouse.operators.skew import spread
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 from tillhouse.store.orders import orders_with_lines
@@ -27,7 +28,8 @@ def sales_rollup(warehouse: Star) -> DataFrame:
     every line 36 times. Instead, all measures are made additive over months and then rolled up.
     """
     shelf = ["category_name", "subcategory_name"]
-    lines = warehouse.customer_lines().withColumn("order_month", month_start("full_date"))
+    used = [*shelf, "customer_id", "sale_id", "amount", "total_amount", "is_paid"]
+    lines = materialise(warehouse.customer_lines().select(*used, month_start("full_date").alias("order_month")))
     sums = [F.sum(name).alias(name) for name in ("total_items_sold", "total_revenue", "paid_revenue")]
     monthly_sums = (
         lines.groupBy("order_month", *shelf)
@@ -58,10 +60,16 @@ def _monthly_counts(lines: DataFrame, shelf: list[str]) -> DataFrame:
 
     Both add up over months. An order lies in one month, and a customer is new in a quarter, in a year or at
     all only in the first month in which they appear there.
+
+    A customer's lines of one month are brought together before they are copied to the three levels, and are then
+    reduced to orders and counted in place.
     """
-    order = ["order_month", "customer_id", "sale_id"]
+    visit = ["customer_id", "order_month"]
+    levels = "stack(3, 0, NULL, NULL, 1, {0}, NULL, 2, {0}, {1}) AS (depth, {0}, {1})".format(*shelf)
     per_customer = (
-        lines.groupingSets([order + shelf[:depth] for depth in range(3)], *order, *shelf)
+        spread(lines, visit, 3 * lines.count())
+        .selectExpr(*visit, "sale_id", levels)
+        .groupBy(*visit, "sale_id", "depth", *shelf)
         .count()
         .groupBy(*shelf, "customer_id", "order_month")
         .agg(F.count("*").alias("orders"))
