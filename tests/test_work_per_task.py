@@ -166,3 +166,11 @@ def test_the_rollup_shuffles_an_order_once_for_all_levels(spark, awkward, more_t
     rollup = ready_made_queries()["sales_rollup"](spark, awkward)
     assert sum(shuffle.rows for shuffle in shuffles(rollup) if "sale_id" in shuffle.columns) == lines
     assert bag(rollup) == expected
+
+
+def test_orders_per_status_are_counted_by_more_tasks_as_they_grow(spark, awkward, more_tasks_than_cores):
+    expected = rows(ready_made_queries()["olap_status_statistics"](spark, awkward))
+    tasks = more_tasks_than_cores(ParquetFolder(spark, awkward).read(SALE).count())
+    statistics = ready_made_queries()["olap_status_statistics"](spark, awkward)
+    assert max(shuffle.tasks for shuffle in shuffles(statistics)) >= tasks
+    assert rows(statistics) == expected

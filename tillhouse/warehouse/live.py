@@ -11,6 +11,7 @@ from tillhouse.model import warehouse as model
 from tillhouse.model.spec import Table
 from tillhouse.model.store import ADDRESS, CATEGORY, CUSTOMER, PRODUCT, SALE, SALE_PRODUCTS, STATUS_UPDATE, SUBCATEGORY
 from tillhouse.operators.conform import conform
+from tillhouse.operators.skew import spread
 from tillhouse.sources.tables import Tables
 from tillhouse.store.catalogue import with_category
 from tillhouse.store.orders import summed_per_order
@@ -68,7 +69,9 @@ class LiveWarehouse:
         return self.sales_lines()
 
     def order_totals(self) -> DataFrame:
-        return summed_per_order(self._catalogued_lines()).join(self._orders_with_status(), "sale_id")
+        totals = summed_per_order(self._catalogued_lines()).join(self._orders_with_status(), "sale_id")
+        # The join's tasks already hold the sums, the orders and their updates. Distinct orders are counted in others.
+        return spread(totals, ["sale_id"], self._source.read(SALE).count())
 
     def _subcategories(self) -> DataFrame:
         named = self._source.read(SUBCATEGORY).join(self._source.read(CATEGORY), "category_id")
