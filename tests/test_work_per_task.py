@@ -19,6 +19,7 @@ from tillhouse.model.warehouse import FACT_DAILY_SALES
 from tillhouse.operators import skew
 from tillhouse.operators.baskets import frequent_pairs, frequent_sets
 from tillhouse.operators.centrality import page_rank
+from tillhouse.operators.ordering import with_previous
 from tillhouse.queries import ready_made_queries
 from tillhouse.sources.tables import ParquetFolder
 from tillhouse.warehouse import facts
@@ -174,3 +175,10 @@ def test_orders_per_status_are_counted_by_more_tasks_as_they_grow(spark, awkward
     statistics = ready_made_queries()["olap_status_statistics"](spark, awkward)
     assert max(shuffle.tasks for shuffle in shuffles(statistics)) >= tasks
     assert rows(statistics) == expected
+
+
+def test_predecessors_are_found_by_more_tasks_as_rows_grow(spark, more_tasks_than_cores):
+    tasks = more_tasks_than_cores(600)
+    found = with_previous(spark.range(600).selectExpr("id", "id div 3 AS key"), "key", ["id"], ["id"])
+    assert max(shuffle.tasks for shuffle in shuffles(found)) >= tasks
+    assert dict(rows(found, "id", "previous.id")) == {n: n - 1 if n % 3 else None for n in range(600)}

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import summarise
+from tillhouse.operators.skew import spread, summarise
 from tillhouse.session import materialise
 
 # Groups up to this size are sorted by one task.
@@ -73,10 +73,12 @@ def with_previous(
     lagged = F.lag(values).over(Window.partitionBy(key).orderBy(*order))
     sizes = summarise(rows, [key], F.count("*").alias("size"))
     hot_keys = materialise(sizes.where(F.col("size") > task_rows).select(key))
+    row_count = rows.count()
     if hot_keys.isEmpty():
-        return rows.withColumn("previous", lagged)
+        return spread(rows, [key], row_count).withColumn("previous", lagged)
 
     numbered = with_row_numbers(rows.join(hot_keys, key, "left_semi"), [key, *order], "_number")
     shifted = numbered.select(key, F.expr("_number + 1 AS _number"), values.alias("previous"))
     hot = numbered.join(shifted, [key, "_number"], "left").drop("_number")
-    return rows.join(hot_keys, key, "left_anti").withColumn("previous", lagged).unionByName(hot)
+    ordinary = spread(rows.join(hot_keys, key, "left_anti"), [key], row_count)
+    return ordinary.withColumn("previous", lagged).unionByName(hot)
