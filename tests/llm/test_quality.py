@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,18 @@ def test_most_words_of_a_large_vocabulary_have_their_own_vector(spark):
     assert len(np.unique(pooled(pa.array(vocabulary), vectors), axis=0)) > 9_000
 
 
+def test_fitting_and_applying_a_model_holds_its_table_only_once(spark):
+    docs, labels = frame(spark, ["a cat sleeps", "big red car"]), spark.createDataFrame([(0, 1), (1, 0)], LABELS)
+    tracemalloc.start()
+    try:
+        model = fit_quality_model(docs, labels)
+        assert rows(drop_low_quality(docs, model), "doc_id") == [(0,)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * model.word_vectors.nbytes
+
+
 def test_the_number_of_word_vectors_can_be_chosen(spark):
     docs = frame(spark, ["A cat sleeps.", "1 dog; (asleep)"])
     model = fit_quality_model(docs, spark.createDataFrame([(0, None)], LABELS), slots=1000)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.session import materialise
+
 SLICE_BYTES = 1 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -68,25 +70,59 @@ def sum_over_partitions(
     collected, whatever the number of partitions.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        blocks = np.pad(work(batches), (0, -size % block)).reshape(-1, block)
-        used = np.flatnonzero(blocks.any(axis=1))
-        yield {"block": used, "values": matrix_rows(blocks[used].astype(np.float32))}
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sums = {}
-        for batch in batches:
-            for number, values in zip(batch["block"].to_pylist(), matrix_of(batch["values"], block)):
-                sums[number] = sums.get(number, 0.0) + values.astype(np.float64)
+        sums = _added(batches, block)
         yield {"block": list(sums), "values": list(sums.values())}
 
-    parts = map_partitions(rows, cut, "block int, values array<float>").repartition("block")
-    sums = map_partitions(parts, add, "block int, values array<double>").toArrow()
+    sums = map_partitions(_dealt_blocks(rows, work, size, block), add, "block int, values array<double>").toArrow()
     total = np.zeros((-(-size // block), block))
     total[sums["block"].to_numpy()] = matrix_of(sums["values"], block)
     return total.ravel()[:size]
 
 
+def finished_sum_over_partitions(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    finish: Callable[[np.ndarray], np.ndarray],
+    size: int,
+    block: int = 4096,
+) -> np.ndarray:
+    """:func:`sum_over_partitions` in single precision, for a vector too large to hold several times over.
+
+    ``finish`` is applied to the summed blocks on the cluster, and must leave zeros as they are. The blocks are then
+    fetched one by one into their place.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = _added(batches, block)
+        yield {"block": list(sums), "values": [finish(values).astype(np.float32).tobytes() for values in sums.values()]}
+
+    stored = materialise(map_partitions(_dealt_blocks(rows, work, size, block), add, "block int, values binary"))
+    total = np.zeros((-(-size // block), block), np.float32)
+    for number, values in stored.toLocalIterator():
+        total[number] = np.frombuffer(values, np.float32)
+    return total.ravel()[:size]
+
+
+def _dealt_blocks(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, block: int
+) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        blocks = np.pad(work(batches), (0, -size % block)).reshape(-1, block)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield {"block": used, "values": matrix_rows(blocks[used].astype(np.float32))}
+
+    return map_partitions(rows, cut, "block int, values array<float>").repartition("block")
+
+
+def _added(batches: Iterator[pa.RecordBatch], block: int) -> dict[int, np.ndarray]:
+    sums = {}
+    for batch in batches:
+        for number, values in zip(batch["block"].to_pylist(), matrix_of(batch["values"], block)):
+            sums[number] = sums.get(number, 0.0) + values.astype(np.float64)
+    return sums
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of the consecutive pieces with these lengths starts, followed by their common end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_slices, matrix_of, matrix_rows, per_text
+from tillhouse.llm.batches import Columns, map_slices, matrix_of, matrix_rows, per_text
 from tillhouse.llm.columns import whole_text, with_fields
 from tillhouse.llm.labelled import labelled_sample
 from tillhouse.llm.network import Network, fit_network
@@ -37,12 +37,13 @@ def fit_quality_model(
     vectors = learn_word_vectors(docs, slots)
     usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     sample = labelled_sample(docs, usable, max_examples).withColumn("draw", F.xxhash64("doc_id"))
-    described = map_slices(
-        sample,
-        lambda rows: {"draw": rows["draw"], "label": rows["label"], "x": matrix_rows(pooled(rows["text"], vectors))},
-        "draw bigint, label int, x array<float>",
-    )
-    examples = described.toArrow().sort_by("draw")
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+
+    def describe(rows: pa.RecordBatch) -> Columns:
+        return {"draw": rows["draw"], "label": rows["label"], "x": matrix_rows(pooled(rows["text"], shared.value))}
+
+    examples = map_slices(sample, describe, "draw bigint, label int, x array<float>").toArrow().sort_by("draw")
+    shared.destroy()
     return QualityModel(vectors, fit_network(matrix_of(examples["x"], FEATURES), examples["label"].to_numpy()))
 
 
@@ -51,14 +52,16 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 
     The score depends on the text alone. Null, empty and blank texts all get the same one.
     """
-    score = _score(model)
+    score = _score(docs, model)
     return with_fields(docs, F.struct(score.alias("score"), (score >= threshold).cast("int").alias("predicted")))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, that score ``threshold`` or more."""
-    return docs.where(_score(model) >= threshold)
+    return docs.where(_score(docs, model) >= threshold)
 
 
-def _score(model: QualityModel) -> Column:
-    return per_text(model.scores, "double")(whole_text())
+def _score(docs: DataFrame, model: QualityModel) -> Column:
+    """A broadcast streams the model to a file, where a closure would copy it in memory several times."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return per_text(lambda texts: shared.value.scores(texts), "double")(whole_text())

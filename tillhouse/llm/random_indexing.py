@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.batches import bounds_of, sliced, sum_over_partitions
+from tillhouse.llm.batches import bounds_of, finished_sum_over_partitions, sliced
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.words import Words
 
@@ -43,8 +43,8 @@ def learn_word_vectors(docs: DataFrame, slots: int = DEFAULT_SLOTS) -> np.ndarra
     if slots < _PARTS.sum():
         raise ValueError(f"there must be at least {_PARTS.sum()} slots")
     texts = docs.select(whole_text().alias("text"))
-    sums = sum_over_partitions(texts, partial(_context_sums, slots=slots), slots * DIMENSIONS).reshape(slots, -1)
-    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+    contexts = partial(_context_sums, slots=slots)
+    return finished_sum_over_partitions(texts, contexts, _unit_vectors, slots * DIMENSIONS).reshape(slots, -1)
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -66,6 +66,11 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([means, deviations, length, length - np.log1p(np.diff(bounds))]).astype(np.float32)
 
 
+def _unit_vectors(sums: np.ndarray) -> np.ndarray:
+    vectors = sums.reshape(-1, DIMENSIONS)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+
+
 def _slots(words: Words, hashes: np.ndarray, slots: int) -> np.ndarray:
     shapes = _KIND_OF_BYTE[words.data[words.starts]] * _KINDS + _KIND_OF_BYTE[words.data[words.ends - 1]]
     bounds = bounds_of(_PARTS.ravel()) * slots // _PARTS.sum()
