@@ -55,8 +55,9 @@ class LiveWarehouse:
         return conform(self._builders[table](), table, self._run_date)
 
     def keyed_lines(self) -> DataFrame:
+        sold = self._source.read(SALE_PRODUCTS).join(self._source.read(PRODUCT), "product_id", "left_semi")
         # Hashing each partition's orders, a key and a day each, saves sorting the lines.
-        lines = self._source.read(SALE_PRODUCTS).join(self._dated_orders().hint("shuffle_hash"), "sale_id")
+        lines = sold.join(self._dated_orders().hint("shuffle_hash"), "sale_id")
         return lines.selectExpr("*", _PRODUCT_KEY, f"{LINE_VALUE} AS total_amount")
 
     def catalogue(self) -> DataFrame:
