@@ -182,3 +182,9 @@ def test_predecessors_are_found_by_more_tasks_as_rows_grow(spark, more_tasks_tha
     found = with_previous(spark.range(600).selectExpr("id", "id div 3 AS key"), "key", ["id"], ["id"])
     assert max(shuffle.tasks for shuffle in shuffles(found)) >= tasks
     assert dict(rows(found, "id", "previous.id")) == {n: n - 1 if n % 3 else None for n in range(600)}
+
+
+@pytest.mark.parametrize(("full_tasks", "tasks"), [(202, 200), (1_200, 200), (1_601, 1_601)])
+def test_senders_stream_their_rows_until_the_receivers_would_hold_more(spark, full_tasks, tasks):
+    dealt = skew.spread(spark.range(0, 10, 1, 1), ["id"], full_tasks * skew.ROWS_PER_TASK)
+    assert dealt.rdd.getNumPartitions() == max(tasks, spark.sparkContext.defaultParallelism)

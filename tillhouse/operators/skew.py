@@ -10,6 +10,23 @@ SALTS = 4096
 # About as many rows as one task should sort or group. It bounds a task's memory, never a result.
 ROWS_PER_TASK = 500_000
 
+# A task that reads a full split of Parquet files gets about this many times ``ROWS_PER_TASK``, or more.
+_TASKS_PER_SPLIT = 8
+
+
+def _task_count(rows: DataFrame, row_count: int) -> int:
+    """To how many tasks ``row_count`` rows are dealt out.
+
+    Up to Spark's bypass threshold a sending task streams its rows to disk; for more receivers it first holds them all
+    in memory. So the receivers stay that few until each would hold as much as a sender.
+    """
+    context = rows.sparkSession.sparkContext
+    streamed = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = -(-row_count // ROWS_PER_TASK)
+    if tasks <= _TASKS_PER_SPLIT * streamed:
+        tasks = min(tasks, streamed)
+    return max(tasks, context.defaultParallelism)
+
 
 def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Deal about ``row_count`` rows out by ``keys``, to more tasks the more rows there are.
@@ -19,8 +36,7 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """
     if row_count <= ROWS_PER_TASK:
         return rows
-    tasks = max(-(-row_count // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(_task_count(rows, row_count), *keys)
 
 
 def block_count(rows: DataFrame, block_rows: int) -> int:
