@@ -9,13 +9,14 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import bag, rows, write_export
 from tests.test_plans_at_scale import executed_steps
 from tillhouse.defaults import RUN_DATE
 from tillhouse.learning import recommendations
 from tillhouse.model.store import SALE, SALE_PRODUCTS
-from tillhouse.model.warehouse import FACT_DAILY_SALES
+from tillhouse.model.warehouse import BRIDGE_ORDER_PRODUCT, FACT_DAILY_SALES, FACT_SALES
 from tillhouse.operators import skew
 from tillhouse.operators.baskets import frequent_pairs, frequent_sets
 from tillhouse.operators.centrality import page_rank
@@ -188,3 +189,36 @@ def test_predecessors_are_found_by_more_tasks_as_rows_grow(spark, more_tasks_tha
 def test_senders_stream_their_rows_until_the_receivers_would_hold_more(spark, full_tasks, tasks):
     dealt = skew.spread(spark.range(0, 10, 1, 1), ["id"], full_tasks * skew.ROWS_PER_TASK)
     assert dealt.rdd.getNumPartitions() == max(tasks, spark.sparkContext.defaultParallelism)
+
+
+def test_a_first_load_joins_and_sorts_in_more_tasks_as_lines_grow(spark, awkward, written, more_tasks_than_cores):
+    source, live = ParquetFolder(spark, awkward), live_warehouse(spark, awkward)
+    warehouse = with_dimensions(source)
+    tasks = more_tasks_than_cores(source.read(SALE_PRODUCTS).count())
+    written.clear()
+    facts.load_bridge_and_line_fact(source, warehouse, RUN_DATE)
+    for column in ("amount", "shipping_status"):
+        assert any(shuffle.tasks >= tasks for shuffle in shuffles(written[0]) if column in shuffle.columns)
+    bridge = warehouse.read(BRIDGE_ORDER_PRODUCT)
+    assert len(bridge.inputFiles()) > spark.sparkContext.defaultParallelism
+    assert set(bag(bridge, "bridge_key").values()) == {1}
+    assert bag(bridge, "sale_id", "total_amount") == bag(live.read(BRIDGE_ORDER_PRODUCT), "sale_id", "total_amount")
+    line = ["sale_id", "date_key", "status_key", "total_amount"]
+    assert bag(warehouse.read(FACT_SALES), *line) == bag(live.read(FACT_SALES), *line)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_an_even_join_slices_a_hot_key_and_keeps_every_row(spark, many_tasks, more_tasks_than_cores, how):
+    many = spark.range(30_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 7 > 0 THEN id END AS key")
+    one = spark.range(20_001).selectExpr("least(id, 19999) AS key", "id AS parent")
+    tasks = more_tasks_than_cores(30_000)
+    joined = skew.join_evenly(many, one, "key", 30_000, how)
+    assert bag(joined) == bag(many.join(one, "key", how))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 3 * 30_000 / tasks
+
+
+def test_rows_with_a_hot_key_are_not_dealt_out_before_grouping(spark, more_tasks_than_cores):
+    tasks = more_tasks_than_cores(30_000)
+    numbers = spark.range(0, 30_000, 1, 2).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    assert skew.spread_unless_hot(numbers, "id", 30_000).rdd.getNumPartitions() >= tasks
+    assert skew.spread_unless_hot(numbers, "key", 30_000).rdd.getNumPartitions() == 2

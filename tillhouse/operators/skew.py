@@ -1,6 +1,7 @@
 """Building blocks for data in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,60 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(_task_count(rows, row_count), *keys)
 
 
+def spread_unless_hot(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """:func:`spread` for rows that are to be grouped. With a hot key they stay, to be reduced before they move."""
+    if row_count <= ROWS_PER_TASK or _crowded_tasks(rows, key, row_count):
+        return rows
+    return spread(rows, [key], row_count)
+
+
+def join_evenly(
+    many: DataFrame, one: DataFrame, key: str, row_count: int, how: str = "inner", sized_by: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join of about ``row_count`` rows with their parents in ``one``, in tasks of bounded size.
+
+    The rows of a task that a hot key would crowd are cut into slices, each with a copy of that task's parents.
+    ``sized_by`` has about the keys of ``many`` and is cheaper to read. It only decides where rows go.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return many.join(one, key, how)
+    keys = [key]
+    if crowded := _crowded_tasks(many if sized_by is None else sized_by, key, row_count):
+        by_task = F.create_map(*(F.lit(number) for entry in crowded.items() for number in entry))
+        slices = F.coalesce(F.try_element_at(by_task, _task_of(many, key, row_count)), F.lit(1))
+        many = many.withColumn("_slice", F.pmod(F.xxhash64(*many.columns), slices).cast("int"))
+        one = one.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        keys.append("_slice")
+    return spread(many, keys, row_count).join(spread(one, keys, row_count), keys, how).drop("_slice")
+
+
+def _task_of(rows: DataFrame, key: str, row_count: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(_task_count(rows, row_count)))
+
+
+def _crowded_tasks(rows: DataFrame, key: str, row_count: int) -> dict[int, int]:
+    """The tasks that :func:`spread` would give more than two even shares, each with the slices to cut it into.
+
+    A slice is a quarter of a share, so that little harm is done where several hash to one task.
+    """
+    share = -(-row_count // _task_count(rows, row_count))
+    sizes = rows.groupBy(_task_of(rows, key, row_count)).count()
+    return {task: 4 * size // share for task, size in sizes.where(F.col("count") > 2 * share).collect()}
+
+
+def file_by_file(stored: DataFrame) -> DataFrame:
+    """Materialised rows in tasks about as small as those that wrote them, without a shuffle.
+
+    Spark packs small files together for as long as every core still gets a task, so each scan takes one file per core.
+    """
+    names = sorted(path.rpartition("/")[2] for path in stored.inputFiles())
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if len(names) <= cores:
+        return stored
+    groups = (names[start : start + cores] for start in range(0, len(names), cores))
+    return reduce(DataFrame.union, (stored.where(F.col("_metadata.file_name").isin(group)) for group in groups))
+
+
 def block_count(rows: DataFrame, block_rows: int) -> int:
     """Into how many blocks of up to about ``block_rows`` to cut the rows. Smaller ones are taken to use every core."""
     count = rows.count()

@@ -16,7 +16,7 @@ from tillhouse.model.store import SALE, STATUS_UPDATE
 from tillhouse.model.warehouse import BRIDGE_ORDER_PRODUCT, FACT_DAILY_SALES, FACT_SALES, STALE_DAYS
 from tillhouse.operators.conform import conform
 from tillhouse.operators.merge import in_values_of, upsert
-from tillhouse.operators.skew import spread
+from tillhouse.operators.skew import file_by_file, spread
 from tillhouse.session import materialise, run_together
 from tillhouse.sources.tables import Tables
 from tillhouse.store.status import with_status
@@ -47,7 +47,7 @@ def _add_lines(tables: list[Table], source: Tables, warehouse: Warehouse, run_da
     tables = [table for table in tables if due_in(table) in lines.columns]
     if len(tables) > 1:
         used = {name for table in tables for name in (*table.columns, due_in(table))}
-        lines = materialise(lines.select(*(name for name in lines.columns if name in used)))
+        lines = file_by_file(materialise(lines.select(*(name for name in lines.columns if name in used))))
 
     def append(table: Table) -> None:
         with warehouse.load() as load:

@@ -9,6 +9,7 @@ from tillhouse.model.spec import Table
 from tillhouse.model.store import SALE, SALE_PRODUCTS, STATUS_UPDATE
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, DIM_TIME, FACT_SALES
 from tillhouse.operators.merge import in_range_of, union_all
+from tillhouse.operators.skew import join_evenly, spread, spread_unless_hot
 from tillhouse.session import materialise
 from tillhouse.sources.tables import Tables
 from tillhouse.store.status import with_status
@@ -24,13 +25,17 @@ def due_in(table: Table) -> str:
 def all_lines(source: Tables, warehouse: Tables, tables: list[Table]) -> DataFrame:
     """Every line whose order, customer and product exist, keyed and flagged for the empty ``tables``.
 
-    The lookups are done per order, as there are fewer orders than lines.
+    The lookups are done per order, as there are fewer orders than lines. Orders, updates and lines are dealt out
+    alike, so that they meet in the same tasks of bounded size.
     """
-    orders = source.read(SALE)
+    orders, lines = source.read(SALE), source.read(SALE_PRODUCTS)
+    row_count = lines.count()
     if FACT_SALES in tables:
-        orders = with_status(orders, source.read(STATUS_UPDATE))
+        updates = source.read(STATUS_UPDATE)
+        row_count = max(row_count, updates.count())
+        orders = with_status(spread(orders, ["sale_id"], row_count), spread_unless_hot(updates, "sale_id", row_count))
     keyed = _keyed_orders(orders, warehouse, dict.fromkeys(tables, "true"))
-    return _keyed_lines(source, warehouse).join(keyed, "sale_id")
+    return join_evenly(_keyed_lines(source, warehouse), keyed, "sale_id", row_count, sized_by=lines)
 
 
 def missing_lines(source: Tables, warehouse: Tables, tables: list[Table]) -> DataFrame | None:
