@@ -24,6 +24,7 @@ from tillhouse.operators.ordering import with_previous
 from tillhouse.queries import ready_made_queries
 from tillhouse.sources.tables import ParquetFolder
 from tillhouse.warehouse import facts
+from tillhouse.warehouse.lines import all_lines
 from tillhouse.warehouse.queries import live_warehouse, with_dimensions
 
 
@@ -222,3 +223,12 @@ def test_rows_with_a_hot_key_are_not_dealt_out_before_grouping(spark, more_tasks
     numbers = spark.range(0, 30_000, 1, 2).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
     assert skew.spread_unless_hot(numbers, "id", 30_000).rdd.getNumPartitions() >= tasks
     assert skew.spread_unless_hot(numbers, "key", 30_000).rdd.getNumPartitions() == 2
+
+
+def test_keys_too_many_to_broadcast_are_looked_up_without_sorting(spark, awkward, many_tasks):
+    source = ParquetFolder(spark, awkward)
+    lines = all_lines(source, with_dimensions(source), [FACT_SALES])
+    sorts = [step.sortOrder().toString() for step in executed_steps(lines) if step.nodeName() == "Sort"]
+    assert sorts and not any("product_id" in order or "customer_id" in order for order in sorts)
+    line = ["sale_id", "amount", "price_per_piece"]
+    assert bag(lines, *line) == bag(live_warehouse(spark, awkward).sales_lines(), *line)

@@ -10,7 +10,7 @@ from tillhouse.model.store import SALE, SALE_PRODUCTS, STATUS_UPDATE
 from tillhouse.model.warehouse import DIM_CUSTOMER, DIM_PRODUCT, DIM_TIME, FACT_SALES
 from tillhouse.operators.merge import in_range_of, union_all
 from tillhouse.operators.skew import join_evenly, spread, spread_unless_hot
-from tillhouse.session import materialise
+from tillhouse.session import is_broadcast_size, materialise
 from tillhouse.sources.tables import Tables
 from tillhouse.store.status import with_status
 
@@ -81,9 +81,14 @@ def missing_lines(source: Tables, warehouse: Tables, tables: list[Table]) -> Dat
     return lines.join(materialise(union_all(stored).groupBy(*_LINE).agg(*held)), _LINE, "left").withColumns(still_due)
 
 
+def _lookup(keys: DataFrame) -> DataFrame:
+    """A dimension's keys. Those too many to broadcast are hashed, which saves sorting the far larger side."""
+    return keys if is_broadcast_size(keys) else keys.hint("shuffle_hash")
+
+
 def _keyed_lines(source: Tables, warehouse: Tables) -> DataFrame:
     products = warehouse.read(DIM_PRODUCT).select("product_id", "product_key")
-    return source.read(SALE_PRODUCTS).join(products, "product_id").drop("product_id")
+    return source.read(SALE_PRODUCTS).join(_lookup(products), "product_id").drop("product_id")
 
 
 def _keyed_orders(orders: DataFrame, warehouse: Tables, wanted: Mapping[Table, str]) -> DataFrame:
@@ -96,7 +101,7 @@ def _keyed_orders(orders: DataFrame, warehouse: Tables, wanted: Mapping[Table, s
     ]
     return (
         orders.join(days, "ordered_at", "left")
-        .join(customers, "customer_id")
+        .join(_lookup(customers), "customer_id")
         .selectExpr("*", *flags)
         .where(" OR ".join(map(due_in, wanted)))
     )
