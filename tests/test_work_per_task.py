@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows, write_export
+from tests.shops import awkward_shop
+from tests.support import bag, land, rows, write_export
 from tests.test_plans_at_scale import executed_steps
 from tillhouse.defaults import RUN_DATE
 from tillhouse.learning import recommendations
@@ -232,3 +233,22 @@ def test_keys_too_many_to_broadcast_are_looked_up_without_sorting(spark, awkward
     assert sorts and not any("product_id" in order or "customer_id" in order for order in sorts)
     line = ["sale_id", "amount", "price_per_piece"]
     assert bag(lines, *line) == bag(live_warehouse(spark, awkward).sales_lines(), *line)
+
+
+def test_a_streamed_batch_drops_copies_in_more_tasks_as_it_grows(spark, tmp_path, monkeypatch, more_tasks_than_cores):
+    shop = awkward_shop()
+    export = write_export(tmp_path, shop)
+    expected = ready_made_queries()["fact_daily_sales"](spark, export)
+    land(export, SALE_PRODUCTS, shop[SALE_PRODUCTS])
+    tasks = more_tasks_than_cores(2 * len(shop[SALE_PRODUCTS]))
+    shared_by, distinct = [], type(expected).distinct
+
+    def noted(frame):
+        if frame.columns == list(SALE_PRODUCTS.columns):
+            shared_by.append(frame.rdd.getNumPartitions())
+        return distinct(frame)
+
+    monkeypatch.setattr(type(expected), "distinct", noted)
+    daily = ready_made_queries()["stream_daily_sales"](spark, export)
+    assert min(shared_by) >= tasks
+    assert bag(daily) == bag(expected, *daily.columns)

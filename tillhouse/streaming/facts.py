@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.model.spec import Table
 from tillhouse.model.store import SALE, SALE_PRODUCTS, STATUS_UPDATE
 from tillhouse.operators.merge import in_range_of
+from tillhouse.operators.skew import spread
+from tillhouse.session import materialise
 from tillhouse.sources.tables import Overlay, Tables
 from tillhouse.streaming.runner import Runner
 from tillhouse.warehouse.facts import load_line_fact, refresh_daily_fact
@@ -41,7 +43,12 @@ def maintain_daily_sales(
 
 
 def _around(batch: DataFrame, table: Table, source: Tables) -> Tables:
-    """``source`` with ``batch`` for ``table``, and the other order tables narrowed to the batch's ids."""
+    """``source`` with ``batch`` for ``table``, and the other order tables narrowed to the batch's ids.
+
+    Few rows come twice, so dropping copies before the shuffle would hold a task's whole input in memory for nothing.
+    They are dropped once, in tasks of bounded size, however often the load reads the batch.
+    """
     nearby = in_range_of(batch, "sale_id")
     narrowed = {other: source.read(other).where(nearby) for other in (SALE, SALE_PRODUCTS, STATUS_UPDATE)}
-    return Overlay(source, {**narrowed, table: batch.distinct()})
+    distinct = materialise(spread(batch, batch.columns, batch.count()).distinct())
+    return Overlay(source, {**narrowed, table: distinct})
