@@ -252,3 +252,11 @@ def test_a_streamed_batch_drops_copies_in_more_tasks_as_it_grows(spark, tmp_path
     daily = ready_made_queries()["stream_daily_sales"](spark, export)
     assert min(shared_by) >= tasks
     assert bag(daily) == bag(expected, *daily.columns)
+
+
+def test_revenue_is_reconciled_by_more_tasks_as_lines_grow(spark, awkward, more_tasks_than_cores):
+    expected = bag(ready_made_queries()["revenue_reconciliation"](spark, awkward))
+    tasks = more_tasks_than_cores(ParquetFolder(spark, awkward).read(SALE_PRODUCTS).count())
+    months = ready_made_queries()["revenue_reconciliation"](spark, awkward)
+    assert min(shuffle.tasks for shuffle in shuffles(months) if "sale_id" in shuffle.columns) >= tasks
+    assert bag(months) == expected

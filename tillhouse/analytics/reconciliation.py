@@ -11,6 +11,7 @@ from tillhouse.model.spec import TOTAL
 from tillhouse.model.store import CUSTOMER, PRODUCT, SALE, SALE_PRODUCTS
 from tillhouse.model.warehouse import BRIDGE_ORDER_PRODUCT, FACT_DAILY_SALES, FACT_SALES
 from tillhouse.operators.merge import union_all
+from tillhouse.operators.skew import join_evenly
 from tillhouse.sources.tables import Tables
 from tillhouse.store.catalogue import with_category
 from tillhouse.store.orders import orders_with_lines
@@ -22,24 +23,27 @@ def revenue_reconciliation(source: Tables, warehouse: Tables) -> DataFrame:
     Lines of undated or missing orders form one row with a null month.
     """
 
-    def layer(rows: DataFrame, name: str, by: str, value: str) -> DataFrame:
-        return rows.groupBy(by).agg(
-            F.lit(name).alias("layer"), F.count("*").alias("lines"), F.expr(f"sum({value}) AS revenue")
+    def layer(rows: DataFrame, name: Column, value: str) -> DataFrame:
+        return rows.groupBy("order_month", name.alias("layer")).agg(
+            F.count("*").alias("lines"), F.sum(value).alias("revenue")
         )
 
-    per_order = union_all(
+    store, bridge = source.read(SALE_PRODUCTS), warehouse.read(BRIDGE_ORDER_PRODUCT)
+    # The product tells an order's lines apart, so that a very large order can be cut into slices.
+    lines = union_all(
         [
-            layer(source.read(SALE_PRODUCTS), "store", "sale_id", LINE_VALUE),
-            layer(warehouse.read(BRIDGE_ORDER_PRODUCT), "bridge", "sale_id", "total_amount"),
+            store.selectExpr("sale_id", "product_id AS product", "false AS in_bridge", f"{LINE_VALUE} AS total_amount"),
+            bridge.selectExpr("sale_id", "product_key AS product", "true AS in_bridge", "total_amount"),
         ]
     )
     order_months = source.read(SALE).select("sale_id", month_start("ordered_at").alias("order_month"))
+    dated = join_evenly(lines, order_months, "sale_id", store.count() + bridge.count(), "left")
     daily = warehouse.read(FACT_DAILY_SALES).selectExpr("*", f"trunc({DAY_OF_DATE_KEY}, 'month') AS order_month")
     layers = union_all(
         [
-            per_order.join(order_months, "sale_id", "left").drop("sale_id"),
-            layer(warehouse.read(FACT_SALES), "fact", "order_month", "total_amount"),
-            layer(daily, "daily", "order_month", "total_revenue"),
+            layer(dated, F.expr("IF(in_bridge, 'bridge', 'store')"), "total_amount"),
+            layer(warehouse.read(FACT_SALES), F.lit("fact"), "total_amount"),
+            layer(daily, F.lit("daily"), "total_revenue"),
         ]
     )
     figures = [(name, measure) for name in ("store", "bridge", "fact") for measure in ("lines", "revenue")]
